@@ -101,3 +101,16 @@ def month_start(c: Column | str) -> Column:
 def collapse_spaces(c: Column | str) -> Column:
     """Lower-case, trim outer white space and collapse inner runs to one space."""
     return F.lower(F.trim(F.regexp_replace(col_of(c), r"\s+", " ")))
+
+
+def round_double(c: Column | str, places: int) -> Column:
+    """Round a double half away from zero on its binary value.
+
+    ``2.155`` is stored as ``2.15499…`` and rounds to ``2.15``, as C's
+    ``round`` and most SQL engines do for doubles. Spark's ``round`` goes
+    through the shortest decimal text first and would give ``2.16``.
+    """
+    c = col_of(c).cast("double")
+    scale = float(10**places)
+    v = c * F.lit(scale)
+    return F.signum(v) * F.floor(F.abs(v) + F.lit(0.5)) / F.lit(scale)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.functions.values import safe_ratio
+from storelens.functions.values import round_double, safe_ratio
 from storelens.sources.landed import read_landed
 
 COUNTS = [
@@ -29,7 +29,7 @@ def _sums(counts):
 def with_rates(df: DataFrame) -> DataFrame:
     """Rates from summed counts; a zero denominator gives 0."""
     def r6(n, d):
-        return F.round(safe_ratio(n, d), 6)
+        return round_double(safe_ratio(n, d), 6)
 
     return df.select(
         "*",
@@ -37,7 +37,7 @@ def with_rates(df: DataFrame) -> DataFrame:
         r6("clicks_unique", "delivered").alias("click_rate"),
         r6("conversion_uniques", "delivered").alias("conversion_rate"),
         r6("revenue", "recipients").alias("revenue_per_recipient"),
-        F.round(safe_ratio("revenue", "conversions"), 4).alias("average_order_value"),
+        round_double(safe_ratio("revenue", "conversions"), 4).alias("average_order_value"),
         r6("clicks_unique", "opens_unique").alias("click_to_open_rate"),
     )
 
