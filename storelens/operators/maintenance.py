@@ -142,21 +142,17 @@ def capture_changes(
 def conform(df: DataFrame, schema: T.StructType, defaults: dict | None = None) -> DataFrame:
     """Bring old or partial rows to the current schema, by column name.
 
-    Missing columns are added with their default (NULL unless given), present
-    ones are cast to the declared type, extra columns are dropped and the
-    column order follows the schema.
+    Columns are matched ignoring case. Missing columns are added with their
+    default (NULL unless given), present ones keep their values cast to the
+    declared type, extra columns are dropped and the column order follows the
+    schema.
     """
     defaults = defaults or {}
     have = {c.lower(): c for c in df.columns}
     cols = []
     for field in schema.fields:
         src = have.get(field.name.lower())
-        if src is not None:
-            value = F.col(src)
-            if field.name in defaults:
-                value = F.coalesce(value, F.lit(defaults[field.name]))
-        else:
-            value = F.lit(defaults.get(field.name))
+        value = F.col(src) if src is not None else F.lit(defaults.get(field.name))
         cols.append(value.cast(field.dataType).alias(field.name))
     return df.select(*cols)
 

@@ -78,8 +78,20 @@ def ledger_rows_for_batch(counts: DataFrame, started_at: dt.datetime, finished_a
 
 
 def append_ledger(spark: SparkSession, warehouse: str, rows: DataFrame) -> None:
-    """Append ledger rows to the stored ``sync_log`` table."""
-    rows.select(*LEDGER_COLUMNS).write.mode("append").parquet(f"{warehouse.rstrip('/')}/sync_log")
+    """Add ledger rows to the stored ``sync_log`` table; a rerun with the same ids replaces them.
+
+    The table is partitioned by the day a run started, so only that day's
+    partition is read and rewritten.
+    """
+    from storelens.operators.maintenance import read_table, upsert
+    from storelens.operators.storage import save_merged
+
+    path = f"{warehouse.rstrip('/')}/sync_log"
+    new = rows.select(*LEDGER_COLUMNS).withColumn("run_day", F.to_date("started_at"))
+    stored = read_table(spark, path)
+    if stored is not None:
+        stored = stored.join(F.broadcast(new.select("run_day").distinct()), "run_day", "left_semi")
+    save_merged(spark, upsert(stored, new, ["id"]), path, partition_by=["run_day"])
 
 
 def run_ledger_job(spark: SparkSession, landing: str) -> DataFrame:
