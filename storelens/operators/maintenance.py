@@ -110,6 +110,71 @@ def add_snapshot(
     return upsert(target, dated, [day_col, *[k for k in key if k != day_col]])
 
 
+def mirror(
+    target: DataFrame | None, batch: DataFrame, key: Sequence[str], complete: bool,
+    order: Sequence[str | Column] | None = None, synced_at=None,
+) -> DataFrame:
+    """Upsert, and after a complete pass also drop stored rows the pass did not see.
+
+    A partial pass (interrupted paging) must not delete anything, so it only
+    upserts. After a complete pass the batch is the whole current state.
+    """
+    if complete:
+        batch = _stamp(batch, synced_at)
+        return latest_per_key(batch, key, order) if order is not None else batch
+    return upsert(target, batch, key, order, synced_at)
+
+
+def replace_or_merge(
+    target: DataFrame | None, batch: DataFrame, source_col: str, source: str, complete: bool,
+    key: Sequence[str], order: Sequence[str | Column] | None = None, synced_at=None,
+) -> DataFrame:
+    """Load one source's rows of a table that several sources feed.
+
+    A complete pull replaces that source's rows, a partial pull merges into
+    them by ``key``, and an empty pull changes nothing (an empty answer is not
+    taken as "everything was removed"). Other sources' rows are untouched.
+    """
+    batch = batch.withColumn(source_col, F.lit(source))
+    if target is None:
+        return upsert(None, batch, key, order, synced_at)
+    if complete:
+        has_rows = batch.select(F.lit(1).alias("_one")).limit(1)
+        scope = has_rows.select(F.lit(source).alias(source_col))
+        batch = _stamp(batch, synced_at)
+        if order is not None:
+            batch = latest_per_key(batch, key, order)
+        return replace_scope(target, batch, scope)
+    return upsert(target, batch, key, order, synced_at)
+
+
+def upsert_keep(
+    target: DataFrame | None, batch: DataFrame, key: Sequence[str], keep: Sequence[str] = ("first_seen_at",),
+    order: Sequence[str | Column] | None = None, synced_at=None,
+) -> DataFrame:
+    """Upsert that updates every column except ``keep``, which keeps its stored value.
+
+    New keys take ``keep`` from the batch (for ``first_seen_at``, the time the
+    row was first seen).
+    """
+    batch = _stamp(batch, synced_at)
+    if order is not None:
+        batch = latest_per_key(batch, key, order)
+    if target is None:
+        return batch
+    old = target.select(*[F.col(k).alias(f"_k_{k}") for k in key], *[F.col(c).alias(f"_old_{c}") for c in keep])
+    on = None
+    for k in key:
+        part = batch[k].eqNullSafe(old[f"_k_{k}"])
+        on = part if on is None else on & part
+    merged = batch.join(old, on, "left").select(
+        *[F.coalesce(F.col(f"_old_{c}"), F.col(c)).alias(c) if c in keep else F.col(c) for c in batch.columns]
+    )
+    keys = batch.select(*key).distinct()
+    kept = target.join(keys, _null_safe_on(target, keys, key), "left_anti")
+    return kept.unionByName(merged, allowMissingColumns=True).select(*target.columns)
+
+
 def capture_changes(
     previous: DataFrame | None,
     current: DataFrame,

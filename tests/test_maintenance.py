@@ -78,3 +78,30 @@ def test_customer_export_logs_changes_before_overwrite(spark, sf001, scratch):
     want = customers.customer_flag_history_job(spark, sf001)
     got = {(r.customer_id, str(r.observed_date)) for r in log.collect()}
     assert got == {(r.customer_id, str(r.observed_date)) for r in want.collect()}
+
+
+def test_mirror_deletes_unseen_only_after_complete_pass(spark):
+    target = _df(spark, [("a", 1), ("b", 2)], "k string, v int")
+    batch = _df(spark, [("a", 5)], "k string, v int")
+    partial = sorted(tuple(r) for r in m.mirror(target, batch, ["k"], complete=False).collect())
+    assert partial == [("a", 5), ("b", 2)]
+    assert [tuple(r) for r in m.mirror(target, batch, ["k"], complete=True).collect()] == [("a", 5)]
+
+
+def test_replace_or_merge_by_source(spark):
+    target = _df(spark, [("api", "h1", "A"), ("api", "h2", "B"), ("file", "h1", "F")], "source string, handle string, name string")
+    batch = _df(spark, [("h1", "A2")], "handle string, name string")
+    full = sorted(tuple(r) for r in m.replace_or_merge(target, batch, "source", "api", True, ["source", "handle"]).collect())
+    assert full == [("api", "h1", "A2"), ("file", "h1", "F")]
+    part = sorted(tuple(r) for r in m.replace_or_merge(target, batch, "source", "api", False, ["source", "handle"]).collect())
+    assert part == [("api", "h1", "A2"), ("api", "h2", "B"), ("file", "h1", "F")]
+    empty = _df(spark, [], "handle string, name string")
+    same = sorted(tuple(r) for r in m.replace_or_merge(target, empty, "source", "api", True, ["source", "handle"]).collect())
+    assert same == sorted(tuple(r) for r in target.collect())
+
+
+def test_upsert_keep_preserves_first_seen(spark):
+    target = _df(spark, [("c1", "old", "2025-01-01"), ("c2", "x", "2025-01-02")], "handle string, bio string, first_seen_at string")
+    batch = _df(spark, [("c1", "new", "2025-03-01"), ("c3", "y", "2025-03-01")], "handle string, bio string, first_seen_at string")
+    got = sorted(tuple(r) for r in m.upsert_keep(target, batch, ["handle"]).collect())
+    assert got == [("c1", "new", "2025-01-01"), ("c2", "x", "2025-01-02"), ("c3", "y", "2025-03-01")]
