@@ -267,3 +267,13 @@ def assign_periods(
         raise ValueError(f"unknown grain {grain!r}")
     complete = (end < F.lit(as_of).cast("date")) if as_of else F.lit(None).cast("boolean")
     return df.select("*", start.alias("period_start"), end.alias("period_end"), complete.alias("complete"))
+
+
+def ensure_columns(df: DataFrame, spec: Mapping[str, str]) -> DataFrame:
+    """Add the columns of ``spec`` (name → type) a payload left out, as typed NULLs.
+
+    Vendors omit fields that have no value, so a page read without a fixed
+    schema may lack them entirely.
+    """
+    missing = [F.lit(None).cast(t).alias(n) for n, t in spec.items() if n not in df.columns]
+    return df.select("*", *missing) if missing else df
