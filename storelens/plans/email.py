@@ -7,7 +7,7 @@ sums; rates are never averaged or added.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.values import round_double, safe_ratio
@@ -62,6 +62,74 @@ def email_flows(stats: DataFrame) -> DataFrame:
     return with_rates(grouped)
 
 
+def _at(arr: str, i):
+    """Element ``i`` (0-based) of a parallel series; a short or missing series reads as NULL."""
+    return F.try_element_at(F.col(arr), i + 1)
+
+
+def audience_growth(series: DataFrame, names: DataFrame | None = None) -> DataFrame:
+    """Segment-month rows from parallel monthly series.
+
+    ``series`` has ``segment_id``, ``date_times`` and the four member series
+    (``total_members``, ``members_added``, ``members_removed``,
+    ``net_members_changed``). Months where all four are zero or missing are
+    dropped (the segment did not exist yet). ``names`` maps ids to names.
+    """
+    counts = ["total_members", "members_added", "members_removed", "net_members_changed"]
+    rows = series.where(F.coalesce(F.col("segment_id"), F.lit("")) != "").select(
+        "segment_id", F.posexplode("date_times").alias("i", "dt"), *counts
+    )
+    out = rows.select(
+        "segment_id", F.to_date(F.concat(F.substring("dt", 1, 7), F.lit("-01"))).alias("month_start"),
+        *[F.expr(f"try_element_at({c}, i + 1)").cast("bigint").alias(c) for c in counts],
+    ).where(F.exists(F.array(*[F.coalesce(F.col(c), F.lit(0)) for c in counts]), lambda x: x != 0))
+    if names is not None:
+        out = out.join(names.select("segment_id", "name"), "segment_id", "left")
+    else:
+        out = out.withColumn("name", F.lit(None).cast("string"))
+    return out.select("segment_id", F.lit("segment").alias("audience_type"), "name", "month_start", *counts)
+
+
+def channel_name(c) -> Column:
+    """``$email_channel`` → ``email``; a blank channel is ``unattributed``."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.when(F.coalesce(c, F.lit("")) == "", F.lit("unattributed")).otherwise(
+        F.regexp_replace(F.regexp_replace(c, "^[$]+", ""), "_channel", ""))
+
+
+def attributed_daily(groups: DataFrame, dimension_type: str, flows: DataFrame | None = None) -> DataFrame:
+    """Day × channel (or × flow) conversions, unique conversions and revenue.
+
+    ``groups`` has ``dates`` and, per dimension value, ``dimension_id`` with
+    parallel ``count``, ``unique`` and ``sum_value`` series. A short series
+    reads as 0; cells where all three are 0 are dropped. Channels get a clean
+    name; a blank flow id is attributed to campaigns (``campaign/unattributed``).
+    """
+    rows = groups.select(
+        F.coalesce(F.col("dimension_id"), F.lit("")).alias("dimension_id"),
+        F.posexplode("dates").alias("i", "d"), "count", "unique", "sum_value",
+    ).select(
+        F.to_date(F.substring("d", 1, 10)).alias("date"), "dimension_id",
+        F.coalesce(F.expr("try_element_at(`count`, i + 1)"), F.lit(0)).cast("bigint").alias("conversions"),
+        F.coalesce(F.expr("try_element_at(`unique`, i + 1)"), F.lit(0)).cast("bigint").alias("conversion_uniques"),
+        round_double(F.coalesce(F.expr("try_element_at(sum_value, i + 1)"), F.lit(0.0)).cast("double"), 4).alias("revenue"),
+    ).where((F.col("conversions") != 0) | (F.col("conversion_uniques") != 0) | (F.col("revenue") != 0))
+    if dimension_type == "channel":
+        named = rows.withColumn("dimension_name", channel_name("dimension_id"))
+    elif dimension_type == "flow":
+        names = flows.select(F.col("flow_id").alias("dimension_id"), F.col("name").alias("_n")) \
+            if flows is not None else None
+        named = rows.join(names, "dimension_id", "left") if names is not None else rows.withColumn("_n", F.lit(None))
+        named = named.withColumn(
+            "dimension_name",
+            F.when(F.col("dimension_id") == "", F.lit("campaign/unattributed")).otherwise(F.col("_n").cast("string")),
+        ).drop("_n")
+    else:
+        raise ValueError(f"unknown dimension {dimension_type!r}")
+    return named.select("date", F.lit(dimension_type).alias("dimension_type"), "dimension_id", "dimension_name",
+                        "conversions", "conversion_uniques", "revenue")
+
+
 def email_campaigns_job(spark: SparkSession, landing: str) -> DataFrame:
     return email_campaigns(read_landed(spark, landing, "email_message_stats"))
 
