@@ -271,21 +271,32 @@ def contribution_margin(product_weeks_df: DataFrame, ad_days: DataFrame, costs:
     ``units_sold``, ``commission`` and ``refunds``; ``ad_days`` has
     ``product_id``, ``date`` and ``cost``; ``costs`` has ``product_id`` and
     ``unit_cost``. Ad days are folded to Monday weeks before the join, so each
-    side is one row per product-week. Without a unit cost the cost of goods
+    side is one row per product-week. When both inputs carry ``currency`` it
+    is part of the key, so amounts in different currencies never meet.
+    Without a unit cost the cost of goods
     and the margin are NULL and ``margin_before_cogs`` still shows the rest.
     """
     key = ["week_start", "product_id"]
+    if "currency" in product_weeks_df.columns and "currency" in ad_days.columns:
+        key.append("currency")
     pw = product_weeks_df.groupBy(*key).agg(
         F.sum(F.coalesce(F.col("gmv"), F.lit(0))).cast(MONEY).alias("gmv"),
         F.sum(F.coalesce(F.col("units_sold"), F.lit(0))).cast("bigint").alias("units_sold"),
         F.sum(F.coalesce(F.col("commission"), F.lit(0))).cast(MONEY).alias("commission"),
         F.sum(F.coalesce(F.col("refunds"), F.lit(0))).cast(MONEY).alias("refunds"),
     )
-    ads = ad_days.select(monday_of(F.col("date")).alias("week_start"), "product_id", "cost") \
+    ads = ad_days.select(monday_of(F.col("date")).alias("week_start"), *key[1:], "cost") \
         .groupBy(*key).agg(F.sum("cost").cast(MONEY).alias("ad_cost"))
-    j = pw.join(ads, key, "full").select(
-        *key, *[F.coalesce(F.col(c), F.lit(0).cast(t)).alias(c) for c, t in
-                [("gmv", MONEY), ("units_sold", "bigint"), ("commission", MONEY), ("refunds", MONEY), ("ad_cost", MONEY)]],
+    # unallocated rows carry a NULL product, so the keys are compared null-safely
+    ads = ads.select(*[F.col(k).alias(f"_a_{k}") for k in key], "ad_cost")
+    on = None
+    for k in key:
+        part = pw[k].eqNullSafe(ads[f"_a_{k}"])
+        on = part if on is None else on & part
+    j = pw.join(ads, on, "full").select(
+        *[F.coalesce(F.col(k), F.col(f"_a_{k}")).alias(k) for k in key],
+        *[F.coalesce(F.col(c), F.lit(0).cast(t)).alias(c) for c, t in
+          [("gmv", MONEY), ("units_sold", "bigint"), ("commission", MONEY), ("refunds", MONEY), ("ad_cost", MONEY)]],
     )
     if costs is not None:
         unit = costs.groupBy("product_id").agg(F.max("unit_cost").cast(MONEY).alias("unit_cost"))
