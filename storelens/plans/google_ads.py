@@ -12,7 +12,7 @@ change to a campaign's settings shows up as a difference between two days.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.cleaning import after_last, joined_or_null
@@ -173,7 +173,7 @@ def listing_filters(rows: DataFrame) -> DataFrame:
 # Audits
 
 
-def conversion_audit(facts: DataFrame, splits: DataFrame) -> DataFrame:
+def conversion_audit(facts: DataFrame, splits: DataFrame | None = None) -> DataFrame:
     """Per search campaign-day: do conversion-action splits add up to the total,
     and how far do all-conversions exceed conversions?
 
@@ -181,12 +181,22 @@ def conversion_audit(facts: DataFrame, splits: DataFrame) -> DataFrame:
     ``splits`` is :func:`campaign_splits` by conversion action. Both sides are
     aggregated to the campaign-day before they meet, so the join is one row
     against one row. Campaign-days on only one side are kept, with the missing
-    side's sums NULL; ``adds_up`` is false for them.
+    side's sums NULL; ``adds_up`` is false for them. Without a split report
+    (``splits`` is None) the split columns and ``adds_up`` are NULL and the
+    all-conversions comparison stands alone.
     """
     key = ["account_id", "campaign_id", "date"]
     totals = facts.where(F.col("platform") == "google").groupBy(*key).agg(
         F.sum("conversions").alias("conversions"), F.sum("all_conversions").alias("all_conversions")
     )
+    if splits is None:
+        return totals.select(
+            *key, "conversions", F.lit(None).cast(MONEY).alias("split_conversions"), F.lit(0).alias("actions"),
+            F.lit(None).cast("double").alias("split_difference"), F.lit(None).cast("boolean").alias("adds_up"),
+            "all_conversions",
+            (F.col("all_conversions") - F.col("conversions")).cast(MONEY).alias("all_minus_conversions"),
+            round_double(safe_ratio(F.col("all_conversions"), F.col("conversions"), None), 6).alias("all_to_conversions"),
+        )
     parts = splits.groupBy(*key).agg(
         F.sum("conversions").alias("split_conversions"),
         F.sum("all_conversions").alias("split_all_conversions"),
@@ -204,6 +214,13 @@ def conversion_audit(facts: DataFrame, splits: DataFrame) -> DataFrame:
     )
 
 
+def conversion_audit_job(spark: SparkSession, landing: str) -> DataFrame:
+    """The audit over the landed campaign-day ad reports (no split report is landed)."""
+    from storelens.plans import ads
+
+    return conversion_audit(ads.ad_metrics_job(spark, landing))
+
+
 def assets_below_minimum(counts: DataFrame, groups: DataFrame | None = None) -> DataFrame:
     """Asset groups with fewer enabled assets of a field type than its minimum.
 
@@ -264,3 +281,27 @@ def campaign_config_audit(counts: DataFrame, filters: DataFrame, products: DataF
         F.col("case_dimension").alias("detail"), F.col("case_value").alias("value"),
     )
     return low.unionByName(dead)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the landed tables, used to check the job.
+
+
+def _conversion_audit_sql() -> str:
+    from storelens.plans.ads import AD_METRICS_SQL
+
+    return f"""
+WITH t AS (
+  SELECT account_id, campaign_id, date, sum(conversions) AS conversions, sum(all_conversions) AS all_conversions
+  FROM ({AD_METRICS_SQL}) WHERE platform = 'google' GROUP BY ALL
+)
+SELECT account_id, campaign_id, date, conversions, NULL::DECIMAL(20,6) AS split_conversions, 0 AS actions,
+  NULL::DOUBLE AS split_difference, NULL::BOOLEAN AS adds_up, all_conversions,
+  (all_conversions - conversions)::DECIMAL(20,6) AS all_minus_conversions,
+  round(CASE WHEN coalesce(conversions, 0) = 0 THEN NULL ELSE all_conversions::DOUBLE / conversions::DOUBLE END, 6)
+    AS all_to_conversions
+FROM t
+"""
+
+
+CONVERSION_AUDIT_SQL = _conversion_audit_sql()

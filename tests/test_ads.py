@@ -1,6 +1,6 @@
 import pytest
 
-from storelens.plans import ads
+from storelens.plans import ads, google_ads
 from tests.oracle import assert_matches
 
 CASES = [
@@ -13,6 +13,8 @@ CASES = [
     ("ad_missing_windows", ads.ad_missing_windows_job, ads.AD_MISSING_WINDOWS_SQL, ["platform", "window_start"], ()),
     ("ad_latest_available_week", ads.ad_latest_available_week_job, ads.AD_LATEST_AVAILABLE_WEEK_SQL, ["platform"], ()),
     ("ad_settled_days", ads.ad_settled_days_job, ads.AD_SETTLED_DAYS_SQL, ads.AD_KEY, ()),
+    ("conversion_audit", google_ads.conversion_audit_job, google_ads.CONVERSION_AUDIT_SQL,
+     ["account_id", "campaign_id", "date"], ()),
 ]
 
 

@@ -12,6 +12,7 @@ CASES = [
      ["customer_id", "observed_date"]),
     ("customer_transitions", customers.customer_transitions_job, customers.CUSTOMER_TRANSITIONS_SQL,
      ["month", "from_state", "to_state"]),
+    ("customer_state_as_of", customers.customer_state_as_of_job, customers.CUSTOMER_STATE_AS_OF_SQL, ["customer_id"]),
 ]
 
 
