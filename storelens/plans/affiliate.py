@@ -298,6 +298,12 @@ def contribution_margin(product_weeks_df: DataFrame, ad_days: DataFrame, costs:
         *[F.coalesce(F.col(c), F.lit(0).cast(t)).alias(c) for c, t in
           [("gmv", MONEY), ("units_sold", "bigint"), ("commission", MONEY), ("refunds", MONEY), ("ad_cost", MONEY)]],
     )
+    return margin_columns(j, key, costs)
+
+
+def margin_columns(weeks: DataFrame, key: list[str], costs: DataFrame | None = None) -> DataFrame:
+    """Margin columns over product-weeks that already carry GMV, units, commission, ad cost and refunds."""
+    j = weeks
     if costs is not None:
         unit = costs.groupBy("product_id").agg(F.max("unit_cost").cast(MONEY).alias("unit_cost"))
         j = j.join(unit, "product_id", "left")

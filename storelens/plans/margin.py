@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.values import MONEY, monday_of
 from storelens.plans import ads, orders, settlements
-from storelens.plans.affiliate import contribution_margin
+from storelens.plans.affiliate import margin_columns
 from storelens.sources.landed import read_landed
 
 #: Order status that brings no sale.
@@ -99,12 +99,74 @@ def ad_cost_by_product(ad_facts: DataFrame, lines: DataFrame, platform: str = "t
 
 def shop_contribution_margin(
     marketplace_orders: DataFrame, statements: DataFrame, transactions: DataFrame, ad_rows: DataFrame,
-    costs: DataFrame | None = None,
+    costs: DataFrame | None = None, platform: str = "tiktok",
 ) -> DataFrame:
+    """The margin in one lineage: order lines are derived once and carried
+    through the charge split, the ad allocation and the weekly fold.
+
+    Lines meet the per-order charges in a full join (charges of orders without
+    lines keep a NULL product), shares are windows over one order, product-day
+    GMV shares are windows over one day and currency, and the day's spend
+    meets them in a full join on (day, currency) so spend on a day without
+    sales stays as an unallocated row. The result equals
+    :func:`storelens.plans.affiliate.contribution_margin` over
+    :func:`product_weeks` and :func:`ad_cost_by_product`.
+    """
     lines = orders.tiktok_order_lines(marketplace_orders)
-    amounts = settlements.settlement_orders(statements, transactions)
-    facts = ads.ad_metrics(ad_rows)
-    return contribution_margin(product_weeks(lines, amounts), ad_cost_by_product(facts, lines), costs)
+    charges = order_charges(settlements.settlement_orders(statements, transactions))
+    spend = ads.ad_metrics(ad_rows.where(F.col("platform") == platform)).groupBy("date", "currency").agg(
+        F.sum("spend").cast("double").alias("spend"))
+
+    sample = F.coalesce(F.col("is_sample"), F.lit(False))
+    sold = lines.where(F.coalesce(F.col("status"), F.lit("")) != CANCELLED).select(
+        "order_id", F.col("sku").alias("product_id"), "order_date", "currency", "quantity",
+        F.when(sample, F.lit(0)).otherwise(F.col("total")).cast(MONEY).alias("gmv"),
+        F.lit(True).alias("_line"),
+    )
+    j = sold.join(charges, "order_id", "full")
+    per_order = Window.partitionBy("order_id")
+    gmv = F.col("gmv").cast("double")
+    order_gmv = F.sum(gmv).over(per_order)
+    share = F.when(F.col("_line").isNull(), F.lit(1.0)).when(order_gmv != 0, gmv / order_gmv) \
+        .otherwise(F.col("quantity") / F.sum("quantity").over(per_order))
+    rows = j.select(
+        "product_id",
+        F.coalesce(F.col("order_date"), F.to_date("order_time")).alias("date"),
+        "currency",
+        F.coalesce(F.col("quantity"), F.lit(0)).cast("bigint").alias("quantity"),
+        F.coalesce(F.col("gmv"), F.lit(0).cast(MONEY)).alias("gmv"),
+        (F.coalesce(F.col("fees").cast("double"), F.lit(0.0)) * share).alias("fees"),
+        (F.coalesce(F.col("refunds").cast("double"), F.lit(0.0)) * share).alias("refunds"),
+    )
+    days = rows.groupBy("date", "product_id", "currency").agg(
+        F.sum("gmv").alias("gmv"), F.sum("quantity").alias("units"),
+        F.sum("fees").alias("fees"), F.sum("refunds").alias("refunds"),
+    )
+    ad_gmv = F.when(F.col("product_id").isNotNull() & (F.col("gmv") > 0), F.col("gmv").cast("double"))
+    days = days.select("*", ad_gmv.alias("_ad_gmv"),
+                       F.sum(ad_gmv).over(Window.partitionBy("date", "currency")).alias("_day_gmv"))
+    s = spend.select(F.col("date").alias("_s_date"), F.col("currency").alias("_s_cur"), "spend")
+    on = (days["date"] == s["_s_date"]) & (days["currency"] == s["_s_cur"]) & (days["_day_gmv"] > 0)
+    allocated = days.join(s, on, "full").select(
+        F.when(F.col("_s_date").isNotNull() & F.col("_day_gmv").isNull(), F.lit(None).cast("string"))
+        .otherwise(F.col("product_id")).alias("product_id"),
+        F.coalesce(F.col("date"), F.col("_s_date")).alias("date"),
+        F.coalesce(F.col("currency"), F.col("_s_cur")).alias("currency"),
+        F.coalesce(F.col("gmv"), F.lit(0).cast(MONEY)).alias("gmv"),
+        F.coalesce(F.col("units"), F.lit(0)).alias("units"),
+        F.coalesce(F.col("fees"), F.lit(0.0)).alias("fees"),
+        F.coalesce(F.col("refunds"), F.lit(0.0)).alias("refunds"),
+        F.when(F.col("_day_gmv").isNull(), F.coalesce(F.col("spend"), F.lit(0.0)))
+        .otherwise(F.coalesce(F.col("spend") * F.col("_ad_gmv") / F.col("_day_gmv"), F.lit(0.0)))
+        .cast(MONEY).alias("ad_cost"),
+    )
+    key = ["week_start", "product_id", "currency"]
+    weeks = allocated.groupBy(monday_of("date").alias("week_start"), "product_id", "currency").agg(
+        F.sum("gmv").cast(MONEY).alias("gmv"), F.sum("units").cast("bigint").alias("units_sold"),
+        F.sum("fees").cast(MONEY).alias("commission"), F.sum("refunds").cast(MONEY).alias("refunds"),
+        F.sum("ad_cost").cast(MONEY).alias("ad_cost"),
+    )
+    return margin_columns(weeks, key, costs)
 
 
 def contribution_margin_job(spark: SparkSession, landing: str, costs_path: str | None = None) -> DataFrame:
