@@ -105,3 +105,27 @@ def test_upsert_keep_preserves_first_seen(spark):
     batch = _df(spark, [("c1", "new", "2025-03-01"), ("c3", "y", "2025-03-01")], "handle string, bio string, first_seen_at string")
     got = sorted(tuple(r) for r in m.upsert_keep(target, batch, ["handle"]).collect())
     assert got == [("c1", "new", "2025-01-01"), ("c2", "x", "2025-01-02"), ("c3", "y", "2025-03-01")]
+
+
+def test_rollup_metrics_by_kind(spark):
+    import datetime as dt
+
+    import pytest as _pytest
+
+    from storelens.operators.rollup import overlapping_windows, rollup_metrics
+
+    d = dt.date(2025, 3, 3)
+    df = _df(spark, [("c1", d, "USD", 10, 0.5), ("c1", d + dt.timedelta(1), "USD", 5, None),
+                     ("c1", d + dt.timedelta(7), "USD", 1, 0.2), ("c1", d, "CAD", 3, 0.1)],
+             "campaign string, date date, currency string, clicks long, share double")
+    got = {(r.currency, r.period_start): (r.rows, r.clicks, r.share) for r in
+           rollup_metrics(df, {"clicks": "sum", "share": "ratio"}, ["campaign", "currency"]).collect()}
+    assert got == {("USD", d): (2, 15, 0.5), ("USD", d + dt.timedelta(7)): (1, 1, 0.2), ("CAD", d): (1, 3, 0.1)}
+    with _pytest.raises(ValueError):
+        rollup_metrics(df, {"clicks": "sum"}, ["campaign"])
+    with _pytest.raises(ValueError):
+        rollup_metrics(df, {"clicks": "distinct"}, ["campaign", "currency"])
+    win = _df(spark, [("a", d, d + dt.timedelta(6)), ("a", d + dt.timedelta(5), d + dt.timedelta(11)),
+                      ("a", d + dt.timedelta(12), d + dt.timedelta(18))],
+              "k string, window_start date, window_end date")
+    assert [r.window_start for r in overlapping_windows(win, ["k"]).collect()] == [d + dt.timedelta(5)]
