@@ -166,20 +166,26 @@ def report_dates_between(rows: DataFrame, start, end) -> DataFrame:
     return rows
 
 
-def ad_metrics(rows: DataFrame, start=None, end=None) -> DataFrame:
+def ad_metrics(rows: DataFrame, start=None, end=None, columns: list[str] | None = None,
+               platform: str | None = None) -> DataFrame:
     """The campaign-day fact: latest pull per platform, account, campaign and day.
 
     Ties on pull time go to the higher landing id. One partial aggregate picks
     the winner, so a restated key never needs a full sort. With ``start`` and
     ``end`` only those days are built; since the day is part of the key this
-    equals filtering the full fact, but the filter reaches the scan.
+    equals filtering the full fact, but the filter reaches the scan. The same
+    holds for ``platform``. ``columns`` limits the fact to the key and those
+    measures, so a report reads and shuffles only the fields it uses.
     """
     rows = report_dates_between(rows, start, end)
+    if platform is not None:
+        rows = rows.where(F.col("platform") == platform)
     shaped = drop_idle_tiktok(shape_ad_rows(rows))
     if start is not None or end is not None:
         shaped = _in_range(shaped, start or "0001-01-01", end or "9999-12-31")
-    latest = latest_per_key(shaped, AD_KEY, ["pulled_at", "record_id"])
-    return latest.select(*AD_METRICS_COLUMNS)
+    payload = None if columns is None else [c for c in columns if c not in AD_KEY]
+    latest = latest_per_key(shaped, AD_KEY, ["pulled_at", "record_id"], columns=payload)
+    return latest.select(*(AD_METRICS_COLUMNS if columns is None else [*AD_KEY, *payload]))
 
 
 def _in_range(df: DataFrame, start, end, col: str = "date") -> DataFrame:
@@ -359,24 +365,32 @@ def ad_metrics_job(spark: SparkSession, landing: str) -> DataFrame:
     return ad_metrics(read_landed(spark, landing, "ad_report_rows"))
 
 
+#: Fact columns each report uses besides the key.
+SPEND_SUMMARY_FIELDS = ["spend", "revenue", "clicks", "impressions", "conversions"]
+TOP_CAMPAIGN_FIELDS = ["campaign_name", "spend", "revenue", "clicks"]
+AUCTION_FIELDS = ["search_impression_share", "search_budget_lost_impression_share", "search_rank_lost_impression_share"]
+ROLLUP_FIELDS = ["currency", "impressions", "clicks", "spend", "conversions", "revenue", "search_impression_share"]
+
+
 def spend_summary_job(spark: SparkSession, landing: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     rows = read_landed(spark, landing, "ad_report_rows")
-    return spend_summary(ad_metrics(rows, start, end), start, end)
+    return spend_summary(ad_metrics(rows, start, end, columns=SPEND_SUMMARY_FIELDS), start, end)
 
 
 def top_campaigns_job(
     spark: SparkSession, landing: str, start=DEFAULT_START, end=DEFAULT_END, limit: int = 15
 ) -> DataFrame:
     rows = read_landed(spark, landing, "ad_report_rows")
-    return top_campaigns(ad_metrics(rows, start, end), start, end, limit)
+    return top_campaigns(ad_metrics(rows, start, end, columns=TOP_CAMPAIGN_FIELDS), start, end, limit)
 
 
 def auction_diagnostics_job(spark: SparkSession, landing: str) -> DataFrame:
-    return auction_diagnostics(ad_metrics_job(spark, landing))
+    rows = read_landed(spark, landing, "ad_report_rows")
+    return auction_diagnostics(ad_metrics(rows, columns=AUCTION_FIELDS, platform="google"))
 
 
 def ad_weekly_rollup_job(spark: SparkSession, landing: str) -> DataFrame:
-    return ad_weekly_rollup(ad_metrics_job(spark, landing))
+    return ad_weekly_rollup(ad_metrics(read_landed(spark, landing, "ad_report_rows"), columns=ROLLUP_FIELDS))
 
 
 def ad_missing_windows_job(spark: SparkSession, landing: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:

@@ -218,7 +218,10 @@ def conversion_audit_job(spark: SparkSession, landing: str) -> DataFrame:
     """The audit over the landed campaign-day ad reports (no split report is landed)."""
     from storelens.plans import ads
 
-    return conversion_audit(ads.ad_metrics_job(spark, landing))
+    from storelens.sources.landed import read_landed
+
+    rows = read_landed(spark, landing, "ad_report_rows")
+    return conversion_audit(ads.ad_metrics(rows, columns=["conversions", "all_conversions"], platform="google"))
 
 
 def assets_below_minimum(counts: DataFrame, groups: DataFrame | None = None) -> DataFrame:

@@ -114,7 +114,7 @@ def shop_contribution_margin(
     """
     lines = orders.tiktok_order_lines(marketplace_orders)
     charges = order_charges(settlements.settlement_orders(statements, transactions))
-    spend = ads.ad_metrics(ad_rows.where(F.col("platform") == platform)).groupBy("date", "currency").agg(
+    spend = ads.ad_metrics(ad_rows, columns=["currency", "spend"], platform=platform).groupBy("date", "currency").agg(
         F.sum("spend").cast("double").alias("spend"))
 
     sample = F.coalesce(F.col("is_sample"), F.lit(False))

@@ -164,9 +164,15 @@ def storefront_order_customers(latest: DataFrame) -> DataFrame:
 # Marketplaces
 
 
-def latest_marketplace_orders(orders: DataFrame, platform: str) -> DataFrame:
+#: Order fields each marketplace's fold uses; buyer identity is never carried.
+TIKTOK_ORDER_FIELDS = ["create_time", "status", "currency", "is_sample_order", "creator_handle", "line_items"]
+AMAZON_ORDER_FIELDS = ["purchase_date", "status", "items_shipped", "items_unshipped", "order_total", "currency"]
+
+
+def latest_marketplace_orders(orders: DataFrame, platform: str, columns: list[str] | None = None) -> DataFrame:
+    """The latest pull of each order of one marketplace, carrying ``columns`` (default all)."""
     mine = orders.where(F.col("platform") == platform)
-    return latest_per_key(mine, ["order_id"], ["update_time", "record_id"])
+    return latest_per_key(mine, ["order_id"], ["update_time", "record_id"], columns=columns)
 
 
 def tiktok_order_lines(orders: DataFrame) -> DataFrame:
@@ -176,7 +182,7 @@ def tiktok_order_lines(orders: DataFrame) -> DataFrame:
     without items still counts as one unit with a zero total. Buyer identity
     is dropped; the creator handle is kept on sample orders only.
     """
-    latest = latest_marketplace_orders(orders, "tiktok")
+    latest = latest_marketplace_orders(orders, "tiktok", TIKTOK_ORDER_FIELDS)
     items = latest.select(
         "order_id", "create_time", "status", "currency", "is_sample_order", "creator_handle",
         F.posexplode_outer(F.coalesce("line_items", F.array())).alias("pos", "item"),
@@ -211,7 +217,7 @@ def tiktok_order_lines(orders: DataFrame) -> DataFrame:
 
 def amazon_order_rows(orders: DataFrame) -> DataFrame:
     """One order-level row per Amazon order, SKU ``''``; units are shipped plus unshipped."""
-    latest = latest_marketplace_orders(orders, "amazon")
+    latest = latest_marketplace_orders(orders, "amazon", AMAZON_ORDER_FIELDS)
     return latest.select(
         F.lit("amazon").alias("platform"),
         "order_id",

@@ -17,15 +17,23 @@ from storelens.sources.landed import read_landed
 TERM_KEY = ["account_id", "date", "campaign_id", "ad_group_id", "search_term"]
 
 
-def latest_query_rows(rows: DataFrame) -> DataFrame:
+#: Columns each job carries through the latest-pull pick.
+TERM_COLUMNS = ["campaign_name", "ad_group_name", "status", "impressions", "clicks", "cost_micros", "conversions",
+                "conversions_value"]
+PAID_ORGANIC_COLUMNS = ["campaign_name", "impressions", "clicks", "organic_impressions", "organic_clicks"]
+AUDIT_COLUMNS = ["clicks", "cost_micros", "conversions", "organic_clicks"]
+
+
+def latest_query_rows(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The latest pull of every account, day, campaign, ad group and exact term.
 
     The brand query can hold a large share of all rows, but its rows spread
     over many days and ad groups, and the partial aggregate keeps one row per
-    key and task before the shuffle.
+    key and task before the shuffle. ``columns`` limits the carried payload,
+    so the scan reads and the shuffle moves only what the caller uses.
     """
     keyed = rows.withColumnRenamed("report_date", "date")
-    return latest_per_key(keyed, TERM_KEY, ["pulled_at", "row_id"])
+    return latest_per_key(keyed, TERM_KEY, ["pulled_at", "row_id"], columns=columns)
 
 
 def search_terms(latest: DataFrame) -> DataFrame:
@@ -74,20 +82,20 @@ def search_term_audit(latest: DataFrame) -> DataFrame:
     return grouped.select("search_term", "spend", "clicks", "conversions", "wasted_spend", share.alias("organic_share"))
 
 
-def _latest(spark: SparkSession, landing: str) -> DataFrame:
-    return latest_query_rows(read_landed(spark, landing, "query_report_rows"))
+def _latest(spark: SparkSession, landing: str, columns: list[str]) -> DataFrame:
+    return latest_query_rows(read_landed(spark, landing, "query_report_rows"), columns)
 
 
 def search_terms_job(spark: SparkSession, landing: str) -> DataFrame:
-    return search_terms(_latest(spark, landing))
+    return search_terms(_latest(spark, landing, TERM_COLUMNS))
 
 
 def paid_organic_job(spark: SparkSession, landing: str) -> DataFrame:
-    return paid_organic(_latest(spark, landing))
+    return paid_organic(_latest(spark, landing, PAID_ORGANIC_COLUMNS))
 
 
 def search_term_audit_job(spark: SparkSession, landing: str) -> DataFrame:
-    return search_term_audit(_latest(spark, landing))
+    return search_term_audit(_latest(spark, landing, AUDIT_COLUMNS))
 
 
 # ---------------------------------------------------------------------------
