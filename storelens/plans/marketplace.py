@@ -424,7 +424,8 @@ def _watch_pattern(watchlist: Sequence[str]) -> str | None:
     terms = sorted({t.strip().lower() for t in watchlist if t and t.strip()}, key=len, reverse=True)
     if not terms:
         return None
-    return r"\b(?:" + "|".join(r"\Q" + t + r"\E" for t in terms) + r")\b"
+    # (?U) makes word boundaries Unicode-aware, so accented brand names match as whole words
+    return r"(?U)\b(?:" + "|".join(r"\Q" + t + r"\E" for t in terms) + r")\b"
 
 
 def market_search_terms(

@@ -162,3 +162,12 @@ def test_target_items(spark):
     assert [r.item for r in Z.target_items(None, shipped, cap=1).collect()] == ["A"]
     pri = spark.createDataFrame([("Z", 1), ("Y", 2)], "item string, priority int")
     assert [r.item for r in Z.target_items(pri, shipped).collect()] == ["Z", "Y"]
+
+
+def test_watch_list_matches_whole_words_with_accents(spark):
+    rows = spark.createDataFrame([("Apparel", "café tee", 9000), ("Apparel", "cafés tee", 9000), ("Apparel", "le café", 9000)],
+                                 "departmentName string, searchTerm string, searchFrequencyRank long")
+    rows = rows.withColumn("clickedAsin", F.lit("X"))
+    own = spark.createDataFrame([("OURS",)], "asin string")
+    got = sorted(r.search_term for r in Z.market_search_terms(rows, own, ["Café"], "2025-03-02").collect())
+    assert got == ["café tee", "le café"]
