@@ -172,3 +172,73 @@ def storefront_orders_stream_job(
     stream = stream_landed_table(spark, landing, "storefront_orders", max_files_per_trigger)
     run_ingest(stream, shape_storefront_batch, log_path, checkpoint)
     return read_storefront_lines_log(spark, log_path)
+
+
+# ---------------------------------------------------------------------------
+# Warehouse order discovery from shipment events
+
+
+def discover_orders_stream(
+    events: DataFrame,
+    stored: DataFrame,
+    log_path: str,
+    checkpoint_path: str,
+    requeue_missing_cost: bool = True,
+    dedupe_within: str | None = None,
+    available_now: bool = True,
+):
+    """Run order discovery over a stream of shipment events (``order_id``, ``event_time``).
+
+    Each micro-batch writes the order ids it found that are not stored yet,
+    with their latest event time, to its own log partition; replays rewrite
+    the same partition. With ``dedupe_within`` (for example ``"2 days"``) an
+    order seen again within that delay is dropped in the stream itself, using
+    an event-time watermark, so a busy order does not flood the work list;
+    the state this keeps is bounded by the delay.
+    """
+    from storelens.plans.fulfilment import discover_orders
+
+    ids = events.where(F.col("order_id").isNotNull())
+    if dedupe_within:
+        ids = ids.withWatermark("event_time", dedupe_within).dropDuplicatesWithinWatermark(["order_id"])
+
+    def shape(batch: DataFrame) -> DataFrame:
+        return discover_orders(batch, stored, requeue_missing_cost)
+
+    return run_ingest(ids, shape, log_path, checkpoint_path, available_now=available_now)
+
+
+def read_discovered(spark: SparkSession, log_path: str, stored: DataFrame | None = None,
+                    requeue_missing_cost: bool = True) -> DataFrame:
+    """The work list: each discovered order once, with its latest event time.
+
+    Orders stored since they were discovered are dropped again when ``stored``
+    is given.
+    """
+    found = spark.read.parquet(log_path).groupBy("order_id").agg(F.max("last_event_at").alias("last_event_at"))
+    if stored is None:
+        return found
+    done = stored.where(F.col("cost").isNotNull()) if requeue_missing_cost else stored
+    return found.join(done.select("order_id"), "order_id", "left_anti")
+
+
+def fulfilment_discovery_stream_job(
+    spark: SparkSession, landing: str, stored_before: str = "2025-06-01", max_files_per_trigger: int | None = 1
+) -> DataFrame:
+    """Order discovery run as a restartable stream over the landed warehouse pulls.
+
+    As in the batch job, pulls before ``stored_before`` stand for the stored
+    orders and later pulls are the shipment events; the events are consumed as
+    a stream and the work list is read back from the discovery log.
+    """
+    from storelens.plans.fulfilment import fulfilment_costs, latest_fulfilment_orders
+    from storelens.sources.landed import read_landed
+
+    cut = F.lit(stored_before).cast("timestamp")
+    rows = read_landed(spark, landing, "fulfilment_orders")
+    stored = fulfilment_costs(latest_fulfilment_orders(rows.where(F.col("updated_at") < cut)))
+    events = stream_landed_table(spark, landing, "fulfilment_orders", max_files_per_trigger) \
+        .where(F.col("updated_at") >= cut).select("order_id", F.col("updated_at").alias("event_time"))
+    log_path, checkpoint = stream_locations(spark, "fulfilment_discovery")
+    discover_orders_stream(events, stored, log_path, checkpoint)
+    return read_discovered(spark, log_path, stored)

@@ -106,3 +106,48 @@ def test_pending_coverage_retries_skipped(spark):
     got = sorted(tuple(r) for r in incremental.pending_coverage(wanted, coverage, ["week", "item"]).collect())
     assert got == [("w1", "b"), ("w1", "c"), ("w2", "a")]
     assert incremental.pending_coverage(wanted, coverage, ["week", "item"], refresh=True).count() == 4
+
+
+def test_order_discovery_stream_equals_batch(spark, sf001, scratch):
+    from storelens.plans import fulfilment
+
+    rows = spark.read.parquet(f"{sf001}/fulfilment_orders.parquet")
+    cut = F.lit("2025-06-01").cast("timestamp")
+    stored = fulfilment.fulfilment_costs(fulfilment.latest_fulfilment_orders(rows.where(F.col("updated_at") < cut)))
+    events_path = f"{scratch}/events"
+    rows.where(F.col("updated_at") >= cut).select("order_id", F.col("updated_at").alias("event_time")) \
+        .repartition(4, "order_id").write.mode("overwrite").parquet(events_path)
+    schema = spark.read.parquet(events_path).schema
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(events_path)
+    log, ckpt = f"{scratch}/discovered", f"{scratch}/discover-ckpt"
+    ingest.discover_orders_stream(stream, stored, log, ckpt)
+    got = ingest.read_discovered(spark, log, stored)
+    want = fulfilment.discover_new_fulfilment_orders_job(spark, sf001)
+    assert got.count() > 0
+    assert _same(got, want.select("order_id", "last_event_at"))
+    # a replay of the same files over the same checkpoint adds nothing
+    ingest.discover_orders_stream(spark.readStream.schema(schema).parquet(events_path), stored, log, ckpt)
+    assert _same(ingest.read_discovered(spark, log, stored), got)
+
+
+def test_order_discovery_stream_dedupes_within_watermark(spark, scratch):
+    import datetime as dt
+
+    t0 = dt.datetime(2025, 6, 1, 0, 0, 0)
+    events = spark.createDataFrame([(1, t0), (1, t0 + dt.timedelta(hours=1)), (2, t0), (None, t0)],
+                                   "order_id long, event_time timestamp")
+    path = f"{scratch}/ev"
+    events.write.parquet(path)
+    stored = spark.createDataFrame([(2, "5.00")], "order_id long, cost string")
+    stream = spark.readStream.schema(events.schema).parquet(path)
+    ingest.discover_orders_stream(stream, stored, f"{scratch}/log", f"{scratch}/ckpt", dedupe_within="2 days")
+    got = [(r.order_id,) for r in ingest.read_discovered(spark, f"{scratch}/log").collect()]
+    assert got == [(1,)]
+
+
+def test_fulfilment_discovery_stream_job_equals_batch(spark, sf001):
+    from storelens.plans import fulfilment
+
+    got = ingest.fulfilment_discovery_stream_job(spark, sf001)
+    want = fulfilment.discover_new_fulfilment_orders_job(spark, sf001)
+    assert _same(got, want.select("order_id", "last_event_at"))
