@@ -252,8 +252,15 @@ def weekly_economics(days: DataFrame) -> DataFrame:
     def m(path):
         return _amount(F.col(path))
 
-    fees = _charges(F.col("fees").cast("string"))
-    ads = _charges(F.col("ads").cast("string"))
+    def as_text(name):
+        # a reader without a schema may have parsed the charges already; turn them back into JSON
+        if name not in days.columns:
+            return F.lit(None).cast("string")
+        is_text = days.schema[name].dataType.typeName() == "string"
+        return F.col(name) if is_text else F.to_json(F.col(name))
+
+    fees = _charges(as_text("fees"))
+    ads = _charges(as_text("ads"))
     d = days.where(F.coalesce(_c("childAsin"), F.lit("")) != "").select(
         monday_of(date_from("date")).alias("week_start"), date_from("date").alias("day"),
         _c("childAsin").alias("asin"), "parentAsin", "msku", "fnsku", "marketplaceId",

@@ -171,3 +171,18 @@ def test_watch_list_matches_whole_words_with_accents(spark):
     own = spark.createDataFrame([("OURS",)], "asin string")
     got = sorted(r.search_term for r in Z.market_search_terms(rows, own, ["Café"], "2025-03-02").collect())
     assert got == ["café tee", "le café"]
+
+
+def test_weekly_economics_accepts_parsed_charges(spark):
+    from pyspark.sql import types as T
+
+    charges = T.ArrayType(T.StructType([T.StructField("charge", T.StructType([
+        T.StructField("aggregatedDetail", T.StructType([T.StructField("totalAmount", T.StructType([
+            T.StructField("amount", T.StringType())]))])),
+        T.StructField("components", T.ArrayType(T.StructType([T.StructField("name", T.StringType())])))]))]))
+    schema = T.StructType([f if f.name != "fees" else T.StructField("fees", charges) for f in Z.ECONOMICS_SCHEMA.fields])
+    rows = [{"date": "2025-03-03", "childAsin": "C1", "sales": {"unitsOrdered": 2, "orderedProductSales": {"amount": "20"}},
+             "fees": [{"charge": {"aggregatedDetail": {"totalAmount": {"amount": "-4"}}, "components": [{"name": "FBA"}]}}]}]
+    df = spark.read.schema(schema).json(spark.sparkContext.parallelize([json.dumps(r) for r in rows]))
+    r = Z.weekly_economics(df).collect()[0]
+    assert (r.fees, r.fee_names, r.ads, r.average_selling_price) == (-4.0, '["FBA"]', 0.0, 10.0)
