@@ -59,14 +59,13 @@ def product_weeks(lines: DataFrame, order_amounts: DataFrame) -> DataFrame:
     share = F.when(order_gmv != 0, gmv / order_gmv).otherwise(F.col("quantity") / F.sum("quantity").over(per_order))
     lined = sold.join(charges.select("order_id", "fees", "refunds"), "order_id", "left").select(
         "product_id", "order_date", "currency", "quantity", "gmv",
-        (F.coalesce(F.col("fees").cast("double"), F.lit(0.0)) * share).alias("fees"),
-        (F.coalesce(F.col("refunds").cast("double"), F.lit(0.0)) * share).alias("refunds"),
+        (F.coalesce(F.col("fees").cast("double"), F.lit(0.0)) * share).cast(MONEY).alias("fees"),
+        (F.coalesce(F.col("refunds").cast("double"), F.lit(0.0)) * share).cast(MONEY).alias("refunds"),
     )
     orphan = charges.join(sold.select("order_id").distinct(), "order_id", "left_anti").select(
         F.lit(None).cast("string").alias("product_id"), F.to_date("order_time").alias("order_date"),
         F.lit(None).cast("string").alias("currency"), F.lit(0).cast("bigint").alias("quantity"),
-        F.lit(0).cast(MONEY).alias("gmv"), F.col("fees").cast("double").alias("fees"),
-        F.col("refunds").cast("double").alias("refunds"),
+        F.lit(0).cast(MONEY).alias("gmv"), "fees", "refunds",
     )
     both = lined.unionByName(orphan)
     return both.groupBy(monday_of("order_date").alias("week_start"), "product_id", "currency").agg(
@@ -135,8 +134,9 @@ def shop_contribution_margin(
         "currency",
         F.coalesce(F.col("quantity"), F.lit(0)).cast("bigint").alias("quantity"),
         F.coalesce(F.col("gmv"), F.lit(0).cast(MONEY)).alias("gmv"),
-        (F.coalesce(F.col("fees").cast("double"), F.lit(0.0)) * share).alias("fees"),
-        (F.coalesce(F.col("refunds").cast("double"), F.lit(0.0)) * share).alias("refunds"),
+        # each order's share is rounded once, so the sums below are exact and order-independent
+        (F.coalesce(F.col("fees").cast("double"), F.lit(0.0)) * share).cast(MONEY).alias("fees"),
+        (F.coalesce(F.col("refunds").cast("double"), F.lit(0.0)) * share).cast(MONEY).alias("refunds"),
     )
     days = rows.groupBy("date", "product_id", "currency").agg(
         F.sum("gmv").alias("gmv"), F.sum("quantity").alias("units"),
@@ -154,8 +154,8 @@ def shop_contribution_margin(
         F.coalesce(F.col("currency"), F.col("_s_cur")).alias("currency"),
         F.coalesce(F.col("gmv"), F.lit(0).cast(MONEY)).alias("gmv"),
         F.coalesce(F.col("units"), F.lit(0)).alias("units"),
-        F.coalesce(F.col("fees"), F.lit(0.0)).alias("fees"),
-        F.coalesce(F.col("refunds"), F.lit(0.0)).alias("refunds"),
+        F.coalesce(F.col("fees"), F.lit(0).cast(MONEY)).alias("fees"),
+        F.coalesce(F.col("refunds"), F.lit(0).cast(MONEY)).alias("refunds"),
         F.when(F.col("_day_gmv").isNull(), F.coalesce(F.col("spend"), F.lit(0.0)))
         .otherwise(F.coalesce(F.col("spend") * F.col("_ad_gmv") / F.col("_day_gmv"), F.lit(0.0)))
         .cast(MONEY).alias("ad_cost"),
@@ -209,9 +209,10 @@ shared AS (
 ),
 pw_rows AS (
   SELECT product_id, order_date, currency, quantity, gmv,
-    coalesce(fees, 0) * share AS fees, coalesce(refunds, 0) * share AS refunds FROM shared
+    (coalesce(fees, 0) * share)::DECIMAL(20,6) AS fees, (coalesce(refunds, 0) * share)::DECIMAL(20,6) AS refunds
+  FROM shared
   UNION ALL
-  SELECT NULL, order_time::DATE, NULL, 0, 0, fees, refunds FROM charges
+  SELECT NULL, order_time::DATE, NULL, 0, 0, fees::DECIMAL(20,6), refunds::DECIMAL(20,6) FROM charges
   WHERE order_id NOT IN (SELECT order_id FROM sold)
 ),
 pw AS (

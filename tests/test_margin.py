@@ -52,3 +52,18 @@ def test_margin_with_unit_costs(spark, scratch):
                                         costs).collect()}
     assert got == {("A", "USD"): (0.0, 15.0), ("B", "USD"): (None, 5.0), (None, None): (None, -1.0),
                    (None, "USD"): (None, -2.0)}
+
+
+def test_margin_survives_repartitioning(spark, sf001):
+    from tests.test_streaming import _same
+
+    def read(t):
+        return spark.read.parquet(f"{sf001}/{t}.parquet")
+
+    base = margin.shop_contribution_margin(read("marketplace_orders"), read("settlement_statements"),
+                                           read("settlement_transactions"), read("ad_report_rows"))
+    shuffled = margin.shop_contribution_margin(read("marketplace_orders").repartition(7),
+                                               read("settlement_statements").repartition(3),
+                                               read("settlement_transactions").repartition(5),
+                                               read("ad_report_rows").repartition(11))
+    assert _same(base, shuffled)
