@@ -158,9 +158,13 @@ def offer_product_variant(c: Column | str) -> tuple[Column, Column]:
     return prod, var
 
 
-def middle_token(c: Column | str, sep: str = "-") -> Column:
-    """The middle part of an id made of exactly three ``sep``-separated parts."""
-    parts = F.split(col_of(c), F.lit(sep), -1)
+def middle_token(c: Column | str) -> Column:
+    """The middle word of a value made of exactly three whitespace-separated words.
+
+    A composite id such as ``Shopify #1001 5550001`` gives ``#1001``; a plain
+    id gives NULL.
+    """
+    parts = F.split(F.trim(col_of(c)), r"\s+", -1)
     return F.when(F.size(parts) == 3, F.nullif(parts.getItem(1), F.lit("")))
 
 

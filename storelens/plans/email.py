@@ -97,6 +97,19 @@ def channel_name(c) -> Column:
         F.regexp_replace(F.regexp_replace(c, "^[$]+", ""), "_channel", ""))
 
 
+def attributed_groups(responses: DataFrame) -> DataFrame:
+    """Aggregate responses (``dates`` and ``data`` of dimension groups) as one row per group.
+
+    A group's id is its first dimension value; a group without one is ``''``.
+    """
+    groups = responses.select("dates", F.inline("data"))
+    return groups.select(
+        F.coalesce(F.get(F.col("dimensions"), 0), F.lit("")).alias("dimension_id"), "dates",
+        F.col("measurements.count").alias("count"), F.col("measurements.unique").alias("unique"),
+        F.col("measurements.sum_value").alias("sum_value"),
+    )
+
+
 def attributed_daily(groups: DataFrame, dimension_type: str, flows: DataFrame | None = None) -> DataFrame:
     """Day × channel (or × flow) conversions, unique conversions and revenue.
 

@@ -175,15 +175,15 @@ def shipments(rows: DataFrame) -> DataFrame:
     """Shipped items with price, promotions, sales channel and the storefront order name.
 
     Orders the marketplace fulfils for the storefront carry a merchant order id
-    of three ``-`` separated parts; the middle one is the storefront order
-    number, which joins these rows to storefront orders.
+    of three words (shop, order name, order id); the middle one is the
+    storefront order name, which joins these rows to storefront orders. A
+    plain id gives NULL.
     """
     merchant_order = _f("merchant-order-id")
     return rows.select(
         _f("amazon-order-id").alias("order_id"), _f("shipment-item-id").alias("shipment_item_id"),
         merchant_order.alias("merchant_order_id"),
-        F.when(middle_token(merchant_order).isNotNull(), F.concat(F.lit("#"), middle_token(merchant_order)))
-        .alias("storefront_order_name"),
+        middle_token(merchant_order).alias("storefront_order_name"),
         F.to_timestamp(_f("shipment-date")).alias("shipped_at"), _f("sku").alias("sku"),
         _num("quantity-shipped", integer=True).alias("quantity"),
         _num("item-price").cast(MONEY).alias("item_price"),
@@ -400,29 +400,59 @@ def _alias(present, *names: str) -> Column:
     return F.coalesce(*[F.nullif(F.trim(_c(n).cast("string")), F.lit("")) for n in names])
 
 
+def _in_block(df: DataFrame, block: str, *names: str) -> list[str]:
+    """The names among ``names`` that the ``block`` struct of ``df`` carries."""
+    if block not in df.columns or not isinstance(df.schema[block].dataType, T.StructType):
+        return []
+    have = set(df.schema[block].dataType.fieldNames())
+    return [n for n in names if n in have]
+
+
+def _block_value(df: DataFrame, block: str, *names: str) -> Column:
+    """First non-empty field of a nested block among its spellings, as text."""
+    names = _in_block(df, block, *names)
+    if not names:
+        return F.lit(None).cast("string")
+    return F.coalesce(*[F.nullif(F.trim(F.col(block).getField(n).cast("string")), F.lit("")) for n in names])
+
+
+def _block_amount(df: DataFrame, block: str, *names: str) -> Column:
+    """A money field of a nested block (an ``{amount, currencyCode}`` object or a number); missing is 0."""
+    parts = []
+    for n in _in_block(df, block, *names):
+        f = F.col(block).getField(n)
+        is_obj = isinstance(df.schema[block].dataType[n].dataType, T.StructType)
+        parts.append((f.getField("amount") if is_obj else f).cast("string").try_cast("double"))
+    return F.coalesce(*parts, F.lit(0.0)) if parts else F.lit(0.0)
+
+
+def _percent(text: Column) -> Column:
+    """A fraction as a percent with 4 places; missing stays NULL."""
+    return fraction_to_percent(text.try_cast("double"))
+
+
 def search_catalog(rows: DataFrame, week_start) -> DataFrame:
-    """Per-ASIN search funnel for a week; rates go from fractions to percent."""
+    """Per-item search funnel for a week from the impression, click, cart-add
+    and purchase blocks; rates go from fractions to percent, counts and money
+    missing are 0. Rows need an item id (``asin``, else ``childAsin``)."""
     present = set(rows.columns)
 
-    def a(*names):
-        return _alias(present, *names)
-
-    def n(*names):
-        return F.coalesce(a(*names).try_cast("double"), F.lit(0.0))
+    def count(block, *names):
+        return F.coalesce(_block_value(rows, block, *names).try_cast("bigint"), F.lit(0).cast("bigint"))
 
-    if "searchTrafficSales" in present:
-        sales = F.coalesce(F.col("searchTrafficSales.amount").cast("double"), F.lit(0.0))
-    else:
-        sales = n("search_traffic_sales")
     return rows.select(
-        F.lit(week_start).cast("date").alias("week_start"), a("asin").alias("asin"),
-        n("impressionCount", "impression_count").cast("bigint").alias("impressions"),
-        n("clickCount", "click_count").cast("bigint").alias("clicks"),
-        fraction_to_percent(n("clickRate", "click_rate")).alias("click_rate_pct"),
-        n("cartAddCount", "cart_add_count").cast("bigint").alias("cart_adds"),
-        n("purchaseCount", "purchase_count").cast("bigint").alias("purchases"),
-        fraction_to_percent(n("conversionRate", "conversion_rate")).alias("conversion_rate_pct"),
-        sales.cast(MONEY).alias("search_traffic_sales"),
+        F.lit(week_start).cast("date").alias("week_start"), _alias(present, "asin", "childAsin").alias("asin"),
+        count("impressionData", "impressionCount", "count").alias("impressions"),
+        _block_amount(rows, "impressionData", "impressionMedianPrice", "medianPrice").alias("impression_median_price"),
+        count("clickData", "clickCount", "count").alias("clicks"),
+        _percent(_block_value(rows, "clickData", "clickRate", "rate")).alias("click_rate_pct"),
+        _block_amount(rows, "clickData", "clickedMedianPrice", "clickMedianPrice", "medianPrice")
+        .alias("click_median_price"),
+        count("cartAddData", "cartAddCount", "count").alias("cart_adds"),
+        count("purchaseData", "purchaseCount", "count").alias("purchases"),
+        _block_amount(rows, "purchaseData", "searchTrafficSales", "sales").cast(MONEY).alias("search_traffic_sales"),
+        _percent(_block_value(rows, "purchaseData", "conversionRate", "rate")).alias("conversion_rate_pct"),
+        _block_amount(rows, "purchaseData", "purchaseMedianPrice", "medianPrice").alias("purchase_median_price"),
     ).where(F.col("asin").isNotNull())
 
 
@@ -462,8 +492,8 @@ def market_search_terms(
         _a("clickedAsin", "clicked_asin").alias("clicked_asin"),
         _a("clickedItemName", "clicked_item_name").alias("clicked_item_name"),
         _a("clickShareRank", "click_share_rank").try_cast("bigint").alias("click_share_rank"),
-        _a("clickShare", "click_share").try_cast("double").alias("click_share"),
-        _a("conversionShare", "conversion_share").try_cast("double").alias("conversion_share"),
+        _percent(_a("clickShare", "click_share")).alias("click_share_pct"),
+        _percent(_a("conversionShare", "conversion_share")).alias("conversion_share_pct"),
     ).where(F.col("search_term") != "")
     key = ["department", "search_term"]
     own = own_items.select(F.col("asin").alias("clicked_asin")).distinct()
@@ -490,8 +520,9 @@ def market_basket(rows: DataFrame, own_items: DataFrame, week) -> DataFrame:
     shaped = rows.select(
         F.lit(week).cast("date").alias("week"), _a("asin").alias("asin"),
         _a("purchasedWithAsin", "purchased_with_asin").alias("partner_asin"),
-        _a("purchasedWithRank", "purchased_with_rank").try_cast("bigint").alias("partner_rank"),
-        _a("combinationPct", "combination_pct").try_cast("double").alias("combination_pct"),
+        _a("purchasedWithRank", "purchased_with_rank", "rank").try_cast("bigint").alias("partner_rank"),
+        _percent(_a("combination", "combinationPct", "combinationPercentage", "purchasedWithCombinationPercentage"))
+        .alias("combination_pct"),
     ).where(F.col("asin").isNotNull() & F.col("partner_asin").isNotNull())
     own = own_items.select(F.col("asin").alias("partner_asin"), F.lit(True).alias("_own")).distinct()
     return shaped.join(own, "partner_asin", "left").select(
@@ -519,6 +550,19 @@ def repeat_purchase(rows: DataFrame, month) -> DataFrame:
     ).where(F.col("asin").isNotNull())
 
 
+#: Header spellings of the customer-voice export, by field (normalised headers).
+VOICE_ALIASES = {
+    "sku": ["sku", "seller_sku", "msku"],
+    "asin": ["asin", "child_asin"],
+    "product_name": ["product_name", "item_name", "title", "product_title"],
+    "cx_health": ["cx_health", "customer_experience_health", "cx_health_status"],
+    "ncx_rate": ["ncx_rate", "negative_customer_experience_rate", "ncx_rate_percentage"],
+    "ncx_orders": ["ncx_orders", "ncx", "negative_customer_experiences", "ncx_order_count"],
+    "total_orders": ["total_orders", "orders", "order_count"],
+    "top_ncx_reason": ["top_ncx_reason", "top_reason", "top_negative_reason", "ncx_top_reason"],
+}
+
+
 def customer_voice(rows: DataFrame, day=None) -> DataFrame:
     """Complaint health per SKU from customer-voice exports.
 
@@ -526,26 +570,19 @@ def customer_voice(rows: DataFrame, day=None) -> DataFrame:
     without a mapping. ASIN stands in for a missing SKU; rows with neither are
     dropped. The snapshot day is ``day``, else the file's UTC modification day.
     """
-    def f(*names):
-        return pick_field(F.col("fields"), list(names))
+    def f(field):
+        return pick_field(F.col("fields"), VOICE_ALIASES[field])
 
-    sku = F.coalesce(f("sku", "merchant_sku", "seller_sku"), f("asin"))
     snap = F.lit(day).cast("date") if day is not None else F.to_date(F.col("modified_at"))
     out = rows.select(
-        snap.alias("snapshot_date"), sku.alias("sku"), f("asin").alias("asin"),
-        f("product_name", "title").alias("product_name"),
-        f("ncx_rate", "negative_customer_experience_rate").alias("_ncx"),
-        clean_number(f("ncx_orders", "negative_orders"), "export", integer=True).alias("ncx_orders"),
-        clean_number(f("total_orders", "orders"), "export", integer=True).alias("total_orders"),
-        f("return_badge", "return_badge_displayed").alias("return_badge"),
-        f("top_ncx_reason", "most_common_return_reason", "top_return_reason").alias("top_reason"),
-        f("pcx_health", "cx_health", "health").alias("health"),
-        F.col("source_file"),
-    )
-    return out.where(F.col("sku").isNotNull()).select(
-        "snapshot_date", "sku", "asin", "product_name", clean_number("_ncx", "export").alias("ncx_rate_pct"),
-        "ncx_orders", "total_orders", "return_badge", "top_reason", "health", "source_file",
+        snap.alias("snapshot_date"), F.coalesce(f("sku"), f("asin")).alias("sku"), f("asin").alias("asin"),
+        f("product_name").alias("product_name"), f("cx_health").alias("cx_health"),
+        clean_number(f("ncx_rate"), "export").alias("ncx_rate_pct"),
+        clean_number(f("ncx_orders"), "export", integer=True).alias("ncx_orders"),
+        clean_number(f("total_orders"), "export", integer=True).alias("total_orders"),
+        f("top_ncx_reason").alias("top_ncx_reason"), F.col("source_file"),
     )
+    return out.where(F.col("sku").isNotNull())
 
 
 def target_items(explicit: DataFrame | None, shipments_df: DataFrame, cap: int = DEFAULT_TARGET_CAP) -> DataFrame:

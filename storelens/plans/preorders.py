@@ -89,7 +89,7 @@ def waitlists(rows: DataFrame, day, all_states: bool = False) -> tuple[DataFrame
     """Current state of every waitlist, and a dated per-variant allocation snapshot.
 
     Only waitlists whose state (ignoring case) can still move are snapshotted,
-    unless ``all_states``.
+    unless ``all_states``; variants without an id are left out.
     """
     rows = ensure_columns(rows, {
         "created_at": "string", "updated_at": "string", "state": "string", "launch_date": "string",
@@ -106,7 +106,7 @@ def waitlists(rows: DataFrame, day, all_states: bool = False) -> tuple[DataFrame
     )
     live = rows if all_states else rows.where(F.lower(F.col("state")).isin(*SNAPSHOT_STATES))
     variants = live.select(F.col("id").cast("string").alias("waitlist_id"), "state",
-                           F.inline("availability.variants")).select(
+                           F.inline("availability.variants")).where(F.col("variant_id").isNotNull()).select(
         "waitlist_id", F.col("variant_id").cast("string").alias("variant_id"), "sku", "state",
         F.col("buy_size").cast("bigint").alias("buy_size"), F.col("committed").cast("bigint").alias("committed"),
         F.col("available").cast("bigint").alias("available"),

@@ -12,8 +12,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from storelens.functions.cleaning import clean_number, date_from, money_currency, offer_product_variant
+from storelens.functions.cleaning import clean_number, date_from, date_from_parts, money_currency, offer_product_variant
 from storelens.functions.values import round_double
 from storelens.operators.maintenance import add_snapshot
 
@@ -132,6 +133,14 @@ def price_gap(price_rows: DataFrame) -> DataFrame:
     )
 
 
+def _report_date(rows: DataFrame):
+    """The report date: ISO text, or a ``{year, month, day}`` object as the report sends it."""
+    if isinstance(rows.schema["report_date"].dataType, T.StructType):
+        d = F.col("report_date")
+        return date_from_parts(d.getField("year"), d.getField("month"), d.getField("day"))
+    return date_from("report_date")
+
+
 def _with_reason(rows: DataFrame, group: Sequence[str], top_n: int, extra: dict) -> DataFrame:
     """Keep top-N by rank plus rows matching any ``extra`` reason; strongest reason wins.
 
@@ -164,7 +173,7 @@ def best_sellers(rows: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """
     group = ["report_date", "report_granularity", "report_country_code", "report_category_id"]
     shaped = rows.select(
-        date_from("report_date").alias("report_date"), "report_granularity", "report_country_code",
+        _report_date(rows).alias("report_date"), "report_granularity", "report_country_code",
         F.col("report_category_id").cast("string").alias("report_category_id"),
         clean_number("rank", integer=True).alias("rank"),
         clean_number("previous_rank", integer=True).alias("previous_rank"),
@@ -183,7 +192,7 @@ def best_brands(rows: DataFrame, tracked: Sequence[str], top_n: int = DEFAULT_TO
     group = ["report_date", "report_granularity", "report_country_code", "report_category_id"]
     names = [t.strip().lower() for t in tracked if t and t.strip()]
     shaped = rows.select(
-        date_from("report_date").alias("report_date"), "report_granularity", "report_country_code",
+        _report_date(rows).alias("report_date"), "report_granularity", "report_country_code",
         F.col("report_category_id").cast("string").alias("report_category_id"),
         clean_number("rank", integer=True).alias("rank"),
         clean_number("previous_rank", integer=True).alias("previous_rank"),

@@ -238,6 +238,40 @@ def reconcile_live(live_rows: DataFrame, products: DataFrame, start, end, tz: st
     )
 
 
+#: Column spellings of creator rosters, by field (compared lower-cased and trimmed).
+ROSTER_ALIASES = {
+    "handle": ["creator username", "username", "handle", "creator handle", "tiktok handle"],
+    "name": ["creator name", "creator nickname", "nickname", "display name", "name"],
+    "creator_id": ["creator id", "user id", "creator_id", "uid", "user_id"],
+    "followers": ["followers", "follower count", "fans", "follower"],
+    "engagement_rate": ["engagement rate", "engagement", "engagement %", "avg engagement"],
+    "gmv": ["gmv", "revenue", "sales", "total gmv"],
+    "units": ["units", "units sold", "items sold", "orders"],
+    "videos": ["videos", "video count", "posts", "content", "video posts"],
+    "category": ["category", "niche", "content category"],
+    "region": ["region", "country", "market"],
+}
+#: Roster fields read as numbers (``$``, commas and ``%`` stripped).
+ROSTER_NUMERIC = ["followers", "engagement_rate", "gmv", "units", "videos"]
+
+
+def read_creator_roster(spark, path: str, glob: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Creator rosters (CSV with a preamble) as typed rows, and the files without a header.
+
+    See :func:`storelens.sources.files.read_roster`; numeric fields use the
+    roster number rule, so ``$1,200.00`` is 1200 and junk is NULL.
+    """
+    from storelens.functions.cleaning import clean_number
+    from storelens.sources.files import read_roster
+
+    rows, problems = read_roster(spark, path, ROSTER_ALIASES, glob=glob)
+    typed = rows.select(
+        "source_file", "line_no", *[c for c in ROSTER_ALIASES if c not in ROSTER_NUMERIC],
+        *[clean_number(c, "roster").alias(c) for c in ROSTER_NUMERIC],
+    )
+    return typed, problems
+
+
 def creators(applications: DataFrame | None, roster: DataFrame | None) -> DataFrame:
     """Creator handle ↔ name ↔ id map, one row per handle and source; the last record wins.
 
@@ -260,8 +294,8 @@ def creators(applications: DataFrame | None, roster: DataFrame | None) -> DataFr
     if roster is not None:
         files = roster.where(F.coalesce(F.col("handle"), F.lit("")) != "").select(
             "handle", "name", F.col("creator_id").cast("string").alias("creator_id"),
-            (F.col("followers") if "followers" in roster.columns else F.lit(None)).cast("string").try_cast("bigint")
-            .alias("followers"),
+            (F.col("followers") if "followers" in roster.columns else F.lit(None)).cast("string").try_cast("double")
+            .cast("bigint").alias("followers"),
             F.lit(None).cast("double").alias("gmv"), F.lit("file").alias("source"),
             F.struct(F.col("source_file").alias("f"), F.col("line_no").cast("bigint").alias("n")).alias("_seq"),
         )

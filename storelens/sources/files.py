@@ -18,6 +18,9 @@ from pyspark.sql import types as T
 
 from storelens.functions.cleaning import NULLISH
 
+#: Handle cells that mark a summary row of a roster, not a creator.
+TOTAL_MARKERS = ["total", "grand total", "totals", "summary", "-"]
+
 #: Splits a delimited line on delimiters outside double quotes.
 _OUTSIDE_QUOTES = '(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
@@ -261,7 +264,7 @@ def read_roster(
     rows = _header_rows(lines, header_line, ",", "plain")
     mapped = map_fields(rows, mapping, keep=["source_file", "line_no"], export_nulls=False)
     h = F.regexp_replace(F.col(handle), "^@+", "")
-    total = F.lower(F.coalesce(F.col(handle), F.lit(""))).rlike("^(grand )?totals?:?$")
+    total = F.lower(F.trim(F.col(handle))).isin(*TOTAL_MARKERS)
     mapped = mapped.where(F.col(handle).isNotNull() & ~total).withColumn(handle, h)
     problems = files.select("source_file").join(first, "source_file", "left_anti").select(
         "source_file", F.lit("no header row naming a handle column").alias("problem")

@@ -65,12 +65,12 @@ def test_null_bad_dates(spark):
 
 
 def test_join_keys(spark):
-    df = spark.createDataFrame([("shopify_US_123_456", "111-222-333", "a~b~c"),
-                                ("online:en:US:9", "1-2", "none"), ("shopify_US_1_", "a--b", "x~")],
+    df = spark.createDataFrame([("shopify_US_123_456", "Shopify  #1001 555", "a~b~c"),
+                                ("online:en:US:9", "111-2222", "none"), ("shopify_US_1_", "a b c d", "x~")],
                                "o string, t string, s string")
     p, v = C.offer_product_variant("o")
     rows = df.select(p.alias("p"), v.alias("v"), C.middle_token("t").alias("m"), C.after_last("s").alias("s")).collect()
-    assert [tuple(r) for r in rows] == [("123", "456", "222", "c"), (None, None, None, None), (None, None, None, None)]
+    assert [tuple(r) for r in rows] == [("123", "456", "#1001", "c"), (None, None, None, None), (None, None, None, None)]
 
 
 def test_units(spark):

@@ -127,3 +127,21 @@ def test_audience_growth_and_attributed(spark):
     flows = spark.createDataFrame([("$email_channel", "Welcome")], "flow_id string, name string")
     fl = sorted((r.dimension_id, r.dimension_name) for r in K.attributed_daily(groups, "flow", flows).collect())
     assert fl == [("", "campaign/unattributed"), ("$email_channel", "Welcome")]
+
+
+def test_attributed_groups_from_response(spark):
+    resp = _json_rows(spark, [{"dates": ["2025-03-01T00:00:00", "2025-03-02T00:00:00"], "data": [
+        {"dimensions": ["$email_channel"], "measurements": {"count": [0, 3], "unique": [0, 2], "sum_value": [0, 12.5]}},
+        {"dimensions": [""], "measurements": {"count": [1], "unique": [1], "sum_value": [5.0]}}]}],
+        "dates array<string>, data array<struct<dimensions:array<string>, measurements:struct<count:array<bigint>,"
+        "unique:array<bigint>, sum_value:array<double>>>>")
+    got = sorted((r.dimension_name, str(r.date), r.conversions) for r in
+                 K.attributed_daily(K.attributed_groups(resp), "channel").collect())
+    assert got == [("email", "2025-03-02", 3), ("unattributed", "2025-03-01", 1)]
+
+
+def test_waitlist_variant_without_id_is_dropped(spark):
+    rows = _json_rows(spark, [{"id": "w", "state": "live", "availability": {"variants": [
+        {"variant_id": 1, "buy_size": 5, "committed": 1}, {"sku": "no-id", "buy_size": 5}]}}], P.WAITLIST_SCHEMA)
+    _, snap = P.waitlists(rows, "2025-03-01")
+    assert [r.variant_id for r in snap.collect()] == ["1"]

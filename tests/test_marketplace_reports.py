@@ -54,8 +54,8 @@ def test_tab_reports(spark, scratch):
 
 
 def test_shipments_match_storefront_orders(spark, scratch):
-    _write(scratch, "s.txt", "amazon-order-id\tshipment-item-id\tmerchant-order-id\tsku\tquantity-shipped\titem-price\n"
-                             "A-1\ti1\tSH-1001-X\tS1\t2\t30\nA-2\ti2\t1002\tS2\t1\t10\n")
+    _write(scratch, "s.txt", '\ufeff"amazon-order-id"\tshipment-item-id\tmerchant-order-id\tsku\tquantity-shipped\titem-price\n'
+                             "A-1\ti1\tShopify #1001 5550001\tS1\t2\t30\n\t\t\t\t\t\nA-2\ti2\t1002\tS2\t1\t10\n")
     shipped = Z.shipments(S.read_flat_report(spark, scratch))
     orders = spark.createDataFrame([("#1001", "S1", dt.date(2025, 3, 1), 30.0, "USD"), ("#1001", "S9", dt.date(2025, 3, 1), 5.0, "USD")],
                                    "order_id string, sku string, date date, total double, currency string")
@@ -149,7 +149,7 @@ def test_market_basket_and_repeat(spark):
 
 def test_customer_voice_from_drifting_exports(spark, scratch):
     _write(scratch, "v1.csv", "SKU,ASIN,NCX Rate,NCX Orders,Total Orders\nS1,B1,2.5%,3,120\n,B2,n/a,--,10\n,,1,1,1\n")
-    _write(scratch, "v2.csv", "Merchant SKU;ASIN;NCX rate\nS3;B3;1,0\n")
+    _write(scratch, "v2.csv", "Seller SKU;Child ASIN;NCX Rate Percentage\nS3;B3;1,0\n")
     rows = S.read_drifting_csv(spark, scratch)
     got = sorted((r.sku, r.asin, r.ncx_rate_pct, r.ncx_orders, r.total_orders)
                  for r in Z.customer_voice(rows, "2025-03-03").collect())
@@ -186,3 +186,30 @@ def test_weekly_economics_accepts_parsed_charges(spark):
     df = spark.read.schema(schema).json(spark.sparkContext.parallelize([json.dumps(r) for r in rows]))
     r = Z.weekly_economics(df).collect()[0]
     assert (r.fees, r.fee_names, r.ads, r.average_selling_price) == (-4.0, '["FBA"]', 0.0, 10.0)
+
+
+def test_search_catalog_blocks_and_rates(spark):
+    schema = ("asin string, impressionData struct<impressionCount:long, impressionMedianPrice:struct<amount:double>>, "
+              "clickData struct<clickCount:long, clickRate:double>, cartAddData struct<count:long>, "
+              "purchaseData struct<purchaseCount:long, searchTrafficSales:struct<amount:double>, conversionRate:double>")
+    rows = spark.createDataFrame([("A1", (100, (20.0,)), (10, 0.10), (3,), (2, (40.0,), 0.2)),
+                                  (None, (1, None), (1, None), (1,), (1, None, None))], schema)
+    r = Z.search_catalog(rows, "2025-03-02").collect()
+    assert len(r) == 1
+    r = r[0]
+    assert (r.impressions, r.impression_median_price, r.click_rate_pct, r.cart_adds, float(r.search_traffic_sales),
+            r.conversion_rate_pct) == (100, 20.0, 10.0, 3, 40.0, 20.0)
+
+
+def test_market_shares_and_basket_percent(spark):
+    rows = spark.createDataFrame([("Apparel", "linen", 999999, "OURS", 1, 0.5, 0.25), ("Apparel", "wool", 5, "X", 1, 0.1, None),
+                                  ("Apparel", "silk", 999999, "X", 1, 0.1, None)],
+                                 "departmentName string, searchTerm string, searchFrequencyRank long, clickedAsin string, "
+                                 "clickShareRank long, clickShare double, conversionShare double")
+    own = spark.createDataFrame([("OURS",)], "asin string")
+    got = sorted((r.search_term, r.reason, r.click_share_pct, r.conversion_share_pct)
+                 for r in Z.market_search_terms(rows, own, [], "2025-03-02").collect())
+    assert got == [("linen", "ours", 50.0, 25.0), ("wool", "rank", 10.0, None)]
+    basket = spark.createDataFrame([("A1", "OURS", 2, 0.5)], "asin string, purchasedWithAsin string, rank long, combination double")
+    b = Z.market_basket(basket, own, "2025-03-02").collect()[0]
+    assert (b.partner_rank, b.combination_pct, b.partner_is_ours) == (2, 50.0, True)

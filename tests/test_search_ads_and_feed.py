@@ -186,3 +186,14 @@ def test_best_sellers_reasons(spark):
         "previous_rank string, brand string, relative_demand string, relative_demand_change string")
     got = {r.rank: (r.pull_reason, r.is_tracked) for r in P.best_brands(brands, [" brand5 ", "Brand1"], top_n=2).collect()}
     assert got == {1: ("tracked_brand", True), 2: ("top_n", False), 5: ("tracked_brand", True)}
+
+
+def test_best_sellers_read_date_parts(spark):
+    rows = spark.createDataFrame(
+        [((2025, 3, 2), "WEEKLY", "US", 1, "1", None, "t", "b", "HIGH", "FLAT", "IN_STOCK"),
+         ((2025, 3, 2), "WEEKLY", "US", 1, "1", None, "t", "b", "HIGH", "FLAT", "IN_STOCK")],
+        "report_date struct<year:int,month:int,day:int>, report_granularity string, report_country_code string, "
+        "report_category_id int, rank string, previous_rank string, title string, brand string, relative_demand string, "
+        "relative_demand_change string, inventory_status string")
+    got = [(r.report_date, r.rank, r.pull_reason) for r in P.best_sellers(rows).collect()]
+    assert got == [(dt.date(2025, 3, 2), 1, "stocked")]

@@ -165,3 +165,18 @@ def test_video_creative_nulls_bad_dates(spark):
     got = [(r.video_id, r.rank, r.posted_date, r.sell_points) for r in
            R.video_creative(rows, k=2, as_of="2025-03-10").orderBy("rank").collect()]
     assert got == [("b", 1, dt.date(2025, 3, 4), '["soft"]'), ("a", 2, None, None)]
+
+
+def test_creator_roster_file(spark, scratch):
+    import os
+
+    # made-up roster export with a preamble, a total row and no region column
+    with open(os.path.join(scratch, "roster.csv"), "w", encoding="utf-8") as fh:
+        fh.write("Affiliate export\n\nCreator Username,Creator Nickname,Followers,Total GMV\n"
+                 "@ann,Ann,\"12,000\",\"$1,200.00\"\nbob,Bob,n/a,5\nTotal,,,\"$1,205.00\"\n")
+    rows, problems = T.read_creator_roster(spark, scratch)
+    got = sorted((r.handle, r.name, r.followers, r.gmv, r.region) for r in rows.collect())
+    assert got == [("ann", "Ann", 12000.0, 1200.0, None), ("bob", "Bob", None, 5.0, None)]
+    assert problems.count() == 0
+    merged = {r.handle: r.followers for r in T.creators(None, rows.withColumn("creator_id", F.lit(None).cast("string"))).collect()}
+    assert merged == {"ann": 12000, "bob": None}
