@@ -21,6 +21,7 @@ from storelens.functions.values import (
     month_start,
     money_or_zero,
     numeric_tail,
+    round_double,
     round_money,
     sum_money,
     to_money,
@@ -349,6 +350,44 @@ def cohort_retention(lines: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def new_customer_share(latest: DataFrame) -> DataFrame:
+    """New, returning and guest orders per sales channel and month.
+
+    An order is ``new`` when it is its customer's first order (earliest
+    creation time, then order name), ``returning`` when the customer ordered
+    before, and ``unclassified`` for guest checkouts. A customer's first
+    order is a ``min_by`` aggregate, reduced per task before the shuffle, and
+    meets the orders in an equi-join on the customer id; guests never enter
+    that join. Shares divide by the channel-month's orders.
+    """
+    orders = latest.select(
+        F.col("order_name").alias("order_id"), numeric_tail("customer_gid").alias("customer_id"),
+        "created_at", F.coalesce(F.col("source_name"), F.lit("(none)")).alias("channel"),
+    )
+    firsts = orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.min_by("order_id", F.struct("created_at", "order_id")).alias("first_order_id")
+    )
+    kind = (
+        F.when(F.col("customer_id").isNull(), F.lit("unclassified"))
+        .when(F.col("order_id") == F.col("first_order_id"), F.lit("new"))
+        .otherwise(F.lit("returning"))
+    )
+    tagged = orders.join(firsts, "customer_id", "left").select(
+        month_start(utc_date("created_at")).alias("month"), "channel", kind.alias("kind")
+    )
+
+    def n(k):
+        return F.sum(F.when(F.col("kind") == k, 1).otherwise(0)).cast("bigint").alias(f"{k}_orders")
+
+    counts = tagged.groupBy("month", "channel").agg(
+        F.count(F.lit(1)).cast("bigint").alias("orders"), n("new"), n("returning"), n("unclassified")
+    )
+    return counts.select(
+        "*", *[round_double(F.col(f"{k}_orders") / F.col("orders"), 4).alias(f"{k}_share")
+               for k in ["new", "returning", "unclassified"]],
+    )
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a landing folder
 
@@ -399,6 +438,10 @@ def customer_value_job(spark: SparkSession, landing: str) -> DataFrame:
     return customer_value(storefront_order_lines(latest), storefront_order_customers(latest))
 
 
+def new_customer_share_job(spark: SparkSession, landing: str) -> DataFrame:
+    return new_customer_share(_latest_shop(spark, landing))
+
+
 def cohort_retention_job(spark: SparkSession, landing: str) -> DataFrame:
     latest = _latest_shop(spark, landing)
     return cohort_retention(storefront_order_lines(latest), storefront_order_customers(latest))
@@ -564,3 +607,32 @@ SELECT c.cohort_month,
 FROM m JOIN c USING (customer_id) JOIN sz USING (cohort_month)
 GROUP BY 1, 2
 """
+
+NEW_CUSTOMER_SHARE_SQL = f"""
+WITH latest AS ({LATEST_STOREFRONT_SQL}),
+o AS (
+  SELECT order_name AS order_id,
+    CASE WHEN regexp_full_match(split_part(customer_gid, '/', -1), '[0-9]+')
+         THEN split_part(customer_gid, '/', -1) END AS customer_id,
+    created_at, coalesce(source_name, '(none)') AS channel
+  FROM latest
+),
+f AS (
+  SELECT customer_id, arg_min(order_id, (created_at, order_id)) AS first_order_id
+  FROM o WHERE customer_id IS NOT NULL GROUP BY customer_id
+),
+t AS (
+  SELECT date_trunc('month', (created_at AT TIME ZONE 'UTC')::DATE)::DATE AS month, channel,
+    CASE WHEN o.customer_id IS NULL THEN 'unclassified' WHEN o.order_id = f.first_order_id THEN 'new'
+         ELSE 'returning' END AS kind
+  FROM o LEFT JOIN f ON o.customer_id = f.customer_id
+)
+SELECT month, channel, count(*)::BIGINT AS orders,
+  count(*) FILTER (WHERE kind = 'new')::BIGINT AS new_orders,
+  count(*) FILTER (WHERE kind = 'returning')::BIGINT AS returning_orders,
+  count(*) FILTER (WHERE kind = 'unclassified')::BIGINT AS unclassified_orders,
+  round(count(*) FILTER (WHERE kind = 'new') / count(*), 4) AS new_share,
+  round(count(*) FILTER (WHERE kind = 'returning') / count(*), 4) AS returning_share,
+  round(count(*) FILTER (WHERE kind = 'unclassified') / count(*), 4) AS unclassified_share
+FROM t GROUP BY month, channel
+"""

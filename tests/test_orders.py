@@ -17,6 +17,7 @@ CASES = [
      ["month", "kind", "code", "currency"]),
     ("customer_value", orders.customer_value_job, orders.CUSTOMER_VALUE_SQL, ["customer_id", "currency"]),
     ("cohort_retention", orders.cohort_retention_job, orders.COHORT_RETENTION_SQL, ["cohort_month", "month_offset"]),
+    ("new_customer_share", orders.new_customer_share_job, orders.NEW_CUSTOMER_SHARE_SQL, ["month", "channel"]),
 ]
 
 
@@ -55,3 +56,17 @@ def test_order_without_lines_still_links_customer(spark):
     df = _order(spark, [])
     assert orders.storefront_order_lines(df).count() == 0
     assert orders.storefront_order_customers(df).count() == 1
+
+
+def test_new_customer_share_classifies_first_orders_and_guests(spark):
+    import datetime as dt
+
+    # made-up storefront documents: one customer ordering twice, a guest, a second customer
+    t = dt.datetime(2025, 3, 1, 12, 0, 0)
+    latest = spark.createDataFrame(
+        [("#1", "gid://shopify/Customer/7", t, "web"), ("#2", "gid://shopify/Customer/7", t + dt.timedelta(days=3), "web"),
+         ("#3", None, t, "web"), ("#4", "gid://shopify/Customer/8", t, None), ("#0", "gid://shopify/Customer/8", t, None)],
+        "order_name string, customer_gid string, created_at timestamp, source_name string")
+    got = {r.channel: (r.orders, r.new_orders, r.returning_orders, r.unclassified_orders, r.new_share)
+           for r in orders.new_customer_share(latest).collect()}
+    assert got == {"web": (3, 1, 1, 1, 0.3333), "(none)": (2, 1, 1, 0, 0.5)}
