@@ -375,3 +375,16 @@ def sample_to_video(sample_orders: DataFrame, creators_map: DataFrame, videos_df
         "first_video_at", "last_video_at",
         (F.coalesce("videos", F.lit(0)) > 0).alias("posted_video"),
     )
+
+
+def load_sample_requests(stored: DataFrame | None, current: DataFrame, seen_at, synced_at=None) -> DataFrame:
+    """Merge current sample requests by creator and product, keeping when each was first seen.
+
+    Request rows carry no creation date, so ``first_seen_at`` (the pull time of
+    the first pull that returned the request) is the only age a request has,
+    and later pulls must not move it.
+    """
+    from storelens.operators.maintenance import upsert_keep
+
+    batch = current.withColumn("first_seen_at", F.lit(seen_at).cast("timestamp"))
+    return upsert_keep(stored, batch, ["creator_handle", "product_id"], keep=["first_seen_at"], synced_at=synced_at)

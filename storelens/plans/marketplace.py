@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from storelens.functions.cleaning import clean_number, date_from, fraction_to_percent, middle_token
 from storelens.functions.values import MONEY, monday_of, round_double, safe_ratio
+from storelens.operators.maintenance import replace_scope
 from storelens.sources.files import pick_field
 
 #: Search-frequency rank at or under which a market search term is kept.
@@ -624,3 +625,14 @@ ECONOMICS_SCHEMA = T.StructType([
     ])),
     T.StructField("fees", T.StringType()), T.StructField("ads", T.StringType()),
 ])
+
+
+def load_week(stored: DataFrame | None, batch: DataFrame, week, week_col: str = "week", synced_at=None) -> DataFrame:
+    """Replace one requested week of a weekly market report with a new pull.
+
+    The whole requested week is cleared first, so a term or pair that left the
+    report disappears and an empty pull empties the week. The scope is one row.
+    """
+    scope = batch.sparkSession.createDataFrame([(str(week),)], f"{week_col} string") \
+        .select(F.col(week_col).cast("date").alias(week_col))
+    return replace_scope(stored, batch, scope, synced_at)

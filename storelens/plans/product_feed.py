@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from storelens.functions.cleaning import clean_number, date_from, date_from_parts, money_currency, offer_product_variant
 from storelens.functions.values import round_double
-from storelens.operators.maintenance import add_snapshot
+from storelens.operators.maintenance import add_snapshot, mirror
 
 #: Rows kept per (date, country, granularity, category) by rank alone.
 DEFAULT_TOP_N = 200
@@ -219,3 +219,11 @@ def visibility(rows: DataFrame) -> DataFrame:
         clean_number("relative_visibility").alias("relative_visibility"),
     )
 
+
+
+def load_status(stored: DataFrame | None, products: DataFrame, complete: bool, synced_at=None) -> DataFrame:
+    """Merge a status pass: upsert by product, and drop unseen products only after a complete pass.
+
+    A pass cut short by paging must not delete products it did not reach.
+    """
+    return mirror(stored, products, ["gmc_id"], complete, synced_at=synced_at)

@@ -305,3 +305,15 @@ def creators(applications: DataFrame | None, roster: DataFrame | None) -> DataFr
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     return latest_per_key(rows, ["handle", "source"], ["_seq"], columns=["name", "creator_id", "followers", "gmv"])
 
+
+
+def load_creators(stored: DataFrame | None, batch: DataFrame, source: str, complete: bool, synced_at=None) -> DataFrame:
+    """Merge one source's creator rows into the creator map.
+
+    A complete pull replaces that source's rows, a partial pull merges by
+    handle, an empty pull changes nothing; other sources stay as they are.
+    """
+    from storelens.operators.maintenance import replace_or_merge
+
+    return replace_or_merge(stored, batch.drop("source"), "source", source, complete, ["source", "handle"],
+                            synced_at=synced_at)

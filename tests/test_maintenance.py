@@ -129,3 +129,30 @@ def test_rollup_metrics_by_kind(spark):
                       ("a", d + dt.timedelta(12), d + dt.timedelta(18))],
               "k string, window_start date, window_end date")
     assert [r.window_start for r in overlapping_windows(win, ["k"]).collect()] == [d + dt.timedelta(5)]
+
+
+def test_feed_write_rules(spark):
+    import datetime as _dt
+
+    from storelens.plans import affiliate, marketplace, product_feed, short_video
+
+    stored = _df(spark, [("g1", "ok"), ("g2", "ok")], "gmc_id string, eligibility string")
+    seen = _df(spark, [("g1", "bad")], "gmc_id string, eligibility string")
+    assert sorted(tuple(r) for r in product_feed.load_status(stored, seen, complete=False).collect()) == [("g1", "bad"), ("g2", "ok")]
+    assert [tuple(r) for r in product_feed.load_status(stored, seen, complete=True).collect()] == [("g1", "bad")]
+
+    w1, w2 = _dt.date(2025, 3, 2), _dt.date(2025, 3, 9)
+    weeks = _df(spark, [(w1, "a"), (w1, "b"), (w2, "c")], "week date, search_term string")
+    empty = _df(spark, [], "week date, search_term string")
+    assert [r.search_term for r in marketplace.load_week(weeks, empty, "2025-03-02").collect()] == ["c"]
+
+    creators = _df(spark, [("api", "ann", "A"), ("file", "ann", "F")], "source string, handle string, name string")
+    pulled = _df(spark, [("bob", "B")], "handle string, name string")
+    full = sorted(tuple(r) for r in short_video.load_creators(creators, pulled, "api", complete=True).collect())
+    assert full == [("api", "bob", "B"), ("file", "ann", "F")]
+
+    reqs = _df(spark, [("ann", "p1", "PENDING")], "creator_handle string, product_id string, status string")
+    first = affiliate.load_sample_requests(None, reqs, "2025-03-01 00:00:00")
+    again = affiliate.load_sample_requests(first, reqs.withColumn("status", F.lit("SHIPPED")), "2025-03-08 00:00:00")
+    r = again.collect()[0]
+    assert (r.status, r.first_seen_at) == ("SHIPPED", _dt.datetime(2025, 3, 1))
