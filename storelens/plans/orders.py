@@ -10,7 +10,9 @@ sends an order-level total only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.choose import latest_per_key
@@ -64,23 +66,24 @@ def latest_storefront_orders(orders: DataFrame) -> DataFrame:
     return latest_per_key(orders, ["order_gid"], ["updated_at", "record_id"])
 
 
-def _storefront_lines(latest: DataFrame) -> DataFrame:
+def _storefront_lines(latest: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per line, with its position in the order."""
     return latest.select(
-        "order_name", "created_at", "financial_status", "currency",
+        "order_name", "created_at", "financial_status", "currency", *carry,
         F.posexplode(F.coalesce("line_items", F.array())).alias("pos", "line"),
     ).withColumn("sku", F.coalesce(_text_or(F.col("line.sku")), F.lit("")))
 
 
-def storefront_order_lines(latest: DataFrame) -> DataFrame:
+def storefront_order_lines(latest: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Fold each order's lines to one row per order name and SKU.
 
     Quantities and totals are summed; the list total is NULL only when every
     line of the SKU lacks it; the product name is the SKU's first line title.
-    Orders without lines give no rows.
+    Orders without lines give no rows. ``carry`` names order-level columns
+    (constant within an order) kept beside the line facts.
     """
-    lines = _storefront_lines(latest)
-    folded = lines.groupBy("order_name", "sku").agg(
+    lines = _storefront_lines(latest, carry)
+    folded = lines.groupBy("order_name", "sku", *carry).agg(
         F.min_by(
             F.struct(
                 utc_date("created_at").alias("order_date"),
@@ -105,9 +108,21 @@ def storefront_order_lines(latest: DataFrame) -> DataFrame:
         "total",
         "original_total",
         "_first.currency",
+        *carry,
     )
 
 
+def known_customer_lines(latest: DataFrame) -> DataFrame:
+    """Order lines of orders placed by a known customer, with the numeric customer id.
+
+    Guest checkouts are left out. The customer comes from the same order
+    document as its lines, so lines and customers come from one pass over
+    the orders, with no join.
+    """
+    known = latest.withColumn("customer_id", numeric_tail("customer_gid")).where(F.col("customer_id").isNotNull())
+    return storefront_order_lines(known, carry=["customer_id"])
+
+
 def discount_kind(type_name):
     kind = F.lit(OTHER_DISCOUNT_KIND)
     for name, label in reversed(list(DISCOUNT_KINDS.items())):
@@ -310,9 +325,13 @@ def _known_customer_lines(lines: DataFrame, links: DataFrame) -> DataFrame:
     return lines.join(known, "order_id")
 
 
-def customer_value(lines: DataFrame, links: DataFrame) -> DataFrame:
-    """Lifetime orders, units, revenue and repeat status per customer and currency."""
-    joined = _known_customer_lines(lines, links)
+def customer_value(lines: DataFrame, links: DataFrame | None = None) -> DataFrame:
+    """Lifetime orders, units, revenue and repeat status per customer and currency.
+
+    ``lines`` either carry ``customer_id`` (see :func:`known_customer_lines`)
+    or are linked to customers through ``links``.
+    """
+    joined = _known_customer_lines(lines, links) if links is not None else lines
     per_order = joined.groupBy("customer_id", "currency", "order_id").agg(
         F.sum("quantity").alias("units"), F.sum("total").alias("revenue"), F.min("order_date").alias("d")
     )
@@ -326,28 +345,24 @@ def customer_value(lines: DataFrame, links: DataFrame) -> DataFrame:
     return value.withColumn("is_repeat", F.col("orders") >= 2)
 
 
-def cohort_retention(lines: DataFrame, links: DataFrame) -> DataFrame:
+def cohort_retention(lines: DataFrame, links: DataFrame | None = None) -> DataFrame:
     """Monthly first-order cohorts and the share of each ordering again k months later.
 
-    Customer-months are reduced first (one row per customer and month), so the
-    cohort of a customer is a small aggregate, and cohort sizes are counted
-    per cohort rather than by joining every member against every month.
+    Each customer's active months are collected in one aggregate (a set no
+    larger than the months of history, reduced per task before the shuffle),
+    so the cohort month is the set's minimum and no join back is needed. A
+    cohort's size is its activity at offset 0, read with a window over the
+    small cohort × offset table.
     """
-    joined = _known_customer_lines(lines, links)
-    active = joined.groupBy("customer_id", month_start("order_date").alias("month")).agg(F.lit(1).alias("_x"))
-    first = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
-    tagged = active.join(first, "customer_id").withColumn(
-        "month_offset", F.months_between("month", "cohort_month").cast("int")
-    )
-    counts = tagged.groupBy("cohort_month", "month_offset").agg(
-        F.count(F.lit(1)).cast("bigint").alias("active")
-    )
-    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).cast("bigint").alias("cohort_size"))
-    out = counts.join(sizes, "cohort_month")
-    return out.select(
-        "cohort_month", "month_offset", "cohort_size", "active",
-        (F.col("active") / F.col("cohort_size")).alias("retention"),
-    )
+    joined = _known_customer_lines(lines, links) if links is not None else lines
+    months = joined.groupBy("customer_id").agg(F.collect_set(month_start("order_date")).alias("months"))
+    tagged = months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    counts = tagged.groupBy(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("month_offset")
+    ).agg(F.count(F.lit(1)).cast("bigint").alias("active"))
+    size = F.sum(F.when(F.col("month_offset") == 0, F.col("active"))).over(Window.partitionBy("cohort_month"))
+    out = counts.select("cohort_month", "month_offset", size.cast("bigint").alias("cohort_size"), "active")
+    return out.select("*", (F.col("active") / F.col("cohort_size")).alias("retention"))
 
 
 def new_customer_share(latest: DataFrame) -> DataFrame:
@@ -434,8 +449,7 @@ def promotion_summary_job(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def customer_value_job(spark: SparkSession, landing: str) -> DataFrame:
-    latest = _latest_shop(spark, landing)
-    return customer_value(storefront_order_lines(latest), storefront_order_customers(latest))
+    return customer_value(known_customer_lines(_latest_shop(spark, landing)))
 
 
 def new_customer_share_job(spark: SparkSession, landing: str) -> DataFrame:
@@ -443,8 +457,7 @@ def new_customer_share_job(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def cohort_retention_job(spark: SparkSession, landing: str) -> DataFrame:
-    latest = _latest_shop(spark, landing)
-    return cohort_retention(storefront_order_lines(latest), storefront_order_customers(latest))
+    return cohort_retention(known_customer_lines(_latest_shop(spark, landing)))
 
 
 # ---------------------------------------------------------------------------
