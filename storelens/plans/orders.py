@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.choose import latest_per_key
@@ -167,6 +167,36 @@ def storefront_discounts(latest: DataFrame) -> DataFrame:
     )
 
 
+def _allocations(line: Column) -> Column:
+    """A line's discount allocations as (kind, code, amount), named as in the discount table."""
+    return F.transform(F.coalesce(line["discount_allocations"], F.array()), lambda a: F.struct(
+        discount_kind(a["type_name"]).alias("kind"),
+        F.coalesce(_text_or(a["code"], a["title"]), F.lit(UNNAMED_DISCOUNT)).alias("code"),
+        money_or_zero(a["amount"]).alias("amount"),
+    ))
+
+
+def discounted_lines(latest: DataFrame) -> DataFrame:
+    """Order-SKU facts together with their discount allocations, from one pass over the documents.
+
+    Totals follow :func:`storefront_order_lines`; ``allocations`` lists every
+    allocation of the SKU's lines in the order, shaped as in
+    :func:`storefront_discounts`. The list is no longer than one order's
+    allocations.
+    """
+    lines = _storefront_lines(latest)
+    folded = lines.groupBy("order_name", "sku").agg(
+        F.min_by(F.struct(utc_date("created_at").alias("order_date"), "currency"), "pos").alias("_first"),
+        F.sum(to_money("line.original_total")).cast(MONEY).alias("original_total"),
+        F.sum(money_or_zero("line.discounted_total")).cast(MONEY).alias("total"),
+        F.flatten(F.collect_list(_allocations(F.col("line")))).alias("allocations"),
+    )
+    return folded.select(
+        F.col("order_name").alias("order_id"), "sku", "_first.order_date", "_first.currency",
+        "original_total", "total", "allocations",
+    )
+
+
 def storefront_order_customers(latest: DataFrame) -> DataFrame:
     """One row per order with the numeric customer id; guest checkouts keep NULL."""
     return latest.select(
@@ -286,13 +316,19 @@ def sales_summary(orders: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> Da
 # Storefront analyses
 
 
-def net_line_revenue(lines: DataFrame, discounts: DataFrame) -> DataFrame:
+def net_line_revenue(lines: DataFrame, discounts: DataFrame | None = None) -> DataFrame:
     """Line list total net of every discount allocation, per order and SKU.
 
-    Discounts are summed per line before the join, so the join is one-to-one.
+    With ``discounts`` they are summed per line before the join, so the join
+    is one-to-one. Without it ``lines`` are :func:`discounted_lines`, which
+    carry their allocations, and no join is needed.
     """
-    per_line = discounts.groupBy("order_id", "sku").agg(sum_money("amount").alias("discounts"))
-    joined = lines.join(per_line, ["order_id", "sku"], "left")
+    if discounts is None:
+        summed = F.aggregate("allocations", F.lit(0).cast(MONEY), lambda acc, a: (acc + a["amount"]).cast(MONEY))
+        joined = lines.withColumn("discounts", summed)
+    else:
+        per_line = discounts.groupBy("order_id", "sku").agg(sum_money("amount").alias("discounts"))
+        joined = lines.join(per_line, ["order_id", "sku"], "left")
     discounts_col = F.coalesce("discounts", F.lit(0).cast(MONEY))
     return joined.select(
         "order_id", "sku", "currency", "original_total", "total",
@@ -301,16 +337,26 @@ def net_line_revenue(lines: DataFrame, discounts: DataFrame) -> DataFrame:
     )
 
 
-def promotion_summary(lines: DataFrame, discounts: DataFrame) -> DataFrame:
+def promotion_summary(lines: DataFrame, discounts: DataFrame | None = None) -> DataFrame:
     """Discount amount and depth per month, kind, code and currency.
 
     The gross of a group counts each order-SKU line once even when several
     allocations of the group hit it: allocations are first reduced to one row
-    per (line, kind, code).
+    per (line, kind, code). Without ``discounts``, ``lines`` are
+    :func:`discounted_lines`; the reduction then runs on rows already
+    partitioned by order and SKU, with no join.
     """
-    line_facts = lines.select("order_id", "sku", "order_date", "currency", "original_total")
-    per_line = discounts.groupBy("order_id", "sku", "kind", "code").agg(sum_money("amount").alias("amount"))
-    joined = per_line.join(line_facts, ["order_id", "sku"])
+    if discounts is None:
+        allocs = lines.select("order_id", "sku", "order_date", "currency", "original_total",
+                              F.explode("allocations").alias("a"))
+        joined = allocs.groupBy("order_id", "sku", F.col("a.kind").alias("kind"), F.col("a.code").alias("code")).agg(
+            sum_money("a.amount").alias("amount"), F.max("order_date").alias("order_date"),
+            F.max("currency").alias("currency"), F.max("original_total").alias("original_total"),
+        )
+    else:
+        line_facts = lines.select("order_id", "sku", "order_date", "currency", "original_total")
+        per_line = discounts.groupBy("order_id", "sku", "kind", "code").agg(sum_money("amount").alias("amount"))
+        joined = per_line.join(line_facts, ["order_id", "sku"])
     grouped = joined.groupBy(month_start("order_date").alias("month"), "kind", "code", "currency").agg(
         F.countDistinct("order_id").cast("bigint").alias("orders"),
         sum_money("amount").alias("amount"),
@@ -439,13 +485,11 @@ def sales_summary_job(spark: SparkSession, landing: str, start=DEFAULT_START, en
 
 
 def net_line_revenue_job(spark: SparkSession, landing: str) -> DataFrame:
-    latest = _latest_shop(spark, landing)
-    return net_line_revenue(storefront_order_lines(latest), storefront_discounts(latest))
+    return net_line_revenue(discounted_lines(_latest_shop(spark, landing)))
 
 
 def promotion_summary_job(spark: SparkSession, landing: str) -> DataFrame:
-    latest = _latest_shop(spark, landing)
-    return promotion_summary(storefront_order_lines(latest), storefront_discounts(latest))
+    return promotion_summary(discounted_lines(_latest_shop(spark, landing)))
 
 
 def customer_value_job(spark: SparkSession, landing: str) -> DataFrame:
