@@ -37,3 +37,34 @@ def save_merged(
         out = out.partitionBy(*partition_by)
     out.parquet(path)
     return spark.read.parquet(path)
+
+
+def upsert_partitioned(
+    spark: SparkSession,
+    path: str,
+    batch: DataFrame,
+    key: Sequence[str],
+    partition_col: str,
+    synced_at=None,
+) -> DataFrame:
+    """Upsert ``batch`` into the table at ``path`` partitioned by ``partition_col``.
+
+    A key whose partition value changed (an order re-dated into another
+    month) must leave its old partition, so the partitions rewritten are
+    those the batch writes to plus those currently holding any of the
+    batch's keys. The second set is found with a semi-join that reads only
+    the key and partition columns; every other partition is left untouched.
+    """
+    from pyspark.sql import functions as F
+
+    from storelens.operators.maintenance import read_table, upsert
+
+    stored = read_table(spark, path)
+    if stored is None:
+        return save_merged(spark, upsert(None, batch, key, synced_at=synced_at), path, partition_by=[partition_col])
+    keys = batch.select(*key).distinct()
+    holding = stored.select(*key, partition_col).join(keys, list(key), "left_semi").select(partition_col)
+    touched = batch.select(partition_col).union(holding).distinct()
+    scope = stored.join(F.broadcast(touched), partition_col, "left_semi")
+    merged = upsert(scope, batch, key, synced_at=synced_at)
+    return save_merged(spark, merged, path, partition_by=[partition_col])

@@ -693,3 +693,23 @@ SELECT month, channel, count(*)::BIGINT AS orders,
   round(count(*) FILTER (WHERE kind = 'unclassified') / count(*), 4) AS unclassified_share
 FROM t GROUP BY month, channel
 """
+
+
+def load_orders(spark: SparkSession, landing: str, warehouse: str, synced_at) -> DataFrame:
+    """Absorb the landed order feeds into the stored ``orders`` fact and log the run.
+
+    Every feed's rows are folded (storefront lines, short-video shop lines,
+    marketplace orders), upserted by platform, order and SKU into the table
+    partitioned by order month, and one ledger row per platform is appended.
+    A re-dated order leaves its old month.
+    """
+    from storelens.operators.storage import upsert_partitioned
+    from storelens.plans.runs import append_ledger, ledger_rows_for_batch
+
+    batch = all_order_lines(read_landed(spark, landing, "storefront_orders"),
+                            read_landed(spark, landing, "marketplace_orders"))
+    batch = batch.withColumn("month", F.trunc("order_date", "month"))
+    merged = upsert_partitioned(spark, f"{warehouse.rstrip('/')}/orders", batch, ORDER_KEY, "month", synced_at)
+    counts = batch.groupBy("platform").agg(F.count(F.lit(1)).alias("rows_written"))
+    append_ledger(spark, warehouse, ledger_rows_for_batch(counts, synced_at))
+    return merged

@@ -156,3 +156,33 @@ def test_feed_write_rules(spark):
     again = affiliate.load_sample_requests(first, reqs.withColumn("status", F.lit("SHIPPED")), "2025-03-08 00:00:00")
     r = again.collect()[0]
     assert (r.status, r.first_seen_at) == ("SHIPPED", _dt.datetime(2025, 3, 1))
+
+
+def test_partitioned_upsert_moves_redated_keys(spark, scratch):
+    import datetime as _dt
+
+    from storelens.operators.storage import upsert_partitioned
+
+    path = f"{scratch}/facts"
+    jan, feb, mar = _dt.date(2025, 1, 1), _dt.date(2025, 2, 1), _dt.date(2025, 3, 1)
+    first = _df(spark, [("o1", jan, 1), ("o2", jan, 2), ("o3", feb, 3)], "order_id string, month date, v int")
+    upsert_partitioned(spark, path, first, ["order_id"], "month")
+    # o1 is re-dated from January to March; o3 keeps its month
+    again = _df(spark, [("o1", mar, 10), ("o3", feb, 30)], "order_id string, month date, v int")
+    got = sorted((r.order_id, r.month, r.v) for r in upsert_partitioned(spark, path, again, ["order_id"], "month").collect())
+    assert got == [("o1", mar, 10), ("o2", jan, 2), ("o3", feb, 30)]
+
+
+def test_load_orders_twice_is_idempotent(spark, sf001, scratch):
+    from storelens.plans import orders
+
+    when = dt.datetime(2025, 7, 1, 12, 0, 0)
+    orders.load_orders(spark, sf001, f"{scratch}/wh", when)
+    orders.load_orders(spark, sf001, f"{scratch}/wh", when)
+    stored = spark.read.parquet(f"{scratch}/wh/orders")
+    want = orders.all_order_lines(spark.read.parquet(f"{sf001}/storefront_orders.parquet"),
+                                  spark.read.parquet(f"{sf001}/marketplace_orders.parquet"))
+    assert stored.count() == want.count()
+    assert stored.select(*want.columns).exceptAll(want).count() == 0
+    ledger = spark.read.parquet(f"{scratch}/wh/sync_log")
+    assert sorted(r.platform for r in ledger.collect()) == ["amazon", "shopify", "tiktok"]
