@@ -23,15 +23,40 @@ def work_path(spark: SparkSession, name: str) -> str:
 
 
 def save_merged(
-    spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str] | None = None
+    spark: SparkSession, df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
+    scope: DataFrame | None = None,
 ) -> DataFrame:
-    """Write ``df`` over ``path`` (touched partitions only) via a work table."""
+    """Write ``df`` over ``path`` (touched partitions only) via a work table.
+
+    ``scope`` lists the partition values ``df`` replaces. Dynamic partition
+    overwrite only replaces partitions that receive rows, so when a scoped
+    partition ends up with none, the table is rewritten whole from the
+    untouched partitions and the staged merge instead (a rare case: a key
+    that moved out of a partition it was alone in).
+    """
+    from pyspark.sql import functions as F
+
     staging = work_path(spark, "merge")
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(staging)
     staged = spark.read.parquet(staging)
+    emptied = False
+    if scope is not None and partition_by:
+        cols = list(partition_by)
+        # one row per scoped partition value at most, so this is a small list
+        emptied = scope.select(*cols).distinct().join(staged.select(*cols).distinct(), cols, "left_anti").limit(1) \
+            .count() > 0
+    if emptied:
+        current = spark.read.parquet(path)
+        kept = current.join(F.broadcast(scope.select(*partition_by).distinct()), list(partition_by), "left_anti")
+        whole = work_path(spark, "rewrite")
+        kept.unionByName(staged, allowMissingColumns=True).write.mode("overwrite").partitionBy(*partition_by) \
+            .parquet(whole)
+        spark.read.parquet(whole).write.mode("overwrite").option("partitionOverwriteMode", "static") \
+            .partitionBy(*partition_by).parquet(path)
+        return spark.read.parquet(path)
     out = staged.write.mode("overwrite")
     if partition_by:
         out = out.partitionBy(*partition_by)
@@ -67,4 +92,4 @@ def upsert_partitioned(
     touched = batch.select(partition_col).union(holding).distinct()
     scope = stored.join(F.broadcast(touched), partition_col, "left_semi")
     merged = upsert(scope, batch, key, synced_at=synced_at)
-    return save_merged(spark, merged, path, partition_by=[partition_col])
+    return save_merged(spark, merged, path, partition_by=[partition_col], scope=touched)

@@ -186,3 +186,18 @@ def test_load_orders_twice_is_idempotent(spark, sf001, scratch):
     assert stored.select(*want.columns).exceptAll(want).count() == 0
     ledger = spark.read.parquet(f"{scratch}/wh/sync_log")
     assert sorted(r.platform for r in ledger.collect()) == ["amazon", "shopify", "tiktok"]
+
+
+def test_partitioned_upsert_empties_a_month_left_without_rows(spark, scratch):
+    import datetime as _dt
+
+    from storelens.operators.storage import upsert_partitioned
+
+    path = f"{scratch}/facts"
+    jan, mar = _dt.date(2025, 1, 1), _dt.date(2025, 3, 1)
+    upsert_partitioned(spark, path, _df(spark, [("o1", jan, 1), ("o2", mar, 2)], "order_id string, month date, v int"),
+                       ["order_id"], "month")
+    moved = _df(spark, [("o1", mar, 10)], "order_id string, month date, v int")
+    upsert_partitioned(spark, path, moved, ["order_id"], "month")
+    got = sorted((r.order_id, r.month, r.v) for r in spark.read.parquet(path).collect())
+    assert got == [("o1", mar, 10), ("o2", mar, 2)]
