@@ -99,13 +99,13 @@ def read_jsonl(spark: SparkSession, path: str, schema: T.StructType | str) -> Da
 
 
 def read_text_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
-    """One row per file: ``source_file``, ``modified_at`` and its decoded ``text``.
+    """One row per file under ``path`` (sub-folders included): ``source_file``, ``modified_at`` and its decoded ``text``.
 
     Bytes are decoded as UTF-8 when valid, else as Latin-1 (a Windows export
     differs from Latin-1 only in printable punctuation). A leading byte-order
     mark is removed.
     """
-    reader = spark.read.format("binaryFile")
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     files = reader.load(path)
