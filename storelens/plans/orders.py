@@ -280,6 +280,39 @@ def amazon_order_rows(orders: DataFrame) -> DataFrame:
     )
 
 
+def order_totals(storefront: DataFrame, marketplace: DataFrame) -> DataFrame:
+    """Units and sales per order of every feed, summed inside each latest document.
+
+    The same totals as folding lines first (:func:`all_order_lines`) and
+    adding them up per order, but without exploding a single item: array
+    sums run inside each document's row. Both marketplaces are picked from
+    one scan of their shared table. A storefront order without lines has no
+    line facts and is left out; a short-video shop order without items counts
+    one unit with no sales.
+    """
+    shop = latest_storefront_orders(storefront).where(F.size(F.coalesce("line_items", F.array())) > 0).select(
+        F.lit("shopify").alias("platform"), F.col("order_name").alias("order_id"),
+        utc_date("created_at").alias("order_date"),
+        F.aggregate("line_items", F.lit(0).cast("bigint"),
+                    lambda acc, li: acc + F.coalesce(li["quantity"], F.lit(0)).cast("bigint")).alias("quantity"),
+        F.aggregate("line_items", F.lit(0).cast(MONEY),
+                    lambda acc, li: (acc + money_or_zero(li["discounted_total"])).cast(MONEY)).alias("total"),
+    )
+    fields = sorted(set(TIKTOK_ORDER_FIELDS) | set(AMAZON_ORDER_FIELDS))
+    market = latest_per_key(marketplace.where(F.col("platform").isin("tiktok", "amazon")),
+                            ["platform", "order_id"], ["update_time", "record_id"], columns=fields)
+    items = F.coalesce(F.col("line_items"), F.array())
+    tiktok = F.col("platform") == "tiktok"
+    units = F.when(tiktok, F.greatest(F.size(items), F.lit(1)).cast("bigint")).otherwise(
+        (F.coalesce("items_shipped", F.lit(0)) + F.coalesce("items_unshipped", F.lit(0))).cast("bigint"))
+    sales = F.when(tiktok, F.aggregate(items, F.lit(0).cast(MONEY),
+                                       lambda acc, it: (acc + money_or_zero(it["sale_price"])).cast(MONEY))) \
+        .otherwise(money_or_zero("order_total"))
+    day = F.when(tiktok, F.to_date(epoch_seconds("create_time"))).otherwise(iso_date("purchase_date"))
+    return shop.unionByName(market.select(
+        "platform", "order_id", day.alias("order_date"), units.alias("quantity"), sales.cast(MONEY).alias("total")))
+
+
 def all_order_lines(storefront: DataFrame, marketplace: DataFrame) -> DataFrame:
     """The shared ``orders`` fact: every feed's rows, columns a feed lacks NULL."""
     shop = storefront_order_lines(latest_storefront_orders(storefront))
@@ -478,10 +511,8 @@ def amazon_orders_job(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def sales_summary_job(spark: SparkSession, landing: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    orders = all_order_lines(
-        read_landed(spark, landing, "storefront_orders"), read_landed(spark, landing, "marketplace_orders")
-    )
-    return sales_summary(orders, start, end)
+    totals = order_totals(read_landed(spark, landing, "storefront_orders"), read_landed(spark, landing, "marketplace_orders"))
+    return sales_summary(totals, start, end)
 
 
 def net_line_revenue_job(spark: SparkSession, landing: str) -> DataFrame:

@@ -70,3 +70,18 @@ def test_new_customer_share_classifies_first_orders_and_guests(spark):
     got = {r.channel: (r.orders, r.new_orders, r.returning_orders, r.unclassified_orders, r.new_share)
            for r in orders.new_customer_share(latest).collect()}
     assert got == {"web": (3, 1, 1, 1, 0.3333), "(none)": (2, 1, 1, 0, 0.5)}
+
+
+def test_order_totals_equal_folded_lines(spark, odd):
+    from pyspark.sql import functions as F
+
+    from tests.test_streaming import _same
+
+    shop = spark.read.parquet(f"{odd}/storefront_orders.parquet")
+    market = spark.read.parquet(f"{odd}/marketplace_orders.parquet")
+
+    def per_order(df):
+        return df.groupBy("platform", "order_id").agg(F.min("order_date").alias("d"), F.sum("quantity").alias("q"),
+                                                      F.sum("total").alias("t"))
+
+    assert _same(per_order(orders.order_totals(shop, market)), per_order(orders.all_order_lines(shop, market)))
