@@ -201,3 +201,17 @@ def test_partitioned_upsert_empties_a_month_left_without_rows(spark, scratch):
     upsert_partitioned(spark, path, moved, ["order_id"], "month")
     got = sorted((r.order_id, r.month, r.v) for r in spark.read.parquet(path).collect())
     assert got == [("o1", mar, 10), ("o2", mar, 2)]
+
+
+def test_load_command_runs_every_feed_and_logs_failures(spark, sf001, scratch):
+    from storelens import load
+
+    when = dt.datetime(2025, 7, 1, 12, 0, 0)
+    outcome = load.run(spark, sf001, f"{scratch}/wh", started_at=when)
+    assert outcome == {"ads": "ok", "orders": "ok", "customers": "ok"}
+    for table in ["ad_metrics", "orders", "shopify_customers", "shopify_customer_flag_history", "sync_log"]:
+        assert spark.read.parquet(f"{scratch}/wh/{table}").count() > 0, table
+    broken = load.run(spark, f"{scratch}/no-such-landing", f"{scratch}/wh", feeds=["orders"], started_at=when)
+    assert broken["orders"] != "ok"
+    errors = spark.read.parquet(f"{scratch}/wh/sync_log").where(F.col("status") == "error").collect()
+    assert [r.platform for r in errors] == ["orders"] and errors[0].message
