@@ -20,15 +20,12 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from storelens.plans import ads, customers, orders
-from storelens.plans.runs import LEDGER_COLUMNS, append_ledger
+from storelens.plans.runs import LEDGER_COLUMNS, MESSAGE_LIMIT, append_ledger
 from storelens.session import build_session
 from storelens.sources.landed import read_landed
 
 FEEDS = ["ads", "orders", "customers"]
 
-#: Ledger messages are cut to this many characters.
-MESSAGE_LIMIT = 500
-
 
 def load_customers(spark: SparkSession, landing: str, warehouse: str) -> int:
     """Absorb every landed customer export, oldest first; returns the number of exports."""

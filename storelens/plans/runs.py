@@ -15,23 +15,27 @@ MESSAGE_LIMIT = 500
 LEDGER_COLUMNS = ["id", "platform", "started_at", "finished_at", "status", "rows_written", "message"]
 
 
-def run_status(steps_failed, rows_written):
-    """``ok`` without failures; ``degraded`` with failures but rows; else ``error``."""
-    return (
-        F.when(steps_failed == 0, "ok")
-        .when((steps_failed > 0) & (rows_written > 0), "degraded")
-        .otherwise("error")
-    )
+def run_status(steps_failed, rows_written, zero_rows_error: bool = False):
+    """``ok`` without failures; ``degraded`` with failures but rows; else ``error``.
+
+    With ``zero_rows_error`` a run that wrote nothing is an ``error`` even
+    without failed steps (for feeds that always have data).
+    """
+    status = F.when(steps_failed == 0, "ok")
+    if zero_rows_error:
+        status = F.when((steps_failed == 0) & (F.coalesce(rows_written, F.lit(0)) == 0), "error").when(
+            steps_failed == 0, "ok")
+    return status.when((steps_failed > 0) & (rows_written > 0), "degraded").otherwise("error")
 
 
-def run_ledger(runs: DataFrame) -> DataFrame:
+def run_ledger(runs: DataFrame, zero_rows_error: bool = False) -> DataFrame:
     """One ledger row per feed run with its outcome derived from step results."""
     return runs.select(
         F.col("run_id").alias("id"),
         "platform",
         "started_at",
         "finished_at",
-        run_status(F.col("steps_failed"), F.col("rows_written")).alias("status"),
+        run_status(F.col("steps_failed"), F.col("rows_written"), zero_rows_error).alias("status"),
         F.col("rows_written").cast("bigint").alias("rows_written"),
         F.substring("message", 1, MESSAGE_LIMIT).alias("message"),
     )

@@ -36,3 +36,19 @@ def test_status_rules_and_message_cut(spark):
     assert got[1] == ("ok", None)
     assert got[2][0] == "degraded" and len(got[2][1]) == 500
     assert got[3] == ("error", "boom")
+
+
+def test_zero_rows_can_count_as_an_error(spark):
+    import datetime as dt
+
+    from storelens.plans import runs as R
+
+    t = dt.datetime(2025, 1, 1)
+    rows = spark.createDataFrame([(1, "a", t, t, 3, 0, 0, None), (2, "b", t, t, 3, 1, 5, "x" * 900),
+                                  (3, "c", t, t, 3, 0, 7, None), (4, "d", t, t, 3, 2, 0, None)],
+                                 "run_id long, platform string, started_at timestamp, finished_at timestamp, "
+                                 "steps_total int, steps_failed int, rows_written long, message string")
+    plain = {r.id: r.status for r in R.run_ledger(rows).collect()}
+    strict = {r.id: (r.status, len(r.message or "")) for r in R.run_ledger(rows, zero_rows_error=True).collect()}
+    assert plain == {1: "ok", 2: "degraded", 3: "ok", 4: "error"}
+    assert strict == {1: ("error", 0), 2: ("degraded", 500), 3: ("ok", 0), 4: ("error", 0)}
