@@ -309,15 +309,20 @@ def weekly_economics(days: DataFrame) -> DataFrame:
 # Traffic
 
 
-def traffic_by_asin(reports: DataFrame, period_start: Column | str, grain: str = "week") -> DataFrame:
+def traffic_by_asin(reports: DataFrame, period_start, grain: str = "week") -> DataFrame:
     """Per-ASIN sessions, page views and sales for a week or month.
 
-    ``total_order_items`` keeps the vendor's ``totalOrderItems`` (it counts
-    order items, not orders).
+    ``period_start`` is a column of ``reports``, or the requested period's
+    first day. ``total_order_items`` keeps the vendor's ``totalOrderItems``
+    (it counts order items, not orders).
     """
-    rows = reports.select(F.col(period_start).cast("date").alias("period_start") if isinstance(period_start, str)
-                          else period_start.cast("date").alias("period_start"),
-                          F.inline_outer(_c("salesAndTrafficByAsin")))
+    if isinstance(period_start, Column):
+        start = period_start
+    elif isinstance(period_start, str) and period_start in reports.columns:
+        start = F.col(period_start)
+    else:
+        start = F.lit(str(period_start))
+    rows = reports.select(start.cast("date").alias("period_start"), F.inline_outer(_c("salesAndTrafficByAsin")))
     return rows.where(F.col("childAsin").isNotNull()).select(
         F.lit(grain).alias("grain"), "period_start", F.col("parentAsin").alias("parent_asin"),
         F.col("childAsin").alias("asin"),

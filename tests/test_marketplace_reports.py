@@ -213,3 +213,16 @@ def test_market_shares_and_basket_percent(spark):
     basket = spark.createDataFrame([("A1", "OURS", 2, 0.5)], "asin string, purchasedWithAsin string, rank long, combination double")
     b = Z.market_basket(basket, own, "2025-03-02").collect()[0]
     assert (b.partner_rank, b.combination_pct, b.partner_is_ours) == (2, 50.0, True)
+
+
+def test_traffic_by_asin_period_from_value_or_column(spark):
+    rows = spark.createDataFrame(
+        [("2025-03-03", [("P1", "C1", (10, 20, 95.5), (2, (30.0,), 3)), ("P1", None, (1, 1, 1.0), (0, None, 0))])],
+        "week string, salesAndTrafficByAsin array<struct<parentAsin:string, childAsin:string, "
+        "trafficByAsin:struct<sessions:long, pageViews:long, buyBoxPercentage:double>, "
+        "salesByAsin:struct<unitsOrdered:long, orderedProductSales:struct<amount:double>, totalOrderItems:long>>>")
+    by_value = Z.traffic_by_asin(rows, "2025-03-03").collect()
+    by_column = Z.traffic_by_asin(rows, "week").collect()
+    assert by_value == by_column
+    r = by_value[0]
+    assert (r.asin, r.sessions, r.units_ordered, float(r.ordered_product_sales), r.total_order_items) == ("C1", 10, 2, 30.0, 3)
