@@ -111,64 +111,71 @@ def _num(*aliases: str, integer: bool = False) -> Column:
 def returns(rows: DataFrame) -> DataFrame:
     """Returned units with reason and disposition; needs an order id and a SKU.
 
-    The licence plate (``''`` when absent) is part of the key, so two returns
-    of one SKU on one order stay apart.
+    The licence plate number (``''`` when absent) is part of the key, so two
+    returns of one SKU on one order stay apart.
     """
     out = rows.select(
-        date_from(_f("return-date", "return_date")).alias("return_date"),
-        _f("order-id", "order_id").alias("order_id"), _f("sku").alias("sku"), _f("asin").alias("asin"),
-        _f("fnsku").alias("fnsku"), _num("quantity", integer=True).alias("quantity"),
-        _f("fulfillment-center-id").alias("fulfillment_center_id"),
+        _f("return-date").alias("return_date"),
+        _f("order-id", "amazon-order-id").alias("order_id"), _f("sku", "seller-sku").alias("sku"),
+        _f("asin").alias("asin"), _f("fnsku").alias("fnsku"), _f("product-name").alias("product_name"),
+        _num("quantity", integer=True).alias("quantity"),
+        _f("fulfillment-center-id", "fulfillment-center").alias("fulfillment_center"),
         _f("detailed-disposition", "disposition").alias("disposition"), _f("reason").alias("reason"),
         _f("status").alias("status"),
-        F.coalesce(_f("license-plate-number", "lpn"), F.lit("")).alias("license_plate"),
+        F.coalesce(_f("license-plate-number"), F.lit("")).alias("license_plate_number"),
         _f("customer-comments").alias("customer_comments"),
     )
     return out.where(F.col("order_id").isNotNull() & F.col("sku").isNotNull())
 
 
-def fee_report(rows: DataFrame, kind: str) -> DataFrame:
-    """Fee preview, monthly storage, reimbursements or promotions, by ``kind``.
+def fee_report(rows: DataFrame, kind: str, snapshot_date=None) -> DataFrame:
+    """Fee preview, monthly storage fees, reimbursements or promotions, by ``kind``.
 
-    Required fields: SKU (fee preview), FNSKU and month (storage),
-    reimbursement id (reimbursements), item and promotion id (promotions).
-    Currency defaults to USD; numbers use the flat-report rule (junk is 0).
+    Required fields: SKU (fee preview), FNSKU and month of charge (storage),
+    reimbursement id (reimbursements), shipment item and promotion id
+    (promotions). Currency defaults to USD; numbers use the flat-report rule
+    (junk is 0). The fee preview is a snapshot stamped with ``snapshot_date``.
     """
-    cur = F.coalesce(_f("currency"), F.lit("USD")).alias("currency")
+    def cur(*names):
+        return F.coalesce(_f(*names), F.lit("USD")).alias("currency")
+
     if kind == "fee_preview":
         out = rows.select(
-            _f("sku").alias("sku"), _f("fnsku").alias("fnsku"), _f("asin").alias("asin"),
-            _f("product-size-tier", "size-tier").alias("size_tier"),
-            _num("your-price", "price").cast(MONEY).alias("price"),
-            _num("estimated-fee-total").cast(MONEY).alias("estimated_fee_total"),
-            _num("estimated-referral-fee-per-unit").cast(MONEY).alias("referral_fee_per_unit"),
-            _num("expected-fulfillment-fee-per-unit").cast(MONEY).alias("fulfillment_fee_per_unit"), cur,
+            F.lit(snapshot_date).cast("date").alias("snapshot_date"), _f("sku", "seller-sku").alias("sku"),
+            _f("fnsku").alias("fnsku"), _f("asin").alias("asin"), _f("product-name").alias("product_name"),
+            _num("your-price").alias("your_price"), _num("sales-price").alias("sales_price"),
+            _num("estimated-fee-total").alias("estimated_fee_total"),
+            _num("estimated-referral-fee-per-unit").alias("estimated_referral_fee_per_unit"),
+            _num("expected-fulfillment-fee-per-unit").alias("expected_fulfillment_fee_per_unit"), cur("currency"),
         )
         return out.where(F.col("sku").isNotNull())
     if kind == "storage":
         out = rows.select(
-            _f("fnsku").alias("fnsku"), _f("asin").alias("asin"),
-            date_from(F.concat(_f("month-of-charge", "month_of_charge"), F.lit("-01"))).alias("month"),
-            _f("fulfillment-center", "fulfilment-center").alias("fulfillment_center"),
-            _num("average-quantity-on-hand").alias("average_quantity_on_hand"),
-            _num("estimated-monthly-storage-fee").cast(MONEY).alias("storage_fee"), cur,
+            _f("month_of_charge", "month-of-charge").alias("month_of_charge"), _f("fnsku").alias("fnsku"),
+            _f("fulfillment_center", "fulfillment-center").alias("fulfillment_center"), _f("asin").alias("asin"),
+            _f("product_name", "product-name").alias("product_name"),
+            _num("average_quantity_on_hand", "average-quantity-on-hand").alias("avg_qty_on_hand"),
+            _num("estimated_monthly_storage_fee", "estimated-monthly-storage-fee").alias("estimated_monthly_storage_fee"),
+            cur("currency"),
         )
-        return out.where(F.col("fnsku").isNotNull() & F.col("month").isNotNull())
+        return out.where(F.col("fnsku").isNotNull() & F.col("month_of_charge").isNotNull())
     if kind == "reimbursements":
         out = rows.select(
-            _f("reimbursement-id").alias("reimbursement_id"), date_from(_f("approval-date")).alias("approval_date"),
-            _f("amazon-order-id", "order-id").alias("order_id"), _f("sku").alias("sku"), _f("reason").alias("reason"),
-            _num("quantity-reimbursed-total", integer=True).alias("quantity"),
-            _num("amount-total").cast(MONEY).alias("amount"), cur,
+            _f("reimbursement-id").alias("reimbursement_id"), _f("sku").alias("sku"),
+            _f("amazon-order-id").alias("amazon_order_id"), _f("approval-date").alias("approval_date"),
+            _f("reason").alias("reason"), _f("fnsku").alias("fnsku"), _f("asin").alias("asin"),
+            _num("amount-total").alias("amount_total"),
+            _num("quantity-reimbursed-total", integer=True).alias("quantity_total"), cur("currency-unit", "currency"),
         )
         return out.where(F.col("reimbursement_id").isNotNull())
     if kind == "promotions":
         out = rows.select(
-            _f("amazon-order-id", "order-id").alias("order_id"), _f("item-id", "shipment-item-id").alias("item_id"),
-            _f("promotion-id").alias("promotion_id"), _f("description").alias("description"),
-            _num("promotion-amount", "amount").cast(MONEY).alias("amount"), cur,
+            _f("shipment-item-id").alias("shipment_item_id"), _f("item-promotion-id").alias("item_promotion_id"),
+            _f("shipment-date").alias("shipment_date"), _f("amazon-order-id").alias("amazon_order_id"),
+            _f("shipment-id").alias("shipment_id"), _f("description").alias("description"),
+            _num("item-promotion-discount").alias("item_promotion_discount"), cur("currency"),
         )
-        return out.where(F.col("item_id").isNotNull() & F.col("promotion_id").isNotNull())
+        return out.where(F.col("shipment_item_id").isNotNull() & F.col("item_promotion_id").isNotNull())
     raise ValueError(f"unknown fee report {kind!r}")
 
 
@@ -178,19 +185,18 @@ def shipments(rows: DataFrame) -> DataFrame:
     Orders the marketplace fulfils for the storefront carry a merchant order id
     of three words (shop, order name, order id); the middle one is the
     storefront order name, which joins these rows to storefront orders. A
-    plain id gives NULL.
+    plain id gives NULL. Rows need a shipment item id.
     """
-    merchant_order = _f("merchant-order-id")
     return rows.select(
-        _f("amazon-order-id").alias("order_id"), _f("shipment-item-id").alias("shipment_item_id"),
-        merchant_order.alias("merchant_order_id"),
-        middle_token(merchant_order).alias("storefront_order_name"),
-        F.to_timestamp(_f("shipment-date")).alias("shipped_at"), _f("sku").alias("sku"),
-        _num("quantity-shipped", integer=True).alias("quantity"),
-        _num("item-price").cast(MONEY).alias("item_price"),
-        _num("item-promotion-discount").cast(MONEY).alias("promotion_discount"),
-        _f("sales-channel").alias("sales_channel"), F.coalesce(_f("currency"), F.lit("USD")).alias("currency"),
-    ).where(F.col("order_id").isNotNull())
+        _f("shipment-item-id").alias("shipment_item_id"), _f("shipment-date").alias("shipment_date"),
+        _f("purchase-date").alias("purchase_date"), _f("amazon-order-id").alias("amazon_order_id"),
+        _f("shipment-id").alias("shipment_id"), _f("sku").alias("sku"),
+        _num("quantity-shipped", "quantity", integer=True).alias("quantity"),
+        _num("item-price").alias("item_price"), _num("item-promotion-discount").alias("item_promo_discount"),
+        _num("ship-promotion-discount").alias("shipment_promo_discount"),
+        F.coalesce(_f("currency"), F.lit("USD")).alias("currency"), _f("sales-channel").alias("sales_channel"),
+        middle_token(_f("merchant-order-id")).alias("shopify_order_name"),
+    ).where(F.col("shipment_item_id").isNotNull())
 
 
 def cross_channel_fulfilment(shipped: DataFrame, storefront_orders: DataFrame) -> DataFrame:
@@ -200,13 +206,13 @@ def cross_channel_fulfilment(shipped: DataFrame, storefront_orders: DataFrame) -
     it is reduced to one row per order before the join.
     """
     orders = storefront_orders.groupBy("order_id").agg(
-        F.min("date").alias("order_date"), F.sum("total").cast(MONEY).alias("order_total"),
+        F.min("order_date").alias("order_date"), F.sum("total").cast(MONEY).alias("order_total"),
         F.first("currency").alias("order_currency"),
     )
-    mcf = shipped.where(F.col("storefront_order_name").isNotNull())
-    return mcf.join(orders, mcf["storefront_order_name"] == orders["order_id"], "inner").select(
-        mcf["storefront_order_name"], mcf["order_id"].alias("marketplace_order_id"), "shipment_item_id", "sku",
-        "quantity", "shipped_at", "order_date", "order_total", "order_currency",
+    mcf = shipped.where(F.col("shopify_order_name").isNotNull())
+    return mcf.join(orders, mcf["shopify_order_name"] == orders["order_id"], "inner").select(
+        "shopify_order_name", "amazon_order_id", "shipment_item_id", "sku", "quantity", "shipment_date",
+        "order_date", "order_total", "order_currency",
     )
 
 
@@ -293,15 +299,15 @@ def weekly_economics(days: DataFrame) -> DataFrame:
         return round_double(c, 2)
 
     return w.select(
-        "week_start", F.date_add("week_start", 6).alias("week_end"), "asin", "parent_asin", "msku", "fnsku",
-        "marketplace_id",
+        "week_start", "asin", "parent_asin", "msku", "fnsku", "marketplace_id",
+        F.col("week_start").alias("range_start"), F.date_add("week_start", 6).alias("range_end"),
         r2(F.col("ops")).alias("ordered_product_sales"), r2(F.col("nps")).alias("net_product_sales"),
-        "net_units", "units_ordered", "units_refunded",
-        r2(safe_ratio("ops", "units_ordered")).alias("average_selling_price"),
-        r2(F.col("fees")).alias("fees"), F.to_json("fee_names").alias("fee_names"),
-        r2(F.col("ads")).alias("ads"), r2(F.col("np_total")).alias("net_proceeds"),
+        F.col("net_units").alias("net_units_sold"), "units_ordered", "units_refunded",
+        r2(safe_ratio("ops", "units_ordered")).alias("avg_selling_price"),
+        r2(F.col("fees")).alias("total_fees"), F.to_json("fee_names").alias("fee_components"),
+        r2(F.col("ads")).alias("ads_charge"), r2(F.col("np_total")).alias("net_proceeds_total"),
         r2(safe_ratio("np_total", "units_ordered")).alias("net_proceeds_per_unit"),
-        r2(F.col("cogs")).alias("cost_of_goods"), "currency",
+        r2(F.col("cogs")).alias("cogs"), "currency",
     )
 
 
@@ -313,8 +319,7 @@ def traffic_by_asin(reports: DataFrame, period_start, grain: str = "week") -> Da
     """Per-ASIN sessions, page views and sales for a week or month.
 
     ``period_start`` is a column of ``reports``, or the requested period's
-    first day. ``total_order_items`` keeps the vendor's ``totalOrderItems``
-    (it counts order items, not orders).
+    first day; it is named ``week_start`` or ``month`` by ``grain``.
     """
     if isinstance(period_start, Column):
         start = period_start
@@ -322,16 +327,15 @@ def traffic_by_asin(reports: DataFrame, period_start, grain: str = "week") -> Da
         start = F.col(period_start)
     else:
         start = F.lit(str(period_start))
-    rows = reports.select(start.cast("date").alias("period_start"), F.inline_outer(_c("salesAndTrafficByAsin")))
+    rows = reports.select(start.cast("date").alias("_start"), F.inline_outer(_c("salesAndTrafficByAsin")))
     return rows.where(F.col("childAsin").isNotNull()).select(
-        F.lit(grain).alias("grain"), "period_start", F.col("parentAsin").alias("parent_asin"),
-        F.col("childAsin").alias("asin"),
+        F.col("_start").alias("week_start" if grain == "week" else "month"),
+        F.col("childAsin").alias("asin"), F.col("parentAsin").alias("parent_asin"),
         F.coalesce(F.col("trafficByAsin.sessions").cast("bigint"), F.lit(0)).alias("sessions"),
         F.coalesce(F.col("trafficByAsin.pageViews").cast("bigint"), F.lit(0)).alias("page_views"),
-        F.coalesce(F.col("trafficByAsin.buyBoxPercentage").cast("double"), F.lit(0.0)).alias("buy_box_pct"),
         F.coalesce(F.col("salesByAsin.unitsOrdered").cast("bigint"), F.lit(0)).alias("units_ordered"),
-        _amount(F.col("salesByAsin.orderedProductSales")).cast(MONEY).alias("ordered_product_sales"),
-        F.coalesce(F.col("salesByAsin.totalOrderItems").cast("bigint"), F.lit(0)).alias("total_order_items"),
+        F.coalesce(F.col("trafficByAsin.buyBoxPercentage").cast("double"), F.lit(0.0)).alias("buy_box_pct"),
+        _amount(F.col("salesByAsin.orderedProductSales")).alias("ordered_sales"),
     )
 
 
@@ -343,8 +347,9 @@ def traffic_by_date(reports: DataFrame) -> DataFrame:
         F.coalesce(F.col("trafficByDate.sessions").cast("bigint"), F.lit(0)).alias("sessions"),
         F.coalesce(F.col("trafficByDate.pageViews").cast("bigint"), F.lit(0)).alias("page_views"),
         F.coalesce(F.col("salesByDate.unitsOrdered").cast("bigint"), F.lit(0)).alias("units_ordered"),
-        _amount(F.col("salesByDate.orderedProductSales")).cast(MONEY).alias("ordered_product_sales"),
-        F.coalesce(F.col("salesByDate.totalOrderItems").cast("bigint"), F.lit(0)).alias("total_order_items"),
+        # the vendor's order total counts order items; the column keeps its reporting name
+        F.coalesce(F.col("salesByDate.totalOrderItems").cast("bigint"), F.lit(0)).alias("total_orders"),
+        _amount(F.col("salesByDate.orderedProductSales")).alias("ordered_sales"),
     )
 
 
@@ -354,12 +359,11 @@ def traffic_month(reports: DataFrame, month_col: str = "month") -> DataFrame:
                           F.explode_outer(_c("salesAndTrafficByDate")).alias("d"))
     measures = {
         "sessions": "d.trafficByDate.sessions", "page_views": "d.trafficByDate.pageViews",
-        "units_ordered": "d.salesByDate.unitsOrdered", "total_order_items": "d.salesByDate.totalOrderItems",
+        "units_ordered": "d.salesByDate.unitsOrdered", "total_orders": "d.salesByDate.totalOrderItems",
     }
     return rows.groupBy("month").agg(
         *[F.coalesce(F.sum(F.col(p).cast("bigint")), F.lit(0)).alias(n) for n, p in measures.items()],
-        F.coalesce(F.sum(_amount(F.col("d.salesByDate.orderedProductSales"))), F.lit(0.0)).cast(MONEY)
-        .alias("ordered_product_sales"),
+        F.coalesce(F.sum(_amount(F.col("d.salesByDate.orderedProductSales"))), F.lit(0.0)).alias("ordered_sales"),
     )
 
 
@@ -368,33 +372,40 @@ def traffic_month(reports: DataFrame, month_col: str = "month") -> DataFrame:
 
 
 def query_performance(records: DataFrame, week_start) -> DataFrame:
-    """Search query × ASIN funnel beside market totals for a week.
+    """Search query × item funnel beside market totals for a week.
 
-    Shares are already percentages; NULL counts and shares are 0. Rows need
-    an ASIN and a query.
+    Shares are already percentages; NULL counts, shares and prices are 0.
+    Rows need an item and a query.
     """
     def i(p):
-        return F.coalesce(F.col(p).cast("bigint"), F.lit(0))
+        return F.coalesce(F.col(p).cast("bigint"), F.lit(0).cast("bigint"))
 
     def d(p):
         return F.coalesce(F.col(p).cast("double"), F.lit(0.0))
 
+    def money(block, name):
+        return _block_amount(records, block, name)
+
     asin = F.coalesce(F.nullif(_c("asin"), F.lit("")), F.nullif(F.col("impressionData.asin"), F.lit("")))
     query = F.nullif(F.col("searchQueryData.searchQuery"), F.lit(""))
     return records.select(
         F.lit(week_start).cast("date").alias("week_start"), asin.alias("asin"), query.alias("search_query"),
         i("searchQueryData.searchQueryScore").alias("query_score"),
         i("searchQueryData.searchQueryVolume").alias("query_volume"),
-        i("impressionData.totalQueryImpressionCount").alias("total_impressions"),
-        i("impressionData.asinImpressionCount").alias("asin_impressions"),
-        d("impressionData.asinImpressionShare").alias("asin_impression_share"),
-        i("clickData.totalClickCount").alias("total_clicks"), i("clickData.asinClickCount").alias("asin_clicks"),
-        d("clickData.asinClickShare").alias("asin_click_share"),
-        i("cartAddData.totalCartAddCount").alias("total_cart_adds"),
-        i("cartAddData.asinCartAddCount").alias("asin_cart_adds"),
-        i("purchaseData.totalPurchaseCount").alias("total_purchases"),
-        i("purchaseData.asinPurchaseCount").alias("asin_purchases"),
-        d("purchaseData.asinPurchaseShare").alias("asin_purchase_share"),
+        i("impressionData.totalQueryImpressionCount").alias("impressions_total"),
+        i("impressionData.asinImpressionCount").alias("impressions_asin"),
+        d("impressionData.asinImpressionShare").alias("impression_share"),
+        i("clickData.totalClickCount").alias("clicks_total"), i("clickData.asinClickCount").alias("clicks_asin"),
+        d("clickData.asinClickShare").alias("click_share"),
+        money("clickData", "totalMedianClickPrice").alias("median_click_price_total"),
+        money("clickData", "asinMedianClickPrice").alias("median_click_price_asin"),
+        i("cartAddData.totalCartAddCount").alias("cart_adds_total"),
+        i("cartAddData.asinCartAddCount").alias("cart_adds_asin"),
+        d("cartAddData.asinCartAddShare").alias("cart_add_share") if "asinCartAddShare" in _in_block(
+            records, "cartAddData", "asinCartAddShare") else F.lit(0.0).alias("cart_add_share"),
+        i("purchaseData.totalPurchaseCount").alias("purchases_total"),
+        i("purchaseData.asinPurchaseCount").alias("purchases_asin"),
+        d("purchaseData.asinPurchaseShare").alias("purchase_share"),
     ).where(F.col("asin").isNotNull() & F.col("search_query").isNotNull())
 
 
@@ -456,7 +467,7 @@ def search_catalog(rows: DataFrame, week_start) -> DataFrame:
         .alias("click_median_price"),
         count("cartAddData", "cartAddCount", "count").alias("cart_adds"),
         count("purchaseData", "purchaseCount", "count").alias("purchases"),
-        _block_amount(rows, "purchaseData", "searchTrafficSales", "sales").cast(MONEY).alias("search_traffic_sales"),
+        _block_amount(rows, "purchaseData", "searchTrafficSales", "sales").alias("search_sales"),
         _percent(_block_value(rows, "purchaseData", "conversionRate", "rate")).alias("conversion_rate_pct"),
         _block_amount(rows, "purchaseData", "purchaseMedianPrice", "medianPrice").alias("purchase_median_price"),
     ).where(F.col("asin").isNotNull())
@@ -512,47 +523,57 @@ def market_search_terms(
         .when(brand, F.lit("brand"))
         .when(F.col("search_frequency_rank") <= rank_max, F.lit("rank"))
     )
-    return flagged.select(F.lit(week).cast("date").alias("week"), *[c for c in shaped.columns], reason.alias("reason")) \
-        .where(F.col("reason").isNotNull())
+    return flagged.select(F.lit(week).cast("date").alias("week_start"), *[c for c in shaped.columns],
+                          reason.alias("match_reason")).where(F.col("match_reason").isNotNull())
 
 
 def market_basket(rows: DataFrame, own_items: DataFrame, week) -> DataFrame:
-    """Co-purchase pairs with rank and percent; ``partner_is_ours`` flags our partners."""
+    """Co-purchase pairs with rank and percent; ``is_ours`` flags pairs whose partner is one of our items."""
     present = set(rows.columns)
 
     def _a(*names):
         return _alias(present, *names)
 
     shaped = rows.select(
-        F.lit(week).cast("date").alias("week"), _a("asin").alias("asin"),
-        _a("purchasedWithAsin", "purchased_with_asin").alias("partner_asin"),
-        _a("purchasedWithRank", "purchased_with_rank", "rank").try_cast("bigint").alias("partner_rank"),
+        F.lit(week).cast("date").alias("week_start"), _a("asin").alias("asin"),
+        _a("purchasedWithAsin", "purchased_with_asin").alias("purchased_with_asin"),
+        F.coalesce(_a("purchasedWithRank", "purchased_with_rank", "rank").try_cast("bigint"), F.lit(0).cast("bigint"))
+        .alias("purchased_with_rank"),
         _percent(_a("combination", "combinationPct", "combinationPercentage", "purchasedWithCombinationPercentage"))
         .alias("combination_pct"),
-    ).where(F.col("asin").isNotNull() & F.col("partner_asin").isNotNull())
-    own = own_items.select(F.col("asin").alias("partner_asin"), F.lit(True).alias("_own")).distinct()
-    return shaped.join(own, "partner_asin", "left").select(
-        "week", "asin", "partner_asin", "partner_rank", "combination_pct",
-        F.coalesce("_own", F.lit(False)).alias("partner_is_ours"),
+    ).where(F.col("asin").isNotNull() & F.col("purchased_with_asin").isNotNull())
+    own = own_items.select(F.col("asin").alias("purchased_with_asin"), F.lit(True).alias("_own")).distinct()
+    return shaped.join(own, "purchased_with_asin", "left").select(
+        "week_start", "asin", "purchased_with_asin", "purchased_with_rank", "combination_pct",
+        F.coalesce("_own", F.lit(False)).alias("is_ours"),
     )
 
 
 def repeat_purchase(rows: DataFrame, month) -> DataFrame:
-    """Monthly orders, customers, repeat share and repeat revenue per ASIN."""
+    """Monthly orders, customers, repeat-customer share and repeat revenue per item.
+
+    Shares arrive as fractions and are stored as percent; missing counts and
+    revenue are 0.
+    """
     present = set(rows.columns)
 
     def a(*names):
         return _alias(present, *names)
 
-    rev = (F.coalesce(F.col("repeatPurchaseRevenue.amount").cast("double"), F.lit(0.0))
-           if "repeatPurchaseRevenue" in present else F.coalesce(a("repeat_purchase_revenue").try_cast("double"), F.lit(0.0)))
+    if "repeatPurchaseRevenue" in present and isinstance(rows.schema["repeatPurchaseRevenue"].dataType, T.StructType):
+        revenue = F.col("repeatPurchaseRevenue.amount").cast("string").try_cast("double")
+    else:
+        revenue = a("repeatPurchaseRevenue", "repeat_purchase_revenue").try_cast("double")
+    start = F.lit(str(month)).cast("date")
     return rows.select(
-        F.lit(month).cast("date").alias("month"), a("asin").alias("asin"),
-        F.coalesce(a("orders").try_cast("bigint"), F.lit(0)).alias("orders"),
-        F.coalesce(a("uniqueCustomers", "unique_customers").try_cast("bigint"), F.lit(0)).alias("customers"),
-        fraction_to_percent(F.coalesce(a("repeatCustomersPctTotal", "repeat_customers_pct_total").try_cast("double"),
-                                       F.lit(0.0))).alias("repeat_customer_pct"),
-        rev.cast(MONEY).alias("repeat_revenue"),
+        start.alias("period_start"), F.last_day(start).alias("period_end"), F.lit("MONTH").alias("period_type"),
+        a("asin").alias("asin"),
+        F.coalesce(a("orders", "orderCount").try_cast("bigint"), F.lit(0).cast("bigint")).alias("orders"),
+        F.coalesce(a("uniqueCustomers", "unique_customers").try_cast("bigint"), F.lit(0).cast("bigint"))
+        .alias("unique_customers"),
+        _percent(a("repeatCustomersPctTotal", "repeatCustomerPercentage")).alias("repeat_customers_pct"),
+        F.coalesce(revenue, F.lit(0.0)).alias("repeat_revenue"),
+        _percent(a("repeatPurchaseRevenuePctTotal", "repeatPurchaseRevenuePercentage")).alias("repeat_revenue_pct"),
     ).where(F.col("asin").isNotNull())
 
 

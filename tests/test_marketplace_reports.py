@@ -44,13 +44,14 @@ def test_tab_reports(spark, scratch):
     _write(ret, "r.txt", "return-date\torder-id\tsku\tquantity\tlicense-plate-number\treason\n"
                          "2025-03-01T10:00:00+00:00\t111-2-3\tS1\t1\t\tSMALL\n2025-03-01\t\tS2\t1\tLP\tX\n"
                          "2025-03-02\t111-2-3\tS1\t--\tLP9\tSMALL\n")
-    got = sorted((r.order_id, r.sku, r.quantity, r.license_plate) for r in Z.returns(S.read_flat_report(spark, ret)).collect())
+    got = sorted((r.order_id, r.sku, r.quantity, r.license_plate_number) for r in Z.returns(S.read_flat_report(spark, ret)).collect())
     assert got == [("111-2-3", "S1", 0, "LP9"), ("111-2-3", "S1", 1, "")]
     fees = os.path.join(scratch, "fees")
     os.makedirs(fees)
     _write(fees, "f.txt", "sku\tyour-price\testimated-fee-total\tcurrency\nS1\t$1,020.50\t4.1\t\n\t1\t1\tUSD\n")
-    r = Z.fee_report(S.read_flat_report(spark, fees), "fee_preview").collect()
-    assert [(x.sku, float(x.price), float(x.estimated_fee_total), x.currency) for x in r] == [("S1", 1020.5, 4.1, "USD")]
+    r = Z.fee_report(S.read_flat_report(spark, fees), "fee_preview", "2025-03-03").collect()
+    assert [(x.sku, x.your_price, x.estimated_fee_total, x.currency, str(x.snapshot_date)) for x in r] == \
+        [("S1", 1020.5, 4.1, "USD", "2025-03-03")]
 
 
 def test_shipments_match_storefront_orders(spark, scratch):
@@ -58,8 +59,8 @@ def test_shipments_match_storefront_orders(spark, scratch):
                              "A-1\ti1\tShopify #1001 5550001\tS1\t2\t30\n\t\t\t\t\t\nA-2\ti2\t1002\tS2\t1\t10\n")
     shipped = Z.shipments(S.read_flat_report(spark, scratch))
     orders = spark.createDataFrame([("#1001", "S1", dt.date(2025, 3, 1), 30.0, "USD"), ("#1001", "S9", dt.date(2025, 3, 1), 5.0, "USD")],
-                                   "order_id string, sku string, date date, total double, currency string")
-    got = [(r.storefront_order_name, r.marketplace_order_id, float(r.order_total)) for r in
+                                   "order_id string, sku string, order_date date, total double, currency string")
+    got = [(r.shopify_order_name, r.amazon_order_id, float(r.order_total)) for r in
            Z.cross_channel_fulfilment(shipped, orders).collect()]
     assert got == [("#1001", "A-1", 35.0)]
 
@@ -85,11 +86,11 @@ def test_weekly_economics(spark):
         F.from_json("value", Z.ECONOMICS_SCHEMA).alias("j")).select("j.*")
     got = {str(r.week_start): r for r in Z.weekly_economics(df).collect()}
     w = got["2025-03-03"]
-    assert (w.asin, w.parent_asin, w.msku, w.ordered_product_sales, w.units_ordered, w.fees, w.ads) == \
+    assert (w.asin, w.parent_asin, w.msku, w.ordered_product_sales, w.units_ordered, w.total_fees, w.ads_charge) == \
         ("C1", "P1", "M1", 40.0, 4, -5.0, -2.0)
-    assert (w.average_selling_price, w.net_proceeds_per_unit, w.cost_of_goods, w.fee_names, w.currency) == \
+    assert (w.avg_selling_price, w.net_proceeds_per_unit, w.cogs, w.fee_components, w.currency) == \
         (10.0, 5.0, 9.0, '["FBA","Referral","Storage"]', "USD")
-    assert (got["2025-03-10"].units_ordered, got["2025-03-10"].average_selling_price) == (0, 0.0)
+    assert (got["2025-03-10"].units_ordered, got["2025-03-10"].avg_selling_price) == (0, 0.0)
     assert set(got) == {"2025-03-03", "2025-03-10"}
 
 
@@ -99,7 +100,7 @@ def test_traffic_month_empty_report_gives_zeros(spark):
          (dt.date(2025, 4, 1), [])],
         "month date, salesAndTrafficByDate array<struct<date:string, trafficByDate:struct<sessions:long,pageViews:long>, "
         "salesByDate:struct<unitsOrdered:long, orderedProductSales:struct<amount:double>, totalOrderItems:long>>>")
-    got = {str(r.month): (r.sessions, r.page_views, r.units_ordered, float(r.ordered_product_sales), r.total_order_items)
+    got = {str(r.month): (r.sessions, r.page_views, r.units_ordered, float(r.ordered_sales), r.total_orders)
            for r in Z.traffic_month(rows).collect()}
     assert got == {"2025-03-01": (6, 10, 2, 20.0, 3), "2025-04-01": (0, 0, 0, 0.0, 0)}
     days = Z.traffic_by_date(rows).collect()
@@ -117,7 +118,7 @@ def test_query_performance_needs_asin_and_query(spark):
         "cartAddData struct<totalCartAddCount:long, asinCartAddCount:long>, "
         "purchaseData struct<totalPurchaseCount:long, asinPurchaseCount:long, asinPurchaseShare:double>")
     rows = Z.query_performance(recs, "2025-03-03").collect()
-    assert [(r.asin, r.search_query, r.asin_click_share, r.asin_purchase_share) for r in rows] == [("A1", "linen shirt", 0.0, 50.0)]
+    assert [(r.asin, r.search_query, r.click_share, r.purchase_share) for r in rows] == [("A1", "linen shirt", 0.0, 50.0)]
 
 
 def test_market_search_terms_reasons(spark):
@@ -128,7 +129,7 @@ def test_market_search_terms_reasons(spark):
          ("Home", "linen shirt", 9000, "B0Q", 1)],
         "departmentName string, searchTerm string, searchFrequencyRank long, clickedAsin string, clickShareRank long")
     own = spark.createDataFrame([("OURS1",)], "asin string")
-    got = sorted((r.department, r.search_term, r.clicked_asin, r.reason)
+    got = sorted((r.department, r.search_term, r.clicked_asin, r.match_reason)
                  for r in Z.market_search_terms(rows, own, ["Acme", "big brand"], "2025-03-02", rank_max=2500).collect())
     assert got == [("Apparel", "acme tee", "B0Y", "brand"), ("Apparel", "linen shirt", "B0X", "ours"),
                    ("Apparel", "linen shirt", "OURS1", "ours"), ("Apparel", "socks", "B0Z", "rank")]
@@ -138,13 +139,13 @@ def test_market_basket_and_repeat(spark):
     own = spark.createDataFrame([("A2",)], "asin string")
     rows = spark.createDataFrame([("A1", "A2", 1, 5.5), ("A1", "X9", 2, 1.0)],
                                  "asin string, purchasedWithAsin string, purchasedWithRank long, combinationPct double")
-    got = sorted((r.partner_asin, r.partner_is_ours) for r in Z.market_basket(rows, own, "2025-03-02").collect())
+    got = sorted((r.purchased_with_asin, r.is_ours) for r in Z.market_basket(rows, own, "2025-03-02").collect())
     assert got == [("A2", True), ("X9", False)]
     rep = spark.createDataFrame([("A1", "10", "8", 0.25, (12.5,))],
                                 "asin string, orders string, uniqueCustomers string, repeatCustomersPctTotal double, "
                                 "repeatPurchaseRevenue struct<amount:double>")
     r = Z.repeat_purchase(rep, "2025-03-01").collect()[0]
-    assert (r.orders, r.customers, r.repeat_customer_pct, float(r.repeat_revenue)) == (10, 8, 25.0, 12.5)
+    assert (r.orders, r.unique_customers, r.repeat_customers_pct, r.repeat_revenue, r.period_type) == (10, 8, 25.0, 12.5, "MONTH")
 
 
 def test_customer_voice_from_drifting_exports(spark, scratch):
@@ -185,7 +186,7 @@ def test_weekly_economics_accepts_parsed_charges(spark):
              "fees": [{"charge": {"aggregatedDetail": {"totalAmount": {"amount": "-4"}}, "components": [{"name": "FBA"}]}}]}]
     df = spark.read.schema(schema).json(spark.sparkContext.parallelize([json.dumps(r) for r in rows]))
     r = Z.weekly_economics(df).collect()[0]
-    assert (r.fees, r.fee_names, r.ads, r.average_selling_price) == (-4.0, '["FBA"]', 0.0, 10.0)
+    assert (r.total_fees, r.fee_components, r.ads_charge, r.avg_selling_price) == (-4.0, '["FBA"]', 0.0, 10.0)
 
 
 def test_search_catalog_blocks_and_rates(spark):
@@ -197,7 +198,7 @@ def test_search_catalog_blocks_and_rates(spark):
     r = Z.search_catalog(rows, "2025-03-02").collect()
     assert len(r) == 1
     r = r[0]
-    assert (r.impressions, r.impression_median_price, r.click_rate_pct, r.cart_adds, float(r.search_traffic_sales),
+    assert (r.impressions, r.impression_median_price, r.click_rate_pct, r.cart_adds, r.search_sales,
             r.conversion_rate_pct) == (100, 20.0, 10.0, 3, 40.0, 20.0)
 
 
@@ -207,12 +208,12 @@ def test_market_shares_and_basket_percent(spark):
                                  "departmentName string, searchTerm string, searchFrequencyRank long, clickedAsin string, "
                                  "clickShareRank long, clickShare double, conversionShare double")
     own = spark.createDataFrame([("OURS",)], "asin string")
-    got = sorted((r.search_term, r.reason, r.click_share_pct, r.conversion_share_pct)
+    got = sorted((r.search_term, r.match_reason, r.click_share_pct, r.conversion_share_pct)
                  for r in Z.market_search_terms(rows, own, [], "2025-03-02").collect())
     assert got == [("linen", "ours", 50.0, 25.0), ("wool", "rank", 10.0, None)]
     basket = spark.createDataFrame([("A1", "OURS", 2, 0.5)], "asin string, purchasedWithAsin string, rank long, combination double")
     b = Z.market_basket(basket, own, "2025-03-02").collect()[0]
-    assert (b.partner_rank, b.combination_pct, b.partner_is_ours) == (2, 50.0, True)
+    assert (b.purchased_with_rank, b.combination_pct, b.is_ours) == (2, 50.0, True)
 
 
 def test_traffic_by_asin_period_from_value_or_column(spark):
@@ -225,4 +226,4 @@ def test_traffic_by_asin_period_from_value_or_column(spark):
     by_column = Z.traffic_by_asin(rows, "week").collect()
     assert by_value == by_column
     r = by_value[0]
-    assert (r.asin, r.sessions, r.units_ordered, float(r.ordered_product_sales), r.total_order_items) == ("C1", 10, 2, 30.0, 3)
+    assert (r.asin, r.sessions, r.units_ordered, r.ordered_sales, r.week_start) == ("C1", 10, 2, 30.0, dt.date(2025, 3, 3))
