@@ -87,7 +87,8 @@ def audience_growth(series: DataFrame, names: DataFrame | None = None) -> DataFr
         out = out.join(names.select("segment_id", "name"), "segment_id", "left")
     else:
         out = out.withColumn("name", F.lit(None).cast("string"))
-    return out.select("segment_id", F.lit("segment").alias("audience_type"), "name", "month_start", *counts)
+    return out.select(F.col("segment_id").alias("audience_id"), F.lit("segment").alias("audience_type"), "name",
+                      "month_start", *counts)
 
 
 def channel_name(c) -> Column:

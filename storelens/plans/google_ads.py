@@ -52,8 +52,8 @@ def _measures():
 def keywords(rows: DataFrame) -> DataFrame:
     """Keyword × day facts without removed criteria; a quality score of 0 means unscored (NULL)."""
     return rows.where(F.coalesce(F.col("status"), F.lit("")) != "REMOVED").select(
-        "account_id", "campaign_id", "ad_group_id", "criterion_id", _day().alias("date"),
-        "keyword_text", "match_type", "status",
+        "account_id", _day().alias("date"), "campaign_id", "campaign_name", "ad_group_id", "ad_group_name",
+        "criterion_id", F.col("keyword_text").alias("keyword"), "match_type", "status",
         F.when(F.col("quality_score") != 0, F.col("quality_score").cast("int")).alias("quality_score"),
         *_measures(),
     )
@@ -62,8 +62,8 @@ def keywords(rows: DataFrame) -> DataFrame:
 def shopping_products(rows: DataFrame) -> DataFrame:
     """Product × campaign × day facts with the product title."""
     return rows.select(
-        "account_id", "campaign_id", F.col("product_item_id").alias("item_id"), _day().alias("date"),
-        F.col("product_title").alias("title"), *_measures(),
+        "account_id", _day().alias("date"), "campaign_id", "campaign_name", "product_item_id", "product_title",
+        *_measures(),
     )
 
 
@@ -71,18 +71,20 @@ def campaign_splits(rows: DataFrame, by: str) -> DataFrame:
     """Campaign-day facts split by ``conversion_action`` or by ``device``."""
     if by == "conversion_action":
         return rows.select(
-            "account_id", "campaign_id", _day().alias("date"), "conversion_action_id",
-            "conversion_action_name",
+            "account_id", _day().alias("date"), "campaign_id", "campaign_name", "conversion_action",
+            "conversion_category",
             F.coalesce(F.col("conversions"), F.lit(0.0)).cast(MONEY).alias("conversions"),
-            F.coalesce(F.col("conversions_value"), F.lit(0.0)).cast(MONEY).alias("revenue"),
+            F.coalesce(F.col("conversions_value"), F.lit(0.0)).cast(MONEY).alias("conversions_value"),
             F.coalesce(F.col("all_conversions"), F.lit(0.0)).cast(MONEY).alias("all_conversions"),
+            F.coalesce(F.col("all_conversions_value"), F.lit(0.0)).cast(MONEY).alias("all_conversions_value"),
         )
     if by == "device":
-        return rows.select("account_id", "campaign_id", _day().alias("date"), "device", *_measures())
+        return rows.select("account_id", _day().alias("date"), "campaign_id", "campaign_name", "campaign_type",
+                           "device", *_measures())
     raise ValueError(f"unknown split {by!r}")
 
 
-def search_themes(rows: DataFrame, campaigns: DataFrame, window: str) -> DataFrame:
+def search_themes(rows: DataFrame, campaigns: DataFrame, window_start, window_end) -> DataFrame:
     """Search themes of enabled Performance Max campaigns, keyed by the reporting window.
 
     ``campaigns`` is the campaign settings snapshot; it is reduced to the ids of
@@ -94,8 +96,9 @@ def search_themes(rows: DataFrame, campaigns: DataFrame, window: str) -> DataFra
     ).select("campaign_id").distinct()
     label = F.trim(F.col("theme"))
     return rows.join(enabled, "campaign_id", "left_semi").select(
-        F.lit(window).alias("window"), "account_id", "campaign_id",
-        F.when(label.isNull() | (label == ""), F.lit("(other)")).otherwise(label).alias("theme"),
+        "account_id", F.lit(window_start).cast("date").alias("window_start"),
+        F.lit(window_end).cast("date").alias("window_end"), "campaign_id", "insight_id",
+        F.when(label.isNull() | (label == ""), F.lit("(other)")).otherwise(label).alias("search_theme"),
         F.coalesce(F.col("impressions"), F.lit(0)).cast("bigint").alias("impressions"),
         F.coalesce(F.col("clicks"), F.lit(0)).cast("bigint").alias("clicks"),
         F.coalesce(F.col("conversions"), F.lit(0.0)).cast(MONEY).alias("conversions"),
@@ -138,9 +141,9 @@ def asset_groups(rows: DataFrame) -> DataFrame:
 def conversion_actions(rows: DataFrame) -> DataFrame:
     """Conversion-action settings, snapshotted so a change in what is counted shows up."""
     return rows.select(
-        "account_id", "conversion_action_id", "name", "status", "category", "type",
+        "account_id", "conversion_action_id", "name", "status", "category", F.col("type").alias("action_type"),
+        "attribution_model",
         F.coalesce(F.col("primary_for_goal").cast("boolean"), F.lit(False)).alias("primary_for_goal"),
-        "counting_type",
     )
 
 

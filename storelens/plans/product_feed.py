@@ -79,7 +79,7 @@ def status(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     products = rows.select(
         "gmc_id", "offer_id", _text_or_null("title").alias("title"),
-        "eligibility", F.coalesce(F.size("item_issues"), F.lit(0)).alias("issue_count"),
+        "eligibility", F.coalesce(F.size("item_issues"), F.lit(0)).alias("n_issues"),
     )
     issues = rows.select("gmc_id", "offer_id", F.posexplode("item_issues").alias("pos", "i")).select(
         "gmc_id", "offer_id", "pos",
@@ -187,7 +187,7 @@ def best_sellers(rows: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
 
 
 def best_brands(rows: DataFrame, tracked: Sequence[str], top_n: int = DEFAULT_TOP_N) -> DataFrame:
-    """Top N brands plus tracked brands at any rank; ``is_tracked`` is an exact
+    """Top N brands plus tracked brands at any rank; ``is_tracked_brand`` is an exact
     match ignoring case. The tracked list is a short watch list."""
     group = ["report_date", "report_granularity", "report_country_code", "report_category_id"]
     names = [t.strip().lower() for t in tracked if t and t.strip()]
@@ -197,9 +197,10 @@ def best_brands(rows: DataFrame, tracked: Sequence[str], top_n: int = DEFAULT_TO
         clean_number("rank", integer=True).alias("rank"),
         clean_number("previous_rank", integer=True).alias("previous_rank"),
         "brand", "relative_demand", "relative_demand_change",
-        F.lower(F.trim(F.col("brand"))).isin(*names).alias("is_tracked") if names else F.lit(False).alias("is_tracked"),
+        F.lower(F.trim(F.col("brand"))).isin(*names).alias("is_tracked_brand") if names
+        else F.lit(False).alias("is_tracked_brand"),
     )
-    return _with_reason(shaped, group, top_n, {"tracked_brand": F.col("is_tracked")})
+    return _with_reason(shaped, group, top_n, {"tracked_brand": F.col("is_tracked_brand")})
 
 
 def visibility(rows: DataFrame) -> DataFrame:

@@ -24,9 +24,9 @@ from storelens.operators.maintenance import replace_observed
 NOT_SET = "(not set)"
 
 #: Report layouts: dimensions, then metrics; ``int`` metrics are counts.
-CHANNELS = (["date", "channel_group"],
+CHANNELS = (["date", "channel"],
             [("sessions", "int"), ("users", "int"), ("new_users", "int"), ("engaged_sessions", "int"),
-             ("conversions", "double"), ("transactions", "int"), ("revenue", "double")])
+             ("conversions", "double"), ("purchases", "int"), ("first_time_purchasers", "int"), ("revenue", "double")])
 PRODUCTS = (["date", "item_id", "item_name"],
             [("items_viewed", "int"), ("items_added_to_cart", "int"), ("items_purchased", "int"),
              ("item_revenue", "double")])

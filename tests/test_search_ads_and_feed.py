@@ -13,10 +13,11 @@ D = dt.date(2025, 3, 3)
 
 def test_keywords_drop_removed_and_unscored(spark):
     rows = spark.createDataFrame(
-        [("a", "c1", "g1", "k1", "2025-03-03", "shirt", "EXACT", "ENABLED", 0, 10, 2, 1_500_000, 1.0, 20.0),
-         ("a", "c1", "g1", "k2", "2025-03-03", "tee", "BROAD", "REMOVED", 7, 1, 1, 1, 0.0, 0.0),
-         ("a", "c1", "g1", "k3", "2025-03-03", "top", "PHRASE", "PAUSED", 6, None, None, None, None, None)],
-        "account_id string, campaign_id string, ad_group_id string, criterion_id string, date string, "
+        [("a", "c1", "C", "g1", "G", "k1", "2025-03-03", "shirt", "EXACT", "ENABLED", 0, 10, 2, 1_500_000, 1.0, 20.0),
+         ("a", "c1", "C", "g1", "G", "k2", "2025-03-03", "tee", "BROAD", "REMOVED", 7, 1, 1, 1, 0.0, 0.0),
+         ("a", "c1", "C", "g1", "G", "k3", "2025-03-03", "top", "PHRASE", "PAUSED", 6, None, None, None, None, None)],
+        "account_id string, campaign_id string, campaign_name string, ad_group_id string, ad_group_name string, "
+        "criterion_id string, date string, "
         "keyword_text string, match_type string, status string, quality_score int, impressions long, clicks long, "
         "cost_micros long, conversions double, conversions_value double")
     got = {r.criterion_id: (r.quality_score, float(r.spend), r.impressions) for r in G.keywords(rows).collect()}
@@ -42,12 +43,13 @@ def test_campaign_settings_targets(spark):
 def test_search_themes_only_enabled_pmax(spark):
     camps = spark.createDataFrame([("c1", "PERFORMANCE_MAX", "ENABLED"), ("c2", "PERFORMANCE_MAX", "PAUSED"),
                                    ("c3", "SEARCH", "ENABLED")], "campaign_id string, channel_type string, status string")
-    rows = spark.createDataFrame([("a", "c1", " ", 5, 1, 0.0, 0.0), ("a", "c1", "linen", 3, 0, 1.0, 9.0),
-                                  ("a", "c2", "x", 1, 1, 0.0, 0.0), ("a", "c3", "y", 1, 1, 0.0, 0.0)],
-                                 "account_id string, campaign_id string, theme string, impressions long, clicks long, "
-                                 "conversions double, conversions_value double")
-    got = sorted((r.window, r.campaign_id, r.theme) for r in G.search_themes(rows, camps, "LAST_30_DAYS").collect())
-    assert got == [("LAST_30_DAYS", "c1", "(other)"), ("LAST_30_DAYS", "c1", "linen")]
+    rows = spark.createDataFrame([("a", "c1", "i1", " ", 5, 1, 0.0, 0.0), ("a", "c1", "i2", "linen", 3, 0, 1.0, 9.0),
+                                  ("a", "c2", "i3", "x", 1, 1, 0.0, 0.0), ("a", "c3", "i4", "y", 1, 1, 0.0, 0.0)],
+                                 "account_id string, campaign_id string, insight_id string, theme string, impressions long, "
+                                 "clicks long, conversions double, conversions_value double")
+    got = sorted((str(r.window_start), r.campaign_id, r.search_theme)
+                 for r in G.search_themes(rows, camps, "2025-02-01", "2025-02-28").collect())
+    assert got == [("2025-02-01", "c1", "(other)"), ("2025-02-01", "c1", "linen")]
 
 
 def test_listing_filters_first_dimension_and_parent(spark):
@@ -102,9 +104,9 @@ def _ga(spark, rows):
 
 
 def test_web_analytics_positional_and_filters(spark):
-    ch = W.channel_metrics(_ga(spark, [("p", ["20250303", "Paid Search"], ["10.9", "", "3", "4", "1.5", "1", "99.5"])]))
+    ch = W.channel_metrics(_ga(spark, [("p", ["20250303", "Paid Search"], ["10.9", "", "3", "4", "1.5", "1", "0", "99.5"])]))
     r = ch.collect()[0]
-    assert (r.date, r.channel_group, r.sessions, r.users, r.conversions, r.revenue) == (D, "Paid Search", 10, 0, 1.5, 99.5)
+    assert (r.date, r.channel, r.sessions, r.users, r.conversions, r.revenue) == (D, "Paid Search", 10, 0, 1.5, 99.5)
     items = W.products(_ga(spark, [("p", ["20250303", "i1", "A"], ["0", "0", "0", "0"]),
                                    ("p", ["20250303", "i2", "B"], ["1", "0", "0", "0"]),
                                    ("p", ["20250303", "i3", "C"], ["0", "0", "1", "5"])]))
@@ -127,9 +129,9 @@ def test_new_visitor_share(spark):
 
 def test_replace_observed_day_facts(spark):
     old = spark.createDataFrame([("p", D, "Email"), ("p", D, "Paid"), ("p", D + dt.timedelta(1), "Paid")],
-                                "property_id string, date date, channel_group string")
-    new = spark.createDataFrame([("p", D, "Paid")], "property_id string, date date, channel_group string")
-    got = sorted((r.date, r.channel_group) for r in W.load_day_facts(old, new).collect())
+                                "property_id string, date date, channel string")
+    new = spark.createDataFrame([("p", D, "Paid")], "property_id string, date date, channel string")
+    got = sorted((r.date, r.channel) for r in W.load_day_facts(old, new).collect())
     assert got == [(D, "Paid"), (D + dt.timedelta(1), "Paid")]
 
 
@@ -153,7 +155,7 @@ def test_feed_status_issues_last_wins(spark):
         "gmc_id string, offer_id string, title string, eligibility string, "
         "item_issues array<struct<code:string,severity:string,resolution:string>>")
     products, issues = P.status(rows)
-    assert {r.gmc_id: r.issue_count for r in products.collect()} == {"g1": 3, "g2": 0}
+    assert {r.gmc_id: r.n_issues for r in products.collect()} == {"g1": 3, "g2": 0}
     assert sorted((r.issue_code, r.severity, r.resolution) for r in issues.collect()) == [("price", "ERR", "c"), ("unknown", "ERR", "b")]
 
 
@@ -184,7 +186,7 @@ def test_best_sellers_reasons(spark):
         [("2025-03-03", "WEEKLY", "US", 1, str(i), None, f"Brand{i}", "HIGH", "FLAT") for i in range(1, 6)],
         "report_date string, report_granularity string, report_country_code string, report_category_id int, rank string, "
         "previous_rank string, brand string, relative_demand string, relative_demand_change string")
-    got = {r.rank: (r.pull_reason, r.is_tracked) for r in P.best_brands(brands, [" brand5 ", "Brand1"], top_n=2).collect()}
+    got = {r.rank: (r.pull_reason, r.is_tracked_brand) for r in P.best_brands(brands, [" brand5 ", "Brand1"], top_n=2).collect()}
     assert got == {1: ("tracked_brand", True), 2: ("top_n", False), 5: ("tracked_brand", True)}
 
 
