@@ -79,7 +79,7 @@ def shop_gmv(pages: DataFrame) -> DataFrame:
         _n("gmv").alias("gmv"), _n("orders").cast("bigint").alias("orders"),
         _n("items_sold").cast("bigint").alias("items_sold"), _n("customers").cast("bigint").alias("customers"),
         _n("aov").alias("aov"),
-        *[_n(F.col(f"channels.{ch}.{f}")).alias(f"{ch}_{f}")
+        *[_n(F.col(f"channels.{ch}.{f}")).alias(f"{ch}_gmv" if f == "gmv" else f"{ch}_{f}_gmv")
           for ch, fs in [("video", ["gmv", "affiliate", "seller"]), ("live", ["gmv", "affiliate", "seller"]),
                          ("product_card", ["gmv", "shop_tab", "search"])] for f in fs],
         _n("traffic.product_impressions").cast("bigint").alias("product_impressions"),
@@ -93,14 +93,18 @@ def gmv_max_tables(campaigns: DataFrame, days: DataFrame, products: DataFrame) -
     A product-day is keyed by its product id, else its item group id, and
     needs a date.
     """
+    campaigns = ensure_columns(campaigns, {"shopping_ads_type": "string"})
     state = campaigns.select(
-        F.col("campaign_id").cast("string").alias("campaign_id"), "campaign_name", "status",
-        _n("budget").alias("budget"), _n("roas_bid").alias("roas_bid"), "currency",
+        F.col("campaign_id").cast("string").alias("campaign_id"), "campaign_name", "status", "shopping_ads_type",
+        "currency", _n("budget").alias("budget"), _n("roas_bid").alias("roas_bid"),
     )
+    days = ensure_columns(days, {c: "string" for c in ["impressions", "clicks", "cpc", "cpm", "ctr", "roas", "ad_roi"]})
     camp_days = days.select(
-        F.col("campaign_id").cast("string").alias("campaign_id"), F.col("date").cast("date").alias("date"),
-        F.coalesce(_n("cost"), F.lit(0.0)).alias("cost"), F.coalesce(_n("gross_revenue"), F.lit(0.0)).alias("revenue"),
-        _i("orders").alias("orders"), "currency",
+        F.col("campaign_id").cast("string").alias("campaign_id"), F.col("date").cast("date").alias("date"), "currency",
+        _i("impressions").alias("impressions"), _i("clicks").alias("clicks"), _i("orders").alias("orders"),
+        F.coalesce(_n("cost"), F.lit(0.0)).alias("spend"),
+        F.coalesce(_n("gross_revenue"), F.lit(0.0)).alias("gross_revenue"),
+        *[_n(c).alias(c) for c in ["cpc", "cpm", "ctr", "roas", "ad_roi"]],
     )
     prod = products.select(
         F.coalesce(F.col("product_id").cast("string"), F.col("item_group_id").cast("string")).alias("product_id"),

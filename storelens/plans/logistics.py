@@ -102,20 +102,20 @@ def returns(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
                        "array<struct<receivedCondition:string,finalCondition:string,disposition:string>>>>",
     })
     header = rows.select(
-        F.col("id").cast("string").alias("return_id"), "status", "rma",
+        F.col("id").cast("string").alias("id"), "status", "rma",
         F.col("externalReturnId").alias("external_return_id"), F.col("fulfillmentOrderId").alias("fulfillment_order_id"),
         F.nullif(F.col("shippingLabel.carrier"), F.lit("")).alias("carrier"),
         F.col("shippingLabel.trackingCode").alias("tracking_code"),
         F.col("shippingLabel.trackingStatus").alias("tracking_status"),
         F.col("sourceAddress.state").alias("source_state"), F.col("sourceAddress.country").alias("source_country"),
         F.col("shippedAt").alias("shipped_at"), F.col("receivedAt").alias("received_at"),
-        F.col("inspectedAt").alias("inspected_at"), F.coalesce(F.size("returnItems"), F.lit(0)).alias("items"),
+        F.col("inspectedAt").alias("inspected_at"), F.coalesce(F.size("returnItems"), F.lit(0)).alias("n_lines"),
     )
     lines = rows.select(F.col("id").cast("string").alias("return_id"),
                         F.posexplode("returnItems").alias("line_no", "it")).select(
         "return_id", "line_no", F.col("it.identifier").alias("identifier"),
         F.col("it.expectedQuantity").cast("bigint").alias("expected_quantity"),
-        F.coalesce(F.size("it.inspectedItems"), F.lit(0)).alias("inspections"),
+        F.coalesce(F.size("it.inspectedItems"), F.lit(0)).alias("n_inspected"),
         F.nullif(F.get(F.col("it.inspectedItems"), 0)["receivedCondition"], F.lit("")).alias("received_condition"),
         F.nullif(F.get(F.col("it.inspectedItems"), 0)["finalCondition"], F.lit("")).alias("final_condition"),
         F.nullif(F.get(F.col("it.inspectedItems"), 0)["disposition"], F.lit("")).alias("disposition"),
@@ -137,23 +137,22 @@ def inbound_shipments(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
                            lambda acc, it: acc + F.coalesce(it["counts"][field].cast("bigint"), F.lit(0).cast("bigint")))
 
     header = rows.select(
-        F.col("id").cast("string").alias("shipment_id"), F.col("receivingId").alias("receiving_id"), "status",
+        F.col("id").cast("string").alias("id"), F.col("receivingId").alias("receiving_id"), "status",
         _id("shippingPlanId").alias("shipping_plan_id"), F.col("shippingPlanName").alias("shipping_plan_name"),
         F.col("arrivedAt").alias("arrived_at"), F.col("completedAt").alias("completed_at"),
-        F.coalesce(F.size("items"), F.lit(0)).alias("items"), F.coalesce(F.size("packages"), F.lit(0)).alias("packages"),
+        F.coalesce(F.size("items"), F.lit(0)).alias("n_lines"), F.coalesce(F.size("packages"), F.lit(0)).alias("n_packages"),
         total("expected").alias("expected_units"), total("sellable").alias("sellable_units"),
         total("damaged").alias("damaged_units"),
     )
-    lines = rows.select(F.col("id").cast("string").alias("shipment_id"), F.inline("items")).select(
-        "shipment_id", F.coalesce(F.col("shipmentItemId").cast("string"), F.lit("")).alias("shipment_item_id"),
+    lines = rows.select(F.col("id").cast("string").alias("inbound_id"), F.inline("items")).select(
+        "inbound_id", F.coalesce(F.col("shipmentItemId").cast("string"), F.lit("")).alias("shipment_item_id"),
         F.col("merchantSku").alias("merchant_sku"), F.col("logisticsSku").alias("logistics_sku"),
-        F.col("packOfDsku").alias("pack_of_sku"), _id("lineItemId").alias("line_item_id"),
-        *[F.coalesce(F.col(f"counts.{f}").cast("bigint"), F.lit(0)).alias(f"{f}_units")
-          for f in ["expected", "sellable", "damaged"]],
+        F.col("packOfDsku").alias("pack_of_dsku"), _id("lineItemId").alias("line_item_id"),
+        *[F.coalesce(F.col(f"counts.{f}").cast("bigint"), F.lit(0)).alias(f) for f in ["expected", "sellable", "damaged"]],
     )
     return header, lines
 
 
 def load_inbound_lines(stored: DataFrame | None, header: DataFrame, lines: DataFrame) -> DataFrame:
     """Replace every re-pulled shipment's lines, including shipments that now have none."""
-    return replace_children(stored, header, lines, "shipment_id")
+    return replace_children(stored, header.select(F.col("id").alias("inbound_id")), lines, "inbound_id")

@@ -68,19 +68,19 @@ def preorders(rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         first["id"].cast("string").alias("shopify_order_id"), first["order_number"].alias("shopify_order_number"),
         first["created_at"].alias("exported_at"), F.size(exports).alias("n_exported"),
     )
-    lines = rows.select(F.col("id").cast("string").alias("preorder_id"), F.posexplode(items).alias("position", "li")) \
+    lines = rows.select(F.col("id").cast("string").alias("preorder_id"), F.posexplode(items).alias("line_no", "li")) \
         .where(F.coalesce(F.col("li.id").cast("string"), F.lit("")) != "").select(
-        "preorder_id", F.col("li.id").cast("string").alias("line_id"), "position", "li.sku", "li.product_id",
+        "preorder_id", F.col("li.id").cast("string").alias("line_id"), "line_no", "li.sku", "li.product_id",
         "li.variant_id", "li.name", F.coalesce(F.col("li.quantity").cast("bigint"), F.lit(0)).alias("quantity"),
         _money("li.unit_price").alias("unit_price"), _money("li.total_discount").alias("total_discount"),
         _money("li.total").alias("total"), F.coalesce(F.col("li.cancelled"), F.lit(False)).alias("cancelled"),
         "li.cancelled_at", "li.earliest_ship_date", "li.latest_ship_date", "li.waitlist_id",
     )
-    exported = rows.select(F.col("id").cast("string").alias("preorder_id"), F.posexplode(exports).alias("position", "ex")) \
+    exported = rows.select(F.col("id").cast("string").alias("preorder_id"), F.posexplode(exports).alias("export_no", "ex")) \
         .where(F.col("ex.id").isNotNull()).select(
-        "preorder_id", F.col("ex.id").cast("string").alias("shopify_order_id"), "position",
-        F.col("ex.order_number").alias("order_number"), F.col("ex.type").alias("type"),
-        F.col("ex.created_at").alias("created_at"), F.coalesce(F.size("ex.line_items"), F.lit(0)).alias("n_lines"),
+        "preorder_id", F.col("ex.id").cast("string").alias("shopify_order_id"), "export_no",
+        F.col("ex.order_number").alias("shopify_order_number"), F.col("ex.type").alias("export_type"),
+        F.col("ex.created_at").alias("exported_at"), F.coalesce(F.size("ex.line_items"), F.lit(0)).alias("n_lines"),
     )
     return bookings, lines, exported
 

@@ -51,9 +51,9 @@ def test_returns_first_inspection(spark):
     header, lines = L.returns(rows)
     assert L.RETURN_SCHEMA.startswith("id string")
     h = header.collect()[0]
-    assert (h.return_id, h.carrier, h.items, h.source_country) == ("7", None, 2, "US")
+    assert (h.id, h.carrier, h.n_lines, h.source_country) == ("7", None, 2, "US")
     assert "name" not in header.columns and "city" not in header.columns
-    got = [(r.line_no, r.identifier, r.inspections, r.received_condition, r.disposition) for r in lines.orderBy("line_no").collect()]
+    got = [(r.line_no, r.identifier, r.n_inspected, r.received_condition, r.disposition) for r in lines.orderBy("line_no").collect()]
     assert got == [(0, "S1", 2, "GOOD", "RESTOCK"), (1, "S2", 0, None, None)]
 
 
@@ -63,10 +63,10 @@ def test_inbound_headers_sum_lines_and_children_replaced(spark):
         {"shipmentItemId": 12, "merchantSku": "M2", "counts": {"expected": 3}}]}], L.INBOUND_SCHEMA)
     header, lines = L.inbound_shipments(rows)
     h = header.collect()[0]
-    assert (h.expected_units, h.sellable_units, h.damaged_units, h.items) == (8, 4, 1, 2)
-    stored = spark.createDataFrame([("1", "10"), ("2", "20")], "shipment_id string, shipment_item_id string")
-    merged = L.load_inbound_lines(stored, header, lines.select("shipment_id", "shipment_item_id"))
-    assert sorted((r.shipment_id, r.shipment_item_id) for r in merged.collect()) == [("1", "11"), ("1", "12"), ("2", "20")]
+    assert (h.expected_units, h.sellable_units, h.damaged_units, h.n_lines) == (8, 4, 1, 2)
+    stored = spark.createDataFrame([("1", "10"), ("2", "20")], "inbound_id string, shipment_item_id string")
+    merged = L.load_inbound_lines(stored, header, lines.select("inbound_id", "shipment_item_id"))
+    assert sorted((r.inbound_id, r.shipment_item_id) for r in merged.collect()) == [("1", "11"), ("1", "12"), ("2", "20")]
 
 
 def test_preorders_and_demand(spark):
@@ -84,7 +84,7 @@ def test_preorders_and_demand(spark):
     b = {r.preorder_id: (r.n_lines, r.n_units, r.shopify_order_id, r.n_exported) for r in bookings.collect()}
     assert b == {"p1": (3, 8, "555", 1), "p2": (1, 1, None, 0), "p3": (1, 1, None, 0)}
     assert sorted(r.line_id for r in lines.collect()) == ["l1", "l2", "l3", "l4"]
-    assert [(r.shopify_order_id, r.position) for r in exports.collect()] == [("555", 0)]
+    assert [(r.shopify_order_id, r.export_no, r.shopify_order_number) for r in exports.collect()] == [("555", 0, "#1001")]
     got = {r.currency: r for r in P.preorder_demand(bookings, lines, exports).collect()}
     assert set(got) == {"USD"}
     usd = got["USD"]
