@@ -73,7 +73,9 @@ def metrics(pages: DataFrame) -> DataFrame:
 
 def shop_gmv(pages: DataFrame) -> DataFrame:
     """Daily GMV by channel, and by affiliate versus seller; missing values stay NULL."""
-    rows = pages.select("currency_code", F.inline("series"))
+    rows = ensure_columns(pages.select("currency_code", F.inline("series")),
+                          {"gmv": "string", "orders": "string", "items_sold": "string", "customers": "string",
+                           "aov": "string"})
     return rows.select(
         F.col("date").cast("date").alias("date"), F.col("currency_code").alias("currency"),
         _n("gmv").alias("gmv"), _n("orders").cast("bigint").alias("orders"),

@@ -180,3 +180,27 @@ def test_creator_roster_file(spark, scratch):
     assert problems.count() == 0
     merged = {r.handle: r.followers for r in T.creators(None, rows.withColumn("creator_id", F.lit(None).cast("string"))).collect()}
     assert merged == {"ann": 12000, "bob": None}
+
+
+def test_shop_gmv_and_ad_campaign_tables(spark):
+    pages = _json_rows(spark, [{"currency_code": "USD", "series": [
+        {"date": "2025-03-03", "gmv": "100.5", "orders": 4, "channels": {
+            "video": {"gmv": 60, "affiliate": 40, "seller": 20}, "live": {"gmv": 30, "affiliate": None, "seller": 30},
+            "product_card": {"gmv": 10.5, "shop_tab": 8, "search": 2.5}},
+         "traffic": {"product_impressions": 1000, "product_clicks": 50}}]}])
+    r = R.shop_gmv(pages).collect()[0]
+    assert (r.gmv, r.video_gmv, r.video_affiliate_gmv, r.live_affiliate_gmv, r.product_card_search_gmv, r.product_clicks) == \
+        (100.5, 60.0, 40.0, None, 2.5, 50)
+    camps = spark.createDataFrame([(1, "GMV max", "ENABLED", "USD", "50", "3.5")],
+                                  "campaign_id long, campaign_name string, status string, currency string, budget string, "
+                                  "roas_bid string")
+    days = spark.createDataFrame([(1, "2025-03-03", "12.5", "40", 2, "USD"), (1, "2025-03-04", None, None, None, "USD")],
+                                 "campaign_id long, date string, cost string, gross_revenue string, orders long, currency string")
+    prods = spark.createDataFrame([(None, "g9", 1, "2025-03-03", "2", "5", 1, "USD"), ("p1", None, 1, None, "1", "1", 1, "USD")],
+                                  "product_id string, item_group_id string, campaign_id long, date string, cost string, "
+                                  "gross_revenue string, orders long, currency string")
+    state, camp_days, product_days = R.gmv_max_tables(camps, days, prods)
+    assert [(r.campaign_id, r.budget, r.shopping_ads_type) for r in state.collect()] == [("1", 50.0, None)]
+    assert sorted((str(r.date), r.spend, r.gross_revenue, r.orders) for r in camp_days.collect()) == \
+        [("2025-03-03", 12.5, 40.0, 2), ("2025-03-04", 0.0, 0.0, 0)]
+    assert [(r.product_id, r.cost) for r in product_days.collect()] == [("g9", 2.0)]
