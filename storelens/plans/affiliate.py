@@ -58,6 +58,13 @@ def _i(c: str | Column) -> Column:
     return F.coalesce(c.cast("string").try_cast("double"), F.lit(0.0)).cast("bigint")
 
 
+def _struct_fields(df: DataFrame, array_col: str) -> set:
+    """Field names of the structs in an array column (empty when it is absent)."""
+    if array_col not in df.columns:
+        return set()
+    return set(df.schema[array_col].dataType.elementType.fieldNames())
+
+
 def metrics(pages: DataFrame) -> DataFrame:
     """Metric → points maps become (date, metric, value) rows, with a ratio flag."""
     data = F.col("data")
@@ -120,13 +127,23 @@ def gmv_max_tables(campaigns: DataFrame, days: DataFrame, products: DataFrame) -
 def creator_product_weeks(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Creator-week totals with the raw product count, and creator × product × week."""
     week = F.col("week_start").cast("date")
+    rows = ensure_columns(rows, {"units_sold": "bigint", "video_count": "bigint"})
     totals = rows.select(
-        week.alias("week_start"), "creator_handle", F.coalesce(_n("gmv"), F.lit(0.0)).alias("gmv"),
-        _i("orders").alias("orders"), F.coalesce(F.size("products"), F.lit(0)).alias("product_count"),
+        week.alias("week_start"), "creator_handle", _i("units_sold").alias("total_units_sold"),
+        _i("video_count").alias("qualifying_video_count"),
+        F.coalesce(F.size("products"), F.lit(0)).alias("product_count"),
+        F.coalesce(_n("gmv"), F.lit(0.0)).alias("total_video_gmv"),
     )
-    per_product = rows.select(week.alias("week_start"), "creator_handle", F.inline("products")).select(
-        "week_start", "creator_handle", F.col("product_id").cast("string").alias("product_id"),
-        F.coalesce(_n("gmv"), F.lit(0.0)).alias("gmv"), _i("units_sold").alias("units_sold"),
+    products = F.transform(F.coalesce("products", F.array()), lambda p: F.struct(
+        p["product_id"].cast("string").alias("product_id"), p.getField("product_name").alias("product_name")
+        if "product_name" in _struct_fields(rows, "products") else F.lit(None).cast("string").alias("product_name"),
+        p["units_sold"].alias("units_sold"),
+        p.getField("video_count").alias("video_count") if "video_count" in _struct_fields(rows, "products")
+        else F.lit(None).cast("bigint").alias("video_count"),
+        p["gmv"].alias("gmv")))
+    per_product = rows.select(week.alias("week_start"), "creator_handle", F.inline(products)).select(
+        "week_start", "creator_handle", "product_id", "product_name", _i("units_sold").alias("units_sold"),
+        _i("video_count").alias("video_count"), F.coalesce(_n("gmv"), F.lit(0.0)).alias("video_gmv"),
     )
     return totals, per_product
 
@@ -167,10 +184,11 @@ def sample_tables(requests: DataFrame, by_product: DataFrame) -> tuple[DataFrame
         F.col("week_start").cast("date").alias("requested_week"), "updated_at",
     )
     weekly = current.groupBy("requested_week", "status").agg(F.count(F.lit(1)).alias("requests"))
+    by_product = ensure_columns(by_product, {"product_name": "string"})
     products = by_product.select(
         F.col("week_start").cast("date").alias("week_start"), F.col("product_id").cast("string").alias("product_id"),
-        _i("samples_requested").alias("samples_requested"), _i("samples_shipped").alias("samples_shipped"),
-        _i("videos_posted").alias("videos_posted"), F.coalesce(_n("gmv"), F.lit(0.0)).alias("gmv"),
+        "product_name", _i("samples_requested").alias("total_requests"), _i("samples_shipped").alias("approved"),
+        _i("videos_posted").alias("videos_from_samples"), F.coalesce(_n("gmv"), F.lit(0.0)).alias("sample_gmv"),
     )
     return current, weekly, products
 
@@ -190,7 +208,7 @@ def automation_products(automations: DataFrame, details: DataFrame) -> DataFrame
         F.col("automation_id").cast("bigint").alias("automation_id"), F.col("product_id").cast("string").alias("product_id"),
         "product_name", _n("commission_rate").alias("commission_rate"),
         _n("shop_ads_commission_rate").alias("shop_ads_commission_rate"), "automation_name", "automation_type",
-        "status", "created_at", "completed_at", "valid_until",
+        F.col("status").alias("automation_status"), "created_at", "completed_at", "valid_until",
         F.coalesce(F.col("offer_free_samples").cast("boolean"), F.lit(False)).alias("offer_free_samples"),
         F.coalesce(F.col("auto_approve_samples").cast("boolean"), F.lit(False)).alias("auto_approve_samples"),
     )
@@ -232,10 +250,12 @@ def video_creative(rows: DataFrame, k: int = DEFAULT_CREATIVE_TOP, as_of=None) -
         F.col("week_start").cast("date").alias("week_start"), F.col("video_id").cast("string").alias("video_id"),
         "title", "creator_handle", null_bad_date(F.col("posted_date"), as_of).alias("posted_date"),
         F.coalesce(_n("video_gmv"), F.lit(0.0)).alias("video_gmv"), _i("views").alias("views"),
-        _i("order_count").alias("orders"),
+        _i("order_count").alias("order_count"),
         F.coalesce(F.col("creative.analyzed").cast("boolean"), F.lit(False)).alias("analyzed"),
-        F.col("creative.hook.text").alias("hook_text"), F.col("creative.hook.classification").alias("hook_class"),
-        json_text(F.col("creative.sell_points")).alias("sell_points"), F.col("creative.product_niche").alias("niche"),
+        F.col("creative.hook.text").alias("hook_text"),
+        F.col("creative.hook.classification").alias("hook_classification"),
+        json_text(F.col("creative.sell_points")).alias("sell_points"),
+        F.col("creative.product_niche").alias("product_niche"),
         json_text(F.col("creative.shot_style")).alias("shot_style"),
     )
     w = Window.partitionBy("week_start").orderBy(F.col("video_gmv").desc(), F.col("video_id"))
@@ -262,7 +282,7 @@ def shop_health(pages: DataFrame) -> DataFrame:
         F.col("date").cast("date").alias("date"), _n("sps_score").alias("sps_score"), "sps_tier",
         _n("peer_percentile").alias("peer_percentile"),
         *[dim(p).alias(c) for p, c in HEALTH_DIMENSIONS.items()],
-        json_text(F.col("dimensions")).alias("dimensions"),
+        json_text(F.col("dimensions")).alias("dimensions_json"),
     )
 
 

@@ -604,7 +604,7 @@ def customer_voice(rows: DataFrame, day=None) -> DataFrame:
     out = rows.select(
         snap.alias("snapshot_date"), F.coalesce(f("sku"), f("asin")).alias("sku"), f("asin").alias("asin"),
         f("product_name").alias("product_name"), f("cx_health").alias("cx_health"),
-        clean_number(f("ncx_rate"), "export").alias("ncx_rate_pct"),
+        clean_number(f("ncx_rate"), "export").alias("ncx_rate"),
         clean_number(f("ncx_orders"), "export", integer=True).alias("ncx_orders"),
         clean_number(f("total_orders"), "export", integer=True).alias("total_orders"),
         f("top_ncx_reason").alias("top_ncx_reason"), F.col("source_file"),

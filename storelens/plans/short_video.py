@@ -241,7 +241,7 @@ def reconcile_live(live_rows: DataFrame, products: DataFrame, start, end, tz: st
 #: Column spellings of creator rosters, by field (compared lower-cased and trimmed).
 ROSTER_ALIASES = {
     "handle": ["creator username", "username", "handle", "creator handle", "tiktok handle"],
-    "name": ["creator name", "creator nickname", "nickname", "display name", "name"],
+    "display_name": ["creator name", "creator nickname", "nickname", "display name", "name"],
     "creator_id": ["creator id", "user id", "creator_id", "uid", "user_id"],
     "followers": ["followers", "follower count", "fans", "follower"],
     "engagement_rate": ["engagement rate", "engagement", "engagement %", "avg engagement"],
@@ -279,12 +279,12 @@ def creators(applications: DataFrame | None, roster: DataFrame | None) -> DataFr
     with ``username``, ``nickname``, ``user_id``, ``follower_count``, ``gmv``)
     in record order ``position``; ``roster`` is
     :func:`storelens.sources.files.read_roster` output with ``handle``,
-    ``name``, ``creator_id`` and the file and line it came from.
+    ``display_name``, ``creator_id`` and the file and line it came from.
     """
     parts = []
     if applications is not None:
         api = applications.where(F.coalesce(F.col("creator.username"), F.lit("")) != "").select(
-            F.col("creator.username").alias("handle"), F.col("creator.nickname").alias("name"),
+            F.col("creator.username").alias("handle"), F.col("creator.nickname").alias("display_name"),
             F.col("creator.user_id").cast("string").alias("creator_id"),
             F.col("creator.follower_count").cast("string").try_cast("bigint").alias("followers"),
             _amount(F.col("creator.gmv")).alias("gmv"), F.lit("api").alias("source"),
@@ -293,7 +293,7 @@ def creators(applications: DataFrame | None, roster: DataFrame | None) -> DataFr
         parts.append(api)
     if roster is not None:
         files = roster.where(F.coalesce(F.col("handle"), F.lit("")) != "").select(
-            "handle", "name", F.col("creator_id").cast("string").alias("creator_id"),
+            "handle", "display_name", F.col("creator_id").cast("string").alias("creator_id"),
             (F.col("followers") if "followers" in roster.columns else F.lit(None)).cast("string").try_cast("double")
             .cast("bigint").alias("followers"),
             F.lit(None).cast("double").alias("gmv"), F.lit("file").alias("source"),
@@ -303,7 +303,7 @@ def creators(applications: DataFrame | None, roster: DataFrame | None) -> DataFr
     if not parts:
         raise ValueError("creators needs applications, a roster, or both")
     rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    return latest_per_key(rows, ["handle", "source"], ["_seq"], columns=["name", "creator_id", "followers", "gmv"])
+    return latest_per_key(rows, ["handle", "source"], ["_seq"], columns=["display_name", "creator_id", "followers", "gmv"])
 
 
 

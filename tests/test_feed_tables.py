@@ -69,7 +69,8 @@ def test_creator_and_sample_tables(spark):
                                   "products array<struct<product_id:string, gmv:string, units_sold:long>>")
     totals, per_product = R.creator_product_weeks(weeks)
     assert {r.creator_handle: r.product_count for r in totals.collect()} == {"ann": 2, "bob": 0}
-    assert sorted((r.product_id, r.gmv) for r in per_product.collect()) == [("p1", 30.0), ("p2", 10.0)]
+    assert sorted((r.product_id, r.video_gmv, r.units_sold) for r in per_product.collect()) == [("p1", 30.0, 2), ("p2", 10.0, 1)]
+    assert {r.creator_handle: r.total_video_gmv for r in totals.collect()} == {"ann": 40.0, "bob": 0.0}
     profiles = spark.createDataFrame([("ann", "2025-03-01", 0, "old bio"), ("ann", "2025-03-02", 1, "new bio")],
                                      "creator_handle string, updated_at string, position long, bio string")
     weekly = spark.createDataFrame([("2025-03-03", "ann", "5", "1", 1, 1), ("2025-03-03", "bob", "0", "0", 0, 0)],
@@ -89,7 +90,7 @@ def test_creator_and_sample_tables(spark):
     current_req, weekly_req, products = R.sample_tables(requests, by_product)
     assert "email" not in current_req.columns
     assert sorted((r.status, r.requests) for r in weekly_req.collect()) == [("APPROVED", 1), ("PENDING", 1)]
-    assert [(r.samples_requested, r.gmv) for r in products.collect()] == [(2, 12.5)]
+    assert [(r.total_requests, r.approved, r.sample_gmv) for r in products.collect()] == [(2, 1, 12.5)]
 
 
 def test_coverage_marks_done_and_retries_skipped(spark):

@@ -152,7 +152,7 @@ def test_customer_voice_from_drifting_exports(spark, scratch):
     _write(scratch, "v1.csv", "SKU,ASIN,NCX Rate,NCX Orders,Total Orders\nS1,B1,2.5%,3,120\n,B2,n/a,--,10\n,,1,1,1\n")
     _write(scratch, "v2.csv", "Seller SKU;Child ASIN;NCX Rate Percentage\nS3;B3;1,0\n")
     rows = S.read_drifting_csv(spark, scratch)
-    got = sorted((r.sku, r.asin, r.ncx_rate_pct, r.ncx_orders, r.total_orders)
+    got = sorted((r.sku, r.asin, r.ncx_rate, r.ncx_orders, r.total_orders)
                  for r in Z.customer_voice(rows, "2025-03-03").collect())
     assert got == [("B2", "B2", None, None, 10), ("S1", "B1", 2.5, 3, 120), ("S3", "B3", 10.0, None, None)]
 

@@ -83,8 +83,8 @@ def test_creators_last_wins_per_source(spark):
         {"position": 2, "creator": {"username": "", "nickname": "x"}},
     ])
     roster = spark.createDataFrame([("f.csv", 3, "ann", "Ann R", "1"), ("f.csv", 4, "bob", "Bob", "2")],
-                                   "source_file string, line_no int, handle string, name string, creator_id string")
-    got = sorted((r.handle, r.source, r.name) for r in T.creators(apps, roster).collect())
+                                   "source_file string, line_no int, handle string, display_name string, creator_id string")
+    got = sorted((r.handle, r.source, r.display_name) for r in T.creators(apps, roster).collect())
     assert got == [("ann", "api", "Ann"), ("ann", "file", "Ann R"), ("bob", "file", "Bob")]
 
 
@@ -175,7 +175,7 @@ def test_creator_roster_file(spark, scratch):
         fh.write("Affiliate export\n\nCreator Username,Creator Nickname,Followers,Total GMV\n"
                  "@ann,Ann,\"12,000\",\"$1,200.00\"\nbob,Bob,n/a,5\nTotal,,,\"$1,205.00\"\n")
     rows, problems = T.read_creator_roster(spark, scratch)
-    got = sorted((r.handle, r.name, r.followers, r.gmv, r.region) for r in rows.collect())
+    got = sorted((r.handle, r.display_name, r.followers, r.gmv, r.region) for r in rows.collect())
     assert got == [("ann", "Ann", 12000.0, 1200.0, None), ("bob", "Bob", None, 5.0, None)]
     assert problems.count() == 0
     merged = {r.handle: r.followers for r in T.creators(None, rows.withColumn("creator_id", F.lit(None).cast("string"))).collect()}
