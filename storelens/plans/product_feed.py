@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storelens.functions.cleaning import clean_number, date_from, date_from_parts, money_currency, offer_product_variant
+from storelens.functions.cleaning import (
+    clean_number, date_from, date_from_parts, ensure_columns, money_currency, offer_product_variant,
+)
 from storelens.functions.values import round_double
 from storelens.operators.maintenance import add_snapshot, mirror
 
@@ -77,9 +79,16 @@ def status(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``item_issues`` array of ``struct<code, severity, resolution>``. A missing
     code is ``unknown``; a code repeated on one product keeps its last entry.
     """
+    rows = ensure_columns(rows, {"feed_label": "string", "brand": "string", "availability": "string",
+                                 "price": "struct<amount_micros:bigint,currency_code:string>"})
+    pid, vid = offer_product_variant("offer_id")
     products = rows.select(
-        "gmc_id", "offer_id", _text_or_null("title").alias("title"),
-        "eligibility", F.coalesce(F.size("item_issues"), F.lit(0)).alias("n_issues"),
+        "gmc_id", "offer_id", "feed_label", pid.alias("product_id"), vid.alias("variant_id"),
+        _text_or_null("title").alias("title"), _text_or_null("brand").alias("brand"),
+        F.col("price.currency_code").alias("price_currency"), "availability",
+        F.col("eligibility").alias("aggregated_status"),
+        F.col("price.amount_micros").cast("bigint").alias("price_micros"),
+        F.coalesce(F.size("item_issues"), F.lit(0)).alias("n_issues"),
     )
     issues = rows.select("gmc_id", "offer_id", F.posexplode("item_issues").alias("pos", "i")).select(
         "gmc_id", "offer_id", "pos",

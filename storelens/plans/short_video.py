@@ -130,20 +130,34 @@ def videos(rows: DataFrame, window_start, window_end, positive_only: bool = Fals
 
 def lives(rows: DataFrame, window_start, window_end) -> DataFrame:
     """Live broadcast engagement and sales; percent texts and money objects unpacked."""
+    interaction = set(rows.schema["interaction_performance"].dataType.fieldNames())
+    sales = set(rows.schema["sales_performance"].dataType.fieldNames())
+
     def n(path, kind="bigint"):
+        block, field = path.split(".")
+        if field not in (interaction if block == "interaction_performance" else sales):
+            return F.lit(0).cast(kind)
         return F.coalesce(F.col(path).cast("string").try_cast("double"), F.lit(0.0)).cast(kind)
 
+    def money(field):
+        if field not in sales:
+            return F.lit(0.0)
+        return F.coalesce(_amount(F.col(f"sales_performance.{field}")), F.lit(0.0))
+
     return rows.select(
         F.col("id").alias("live_id"), "account_type", "title", "username",
         F.col("start_time").cast("bigint").alias("start_time"), F.col("end_time").cast("bigint").alias("end_time"),
         n("interaction_performance.views").alias("views"), n("interaction_performance.viewers").alias("viewers"),
+        n("interaction_performance.avg_viewing_duration", "double").alias("avg_viewing_duration"),
         n("interaction_performance.product_impressions").alias("product_impressions"),
         n("interaction_performance.product_clicks").alias("product_clicks"),
         percent_text(F.col("interaction_performance.click_through_rate")).alias("click_through_rate"),
-        F.coalesce(_amount(F.col("sales_performance.gmv")), F.lit(0.0)).alias("gmv"),
-        F.col("sales_performance.gmv.currency").alias("currency"),
-        n("sales_performance.items_sold").alias("items_sold"), n("sales_performance.sku_orders").alias("sku_orders"),
-        n("sales_performance.customers").alias("customers"),
+        *[n(f"interaction_performance.{c}").alias(c) for c in ["likes", "comments", "shares", "new_followers"]],
+        money("gmv").alias("gmv"), F.col("sales_performance.gmv.currency").alias("currency"),
+        money("24h_live_gmv").alias("live_gmv_24h"),
+        *[n(f"sales_performance.{c}").alias(c) for c in ["items_sold", "sku_orders", "created_sku_orders", "customers",
+                                                        "different_products_sold"]],
+        money("avg_price").alias("avg_price"),
         percent_text(F.col("sales_performance.click_to_order_rate")).alias("click_to_order_rate"),
         F.lit(window_start).cast("date").alias("window_start"), F.lit(window_end).cast("date").alias("window_end"),
         F.col("synced_at").cast("timestamp").alias("synced_at") if "synced_at" in rows.columns

@@ -155,7 +155,7 @@ def test_feed_status_issues_last_wins(spark):
         "gmc_id string, offer_id string, title string, eligibility string, "
         "item_issues array<struct<code:string,severity:string,resolution:string>>")
     products, issues = P.status(rows)
-    assert {r.gmc_id: r.n_issues for r in products.collect()} == {"g1": 3, "g2": 0}
+    assert {r.gmc_id: (r.n_issues, r.aggregated_status) for r in products.collect()} == {"g1": (3, "ELIGIBLE"), "g2": (0, "DISAPPROVED")}
     assert sorted((r.issue_code, r.severity, r.resolution) for r in issues.collect()) == [("price", "ERR", "c"), ("unknown", "ERR", "b")]
 
 

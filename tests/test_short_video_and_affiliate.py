@@ -204,3 +204,20 @@ def test_shop_gmv_and_ad_campaign_tables(spark):
     assert sorted((str(r.date), r.spend, r.gross_revenue, r.orders) for r in camp_days.collect()) == \
         [("2025-03-03", 12.5, 40.0, 2), ("2025-03-04", 0.0, 0.0, 0)]
     assert [(r.product_id, r.cost) for r in product_days.collect()] == [("g9", 2.0)]
+
+
+def test_lives_unpack_engagement_and_money(spark):
+    rows = spark.createDataFrame(
+        [("l1", "OFFICIAL_ACCOUNTS", "Drop", "shop", 1741003200, 1741006800,
+          ("100", "80", "2.10%", "5", "1"), ({"amount": "99.5", "currency": "USD"}, "3", "12.5%"))],
+        "id string, account_type string, title string, username string, start_time long, end_time long, "
+        "interaction_performance struct<views:string, viewers:string, click_through_rate:string, likes:string, "
+        "shares:string>, sales_performance struct<gmv:map<string,string>, items_sold:string, click_to_order_rate:string>")
+    rows = rows.withColumn("sales_performance", F.struct(
+        F.struct(F.col("sales_performance.gmv")["amount"].alias("amount"),
+                 F.col("sales_performance.gmv")["currency"].alias("currency")).alias("gmv"),
+        F.col("sales_performance.items_sold").alias("items_sold"),
+        F.col("sales_performance.click_to_order_rate").alias("click_to_order_rate")))
+    r = T.lives(rows, "2025-03-01", "2025-03-08").collect()[0]
+    assert (r.views, r.click_through_rate, r.likes, r.comments, r.gmv, r.currency, r.items_sold, r.click_to_order_rate,
+            r.live_gmv_24h) == (100, 2.1, 5, 0, 99.5, "USD", 3, 12.5, 0.0)
