@@ -19,6 +19,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # lets text decoding use the JVM's Windows-1252 charset, which vendor exports made on Windows are in
+    "spark.sql.legacy.javaCharsets": "true",
 }
 
 

@@ -101,16 +101,18 @@ def read_jsonl(spark: SparkSession, path: str, schema: T.StructType | str) -> Da
 def read_text_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """One row per file under ``path`` (sub-folders included): ``source_file``, ``modified_at`` and its decoded ``text``.
 
-    Bytes are decoded as UTF-8 when valid, else as Latin-1 (a Windows export
-    differs from Latin-1 only in printable punctuation). A leading byte-order
-    mark is removed.
+    Bytes are decoded as UTF-8 when valid, else as Windows-1252 (exports
+    saved on Windows), or as Latin-1 when the session does not allow the
+    JVM's Windows charsets (``spark.sql.legacy.javaCharsets``). A leading
+    byte-order mark is removed.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     files = reader.load(path)
     utf8 = F.try_validate_utf8(F.col("content").cast("string"))
-    text = F.coalesce(utf8, F.decode("content", "ISO-8859-1"))
+    windows = spark.conf.get("spark.sql.legacy.javaCharsets", "false").lower() == "true"
+    text = F.coalesce(utf8, F.decode("content", "windows-1252" if windows else "ISO-8859-1"))
     return files.select(
         F.col("path").alias("source_file"),
         F.col("modificationTime").alias("modified_at"),

@@ -80,3 +80,9 @@ def test_roster_with_preamble_and_profile(spark, scratch):
     prof = S.profile_import(raw, mapping).collect()[0]
     assert prof.rows == 3 and prof.fields_mapped == ["handle", "name", "creator_id"] and prof.fields_missing == ["email"]
     assert prof.sample.handle == "@alice"
+
+
+def test_windows_exports_keep_their_punctuation(spark, scratch):
+    _write(scratch, "w.txt", "sku\ttitle\nA\t“Caf\xe9” €5\n", encoding="cp1252")
+    row = S.read_flat_report(spark, scratch, {"title": ["title"]}).collect()[0]
+    assert row.title == "“Caf\xe9” €5"
