@@ -26,8 +26,17 @@ INCHES_PER = {"in": 1.0, "cm": 0.393701, "mm": 0.0393701, "m": 39.3701}
 CONTACT_TOKENS = ["email", "name", "firstname", "lastname", "phone", "address", "street", "zip", "postal", "city"]
 
 
+def trim_space(c: Column | str) -> Column:
+    """Text without leading and trailing white space.
+
+    Tabs, line breaks and no-break spaces count as white space too, unlike
+    Spark's ``trim``, which removes plain spaces only.
+    """
+    return F.regexp_replace(col_of(c).cast("string"), r"(?U)^\s+|\s+$", "")
+
+
 def _text(c: Column | str) -> Column:
-    return F.trim(col_of(c).cast("string"))
+    return trim_space(c)
 
 
 def is_nullish(c: Column | str) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storelens.functions.cleaning import NULLISH
+from storelens.functions.cleaning import NULLISH, trim_space
 
 #: Handle cells that mark a summary row of a roster, not a creator.
 TOTAL_MARKERS = ["total", "grand total", "totals", "summary", "-"]
@@ -164,7 +164,7 @@ def pick_field(fields: Column, candidates: Sequence[str], export_nulls: bool = T
     """The first candidate key of a field map with a usable (trimmed) value."""
     picks = []
     for name in candidates:
-        v = F.trim(F.try_element_at(fields, F.lit(name)))
+        v = trim_space(F.try_element_at(fields, F.lit(name)))
         usable = ~F.lower(v).isin(*NULLISH) if export_nulls else (v != "")
         picks.append(F.when(v.isNotNull() & usable, v))
     return F.coalesce(*picks) if picks else F.lit(None).cast("string")

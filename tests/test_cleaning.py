@@ -109,3 +109,9 @@ def test_assign_periods(spark):
     assert month == ["2025-03-31"] * 3
     win = [str(r.period_start) for r in C.assign_periods(df, "d", "days", days=7, origin="2025-03-01").collect()]
     assert win == ["2025-03-01", "2025-03-08", "2025-03-29"]
+
+
+def test_white_space_around_values_is_removed(spark):
+    df = spark.createDataFrame([("\t12.5\n",), (" \tn/a\r\n",), ("\u00a0x y\u00a0",)], "v string")
+    rows = df.select(C.clean_number("v", "export").alias("n"), C.trim_space("v").alias("t")).collect()
+    assert [(r.n, r.t) for r in rows] == [(12.5, "12.5"), (None, "n/a"), (None, "x y")]
