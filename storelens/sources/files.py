@@ -186,7 +186,8 @@ def _header_rows(lines: DataFrame, header_line: DataFrame, sep: Column | str, st
         F.transform(split_delimited(F.col("line"), sep), lambda c: normalize_header(c, style)).alias("header"),
         *( [F.col("sep")] if "sep" in header_line.columns else [] ),
     )
-    body = lines.join(headers, "source_file").where(F.col("line_no") > F.col("header_no"))
+    # one header row per file: broadcasting it keeps a very large file from becoming one hot join key
+    body = lines.join(F.broadcast(headers), "source_file").where(F.col("line_no") > F.col("header_no"))
     row_sep = F.col("sep") if "sep" in headers.columns else sep
     cells = split_delimited(F.col("line"), row_sep)
     blank = F.trim(F.regexp_replace("line", '[\t,;"]', "")) == ""
@@ -222,7 +223,7 @@ def read_drifting_csv(spark: SparkSession, path: str, mapping: Mapping[str, Sequ
     lines = lines_of(read_text_files(spark, path, glob))
     nonblank = lines.where(F.trim("line") != "")
     first = nonblank.groupBy("source_file").agg(F.min("line_no").alias("line_no"))
-    header_line = nonblank.join(first, ["source_file", "line_no"])
+    header_line = nonblank.join(F.broadcast(first), ["source_file", "line_no"])
 
     def count(ch):
         return F.size(F.split(F.col("line"), ch)) - 1
@@ -262,7 +263,7 @@ def read_roster(
         F.exists(cells, lambda c: c.isin(*aliases))
     )
     first = candidates.groupBy("source_file").agg(F.min("line_no").alias("line_no"))
-    header_line = lines.join(first, ["source_file", "line_no"])
+    header_line = lines.join(F.broadcast(first), ["source_file", "line_no"])
     rows = _header_rows(lines, header_line, ",", "plain")
     mapped = map_fields(rows, mapping, keep=["source_file", "line_no"], export_nulls=False)
     h = F.regexp_replace(F.col(handle), "^@+", "")
