@@ -24,7 +24,6 @@ from storelens.functions.values import (
     money_or_zero,
     null_ratio,
     round_money,
-    sum_money,
     to_money,
     zero_as_null,
 )
@@ -274,18 +273,18 @@ def ad_weekly_rollup(ads: DataFrame) -> DataFrame:
     days reporting it, ROAS is recomputed from the sums. Currency is part of
     the key so amounts in different currencies are never added.
     """
-    weekly = ads.withColumn("week_start", monday_of("date")).groupBy(
-        "platform", "account_id", "campaign_id", "currency", "week_start"
-    ).agg(
-        F.count(F.lit(1)).alias("days"),
-        F.sum("impressions").cast("bigint").alias("impressions"),
-        F.sum("clicks").cast("bigint").alias("clicks"),
-        sum_money("spend").alias("spend"),
-        sum_money("conversions").alias("conversions"),
-        sum_money("revenue").alias("revenue"),
-        F.avg("search_impression_share").alias("search_impression_share"),
-    )
-    return weekly.withColumn("roas", null_ratio("revenue", "spend"))
+    from storelens.operators.rollup import rollup_metrics
+
+    measures = {"impressions": "sum", "clicks": "sum", "spend": "sum", "conversions": "sum", "revenue": "sum",
+                "search_impression_share": "ratio"}
+    weekly = rollup_metrics(ads, measures, ["platform", "account_id", "campaign_id", "currency"], "date", "week")
+    return weekly.select(
+        "platform", "account_id", "campaign_id", "currency", F.col("period_start").alias("week_start"),
+        F.col("rows").alias("days"),
+        F.col("impressions").cast("bigint").alias("impressions"), F.col("clicks").cast("bigint").alias("clicks"),
+        *[F.col(c).cast(MONEY).alias(c) for c in ["spend", "conversions", "revenue"]],
+        "search_impression_share",
+    ).withColumn("roas", null_ratio("revenue", "spend"))
 
 
 def ad_missing_windows(rows: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
