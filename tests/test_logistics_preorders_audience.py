@@ -3,7 +3,6 @@
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from storelens.plans import email as K
 from storelens.plans import logistics as L
