@@ -66,3 +66,26 @@ def test_order_analyses_survive_repartitioning(spark, sf001):
         assert _same(orders.new_customer_share(a), orders.new_customer_share(b))
         assert _same(orders.net_line_revenue(orders.discounted_lines(a)),
                      orders.net_line_revenue(orders.discounted_lines(b)))
+
+
+PULLS = st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 3), st.integers(0, 3),
+                           st.integers(0, 99)), max_size=15)
+
+
+@SLOW
+@given(PULLS)
+def test_latest_per_key_matches_a_python_model(spark, rows):
+    from storelens.functions.choose import latest_per_key
+
+    df = spark.createDataFrame(rows, "k string, pulled int, seq int, v int")
+    got = sorted(((r.k, r.v) for r in latest_per_key(df, ["k"], ["pulled", "seq"]).collect()), key=repr)
+    best = {}
+    for k, pulled, seq, v in rows:
+        if k not in best or (pulled, seq) > best[k][0]:
+            best[k] = ((pulled, seq), v)
+        elif (pulled, seq) == best[k][0]:
+            best[k] = (best[k][0], None)  # a full tie has no defined winner
+    want = sorted(((k, v) for k, (_, v) in best.items()), key=repr)
+    assert [k for k, _ in got] == [k for k, _ in want]
+    for (gk, gv), (wk, wv) in zip(got, want):
+        assert wv is None or gv == wv, (gk, gv, wv)
