@@ -215,3 +215,11 @@ def test_load_command_runs_every_feed_and_logs_failures(spark, sf001, scratch):
     assert broken["orders"] != "ok"
     errors = spark.read.parquet(f"{scratch}/wh/sync_log").where(F.col("status") == "error").collect()
     assert [r.platform for r in errors] == ["orders"] and errors[0].message
+
+
+def test_load_orders_keeps_one_row_per_key_on_odd_rows(spark, odd, scratch):
+    from storelens.plans import orders
+
+    stored = orders.load_orders(spark, odd, f"{scratch}/wh", dt.datetime(2025, 7, 1))
+    keys = stored.select(*orders.ORDER_KEY)
+    assert stored.count() == keys.distinct().count() > 0
