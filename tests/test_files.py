@@ -86,3 +86,17 @@ def test_windows_exports_keep_their_punctuation(spark, scratch):
     _write(scratch, "w.txt", "sku\ttitle\nA\t“Caf\xe9” €5\n", encoding="cp1252")
     row = S.read_flat_report(spark, scratch, {"title": ["title"]}).collect()[0]
     assert row.title == "“Caf\xe9” €5"
+
+
+def test_report_records_key_and_page_schema(spark, scratch):
+    named = os.path.join(scratch, "named")
+    os.makedirs(named)
+    _write(named, "r.json", json.dumps({"meta": [{"x": 1}], "reportData": [{"asin": "A", "units": 2}]}))
+    assert [(r.asin, r.units) for r in S.read_report(spark, named, records_key="reportData").collect()] == [("A", 2)]
+    assert S.read_report(spark, named, records_key="missing").count() == 0
+    pages = os.path.join(scratch, "pages")
+    os.makedirs(pages)
+    _write(pages, "p.json", json.dumps({"currency": "USD", "data": [{"id": "1", "spend": "2.5"}, {"id": "2"}]}))
+    rows = S.read_pages(spark, pages, "data", context=["currency"],
+                        schema="currency string, data array<struct<id:string, spend:string, clicks:string>>")
+    assert sorted((r.id, r.spend, r.clicks) for r in rows.collect()) == [("1", "2.5", None), ("2", None, None)]
