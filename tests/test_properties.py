@@ -89,3 +89,12 @@ def test_latest_per_key_matches_a_python_model(spark, rows):
     assert [k for k, _ in got] == [k for k, _ in want]
     for (gk, gv), (wk, wv) in zip(got, want):
         assert wv is None or gv == wv, (gk, gv, wv)
+
+
+def test_spread_fees_add_up_to_the_order_fees(spark, sf001):
+    from storelens.plans import settlements
+
+    amounts = settlements.settlement_orders_job(spark, sf001)
+    total = amounts.agg(F.sum(sum(F.col(c) for c in settlements.FEE_FIELDS)).cast("double")).collect()[0][0]
+    spread = settlements.fees_per_sku_job(spark, sf001).agg(F.sum("fees")).collect()[0][0]
+    assert abs(total - spread) < 1e-6
