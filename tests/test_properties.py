@@ -98,3 +98,18 @@ def test_spread_fees_add_up_to_the_order_fees(spark, sf001):
     total = amounts.agg(F.sum(sum(F.col(c) for c in settlements.FEE_FIELDS)).cast("double")).collect()[0][0]
     spread = settlements.fees_per_sku_job(spark, sf001).agg(F.sum("fees")).collect()[0][0]
     assert abs(total - spread) < 1e-6
+
+
+def test_margin_parts_add_up_to_their_sources(spark, sf001):
+    from storelens.plans import margin, settlements
+
+    out = margin.contribution_margin_job(spark, sf001).agg(
+        *[F.sum(c).cast("double").alias(c) for c in ["gmv", "commission", "refunds"]]).collect()[0]
+    lines = orders.tiktok_order_lines(spark.read.parquet(f"{sf001}/marketplace_orders.parquet"))
+    gmv = lines.where((F.coalesce("status", F.lit("")) != "CANCELLED") & ~F.coalesce("is_sample", F.lit(False))) \
+        .agg(F.sum("total").cast("double")).collect()[0][0]
+    amounts = settlements.settlement_orders_job(spark, sf001)
+    fees = amounts.agg((-F.sum(sum(F.col(c) for c in settlements.FEE_FIELDS))).cast("double")).collect()[0][0]
+    refunds = amounts.agg((-F.sum("customer_refund_amount")).cast("double")).collect()[0][0]
+    assert abs(out.gmv - gmv) < 1e-6
+    assert abs(out.commission - fees) < 1e-3 and abs(out.refunds - refunds) < 1e-3
