@@ -113,3 +113,13 @@ def test_margin_parts_add_up_to_their_sources(spark, sf001):
     refunds = amounts.agg((-F.sum("customer_refund_amount")).cast("double")).collect()[0][0]
     assert abs(out.gmv - gmv) < 1e-6
     assert abs(out.commission - fees) < 1e-3 and abs(out.refunds - refunds) < 1e-3
+
+
+def test_cohorts_cover_every_known_customer_once(spark, sf001):
+    latest = orders.latest_storefront_orders(spark.read.parquet(f"{sf001}/storefront_orders.parquet"))
+    lines = orders.known_customer_lines(latest)
+    cohorts = orders.cohort_retention(lines)
+    first = cohorts.where(F.col("month_offset") == 0).collect()
+    assert all(r.active == r.cohort_size and r.retention == 1.0 for r in first)
+    assert sum(r.cohort_size for r in first) == lines.select("customer_id").distinct().count()
+    assert cohorts.where(F.col("retention") > 1).count() == 0
