@@ -123,3 +123,13 @@ def test_cohorts_cover_every_known_customer_once(spark, sf001):
     assert all(r.active == r.cohort_size and r.retention == 1.0 for r in first)
     assert sum(r.cohort_size for r in first) == lines.select("customer_id").distinct().count()
     assert cohorts.where(F.col("retention") > 1).count() == 0
+
+
+def test_each_known_customer_is_new_once(spark, sf001):
+    latest = orders.latest_storefront_orders(spark.read.parquet(f"{sf001}/storefront_orders.parquet"))
+    share = orders.new_customer_share(latest).collect()
+    customers = orders.storefront_order_customers(latest).where(F.col("customer_id").isNotNull()) \
+        .select("customer_id").distinct().count()
+    assert sum(r.new_orders for r in share) == customers
+    assert all(abs(r.new_share + r.returning_share + r.unclassified_share - 1) < 2e-4 for r in share)
+    assert sum(r.orders for r in share) == latest.count()
