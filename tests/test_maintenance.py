@@ -223,3 +223,12 @@ def test_load_orders_keeps_one_row_per_key_on_odd_rows(spark, odd, scratch):
     stored = orders.load_orders(spark, odd, f"{scratch}/wh", dt.datetime(2025, 7, 1))
     keys = stored.select(*orders.ORDER_KEY)
     assert stored.count() == keys.distinct().count() > 0
+
+
+def test_load_command_line(spark, sf001, scratch):
+    from storelens import load
+
+    outcome = load.main(["--landing", sf001, "--warehouse", f"{scratch}/wh", "--checkpoint-dir", f"{scratch}/ckpt",
+                         "--only", "ads"])
+    assert outcome == {"ads": "ok"}
+    assert spark.read.parquet(f"{scratch}/wh/ad_metrics").count() > 0
