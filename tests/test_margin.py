@@ -67,3 +67,20 @@ def test_margin_survives_repartitioning(spark, sf001):
                                                read("settlement_transactions").repartition(5),
                                                read("ad_report_rows").repartition(11))
     assert _same(base, shuffled)
+
+
+def test_single_lineage_equals_the_two_input_form(spark, sf001):
+    from storelens.plans import ads, orders, settlements
+    from storelens.plans.affiliate import contribution_margin
+    from tests.test_streaming import _same
+
+    def read(t):
+        return spark.read.parquet(f"{sf001}/{t}.parquet")
+
+    lines = orders.tiktok_order_lines(read("marketplace_orders"))
+    amounts = settlements.settlement_orders(read("settlement_statements"), read("settlement_transactions"))
+    two = contribution_margin(margin.product_weeks(lines, amounts),
+                              margin.ad_cost_by_product(ads.ad_metrics(read("ad_report_rows")), lines))
+    one = margin.shop_contribution_margin(read("marketplace_orders"), read("settlement_statements"),
+                                          read("settlement_transactions"), read("ad_report_rows"))
+    assert _same(one, two)
