@@ -100,3 +100,10 @@ def test_report_records_key_and_page_schema(spark, scratch):
     rows = S.read_pages(spark, pages, "data", context=["currency"],
                         schema="currency string, data array<struct<id:string, spend:string, clicks:string>>")
     assert sorted((r.id, r.spend, r.clicks) for r in rows.collect()) == [("1", "2.5", None), ("2", None, None)]
+
+
+def test_quoted_cells_keep_delimiters_and_quotes(spark, scratch):
+    _write(scratch, "q.csv", 'sku;name;note\nS1;"Tee; ""Linen"" cut";"a;b"\nS2;Plain;\n')
+    rows = S.read_drifting_csv(spark, scratch, {"sku": ["sku"], "name": ["name"], "note": ["note"]})
+    got = sorted((r.sku, r.name, r.note) for r in rows.collect())
+    assert got == [("S1", 'Tee; "Linen" cut', "a;b"), ("S2", "Plain", None)]
