@@ -9,6 +9,9 @@ splitting of skewed join partitions).
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import SparkSession
 
 #: Settings every session running these jobs should carry.
@@ -61,12 +64,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and work tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Jobs never fall back to a machine-local folder: on a cluster that folder
-    would not survive the loss of an executor.
+    Where neither is set, a session that runs in one process gets a temporary
+    folder. On a cluster such a folder would not survive the loss of an
+    executor, so there a missing setting is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[[^\[\]]*\])?", context.master):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="storelens-"))
+        root = context.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
