@@ -44,10 +44,8 @@ WINDOW = 20
 SKETCH_BITS = 29
 #: Bytes of the pieces in which sketches are merged.
 PIECE = 1 << 21
-#: Bytes of text that are sketched at once.
-SKETCHED_BYTES = 4 << 20
 #: Bytes of text whose windows a task sorts at once.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 
 def _cells(hashes: np.ndarray, bits: int) -> np.ndarray:
@@ -96,11 +94,11 @@ def merged_sketch(docs: DataFrame, bits: int, hashes_of: Callable[[list[bytes |
         own, counts = Sketch(bits), np.zeros(1 << count_bits, np.uint32)
         for batch in batches:
             texts = as_bytes(batch.column(0))
-            for low, high in slices(texts, SKETCHED_BYTES):
+            for low, high in slices(texts):
                 hashes = hashes_of(texts[low:high])
                 own.add(hashes)
                 if count_bits:
-                    counts += np.bincount((hashes >> np.uint64(64 - count_bits)).astype(np.int64), minlength=len(counts)).astype(np.uint32)
+                    np.add.at(counts, (hashes >> np.uint64(64 - count_bits)).astype(np.int64), 1)
         for kind, (first, second) in enumerate(((own.once, own.twice), (counts.view(np.uint8), own.once[:0]))):
             for k in range(0, len(first) if kind == 0 or count_bits else 0, PIECE):
                 pieces = [zlib.compress(plane[k:k + PIECE], 1) for plane in (first, second)]
