@@ -160,7 +160,7 @@ def null_bad_date(c: Column | str, as_of: Column | str) -> Column:
 
 def offer_product_variant(c: Column | str) -> tuple[Column, Column]:
     """Product and variant ids from a ``shopify_<locale>_<digits>_<digits>`` offer id."""
-    pattern = r"^shopify_[A-Za-z]+_([0-9]+)_([0-9]+)$"
+    pattern = r"^shopify_[A-Za-z0-9]+_([0-9]+)_([0-9]+)$"
     c = col_of(c)
     prod = F.nullif(F.regexp_extract(c, pattern, 1), F.lit(""))
     var = F.nullif(F.regexp_extract(c, pattern, 2), F.lit(""))

@@ -99,8 +99,8 @@ def month_start(c: Column | str) -> Column:
 
 
 def collapse_spaces(c: Column | str) -> Column:
-    """Lower-case, trim outer white space and collapse inner runs to one space."""
-    return F.lower(F.trim(F.regexp_replace(col_of(c), r"\s+", " ")))
+    """Lower-case, trim outer white space and collapse inner runs, no-break spaces included, to one space."""
+    return F.lower(F.trim(F.regexp_replace(col_of(c), r"(?U)\s+", " ")))
 
 
 def round_double(c: Column | str, places: int) -> Column:

@@ -43,7 +43,7 @@ def upsert(
 
     Within the batch the row with the greatest ``order`` wins (a batch must
     carry an explicit order when it may repeat a key). Columns the batch
-    lacks are reset to NULL. An empty batch leaves the target as it is.
+    lacks are reset to NULL, and columns that only the batch has are added. An empty batch leaves the target as it is.
     """
     batch = _stamp(batch, synced_at)
     if order is not None:
@@ -52,7 +52,7 @@ def upsert(
         return batch
     keys = batch.select(*key).distinct()
     kept = target.join(keys, _null_safe_on(target, keys, key), "left_anti")
-    return kept.unionByName(batch, allowMissingColumns=True).select(*target.columns)
+    return kept.unionByName(batch, allowMissingColumns=True)
 
 
 def replace_scope(

@@ -57,7 +57,7 @@ def save_merged(
         spark.read.parquet(whole).write.mode("overwrite").option("partitionOverwriteMode", "static") \
             .partitionBy(*partition_by).parquet(path)
         return spark.read.parquet(path)
-    out = staged.write.mode("overwrite")
+    out = staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     if partition_by:
         out = out.partitionBy(*partition_by)
     out.parquet(path)

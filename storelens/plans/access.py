@@ -109,6 +109,8 @@ def restricted_session(
     for table, column in denied:
         denied_by_table.setdefault(table.lower(), set()).add(column.lower())
     session = spark.newSession()
+    # without this, SQL could read a table's files by their path, denied columns included
+    session.conf.set("spark.sql.runSQLOnFiles", "false")
     for name, path in tables.items():
         df = session.read.parquet(path)
         hidden = denied_by_table.get(name.lower(), set())

@@ -425,10 +425,10 @@ def load_ad_metrics(
     if stored is not None:
         stored = stored.join(F.broadcast(touched), "month", "left_semi")
     merged = upsert(stored, batch, AD_KEY, synced_at=synced_at)
-    save_merged(spark, merged, path, partition_by=["month"])
+    saved = save_merged(spark, merged, path, partition_by=["month"])
     counts = batch.groupBy("platform").agg(F.count(F.lit(1)).alias("rows_written"))
     append_ledger(spark, warehouse, ledger_rows_for_batch(counts, synced_at))
-    return merged
+    return saved
 
 
 # ---------------------------------------------------------------------------

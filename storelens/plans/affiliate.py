@@ -42,10 +42,10 @@ HEALTH_DIMENSIONS = {
 }
 
 #: Weekly earnings under this are not kept (0 keeps every creator-week).
-DEFAULT_MIN_GMV = 0.01
+DEFAULT_MIN_GMV = 0
 
 #: Videos kept per week in the creative report.
-DEFAULT_CREATIVE_TOP = 50
+DEFAULT_CREATIVE_TOP = None
 
 
 def _n(c: str | Column) -> Column:
@@ -149,7 +149,7 @@ def creator_product_weeks(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def creator_tables(profiles: DataFrame, weeks: DataFrame, min_gmv: float = DEFAULT_MIN_GMV) -> tuple[DataFrame, DataFrame]:
-    """Current profile per handle (latest record), and weekly earnings of earners only."""
+    """Current profile per handle (latest record), and weekly earnings, from ``min_gmv`` up."""
     current = latest_per_key(profiles, ["creator_handle"], ["updated_at", "position"],
                              columns=[c for c in profiles.columns if c not in ("creator_handle",)])
     weekly = weeks.select(
@@ -235,8 +235,8 @@ def outreach_tables(automations: DataFrame, aggregates: DataFrame) -> tuple[Data
     return state, weekly.where(nonempty)
 
 
-def video_creative(rows: DataFrame, k: int = DEFAULT_CREATIVE_TOP, as_of=None) -> DataFrame:
-    """Weekly top ``k`` videos by GMV with flattened creative attributes.
+def video_creative(rows: DataFrame, k: int | None = DEFAULT_CREATIVE_TOP, as_of=None) -> DataFrame:
+    """Weekly videos by GMV, the top ``k`` where it is given, with flattened creative attributes.
 
     Post dates from 1970 or after tomorrow are NULL (the row is kept).
     """
@@ -259,7 +259,8 @@ def video_creative(rows: DataFrame, k: int = DEFAULT_CREATIVE_TOP, as_of=None) -
         json_text(F.col("creative.shot_style")).alias("shot_style"),
     )
     w = Window.partitionBy("week_start").orderBy(F.col("video_gmv").desc(), F.col("video_id"))
-    return shaped.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    ranked = shaped.withColumn("rank", F.row_number().over(w))
+    return ranked.where(F.col("rank") <= k) if k else ranked
 
 
 def shop_health(pages: DataFrame) -> DataFrame:

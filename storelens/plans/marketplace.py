@@ -26,7 +26,7 @@ from storelens.sources.files import pick_field
 DEFAULT_RANK_MAX = 2500
 
 #: Items requested per run when the caller gives no priority list (0 = all).
-DEFAULT_TARGET_CAP = 120
+DEFAULT_TARGET_CAP = 0
 
 
 def _c(name: str) -> Column:

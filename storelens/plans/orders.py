@@ -742,5 +742,5 @@ def load_orders(spark: SparkSession, landing: str, warehouse: str, synced_at) ->
     batch = batch.withColumn("month", F.trunc("order_date", "month"))
     merged = upsert_partitioned(spark, f"{warehouse.rstrip('/')}/orders", batch, ORDER_KEY, "month", synced_at)
     counts = batch.groupBy("platform").agg(F.count(F.lit(1)).alias("rows_written"))
-    append_ledger(spark, warehouse, ledger_rows_for_batch(counts, synced_at))
+    append_ledger(spark, warehouse, ledger_rows_for_batch(counts, synced_at, feed=1))
     return merged

@@ -21,7 +21,7 @@ from storelens.functions.values import round_double
 from storelens.operators.maintenance import add_snapshot, mirror
 
 #: Rows kept per (date, country, granularity, category) by rank alone.
-DEFAULT_TOP_N = 200
+DEFAULT_TOP_N = None
 
 #: Why a best-seller row was kept, strongest first.
 REASON_PRIORITY = {"stocked": 3, "tracked_brand": 3, "riser": 2, "top_n": 1}
@@ -150,15 +150,15 @@ def _report_date(rows: DataFrame):
     return date_from("report_date")
 
 
-def _with_reason(rows: DataFrame, group: Sequence[str], top_n: int, extra: dict) -> DataFrame:
-    """Keep top-N by rank plus rows matching any ``extra`` reason; strongest reason wins.
+def _with_reason(rows: DataFrame, group: Sequence[str], top_n: int | None, extra: dict) -> DataFrame:
+    """Keep top-N by rank (all without an N) plus rows matching any ``extra`` reason; strongest reason wins.
 
     ``row_number() <= top_n`` is planned as a window group limit, so each task
     keeps only its own top N per group before the shuffle.
     """
     ranked = rows.where(F.col("rank").isNotNull())
     w = Window.partitionBy(*group).orderBy(F.col("rank").asc())
-    top = ranked.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= top_n).drop("_rn")
+    top = ranked.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= top_n).drop("_rn") if top_n else ranked
     parts = [top.withColumn("pull_reason", F.lit("top_n"))]
     for reason, cond in extra.items():
         parts.append(ranked.where(cond).withColumn("pull_reason", F.lit(reason)))
@@ -173,7 +173,7 @@ def _with_reason(rows: DataFrame, group: Sequence[str], top_n: int, extra: dict)
     return best.select(*group, "rank", *[F.col(f"_w.{c}").alias(c) for c in payload])
 
 
-def best_sellers(rows: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
+def best_sellers(rows: DataFrame, top_n: int | None = DEFAULT_TOP_N) -> DataFrame:
     """Market best sellers per date, country, granularity and category: the top
     N by rank, plus every product the shop stocks, plus every riser.
 
@@ -195,7 +195,7 @@ def best_sellers(rows: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     })
 
 
-def best_brands(rows: DataFrame, tracked: Sequence[str], top_n: int = DEFAULT_TOP_N) -> DataFrame:
+def best_brands(rows: DataFrame, tracked: Sequence[str], top_n: int | None = DEFAULT_TOP_N) -> DataFrame:
     """Top N brands plus tracked brands at any rank; ``is_tracked_brand`` is an exact
     match ignoring case. The tracked list is a short watch list."""
     group = ["report_date", "report_granularity", "report_country_code", "report_category_id"]

@@ -28,6 +28,10 @@ def run_status(steps_failed, rows_written, zero_rows_error: bool = False):
     return status.when((steps_failed > 0) & (rows_written > 0), "degraded").otherwise("error")
 
 
+#: Ledger ids that one feed of a run can use.
+PLATFORMS_PER_FEED = 20
+
+
 def run_ledger(runs: DataFrame, zero_rows_error: bool = False) -> DataFrame:
     """One ledger row per feed run with its outcome derived from step results."""
     return runs.select(
@@ -61,15 +65,16 @@ def last_sync_status(ledger: DataFrame) -> DataFrame:
     )
 
 
-def ledger_rows_for_batch(counts: DataFrame, started_at: dt.datetime, finished_at=None) -> DataFrame:
+def ledger_rows_for_batch(counts: DataFrame, started_at: dt.datetime, finished_at=None, feed: int = 0) -> DataFrame:
     """Ledger rows for a load: one per platform with the rows it wrote.
 
     The id orders runs; it is the start time in microseconds plus the
     platform's rank, so reruns of the same load replace rather than duplicate.
+    ``feed`` keeps the ids of feeds apart that were loaded in the same run.
     """
     finished_at = finished_at or started_at
     rank = F.dense_rank().over(Window.orderBy("platform"))
-    base = F.lit(int(started_at.timestamp() * 1_000_000))
+    base = F.lit(int(started_at.timestamp() * 1_000_000) + PLATFORMS_PER_FEED * feed)
     return counts.select(
         (base + rank).cast("bigint").alias("id"),
         "platform",

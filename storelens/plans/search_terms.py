@@ -122,7 +122,7 @@ FROM ({_LATEST_QUERY_ROWS_SQL})
 
 SEARCH_TERM_AUDIT_SQL = f"""
 WITH r AS (
-  SELECT lower(trim(regexp_replace(search_term, '\\s+', ' ', 'g'))) AS term,
+  SELECT lower(trim(regexp_replace(search_term, '[\\s\\x{{0B}}\\x{{85}}\\x{{A0}}\\x{{1680}}\\x{{2000}}-\\x{{200A}}\\x{{2028}}\\x{{2029}}\\x{{202F}}\\x{{205F}}\\x{{3000}}]+', ' ', 'g'))) AS term,
     (cost_micros::DECIMAL(38,6) / 1000000)::DECIMAL(20,6) AS spend, clicks,
     conversions::DECIMAL(20,6) AS conversions, organic_clicks
   FROM ({_LATEST_QUERY_ROWS_SQL})

@@ -26,7 +26,7 @@ OWN_ACCOUNT_TYPE = "OFFICIAL_ACCOUNTS"
 RECONCILE_LOW, RECONCILE_HIGH = 0.70, 1.20
 
 #: Products kept per day when listing top sellers.
-DEFAULT_TOP_SELLERS = 300
+DEFAULT_TOP_SELLERS = None
 
 #: Breakdown arrays of a performance interval, by output column.
 BREAKDOWNS = {
@@ -165,8 +165,8 @@ def lives(rows: DataFrame, window_start, window_end) -> DataFrame:
     )
 
 
-def top_sellers_per_day(rows: DataFrame, k: int = DEFAULT_TOP_SELLERS) -> DataFrame:
-    """Per day, up to ``k`` products with positive GMV, highest first.
+def top_sellers_per_day(rows: DataFrame, k: int | None = DEFAULT_TOP_SELLERS) -> DataFrame:
+    """Per day, products with positive GMV, highest first; the first ``k`` where it is given.
 
     The ``row_number() <= k`` filter is planned as a window group limit: each
     task keeps its own top ``k`` per day before the shuffle, so a busy day is
@@ -177,7 +177,8 @@ def top_sellers_per_day(rows: DataFrame, k: int = DEFAULT_TOP_SELLERS) -> DataFr
     shaped = rows.select(F.col("date").cast("date").alias("date"), "product_id", gmv.alias("gmv")) \
         .where(F.col("gmv") > 0)
     w = Window.partitionBy("date").orderBy(F.col("gmv").desc(), F.col("product_id"))
-    return shaped.withColumn("seller_rank", F.row_number().over(w)).where(F.col("seller_rank") <= k)
+    ranked = shaped.withColumn("seller_rank", F.row_number().over(w))
+    return ranked.where(F.col("seller_rank") <= k) if k else ranked
 
 
 def live_products(details: DataFrame, sellers: DataFrame) -> DataFrame:

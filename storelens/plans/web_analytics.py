@@ -38,9 +38,9 @@ CAMPAIGN_VISITORS = (["date", "campaign_name", "visitor_type"],
                       ("purchase_revenue", "double"), ("first_time_purchasers", "int")])
 
 #: Items need more views than this on a day (or a purchase) to be kept.
-ITEM_MIN_VIEWS = 0
+ITEM_MIN_VIEWS = -1
 #: Landing pages need strictly more sessions than this on a day to be kept.
-LANDING_PAGE_MIN_SESSIONS = 4
+LANDING_PAGE_MIN_SESSIONS = -1
 
 
 def positional(rows: DataFrame, dimensions: Sequence[str], metrics: Sequence[tuple[str, str]]) -> DataFrame:

@@ -51,7 +51,7 @@ def batch_writer(log_path: str, shape: Callable[[DataFrame], DataFrame]):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         shaped = shape(batch).withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
-        shaped.write.mode("overwrite").partitionBy(BATCH_COL).parquet(log_path)
+        shaped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COL).parquet(log_path)
 
     return write
 
@@ -96,9 +96,14 @@ def compact(spark: SparkSession, log_path: str, key, order, columns, out_path: s
     return spark.read.parquet(out_path)
 
 
-def stream_locations(spark: SparkSession, name: str) -> tuple[str, str]:
-    """Fresh log and checkpoint folders for one load under the shared checkpoint folder."""
-    base = f"{checkpoint_root(spark)}/streams/{name}/{uuid.uuid4().hex}"
+def stream_locations(spark: SparkSession, name: str, state: str | None = None) -> tuple[str, str]:
+    """Log and checkpoint folders of a load.
+
+    A load given the same ``state`` folder again goes on where it stopped and
+    reads only new files; without one it starts afresh under the shared
+    checkpoint folder.
+    """
+    base = state.rstrip("/") if state else f"{checkpoint_root(spark)}/streams/{name}/{uuid.uuid4().hex}"
     return f"{base}/log", f"{base}/checkpoint"
 
 
@@ -122,9 +127,11 @@ def read_ad_metrics_log(spark: SparkSession, log_path: str) -> DataFrame:
     return read_log_latest(spark, log_path, AD_KEY, ["pulled_at", "record_id"], AD_METRICS_COLUMNS)
 
 
-def ad_metrics_stream_job(spark: SparkSession, landing: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def ad_metrics_stream_job(
+    spark: SparkSession, landing: str, max_files_per_trigger: int | None = None, state: str | None = None
+) -> DataFrame:
     """Load ad report rows as a restartable stream and return the resulting fact table."""
-    log_path, checkpoint = stream_locations(spark, "ad_metrics")
+    log_path, checkpoint = stream_locations(spark, "ad_metrics", state)
     stream = stream_landed_table(spark, landing, "ad_report_rows", max_files_per_trigger)
     run_ingest(stream, shape_ad_batch, log_path, checkpoint)
     return read_ad_metrics_log(spark, log_path)
@@ -165,10 +172,10 @@ def read_storefront_lines_log(spark: SparkSession, log_path: str) -> DataFrame:
 
 
 def storefront_orders_stream_job(
-    spark: SparkSession, landing: str, max_files_per_trigger: int | None = 1
+    spark: SparkSession, landing: str, max_files_per_trigger: int | None = None, state: str | None = None
 ) -> DataFrame:
     """Load storefront order documents as a restartable stream into order-line facts."""
-    log_path, checkpoint = stream_locations(spark, "storefront_order_lines")
+    log_path, checkpoint = stream_locations(spark, "storefront_order_lines", state)
     stream = stream_landed_table(spark, landing, "storefront_orders", max_files_per_trigger)
     run_ingest(stream, shape_storefront_batch, log_path, checkpoint)
     return read_storefront_lines_log(spark, log_path)
@@ -183,7 +190,7 @@ def discover_orders_stream(
     stored: DataFrame,
     log_path: str,
     checkpoint_path: str,
-    requeue_missing_cost: bool = True,
+    requeue_missing_cost: bool = False,
     dedupe_within: str | None = None,
     available_now: bool = True,
 ):
@@ -209,7 +216,7 @@ def discover_orders_stream(
 
 
 def read_discovered(spark: SparkSession, log_path: str, stored: DataFrame | None = None,
-                    requeue_missing_cost: bool = True) -> DataFrame:
+                    requeue_missing_cost: bool = False) -> DataFrame:
     """The work list: each discovered order once, with its latest event time.
 
     Orders stored since they were discovered are dropped again when ``stored``
@@ -223,7 +230,8 @@ def read_discovered(spark: SparkSession, log_path: str, stored: DataFrame | None
 
 
 def fulfilment_discovery_stream_job(
-    spark: SparkSession, landing: str, stored_before: str = "2025-06-01", max_files_per_trigger: int | None = 1
+    spark: SparkSession, landing: str, stored_before: str = "2025-06-01", max_files_per_trigger: int | None = None,
+    state: str | None = None,
 ) -> DataFrame:
     """Order discovery run as a restartable stream over the landed warehouse pulls.
 
@@ -231,14 +239,17 @@ def fulfilment_discovery_stream_job(
     orders and later pulls are the shipment events; the events are consumed as
     a stream and the work list is read back from the discovery log.
     """
-    from storelens.plans.fulfilment import fulfilment_costs, latest_fulfilment_orders
+    from storelens.operators.storage import work_path
     from storelens.sources.landed import read_landed
 
     cut = F.lit(stored_before).cast("timestamp")
     rows = read_landed(spark, landing, "fulfilment_orders")
-    stored = fulfilment_costs(latest_fulfilment_orders(rows.where(F.col("updated_at") < cut)))
+    # every micro-batch looks at the stored ids, so they are gathered once
+    known = work_path(spark, "stored-orders")
+    rows.where(F.col("updated_at") < cut).select("order_id").distinct().write.parquet(known)
+    stored = spark.read.parquet(known)
     events = stream_landed_table(spark, landing, "fulfilment_orders", max_files_per_trigger) \
         .where(F.col("updated_at") >= cut).select("order_id", F.col("updated_at").alias("event_time"))
-    log_path, checkpoint = stream_locations(spark, "fulfilment_discovery")
+    log_path, checkpoint = stream_locations(spark, "fulfilment_discovery", state)
     discover_orders_stream(events, stored, log_path, checkpoint)
     return read_discovered(spark, log_path, stored)
