@@ -41,7 +41,7 @@ SHINGLE = 4
 #: Least similarity, in percent.
 SIMILARITY = 85
 #: Cells of the sketch of repeated shingles, and of the rough counts, as powers of two.
-SKETCH_BITS, COUNT_BITS = 29, 22
+SKETCH_BITS, COUNT_BITS = 28, 22
 #: Nodes that a task compares with each other.
 GROUP = 3000
 #: Bins over which the spread of two sets is compared.
