@@ -208,7 +208,7 @@ def test_load_command_runs_every_feed_and_logs_failures(spark, sf001, scratch):
 
     when = dt.datetime(2025, 7, 1, 12, 0, 0)
     outcome = load.run(spark, sf001, f"{scratch}/wh", started_at=when)
-    assert outcome == {"ads": "ok", "orders": "ok", "customers": "ok"}
+    assert outcome == {feed: "ok" for feed in load.FEEDS}
     for table in ["ad_metrics", "orders", "shopify_customers", "shopify_customer_flag_history", "sync_log"]:
         assert spark.read.parquet(f"{scratch}/wh/{table}").count() > 0, table
     broken = load.run(spark, f"{scratch}/no-such-landing", f"{scratch}/wh", feeds=["orders"], started_at=when)
