@@ -13,17 +13,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storelens.functions.cleaning import clean_number, date_from, fraction_to_percent, middle_token
+from storelens.functions.choose import latest_per_key
 from storelens.functions.values import MONEY, monday_of, round_double, safe_ratio
 from storelens.operators.maintenance import replace_scope
 from storelens.sources.files import pick_field
+from storelens.sources.landed import read_landed
 
 #: Search-frequency rank at or under which a market search term is kept.
 DEFAULT_RANK_MAX = 2500
+#: Brand names that the search-term job looks for: the shop's own and a competitor's.
+WATCHED_BRANDS = ("velmora", "widgetco")
 
 #: Items requested per run when the caller gives no priority list (0 = all).
 DEFAULT_TARGET_CAP = 0
@@ -483,7 +487,7 @@ def _watch_pattern(watchlist: Sequence[str]) -> str | None:
 
 
 def market_search_terms(
-    rows: DataFrame, own_items: DataFrame, watchlist: Sequence[str], week, rank_max: int = DEFAULT_RANK_MAX,
+    rows: DataFrame, own_items: DataFrame, watchlist: Sequence[str], week=None, rank_max: int = DEFAULT_RANK_MAX,
 ) -> DataFrame:
     """Filter the market-wide search-term report to the terms worth keeping.
 
@@ -492,6 +496,9 @@ def market_search_terms(
     brand as a whole word), ``rank`` (search-frequency rank at or under
     ``rank_max``). Other rows and empty terms are dropped.
 
+    ``week`` names the report's week; without it, ``rows`` hold several weeks
+    and name their own in ``week_start``.
+
     ``own_items`` (column ``asin``) is the shop's catalog. It meets the market
     report through an ordinary join, so adaptive execution broadcasts it only
     when it proves small; the terms it marks are reduced to distinct keys
@@ -503,6 +510,7 @@ def market_search_terms(
         return _alias(present, *names)
 
     shaped = rows.select(
+        (F.col("week_start") if week is None else F.lit(week)).cast("date").alias("week_start"),
         F.coalesce(_a("departmentName", "department"), F.lit("")).alias("department"),
         F.coalesce(_a("searchTerm", "search_term"), F.lit("")).alias("search_term"),
         _a("searchFrequencyRank", "search_frequency_rank").try_cast("bigint").alias("search_frequency_rank"),
@@ -512,7 +520,7 @@ def market_search_terms(
         _percent(_a("clickShare", "click_share")).alias("click_share_pct"),
         _percent(_a("conversionShare", "conversion_share")).alias("conversion_share_pct"),
     ).where(F.col("search_term") != "")
-    key = ["department", "search_term"]
+    key = ["week_start", "department", "search_term"]
     own = own_items.select(F.col("asin").alias("clicked_asin")).distinct()
     ours = shaped.join(own, "clicked_asin", "left_semi").select(*key).distinct().withColumn("_ours", F.lit(True))
     flagged = shaped.join(ours, key, "left")
@@ -523,8 +531,22 @@ def market_search_terms(
         .when(brand, F.lit("brand"))
         .when(F.col("search_frequency_rank") <= rank_max, F.lit("rank"))
     )
-    return flagged.select(F.lit(week).cast("date").alias("week_start"), *[c for c in shaped.columns],
-                          reason.alias("match_reason")).where(F.col("match_reason").isNotNull())
+    return flagged.select(*shaped.columns, reason.alias("match_reason")).where(F.col("match_reason").isNotNull())
+
+
+def market_search_term_filter_job(
+    spark: SparkSession, landing: str, watchlist: Sequence[str] = WATCHED_BRANDS, rank_max: int = DEFAULT_RANK_MAX,
+) -> DataFrame:
+    """Market-wide search terms worth keeping, of each week's latest pull.
+
+    A week that is pulled again replaces the earlier pull as a whole, since the
+    new one may list other terms. The shop's items are those it ever had in stock.
+    """
+    rows = read_landed(spark, landing, "market_search_terms")
+    pulls = rows.groupBy("week_start").agg(F.max("pulled_at").alias("pulled_at"))
+    latest = rows.join(pulls, ["week_start", "pulled_at"], "left_semi")
+    latest = latest_per_key(latest, ["week_start", "department", "search_term", "click_share_rank"], ["record_id"])
+    return market_search_terms(latest, read_landed(spark, landing, "inventory_snapshots"), watchlist, rank_max=rank_max)
 
 
 def market_basket(rows: DataFrame, own_items: DataFrame, week) -> DataFrame:
@@ -662,3 +684,25 @@ def load_week(stored: DataFrame | None, batch: DataFrame, week, week_col: str =
     scope = batch.sparkSession.createDataFrame([(str(week),)], f"{week_col} string") \
         .select(F.col(week_col).cast("date").alias(week_col))
     return replace_scope(stored, batch, scope, synced_at)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the landed tables, used to check the jobs.
+
+MARKET_SEARCH_TERM_FILTER_SQL = r"""
+WITH latest AS (
+  SELECT * REPLACE (coalesce(department, '') AS department) FROM market_search_terms
+  WHERE search_term <> ''
+  QUALIFY pulled_at = max(pulled_at) OVER (PARTITION BY week_start)
+    AND row_number() OVER (PARTITION BY week_start, department, search_term, click_share_rank, pulled_at ORDER BY record_id DESC) = 1
+), flagged AS (
+  SELECT *, bool_or(clicked_asin IN (SELECT asin FROM inventory_snapshots WHERE asin IS NOT NULL))
+      OVER (PARTITION BY week_start, department, search_term) AS ours
+  FROM latest
+)
+SELECT week_start, department, search_term, search_frequency_rank, clicked_asin, clicked_item_name, click_share_rank,
+  click_share * 100 AS click_share_pct, conversion_share * 100 AS conversion_share_pct,
+  CASE WHEN ours THEN 'ours' WHEN regexp_matches(lower(search_term), '\b(velmora|widgetco)\b') THEN 'brand'
+       WHEN search_frequency_rank <= 2500 THEN 'rank' END AS match_reason
+FROM flagged WHERE match_reason IS NOT NULL
+"""

@@ -8,12 +8,14 @@ grain, and refunds are netted against totals.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storelens.functions.choose import latest_per_key
 from storelens.functions.cleaning import ensure_columns
 from storelens.functions.values import MONEY, round_double, safe_ratio
 from storelens.operators.maintenance import add_snapshot
+from storelens.sources.landed import read_landed
 
 #: Waitlist states whose allocation can still move, so they are snapshotted daily.
 SNAPSHOT_STATES = ["live", "scheduled"]
@@ -164,3 +166,84 @@ def sell_through(allocation: DataFrame) -> DataFrame:
     return s.select("*", prev.alias("previous_sell_through"),
                     round_double(F.col("sell_through") - prev, 4).alias("change"),
                     (F.col("committed") - F.lag("committed").over(w)).alias("committed_change"))
+
+
+def landed_preorders(rows: DataFrame) -> DataFrame:
+    """The latest state of every landed booking, in the form that :func:`preorders` reads.
+
+    Exports come in any order; they are put in the order of their time, so that
+    the first one is the earliest.
+    """
+    latest = latest_per_key(rows, ["preorder_id"], ["updated_at", "record_id"])
+
+    def line(x):
+        missing = {"product_id": "string", "variant_id": "string", "name": "string", "unit_price": "string", "total_discount": "string",
+                   "cancelled_at": "string", "earliest_ship_date": "string", "latest_ship_date": "string"}
+        return F.struct(x["line_id"].alias("id"), x["sku"].alias("sku"), x["waitlist_id"].alias("waitlist_id"), x["quantity"].alias("quantity"),
+                        x["total"].alias("total"), x["cancelled"].alias("cancelled"), *(F.lit(None).cast(t).alias(n) for n, t in missing.items()))
+
+    def export(x):
+        return F.struct(x["order_id"].alias("id"), F.lit(None).cast("string").alias("order_number"), F.lit(None).cast("string").alias("type"),
+                        x["exported_at"].alias("created_at"), F.array().cast("array<string>").alias("line_items"))
+
+    in_time = F.array_sort(F.transform("exports", lambda x: F.struct(x["exported_at"].alias("exported_at"), x["order_id"].alias("order_id"))))
+    return latest.select(F.col("preorder_id").alias("id"), "created_at", "cancelled_at", "currency", "total_price", "total_refunded",
+                         F.transform("line_items", line).alias("line_items"), F.transform(in_time, export).alias("exported_orders"))
+
+
+def preorders_job(spark: SparkSession, landing: str) -> DataFrame:
+    """One row per pre-order booking: its money, lines, units and first export."""
+    bookings, _, _ = preorders(landed_preorders(read_landed(spark, landing, "preorder_records")))
+    return bookings.select("preorder_id", "created_at", "cancelled_at", "currency", "total_price", "total_refunded", "n_lines", "n_units",
+                           "shopify_order_id", "exported_at", "n_exported")
+
+
+def preorder_demand_job(spark: SparkSession, landing: str) -> DataFrame:
+    """Open pre-order demand, net revenue and export lag per currency."""
+    bookings, lines, _ = preorders(landed_preorders(read_landed(spark, landing, "preorder_records")))
+    return preorder_demand(bookings, lines)
+
+
+def waitlist_allocation(rows: DataFrame) -> DataFrame:
+    """Offered and committed units per day, waitlist and variant, from each day's last fetch."""
+    latest = latest_per_key(rows, ["snapshot_date", "waitlist_id"], ["fetched_at", "record_id"])
+    return latest.select("snapshot_date", "waitlist_id", "state", F.inline("variants")).where(F.col("variant_id").isNotNull())
+
+
+def waitlist_allocation_job(spark: SparkSession, landing: str) -> DataFrame:
+    """Daily allocation of every waitlist variant."""
+    return waitlist_allocation(read_landed(spark, landing, "waitlist_snapshots"))
+
+
+def sell_through_job(spark: SparkSession, landing: str) -> DataFrame:
+    """Committed share of every waitlist variant's offered units, and its change between snapshots."""
+    return sell_through(waitlist_allocation_job(spark, landing))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the landed tables, used to check the jobs.
+
+PREORDERS_SQL = """
+SELECT preorder_id, created_at, cancelled_at, currency, total_price::DECIMAL(18, 2) AS total_price,
+  total_refunded::DECIMAL(18, 2) AS total_refunded, coalesce(len(line_items), 0) AS n_lines,
+  coalesce(list_sum([x.quantity FOR x IN line_items]), 0)::BIGINT AS n_units,
+  list_sort([{'at': x.exported_at, 'id': x.order_id} FOR x IN exports], 'ASC', 'NULLS FIRST')[1].id AS shopify_order_id,
+  list_sort([{'at': x.exported_at, 'id': x.order_id} FOR x IN exports], 'ASC', 'NULLS FIRST')[1].at AS exported_at,
+  coalesce(len(exports), 0) AS n_exported
+FROM preorder_records
+QUALIFY row_number() OVER (PARTITION BY preorder_id ORDER BY updated_at DESC, record_id DESC) = 1
+"""
+SELL_THROUGH_SQL = """
+WITH latest AS (
+  SELECT * FROM waitlist_snapshots
+  QUALIFY row_number() OVER (PARTITION BY snapshot_date, waitlist_id ORDER BY fetched_at DESC, record_id DESC) = 1
+), allocation AS (
+  SELECT snapshot_date, waitlist_id, v.variant_id, v.sku, v.buy_size, v.committed, v.available
+  FROM latest, unnest(variants) AS u(v) WHERE v.variant_id IS NOT NULL
+), rates AS (
+  SELECT *, CASE WHEN buy_size <> 0 THEN round(committed / buy_size, 4) END AS sell_through FROM allocation
+)
+SELECT *, lag(sell_through) OVER w AS previous_sell_through, round(sell_through - lag(sell_through) OVER w, 4) AS change,
+  committed - lag(committed) OVER w AS committed_change
+FROM rates WINDOW w AS (PARTITION BY waitlist_id, variant_id ORDER BY snapshot_date)
+"""

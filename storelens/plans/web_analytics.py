@@ -13,12 +13,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.cleaning import date_from
+from storelens.functions.choose import latest_per_key
 from storelens.functions.values import round_double, safe_ratio
 from storelens.operators.maintenance import replace_observed
+from storelens.sources.landed import read_landed
 
 #: The campaign a session without an ad campaign is reported under.
 NOT_SET = "(not set)"
@@ -112,3 +114,65 @@ def new_visitor_share(visitors: DataFrame) -> DataFrame:
         *[round_double(safe_ratio(c, "users"), 6).alias(c.replace("_users", "_share"))
           for c in ["new_users", "returning_users", "unclassified_users"]],
     )
+
+
+#: Count measures of the landed day reports; revenue is the only other one.
+COUNTS = ["sessions", "users", "new_users", "engaged_sessions", "first_time_purchasers", "items_viewed",
+          "items_added_to_cart", "purchases"]
+
+
+def observed_days(rows: DataFrame) -> DataFrame:
+    """Typed facts of landed day reports, from the latest pull of each report, property and day.
+
+    A day that is pulled again may list other channels, items, pages or
+    campaigns, so the new pull replaces the earlier one as a whole. Counts may
+    arrive as ``12.0``; a blank is 0, and a measure that a report lacks stays
+    NULL.
+    """
+    scope = ["report", "property_id", "day"]
+    pulls = rows.groupBy(*scope).agg(F.max("pulled_at").alias("pulled_at"))
+    latest = latest_per_key(rows.join(pulls, [*scope, "pulled_at"], "left_semi"), [*scope, "dimension", "visitor_type"], ["row_id"])
+
+    def number(name: str):
+        text = F.trim(name)
+        return F.when(text == "", F.lit(0.0)).otherwise(text.try_cast("double"))
+
+    return latest.select("report", "property_id", date_from("day", "yyyymmdd").alias("date"), "dimension", "visitor_type",
+                         *(number(c).cast("bigint").alias(c) for c in COUNTS), number("revenue").alias("revenue"))
+
+
+def web_analytics_job(spark: SparkSession, landing: str) -> DataFrame:
+    """Channel, product, landing-page and campaign visitor facts per day."""
+    return observed_days(read_landed(spark, landing, "web_analytics_rows"))
+
+
+def new_visitor_share_job(spark: SparkSession, landing: str) -> DataFrame:
+    """Share of new, returning and unclassified visitors of every ad campaign."""
+    rows = read_landed(spark, landing, "web_analytics_rows").where(F.col("report") == "campaign_visitor")
+    campaigns = observed_days(rows).withColumnRenamed("dimension", "campaign_name")
+    return new_visitor_share(campaigns.where(F.col("campaign_name") != NOT_SET))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the landed tables, used to check the jobs.
+
+_NUMBER = "CASE WHEN trim({0}) = '' THEN 0 ELSE try_cast(trim({0}) AS DOUBLE) END"
+WEB_ANALYTICS_SQL = f"""
+SELECT report, property_id, strptime(day, '%Y%m%d')::DATE AS date, dimension, visitor_type,
+  {", ".join(f"trunc({_NUMBER.format(c)})::BIGINT AS {c}" for c in COUNTS)}, {_NUMBER.format("revenue")} AS revenue
+FROM web_analytics_rows
+QUALIFY pulled_at = max(pulled_at) OVER (PARTITION BY report, property_id, day)
+  AND row_number() OVER (PARTITION BY report, property_id, day, dimension, visitor_type, pulled_at ORDER BY row_id DESC) = 1
+"""
+NEW_VISITOR_SHARE_SQL = f"""
+WITH facts AS ({WEB_ANALYTICS_SQL}), sums AS (
+  SELECT property_id, dimension AS campaign_name,
+    coalesce(sum(users) FILTER (visitor_type = 'new'), 0) AS new_users,
+    coalesce(sum(users) FILTER (visitor_type = 'returning'), 0) AS returning_users,
+    coalesce(sum(users) FILTER (visitor_type IS NULL OR visitor_type NOT IN ('new', 'returning')), 0) AS unclassified_users,
+    coalesce(sum(users), 0) AS users, coalesce(sum(sessions), 0) AS sessions
+  FROM facts WHERE report = 'campaign_visitor' AND dimension <> '(not set)' GROUP BY ALL
+)
+SELECT *, {", ".join(f"CASE WHEN users = 0 THEN 0 ELSE round({c}_users / users, 6) END AS {c}_share" for c in ("new", "returning", "unclassified"))}
+FROM sums
+"""

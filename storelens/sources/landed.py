@@ -23,6 +23,11 @@ LANDED_TABLES = (
     "settlement_transactions",
     "email_message_stats",
     "sync_runs",
+    "market_search_terms",
+    "query_coverage",
+    "web_analytics_rows",
+    "preorder_records",
+    "waitlist_snapshots",
 )
 
 

@@ -24,6 +24,9 @@ FIRST_RUN_DAYS = 7
 #: Coverage status meaning a (period, item) pair needs no further request.
 DONE = "done"
 
+#: Ledger status of a request for a pair.
+WANTED = "wanted"
+
 
 def _ts(value) -> dt.datetime:
     if isinstance(value, dt.datetime):
@@ -89,6 +92,17 @@ def pending_coverage(wanted: DataFrame, coverage: DataFrame, keys: list[str], re
     return wanted.join(done, keys, "left_anti")
 
 
+def query_coverage_pending_job(spark: SparkSession, landing: str) -> DataFrame:
+    """Requested week and item pairs of the query report that still have to be fetched.
+
+    Of several attempts at the same time, the one entered last counts.
+    """
+    entries = read_landed(spark, landing, "query_coverage")
+    keys = ["week_start", "asin"]
+    tried = latest_per_key(entries.where(F.col("status") != WANTED), keys, ["noted_at", "entry_id"], columns=["status", "noted_at"])
+    return pending_coverage(entries.where(F.col("status") == WANTED), tried.withColumnRenamed("noted_at", "attempted_at"), keys)
+
+
 def record_coverage(coverage: DataFrame | None, attempts: DataFrame, keys: list[str]) -> DataFrame:
     """Upsert the statuses of new attempts into the coverage table."""
     from storelens.operators.maintenance import upsert
@@ -106,3 +120,12 @@ WHERE updated_at >= TIMESTAMPTZ '2025-06-01 00:00:00+00' - INTERVAL 48 HOUR
   AND updated_at < TIMESTAMPTZ '2025-07-01 00:00:00+00'
 QUALIFY row_number() OVER (PARTITION BY order_gid ORDER BY updated_at DESC, record_id DESC) = 1
 """
+
+QUERY_COVERAGE_PENDING_SQL = """
+WITH tried AS (
+  SELECT week_start, asin, arg_max(status, (noted_at, entry_id)) AS status
+  FROM query_coverage WHERE status <> 'wanted' GROUP BY ALL
+)
+SELECT DISTINCT week_start, asin FROM query_coverage WHERE status = 'wanted'
+EXCEPT SELECT week_start, asin FROM tried WHERE status = 'done'
+"""
