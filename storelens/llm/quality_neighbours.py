@@ -31,6 +31,8 @@ from storelens.llm.texts import as_bytes, held_out, read_table, slices
 
 #: Labelled texts to learn from, per label.
 SAMPLE_PER_LABEL = 2500
+#: Texts among which the sample is picked, for each text in it; hashes spread so evenly that 1.2 does not fall short.
+MARGIN = 1.2
 DIMENSIONS = 48
 NEIGHBOURS = 15
 #: Hashed places for byte triples as they stand, and for those of folded texts.
@@ -112,7 +114,11 @@ def fit_neighbours(docs: DataFrame, labels: DataFrame) -> Neighbours | None:
         F.col("label").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).dropDuplicates(["doc_id"])
     totals = {row.label: row["count"] for row in known.groupBy("label").count().collect()}
     order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = known.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= SAMPLE_PER_LABEL).drop("rank")
+    # a hash's place among all hashes leaves little more than the sample for the exact cut, however many texts have a label
+    place = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
+    share = F.element_at(F.create_map(*(F.lit(x) for item in totals.items() for x in (item[0], MARGIN * SAMPLE_PER_LABEL / item[1]))), F.col("label"))
+    near = known.filter(place < share) if totals else known
+    sample = near.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= SAMPLE_PER_LABEL).drop("rank")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
