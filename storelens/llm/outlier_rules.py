@@ -5,18 +5,21 @@ three-word runs). Two fixed rules reject texts that are too short or mostly
 repetition. The others are judged together: per language and source, a
 minimum-covariance-determinant estimate describes the bulk of the documents,
 and a document whose transformed statistics lie too far from it, by
-Mahalanobis distance, is rejected.
+Mahalanobis distance, is rejected. Where a language has too few documents from
+a source, they are compared with the whole language, and where the language is
+too small as well, with the whole corpus.
 
 The estimate starts from medians and absolute deviations and is then refined
 by concentration steps: keep the ``SUPPORT`` share nearest to the current
 centre, take its mean and covariance, repeat. Each step is a grouped aggregate
-over one small row per document, so a group may hold any share of the corpus;
-only a mean and a covariance matrix per group pass through Python.
+over three small rows per document, one for each of its groups, so a group may
+hold any share of the corpus; only a mean and a covariance matrix per group pass
+through Python.
 
 Defined results: a null or empty text has no words and fails the length rule.
-Null languages and sources form groups of their own. Groups of fewer than
-``SMALLEST_GROUP`` documents are too small for an estimate and keep every
-document that passes the fixed rules. Repeated rows are judged one by one.
+Null languages and sources form groups of their own. The corpus has an estimate
+however small it is, so every document that passes the fixed rules has a
+distance. Repeated rows are judged one by one.
 """
 
 from __future__ import annotations
@@ -35,7 +38,7 @@ from storelens.llm.texts import as_bytes, read_table, slices, stored, word_block
 SUPPORT = 0.75
 #: Concentration steps; the kept share hardly changes after a few.
 STEPS = 3
-#: Documents a group needs for an estimate of its own.
+#: Documents that a language, or its part from one source, needs for an estimate of its own.
 SMALLEST_GROUP = 50
 #: Squared distance beyond which a document is rejected.
 CUTOFF = 60.0
@@ -127,10 +130,15 @@ def _shapes(moments: DataFrame) -> DataFrame:
     def solve(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             found = [_shape(n, np.asarray(s), np.asarray(p)) for n, s, p in zip(frame.n, frame.sums, frame.products)]
-            yield pd.DataFrame({"g_lang": frame.g_lang, "g_source": frame.g_source,
-                                "centre": [c for c, _ in found], "inverse": [m.ravel() for _, m in found]})
+            yield pd.DataFrame({"group": frame.group, "centre": [c for c, _ in found], "inverse": [m.ravel() for _, m in found]})
 
-    return moments.mapInPandas(solve, "g_lang string, g_source string, centre array<double>, inverse array<double>")
+    return moments.mapInPandas(solve, "group string, centre array<double>, inverse array<double>")
+
+
+def _groups() -> list[Column]:
+    """Names of a document's groups, the narrowest first: its language and source, its language, the corpus."""
+    groups = {"source": ["lang", "source"], "language": ["lang"], "corpus": []}
+    return [F.to_json(F.struct(F.lit(name).alias("group"), *columns)) for name, columns in groups.items()]
 
 
 def _distance() -> Column:
@@ -140,38 +148,40 @@ def _distance() -> Column:
     return sum((away[i] * away[j] * F.col("inverse")[i * size + j] for i in range(size) for j in range(size)), F.lit(0.0))
 
 
-def _measured(rows: DataFrame, shapes: DataFrame) -> DataFrame:
-    same = rows["lang"].eqNullSafe(shapes["g_lang"]) & rows["source"].eqNullSafe(shapes["g_source"])
-    return rows.join(shapes, same, "left").withColumn("distance", _distance()).drop("g_lang", "g_source", "centre", "inverse")
-
-
-def _by_group(rows: DataFrame, *columns: Column) -> DataFrame:
-    return rows.groupBy(F.col("lang").alias("g_lang"), F.col("source").alias("g_source")).agg(*columns)
-
-
 def robust_shapes(rows: DataFrame) -> DataFrame:
-    """Centre and inverse covariance per language and source, from the most concentrated share."""
-    middle = _by_group(rows, F.count("*").alias("n"), *(F.percentile_approx(f, 0.5).alias(f"m_{f}") for f in FEATURES))
-    middle = middle.filter(F.col("n") >= SMALLEST_GROUP)
+    """Centre and inverse covariance per group, from the most concentrated share."""
+    members = rows.select(F.explode(F.array(*_groups())).alias("group"), *FEATURES)
+    middle = members.groupBy("group").agg(F.count("*").alias("n"), *(F.percentile_approx(f, 0.5).alias(f"m_{f}") for f in FEATURES))
+    middle = middle.filter((F.col("n") >= SMALLEST_GROUP) | (F.col("group") == _groups()[-1]))
     size = len(FEATURES)
     identity = F.array(*(F.lit(float(i == j)) for i in range(size) for j in range(size)))
-    shapes = middle.select("g_lang", "g_source", F.array(*(F.col(f"m_{f}") for f in FEATURES)).alias("centre"),
-                           identity.alias("inverse"))
+    shapes = stored(middle.select("group", F.array(*(F.col(f"m_{f}") for f in FEATURES)).alias("centre"), identity.alias("inverse")), "group-shapes")
     for _ in range(STEPS):
-        near = _measured(rows, shapes).filter(F.col("distance").isNotNull())
-        limits = _by_group(near, F.percentile_approx("distance", SUPPORT, 10_000).alias("limit"))
-        same = near["lang"].eqNullSafe(limits["g_lang"]) & near["source"].eqNullSafe(limits["g_source"])
-        inner = near.join(limits, same).filter(F.col("distance") <= F.col("limit")).drop("g_lang", "g_source")
-        shapes = stored(_shapes(_by_group(inner, *_moments())), "group-shapes")
+        measured = members.join(shapes, "group").select("group", _distance().alias("distance"))
+        limits = measured.groupBy("group").agg(F.percentile_approx("distance", SUPPORT, 10_000).alias("limit"))
+        # stored, the few limits are known to be small and go to the members, which stay where they are
+        limited = stored(shapes.join(limits, "group"), "group-limits")
+        inner = members.join(limited, "group").filter(_distance() <= F.col("limit"))
+        shapes = stored(_shapes(inner.groupBy("group").agg(*_moments())), "group-shapes")
     return shapes
 
 
+def _measured(rows: DataFrame, shapes: DataFrame) -> DataFrame:
+    """``rows`` with their distance from the narrowest of their groups that has an estimate."""
+    names = [f"group_{k}" for k in range(len(_groups()))]
+    found = rows.select("*", *(group.alias(name) for group, name in zip(_groups(), names)))
+    for name in names:
+        found = found.join(shapes.select(F.col("group").alias(name), F.struct("centre", "inverse").alias(f"{name}_shape")), name, "left")
+    shape = F.coalesce(*(F.col(f"{name}_shape") for name in names))
+    return found.select(*rows.columns, shape["centre"].alias("centre"), shape["inverse"].alias("inverse")).withColumn("distance", _distance())
+
+
 def judge_documents(docs: DataFrame) -> DataFrame:
     """Each document's counts, whether the fixed rules fail it, its distance, and the verdict ``kept``."""
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     rows = stored(with_counts(docs).withColumn("base_failed", failed).select("*", *_features()), "document-counts")
     judged = _measured(rows, robust_shapes(rows.filter(~F.col("base_failed"))))
-    kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= CUTOFF, F.lit(True))
+    kept = ~F.col("base_failed") & (F.col("distance") <= CUTOFF)
     return judged.select("doc_id", *COUNTS, "base_failed", kept.alias("kept"), "distance", "lang", "source")
 
 

@@ -97,6 +97,19 @@ def test_outliers_go_and_the_bulk_stays(spark):
     assert [found[k].base_failed for k in range(120, 124)] == [False, True, True, True]
 
 
+def test_rare_sources_and_languages_are_judged(spark):
+    # made-up texts: plain words, and words buried in symbols
+    rng = random.Random(4)
+    words = [f"word{i}" for i in range(3000)]
+    plain = [" ".join(rng.choice(words) for _ in range(rng.randint(60, 200))) for _ in range(82)]
+    junk = " ".join(f"{rng.choice(words)}###" for _ in range(100))
+    rows = [(k, t, "en", "large") for k, t in enumerate(plain[:80])]
+    rows += [(80, plain[80], "en", "rare"), (81, plain[81], "fr", None), (82, junk, "en", "junk"), (83, junk, "fr", "junk"), (84, junk, None, None)]
+    found = {r.doc_id: r for r in outlier_rules.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert [k for k in range(85) if not found[k].kept] == [82, 83, 84]
+    assert all(r.distance is not None for r in found.values())
+
+
 def test_text_counts():
     counts = outlier_rules.count_texts([b"a b a b a\nx|y\nx|y\n\n\n", None])
     assert {k: v.tolist() for k, v in counts.items()} == {
