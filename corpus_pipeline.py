@@ -22,6 +22,8 @@ from storelens.llm.texts import read_table, stored
 
 #: Probability that a document's language must reach; even a guess between five languages is above it.
 LEAST_SURE = 0.3
+#: Near duplicates share this percentage of their runs of so many words, or more; a copy with a fifth of new text is one.
+NEAR_WORDS, NEAR_PERCENT = 5, 80
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,7 +40,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of similar ones."""
-    return jaccard_join.one_of_each(docs)
+    return jaccard_join.one_of_each(docs, NEAR_WORDS, NEAR_PERCENT)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

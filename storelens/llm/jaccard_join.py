@@ -1,4 +1,4 @@
-"""Join documents whose word shingles overlap by at least ``SIMILARITY`` (Jaccard).
+"""Join documents whose word shingles overlap by at least a given share (Jaccard).
 
 Two similar sets share a shingle among the first few of each, in any fixed
 order of all shingles. With the rarest first, few documents share one:
@@ -17,8 +17,8 @@ order of all shingles. With the rarest first, few documents share one:
    as pairs of blocks, so a task holds two blocks at most.
 4. Connected components over the links give every document its group.
 
-Defined results: a document of fewer than ``SHINGLE`` words has one shingle,
-its whole text. One without words is linked with nothing. A document without
+Defined results: a document with fewer words than a shingle has one shingle, its
+whole text. One without words is linked with nothing. A document without
 an id sorts after all others, and has no component id where no other document
 is linked. Repeated rows have equal sets and so share a component.
 """
@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +38,9 @@ from storelens.llm.components import connected_components
 from storelens.llm.repeated_spans import is_repeated, merged_sketch
 from storelens.llm.texts import NO_ID, as_bytes, document_keys, read_table, slices, stored, word_block
 
+#: Words of a shingle where no other number is asked for.
 SHINGLE = 4
-#: Least similarity, in percent.
+#: Least similarity, in percent, where no other is asked for.
 SIMILARITY = 85
 #: Cells of the sketch of repeated shingles, and of the rough counts, as powers of two.
 SKETCH_BITS, COUNT_BITS = 28, 22
@@ -74,8 +76,8 @@ def prefix_length(n: int, percent: int) -> int:
     return n - (-(-percent * n // 100)) + 1
 
 
-def _all_shingles(texts: list[bytes | None]) -> np.ndarray:
-    return np.concatenate([*shingle_sets(texts), np.empty(0, np.uint64)])
+def _all_shingles(texts: list[bytes | None], size: int) -> np.ndarray:
+    return np.concatenate([*shingle_sets(texts, size), np.empty(0, np.uint64)])
 
 
 def _node(own: np.ndarray) -> bytes:
@@ -83,20 +85,20 @@ def _node(own: np.ndarray) -> bytes:
     return hashlib.blake2b(own.tobytes(), digest_size=16).digest()
 
 
-def prefixes(docs: DataFrame) -> DataFrame:
+def prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per document its node, its number of shingles, and those shingles of its prefix that others may share."""
-    plane, counts = merged_sketch(docs, SKETCH_BITS, _all_shingles, COUNT_BITS)
+    plane, counts = merged_sketch(docs, SKETCH_BITS, partial(_all_shingles, size=size), COUNT_BITS)
     shared = docs.sparkSession.sparkContext.broadcast((plane, np.log2(counts + 1).astype(np.uint8)))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         plane, levels = shared.value
         for batch in batches:
             nodes, sizes, chosen = [], [], []
-            for own in shingle_sets(as_bytes(batch.column(1))):
+            for own in shingle_sets(as_bytes(batch.column(1)), size):
                 repeated = is_repeated(plane, own, SKETCH_BITS)
                 level = levels[own >> np.uint64(64 - COUNT_BITS)] + np.uint8(1)
                 level[~repeated] = 0
-                order = np.lexsort((own, level))[:prefix_length(len(own), SIMILARITY)] if len(own) else []
+                order = np.lexsort((own, level))[:prefix_length(len(own), percent)] if len(own) else []
                 nodes.append(_node(own))
                 sizes.append(len(own))
                 chosen.append(own[order][repeated[order]].view(np.int64) if len(own) else [])
@@ -182,7 +184,7 @@ def similar_sets(sets: list[np.ndarray], block: np.ndarray, percent: int = SIMIL
     return links
 
 
-def linked_nodes(docs: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
+def linked_nodes(docs: DataFrame, sets: DataFrame, groups: DataFrame, size: int, percent: int) -> DataFrame:
     """Links ``(a, b)`` between similar nodes of the same candidate group."""
     members = sets.join(groups, "node").groupBy("component", "node").agg(F.min(F.struct("id", "tag")).alias("at"))
     members = stored(members.select("component", "node", "at.*"), "candidates")
@@ -192,7 +194,7 @@ def linked_nodes(docs: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFra
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.array([s.tobytes() for s in shingle_sets(as_bytes(batch.column(0)))], pa.binary())
+            found = pa.array([s.tobytes() for s in shingle_sets(as_bytes(batch.column(0)), size)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(1), batch.column(2), found], ["id", "tag", "shingles"])
 
     texts = docs.join(members.select("id", "tag").distinct(), ["id", "tag"], "left_semi").dropDuplicates(["id", "tag"])
@@ -201,7 +203,7 @@ def linked_nodes(docs: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFra
     def compare(table: pa.Table) -> pa.Table:
         nodes = table.column("node").to_pylist()
         sets = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
-        links = similar_sets(sets, table.column("block").to_numpy())
+        links = similar_sets(sets, table.column("block").to_numpy(), percent)
         return pa.table({"a": pa.array([nodes[i] for i, _ in links], pa.binary()), "b": pa.array([nodes[j] for _, j in links], pa.binary())})
 
     pairs = dealt.join(found, ["id", "tag"]).select(
@@ -209,11 +211,14 @@ def linked_nodes(docs: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFra
     return pairs.groupBy("component", "low", "high").applyInArrow(compare, "a binary, b binary")
 
 
-def similar_documents(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``id``, ``tag``, ``n_shingles`` and ``component_id``, the smallest id that links lead to."""
+def similar_documents(docs: DataFrame, size: int = SHINGLE, percent: int = SIMILARITY) -> DataFrame:
+    """``doc_id``, ``id``, ``tag``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
+
+    Documents are linked if their shingles of ``size`` words overlap by ``percent`` or more.
+    """
     keyed = document_keys(docs)
-    sets = stored(prefixes(keyed), "shingle-sets")
-    links = linked_nodes(keyed, sets, candidate_groups(sets))
+    sets = stored(prefixes(keyed, size, percent), "shingle-sets")
+    links = linked_nodes(keyed, sets, candidate_groups(sets), size, percent)
     labels = connected_components(links)
     labelled = sets.drop("prefix").join(labels, "node", "left").withColumn("label", F.coalesce("component", "node"))
     smallest = labelled.filter(F.col("n_shingles") > 0).groupBy("label").agg(F.min("id").alias("smallest"))
@@ -221,9 +226,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     return named.select("doc_id", "id", "tag", "n_shingles", F.nullif("component_id", F.lit(NO_ID)).alias("component_id"))
 
 
-def one_of_each(docs: DataFrame) -> DataFrame:
+def one_of_each(docs: DataFrame, size: int = SHINGLE, percent: int = SIMILARITY) -> DataFrame:
     """The document with the smallest id of every group, with all columns."""
-    groups = similar_documents(docs.select("doc_id", "text"))
+    groups = similar_documents(docs.select("doc_id", "text"), size, percent)
     kept = groups.filter(F.coalesce("component_id", F.lit(NO_ID)) == F.col("id")).select("id", "tag").distinct()
     packed = document_keys(docs.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")), "row")
     return packed.join(kept, ["id", "tag"], "left_semi").select(*(F.col("row")[c].alias(c) for c in docs.columns))

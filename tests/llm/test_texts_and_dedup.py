@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from storelens.llm import components, jaccard_join, line_dedup, repeated_spans
 from storelens.llm.texts import word_block
 
@@ -83,6 +84,15 @@ def test_groups_of_similar_documents(docs, odd_texts):
     assert not {1, 2, 3, 8} & {r.doc_id for r in kept.collect()}
 
 
+def test_copies_with_a_fifth_of_new_text_are_near_duplicates(spark):
+    words = [f"v{k}" for k in range(150)]
+    texts = [" ".join(words[:100]), " ".join(words[:120]), " ".join(words[:150])]
+    made = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    # 96 of 116 runs of five words are shared by the first two, 116 of 146 by the last two
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, made, "").collect()} == {0, 2}
+    assert {r.component_id for r in jaccard_join.similar_documents(made).collect()} == {0, 1, 2}
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_similar_sets_match_all_pairs(seed):
     rng = np.random.default_rng(seed)
