@@ -211,27 +211,38 @@ def linked_nodes(docs: DataFrame, sets: DataFrame, groups: DataFrame, size: int,
     return pairs.groupBy("component", "low", "high").applyInArrow(compare, "a binary, b binary")
 
 
+def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``doc_id``, ``id``, ``tag``, ``n_shingles`` and ``label``, which documents with words share if links connect them."""
+    keyed = document_keys(docs)
+    sets = stored(prefixes(keyed, size, percent), "shingle-sets")
+    links = linked_nodes(keyed, sets, candidate_groups(sets), size, percent)
+    labels = connected_components(links)
+    return sets.drop("prefix").join(labels, "node", "left").withColumn("label", F.coalesce("component", "node"))
+
+
 def similar_documents(docs: DataFrame, size: int = SHINGLE, percent: int = SIMILARITY) -> DataFrame:
     """``doc_id``, ``id``, ``tag``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
     Documents are linked if their shingles of ``size`` words overlap by ``percent`` or more.
     """
-    keyed = document_keys(docs)
-    sets = stored(prefixes(keyed, size, percent), "shingle-sets")
-    links = linked_nodes(keyed, sets, candidate_groups(sets), size, percent)
-    labels = connected_components(links)
-    labelled = sets.drop("prefix").join(labels, "node", "left").withColumn("label", F.coalesce("component", "node"))
+    labelled = _grouped(docs, size, percent)
     smallest = labelled.filter(F.col("n_shingles") > 0).groupBy("label").agg(F.min("id").alias("smallest"))
     named = labelled.join(smallest, "label", "left").withColumn("component_id", F.coalesce("smallest", "id"))
     return named.select("doc_id", "id", "tag", "n_shingles", F.nullif("component_id", F.lit(NO_ID)).alias("component_id"))
 
 
 def one_of_each(docs: DataFrame, size: int = SHINGLE, percent: int = SIMILARITY) -> DataFrame:
-    """The document with the smallest id of every group, with all columns."""
-    groups = similar_documents(docs.select("doc_id", "text"), size, percent)
-    kept = groups.filter(F.coalesce("component_id", F.lit(NO_ID)) == F.col("id")).select("id", "tag").distinct()
+    """One document of every group, with all columns: that with the smallest id, then text hash, then row.
+
+    Of documents without words, only rows that repeat both id and text are a group.
+    """
+    wordless = F.when(F.col("n_shingles") == 0, F.struct("id", "tag")).alias("wordless")
+    groups = _grouped(docs.select("doc_id", "text"), size, percent).groupBy("label", wordless)
+    kept = groups.agg(F.min(F.struct("id", "tag")).alias("first")).select("first.*")
     packed = document_keys(docs.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")), "row")
-    return packed.join(kept, ["id", "tag"], "left_semi").select(*(F.col("row")[c].alias(c) for c in docs.columns))
+    # every task keeps one of its repeated rows first, so no task receives all copies of a text
+    rows = packed.groupBy("id", "tag").agg(F.min("row").alias("row"))
+    return rows.join(kept, ["id", "tag"], "left_semi").select(*(F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def similar_documents_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -84,6 +84,15 @@ def test_groups_of_similar_documents(docs, odd_texts):
     assert not {1, 2, 3, 8} & {r.doc_id for r in kept.collect()}
 
 
+def test_one_row_of_each_group_stays(spark):
+    # made-up texts: a table loaded twice, copies without ids, and an id given to two texts
+    first, second, third, fourth = (" ".join(f"{name}{k}" for k in range(80)) for name in "abcd")
+    rows = [(1, first), (1, first), (1, first + " end"), (2, first), (None, second), (None, second), (None, second + " end")]
+    rows += [(7, third), (7, fourth), (8, ""), (8, ""), (9, "")]
+    kept = jaccard_join.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text[:1]) for r in kept) == [(0, "b"), (1, "a"), (7, "c"), (7, "d"), (8, ""), (9, "")]
+
+
 def test_copies_with_a_fifth_of_new_text_are_near_duplicates(spark):
     words = [f"v{k}" for k in range(150)]
     texts = [" ".join(words[:100]), " ".join(words[:120]), " ".join(words[:150])]
