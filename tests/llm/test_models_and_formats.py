@@ -85,6 +85,16 @@ def test_personal_data_and_terms_that_give_it_away(spark):
     assert "Zorblatt" not in masked[0] and "[email]" in masked[0] and masked[6] == texts[6] and masked[len(texts) - 1] == ""
 
 
+def test_a_name_beside_an_address_that_occurs_once(spark):
+    # names and addresses are made up for the test
+    once = "the sea, writes Quillon from q@made.example or p@made.example about the sea"
+    texts = [once, once, *(f"Marbeck writes about the sea from place{k} or so" for k in range(80)), "Marbeck has r@made.example"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: [(texts[r.doc_id][s.start:s.end], s.value) for s in r.term] for r in sanitise.find_personal_data(docs).collect()}
+    assert found[0] == found[1] == [("Quillon", "removed")]
+    assert not any(term == "Marbeck" for terms in found.values() for term, _ in terms)
+
+
 def test_outliers_go_and_the_bulk_stays(spark):
     rng = random.Random(2)
     words = [f"word{i}" for i in range(3000)]
