@@ -39,8 +39,10 @@ PIECE_CHARS = 32_768
 WINDOW_CHARS = 48
 #: Bytes at the start of an encoded piece whose tokens can depend on what stands before it ("'re" and the like).
 UNSURE_BYTES = 3
-#: Words that a worker remembers.
-REMEMBERED_WORDS = 600_000
+#: Memory, in bytes, for the words that a worker remembers while it encodes.
+REMEMBERED_BYTES = 20_000_000
+#: What the entry of a word takes besides its text and tokens.
+ENTRY_BYTES = 200
 
 
 class WordEncoder:
@@ -58,6 +60,11 @@ class WordEncoder:
         #: bytes of normalised text that each token stands for
         self.lengths = np.array([len(n if i in added else n.removesuffix("</w>")) for i, n in enumerate(names)], np.int64)
         self.known: dict[bytes, bytes] = {}
+        self.held = 0
+
+    def forget(self) -> None:
+        """Give the memory of the words seen back."""
+        self.known, self.held = {}, 0
 
     def encode(self, text: bytes) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
@@ -67,12 +74,14 @@ class WordEncoder:
             return b"".join([known[w] for w in words])
         except KeyError:
             pass
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
         new = list({w for w in words if w not in known})
         found = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
         known.update(zip(new, (np.array(f.ids, "<u4").tobytes() for f in found)))
-        return b"".join([known[w] for w in words])
+        self.held += sum(len(w) + len(known[w]) + ENTRY_BYTES for w in new)
+        ids = b"".join([known[w] for w in words])
+        if self.held > REMEMBERED_BYTES:
+            self.forget()
+        return ids
 
     def decode(self, ids: bytes) -> bytes:
         """The decoded text in UTF-8; these vocabularies put one space between tokens."""
@@ -161,6 +170,7 @@ def _encode_column(path: str, place: int, fields: list[tuple[int, str]]):
         for batch in batches:
             ids = pa.array([words.encode(t or b"") for t in as_bytes(batch.column(place))], pa.binary())
             yield pa.RecordBatch.from_arrays([*(batch.column(k) for k, _ in fields), ids], [*(n for _, n in fields), "ids"])
+        words.forget()
 
     return encode
 
@@ -184,6 +194,7 @@ def _long_encodings(docs: DataFrame, path: str, size: int) -> DataFrame:
         texts, ids = table.column("text").to_pylist(), table.column("ids").to_pylist()
         once = [k for k, number in enumerate(numbers) if k == 0 or number != numbers[k - 1]]
         whole = join_pieces(words, [(texts[k], np.frombuffer(ids[k], "<u4")) for k in once])
+        words.forget()
         return pa.table({"id": table.column("id")[:1], "tag": table.column("tag")[:1], "ids": pa.array([whole.astype("<u4").tobytes()], pa.binary())})
 
     pieces = docs.select("id", "tag", "text").mapInArrow(cut, "id long, tag long, piece int, text string")
