@@ -26,6 +26,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -39,7 +40,11 @@ COMMON_PIECES = 1 << 18
 #: Longest common piece, in characters; longer ones are left to the join.
 COMMON_LENGTH = 64
 #: Pieces or words that a task holds at once while it counts.
-HELD_PIECES = 200_000
+HELD_PIECES = 150_000
+#: How byte-level vocabularies split texts: contractions, words and numbers with a space before them, other signs, white space.
+PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: Start of a name that no piece has, as a piece has no space after a sign.
+NO_PIECE = "- "
 #: A document counts as too long above this number of tokens.
 TOKEN_LIMIT = 1024
 
@@ -48,51 +53,49 @@ class PieceCounter:
     """Splits texts into the pieces of a byte-level vocabulary, and counts a piece's tokens.
 
     A text is first cut before every run of white space, which always ends a
-    piece, and the tokenizer splits each distinct cut once. Which characters
-    are white space is asked of the tokenizer as they turn up.
+    piece, so each distinct cut needs to be split once. ``PIECE`` splits it,
+    unless it holds a character that the tokenizer puts into another class.
+    White space and such characters are found by asking the tokenizer as they
+    turn up.
     """
 
     def __init__(self, path: str):
-        tokenizer = Tokenizer.from_file(path)
-        self.model, self.splitter = tokenizer.model, tokenizer.pre_tokenizer
-        special = sorted((t.content for t in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        special = sorted((t.content for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
         self.special = re.compile("|".join(map(re.escape, special))) if special else None
         self.seen: set[str] = set()
+        self.strange: set[str] = set()
         self.spaces = ""
-        self.cuts = re.compile("(?s).+")
-        self.pieces: dict[str, list[str]] = {}
+        self.cutter = re.compile("(?s).+")
+
+    def _split(self, text: str) -> list[str]:
+        return [text[start:end] for _, (start, end) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
     def _meet(self, characters: set[str]) -> None:
-        """Learn which of some new characters are white space: those that share a piece with a space after them."""
-        lone = self.splitter.pre_tokenize_str("a ")[-1][0]
-        new = [c for c in characters if self.splitter.pre_tokenize_str(f"a{c} ")[-1][0] != lone]
+        """Learn which of some new characters are white space (they share a piece with a space after them) or strange."""
+        new = [c for c in characters if self._split(f"a{c} ")[-1] != " "]
+        self.strange |= {c for c in characters if self._split(probe := f"a{c}1{c}!{c} {c}b") != PIECE.findall(probe)}
         self.seen |= characters
         if new:
             self.spaces += "".join(map(re.escape, new))
-            self.cuts = re.compile(f"[{self.spaces}]*[^{self.spaces}]+|[{self.spaces}]+")
+            self.cutter = re.compile(f"[{self.spaces}]*[^{self.spaces}]+|[{self.spaces}]+")
 
-    def frequencies(self, text: str) -> tuple[Counter, int]:
-        """How often each piece occurs in a text, and the number of special tokens in it."""
+    def cuts(self, text: str) -> tuple[list[str], int]:
+        """A text's cuts, and the number of special tokens between them."""
         if new := set(text) - self.seen:
             self._meet(new)
         parts = self.special.split(text) if self.special else [text]
-        found: Counter = Counter()
-        for part in parts:
-            for cut, n in Counter(self.cuts.findall(part)).items():
-                pieces = self.pieces.get(cut)
-                if pieces is None:
-                    pieces = [piece for piece, _ in self.splitter.pre_tokenize_str(cut)]
-                    if len(cut) <= COMMON_LENGTH:
-                        if len(self.pieces) >= HELD_PIECES:
-                            self.pieces.clear()
-                        self.pieces[cut] = pieces
-                for piece in pieces:
-                    found[piece] += n
-        return found, len(parts) - 1
+        return [cut for part in parts for cut in self.cutter.findall(part)] if len(parts) > 1 else self.cutter.findall(text), len(parts) - 1
 
-    def count(self, piece: str) -> int:
-        """Number of tokens of a piece."""
-        return len(self.model.tokenize(piece))
+    def pieces(self, cut: str) -> list[str]:
+        """Pieces of a cut."""
+        return PIECE.findall(cut) if self.strange.isdisjoint(cut) else self._split(cut)
+
+    def count(self, pieces: list[str]) -> list[int]:
+        """Number of tokens of each piece."""
+        return [len(found.ids) for found in self.tokenizer.encode_batch(pieces, add_special_tokens=False)]
 
 
 def common_pieces(docs: DataFrame, path: str, common: int = COMMON_PIECES) -> dict[str, int]:
@@ -103,25 +106,29 @@ def common_pieces(docs: DataFrame, path: str, common: int = COMMON_PIECES) -> di
     """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter, found = PieceCounter(path), Counter()
+        counter, cuts = PieceCounter(path), Counter()
 
         def report() -> pa.RecordBatch:
+            found: Counter = Counter()
+            for cut, n in cuts.items():
+                for piece in counter.pieces(cut):
+                    found[piece] += n
             least = max(2, sum(found.values()) // (4 * common))
             kept = [(p, n) for p, n in found.items() if n >= least and len(p) <= COMMON_LENGTH]
             return pa.RecordBatch.from_arrays([pa.array([p for p, _ in kept], pa.string()), pa.array([n for _, n in kept], pa.int64())], ["piece", "uses"])
 
         for batch in batches:
             for text in batch.column(0):
-                found.update(counter.frequencies(text.as_py() or "")[0])
-                if len(found) > 2 * HELD_PIECES:
+                cuts.update(counter.cuts(text.as_py() or "")[0])
+                if len(cuts) > 2 * HELD_PIECES:
                     yield report()
-                    found.clear()
+                    cuts.clear()
         yield report()
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = PieceCounter(path)
         for batch in batches:
-            tokens = pa.array([counter.count(p) for p in batch.column(0).to_pylist()], pa.int64())
+            tokens = pa.array(counter.count(batch.column(0).to_pylist()), pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), tokens], ["piece", "n_tokens"])
 
     uses = stored(docs.select("text").mapInArrow(tally, "piece string, uses long").groupBy("piece").agg(F.sum("uses").alias("uses")), "pieces")
@@ -147,20 +154,30 @@ def count_tokens(docs: DataFrame, path: str, common: int = COMMON_PIECES) -> Dat
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each document with the tokens of its common pieces, and one for each other piece.
 
-        The first kind has a name in the place of the piece that no piece has (with a space), so it is dealt evenly.
+        The first kind has a name in the place of the piece, so it is dealt evenly.
         """
         counter, tokens = PieceCounter(path), known.value
+        weights: dict[str, tuple[int, list[str]]] = {}
         for batch in batches:
             rows: list[tuple] = []
             for doc, tag, size, text in zip(*(column.to_pylist() for column in batch.columns)):
-                found, total = counter.frequencies(text or "")
-                for piece, n in found.items():
-                    if piece in tokens:
-                        total += n * tokens[piece]
-                    else:
-                        rows.append((doc, tag, None, piece, n))
-                rows.append((doc, tag, size, f" {tag}", total))
-                if len(rows) > HELD_PIECES:
+                cuts, total = counter.cuts(text or "")
+                others: Counter = Counter()
+                for cut, n in Counter(cuts).items():
+                    weight = weights.get(cut)
+                    if weight is None:
+                        pieces = counter.pieces(cut)
+                        weight = sum(tokens.get(p, 0) for p in pieces), [p for p in pieces if p not in tokens]
+                        if len(weights) >= HELD_PIECES:
+                            weights.clear()
+                        if len(cut) <= COMMON_LENGTH:
+                            weights[cut] = weight
+                    total += n * weight[0]
+                    for piece in weight[1]:
+                        others[piece] += n
+                rows.extend((doc, tag, None, piece, n) for piece, n in others.items())
+                rows.append((doc, tag, size, f"{NO_PIECE}{tag}", total))
+                if len(rows) > HELD_PIECES // 3:
                     yield packed(rows, batch.schema.field(0).type)
                     rows = []
             yield packed(rows, batch.schema.field(0).type)
@@ -171,16 +188,16 @@ def count_tokens(docs: DataFrame, path: str, common: int = COMMON_PIECES) -> Dat
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Tokens of each row; rows of one piece stand together, so it is encoded once."""
-        counter, last, n = PieceCounter(path), None, 0
+        counter, tokens = PieceCounter(path), {}
         for batch in batches:
-            totals, wholes = [], []
-            for piece, uses in zip(batch.column(3).to_pylist(), batch.column(4).to_pylist()):
-                if piece != last:
-                    last, n = piece, 1 if piece[0] == " " else counter.count(piece)
-                totals.append(uses * n)
-                wholes.append(int(piece[0] == " "))
+            pieces = batch.column(3).to_pylist()
+            new = [p for p in dict.fromkeys(pieces) if p not in tokens and not p.startswith(NO_PIECE)]
+            tokens |= dict(zip(new, counter.count(new)))
+            whole = [int(p.startswith(NO_PIECE)) for p in pieces]
+            totals = [uses * tokens.get(p, 1) for p, uses in zip(pieces, batch.column(4).to_pylist())]
+            tokens = {pieces[-1]: tokens[pieces[-1]]} if pieces and not whole[-1] else {}  # the next batch may go on with it
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], pa.array(totals, pa.int64()), pa.array(wholes, pa.int64())], [*names[:3], "n_tokens", "copies"])
+                [*batch.columns[:3], pa.array(totals, pa.int64()), pa.array(whole, pa.int64())], [*names[:3], "n_tokens", "copies"])
 
     keyed = docs.select("doc_id", F.xxhash64("text").alias("tag"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "text")
     dealt = keyed.mapInArrow(split, f"doc_id {kind}, tag long, n_bytes long, piece string, uses long").repartition("piece").sortWithinPartitions("piece")
