@@ -2,15 +2,18 @@
 Lines, tab-separated reports, CSV exports whose layout drifts, and creator
 rosters with a preamble above the header.
 
-Every reader is a Spark scan. Text files are read whole per file (one report
-or export is one file), then split into lines, and the header of each file is
-joined back to its own lines, so files with different layouts can be read in
-one pass and the rows spread over the cluster after the split.
+Every reader is a Spark scan. Delimited files are first grouped by layout (header,
+separator, encoding), which takes one row per file. Each group is then read by
+Spark's CSV source, which splits large files over the cluster.
 """
 
 from __future__ import annotations
 
+import csv
+import re
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +24,8 @@ from storelens.functions.cleaning import NULLISH, trim_space
 #: Handle cells that mark a summary row of a roster, not a creator.
 TOTAL_MARKERS = ["total", "grand total", "totals", "summary", "-"]
 
-#: Splits a delimited line on delimiters outside double quotes.
-_OUTSIDE_QUOTES = '(?=(?:[^"]*"[^"]*")*[^"]*$)'
+#: Rows of delimited files before their fields are mapped.
+ROW_SCHEMA = "source_file string, modified_at timestamp, line_no long, header array<string>, fields map<string,string>"
 
 
 # ---------------------------------------------------------------------------
@@ -98,48 +101,15 @@ def read_jsonl(spark: SparkSession, path: str, schema: T.StructType | str) -> Da
 # Delimited text
 
 
-def read_text_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
-    """One row per file under ``path`` (sub-folders included): ``source_file``, ``modified_at`` and its decoded ``text``.
+@dataclass(frozen=True)
+class Layout:
+    """What files must share to be read together: separator, header, encoding and where rows may break."""
 
-    Bytes are decoded as UTF-8 when valid, else as Windows-1252 (exports
-    saved on Windows), or as Latin-1 when the session does not allow the
-    JVM's Windows charsets (``spark.sql.legacy.javaCharsets``). A leading
-    byte-order mark is removed.
-    """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    files = reader.load(path)
-    utf8 = F.try_validate_utf8(F.col("content").cast("string"))
-    windows = spark.conf.get("spark.sql.legacy.javaCharsets", "false").lower() == "true"
-    text = F.coalesce(utf8, F.decode("content", "windows-1252" if windows else "ISO-8859-1"))
-    return files.select(
-        F.col("path").alias("source_file"),
-        F.col("modificationTime").alias("modified_at"),
-        F.regexp_replace(text, "^\ufeff", "").alias("text"),
-    )
-
-
-def lines_of(files: DataFrame) -> DataFrame:
-    """File text → ``source_file``, ``line_no`` (0-based) and ``line``."""
-    return files.select(
-        "source_file", "modified_at",
-        F.posexplode(F.split("text", r"\r?\n")).alias("line_no", "line"),
-    )
-
-
-def split_delimited(line: Column, sep: Column | str) -> Column:
-    """Cells of a delimited line; quotes around a cell are removed and ``""`` unescaped.
-
-    ``sep`` is one of ``,``, ``;`` or a tab, as a column per row or a literal.
-    """
-    sep_col = F.lit(sep) if isinstance(sep, str) else sep
-    pattern = F.concat(sep_col, F.lit(_OUTSIDE_QUOTES))
-    cells = F.split(line, pattern)
-    return F.transform(
-        cells,
-        lambda c: F.regexp_replace(F.regexp_replace(F.trim(c), r'^"|"$', ""), '""', '"'),
-    )
+    sep: str
+    header: tuple[str, ...]
+    encoding: str
+    breaks_in_cells: bool
+    preamble: bool
 
 
 def normalize_header(cell: Column, style: str = "plain") -> Column:
@@ -154,12 +124,6 @@ def normalize_header(cell: Column, style: str = "plain") -> Column:
     return c
 
 
-def _fields(header: Column, cells: Column) -> Column:
-    """Header → cell map; short rows read as NULL, extra cells are dropped."""
-    idx = F.sequence(F.lit(1), F.size(header))
-    return F.map_from_arrays(header, F.transform(idx, lambda i: F.try_element_at(cells, i)))
-
-
 def pick_field(fields: Column, candidates: Sequence[str], export_nulls: bool = True) -> Column:
     """The first candidate key of a field map with a usable (trimmed) value."""
     picks = []
@@ -178,101 +142,139 @@ def map_fields(rows: DataFrame, mapping: Mapping[str, Sequence[str]], keep: Sequ
     )
 
 
-def _header_rows(lines: DataFrame, header_line: DataFrame, sep: Column | str, style: str) -> DataFrame:
-    """Join each file's header to its later lines and build the field map."""
-    headers = header_line.select(
-        "source_file",
-        F.col("line_no").alias("header_no"),
-        F.transform(split_delimited(F.col("line"), sep), lambda c: normalize_header(c, style)).alias("header"),
-        *( [F.col("sep")] if "sep" in header_line.columns else [] ),
+def _name(cell: str, style: str) -> str:
+    """:func:`normalize_header` for the header cells that were read ahead."""
+    name = cell.replace("\ufeff", "").replace('"', "").strip().lower()
+    return re.sub("[^0-9a-z]+", "_", name).strip("_") if style == "underscore" else name
+
+
+def _separator(line: str, separators: str) -> str:
+    """The separator that occurs most outside quotes; of equals, the last one."""
+    bare = re.sub('"[^"]*"', "", line)
+    return max(reversed(separators), key=bare.count)
+
+
+def file_layouts(
+    spark: SparkSession, path: str, glob: str | None = None, separators: str = ",;\t", style: str = "plain",
+    header_names: Sequence[str] | None = None,
+) -> tuple[dict[Layout, list[str]], list[str]]:
+    """Files under ``path`` by layout, and the files without a header.
+
+    One pass over the lines gives a row per file: its header, whether it is
+    valid UTF-8, and whether a quote stays open at the end of a line. The header
+    is the first line that isn't blank or, with ``header_names``, the first that
+    holds one of these names, however far down.
+    """
+    reader = spark.read.option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    listed = [r.file for r in reader.format("binaryFile").load(path).select(F.col("_metadata.file_path").alias("file")).collect()]
+    lines = reader.text(path).select(
+        F.col("_metadata.file_path").alias("file"), (F.col("_metadata.file_block_start") == 0).alias("top"),
+        F.monotonically_increasing_id().alias("at"), "value")
+    windows = spark.conf.get("spark.sql.legacy.javaCharsets", "false").lower() == "true"
+    other = "windows-1252" if windows else "ISO-8859-1"
+    text = F.coalesce(F.try_validate_utf8("value"), F.decode(F.col("value").cast("binary"), other))
+    filled = F.col("top") & (F.trim(F.regexp_replace(text, "\ufeff", "")) != "")
+    is_header = filled
+    if header_names is not None:
+        wanted = [n.lower() for n in header_names]
+        is_header = filled & F.exists(F.split(text, f"[{separators}]"), lambda c: normalize_header(c, style).isin(wanted))
+    heads = lines.groupBy("file").agg(
+        F.min(F.when(is_header, F.struct("at", text.alias("line")))).alias("header"),
+        F.min(F.when(filled, F.col("at"))).alias("first"),
+        F.bool_and(F.is_valid_utf8("value")).alias("utf8"),
+        F.bool_or(F.length(F.regexp_replace(text, '[^"]', "")) % 2 == 1).alias("open_quote"),
     )
-    # one header row per file: broadcasting it keeps a very large file from becoming one hot join key
-    body = lines.join(F.broadcast(headers), "source_file").where(F.col("line_no") > F.col("header_no"))
-    row_sep = F.col("sep") if "sep" in headers.columns else sep
-    cells = split_delimited(F.col("line"), row_sep)
-    blank = F.trim(F.regexp_replace("line", '[\t,;"]', "")) == ""
-    return body.where(~blank).select(
-        "source_file", "modified_at", "line_no", "header",
-        _fields(F.col("header"), cells).alias("fields"),
+    layouts: dict[Layout, list[str]] = {}
+    for row in heads.where(F.col("header").isNotNull()).collect():
+        sep = _separator(row.header.line, separators)
+        cells = next(csv.reader([row.header.line.removeprefix("\ufeff")], delimiter=sep))
+        layout = Layout(sep, tuple(_name(c, style) for c in cells), "UTF-8" if row.utf8 else other, row.open_quote, row.header["at"] != row["first"])
+        layouts.setdefault(layout, []).append(row.file)
+    found = {file for files in layouts.values() for file in files}
+    return layouts, sorted(set(listed) - found)
+
+
+def _layout_rows(spark: SparkSession, layout: Layout, files: Sequence[str], style: str) -> DataFrame:
+    """Rows of files of one layout, read by Spark's CSV source; large files are split unless cells hold line breaks."""
+    columns = [f"c{k}" for k in range(len(layout.header))]
+    raw = (
+        spark.read.schema(", ".join(f"{c} string" for c in columns))
+        .option("sep", layout.sep).option("escape", '"').option("encoding", layout.encoding)
+        .option("multiLine", layout.breaks_in_cells).option("header", not layout.preamble)
+        .csv([re.sub(r"([\\\[\]{}*?])", r"\\\1", unquote(f)) for f in files])
+        .select(
+            *columns, F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_modification_time").alias("modified_at"),
+            F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at"))
     )
+    if layout.preamble:  # rows of a file's first block count from its header on
+        same = F.array(*[normalize_header(F.coalesce(c, F.lit("")), style) for c in columns]) == F.array(*map(F.lit, layout.header))
+        starts = raw.where((F.col("block") == 0) & same).groupBy("source_file").agg(F.min("at").alias("header_at"))
+        raw = raw.join(starts, "source_file").where((F.col("block") > 0) | (F.col("at") > F.col("header_at")))
+    first = {name: column for name, column in reversed(list(zip(layout.header, columns))) if name}
+    fields = F.create_map(*[x for name, column in first.items() for x in (F.lit(name), F.col(column))]).cast("map<string,string>")
+    return raw.where(F.coalesce(*[F.nullif(F.trim(c), F.lit("")) for c in columns]).isNotNull()).select(
+        "source_file", "modified_at", (F.col("block") + F.col("at").bitwiseAND(F.lit(2**33 - 1))).alias("line_no"),
+        F.array(*map(F.lit, layout.header)).cast("array<string>").alias("header"), fields.alias("fields"))
+
+
+def read_delimited(
+    spark: SparkSession, path: str, glob: str | None = None, separators: str = ",;\t", style: str = "plain",
+    header_names: Sequence[str] | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Rows of delimited files whose layouts differ, and the files without a header.
+
+    A row has its ``source_file``, ``modified_at``, ``line_no`` (rising through
+    a file), the file's ``header`` and ``fields``, a map from header name to
+    cell. Cells under blank header cells are left out; of equal names the first
+    counts. Short rows read as NULL and blank rows are dropped. Text that isn't
+    UTF-8 is read as Windows-1252 (exports saved on Windows), or as Latin-1 when
+    the session does not allow the JVM's Windows charsets
+    (``spark.sql.legacy.javaCharsets``).
+    """
+    layouts, without = file_layouts(spark, path, glob, separators, style, header_names)
+    rows = spark.createDataFrame([], ROW_SCHEMA)
+    for layout, files in layouts.items():
+        rows = rows.unionByName(_layout_rows(spark, layout, files, style))
+    problem = "no header row naming a handle column" if header_names is not None else "no header row"
+    return rows, spark.createDataFrame([(f, problem) for f in without], "source_file string, problem string")
 
 
 def read_flat_report(spark: SparkSession, path: str, mapping: Mapping[str, Sequence[str]] | None = None,
                      glob: str | None = None) -> DataFrame:
-    """Tab-separated reports read by header name.
+    """Tab-separated reports read by header name; see :func:`read_delimited`.
 
-    The first line of each file is its header (BOM, quotes and case removed).
-    Blank rows are dropped and short rows padded with NULL. Without a
-    ``mapping`` the raw ``fields`` map is returned.
+    Without a ``mapping`` the raw ``fields`` map is returned.
     """
-    lines = lines_of(read_text_files(spark, path, glob))
-    rows = _header_rows(lines, lines.where(F.col("line_no") == 0), "\t", "plain")
-    if mapping is None:
-        return rows
-    return map_fields(rows, mapping, keep=["source_file", "line_no"], export_nulls=False)
+    rows, _ = read_delimited(spark, path, glob, "\t")
+    return rows if mapping is None else map_fields(rows, mapping, keep=["source_file", "line_no"], export_nulls=False)
 
 
 def read_drifting_csv(spark: SparkSession, path: str, mapping: Mapping[str, Sequence[str]] | None = None,
                       glob: str | None = None) -> DataFrame:
-    """CSV exports whose delimiter and headers vary from file to file.
+    """CSV exports whose separator and headers vary from file to file; see :func:`read_delimited`.
 
-    The header is the first non-blank line; its delimiter (comma, semicolon or
-    tab, whichever occurs most) applies to the whole file. Header cells become
-    lower-case names with runs of other characters as ``_``.
+    Header cells become lower-case names with runs of other characters as ``_``.
     """
-    lines = lines_of(read_text_files(spark, path, glob))
-    nonblank = lines.where(F.trim("line") != "")
-    first = nonblank.groupBy("source_file").agg(F.min("line_no").alias("line_no"))
-    header_line = nonblank.join(F.broadcast(first), ["source_file", "line_no"])
-
-    def count(ch):
-        return F.size(F.split(F.col("line"), ch)) - 1
-
-    sep = (
-        F.when((count("\t") >= count(",")) & (count("\t") >= count(";")) & (count("\t") > 0), F.lit("\t"))
-        .when(count(";") > count(","), F.lit(";"))
-        .otherwise(F.lit(","))
-    )
-    header_line = header_line.select("*", sep.alias("sep"))
-    rows = _header_rows(lines, header_line, F.col("sep"), "underscore")
-    if mapping is None:
-        return rows
-    return map_fields(rows, mapping, keep=["source_file", "modified_at", "line_no"])
+    rows, _ = read_delimited(spark, path, glob, style="underscore")
+    return rows if mapping is None else map_fields(rows, mapping, keep=["source_file", "modified_at", "line_no"])
 
 
 def read_roster(
-    spark: SparkSession,
-    path: str,
-    mapping: Mapping[str, Sequence[str]],
-    handle: str = "handle",
-    search_rows: int = 10,
-    glob: str | None = None,
+    spark: SparkSession, path: str, mapping: Mapping[str, Sequence[str]], handle: str = "handle", glob: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Creator rosters: CSV with a preamble above the header.
+    """Creator rosters: CSV with a preamble of any length above the header.
 
-    The header is the first of the top ``search_rows`` lines holding an alias
-    of the ``handle`` field. Blank rows and total rows are dropped and a
-    leading ``@`` is stripped from the handle. Returns ``(rows, problems)``:
-    ``problems`` lists files without a recognisable header, which give no rows.
+    The header is the first line holding an alias of the ``handle`` field. Blank
+    rows and total rows are dropped and a leading ``@`` is stripped from the
+    handle. Returns ``(rows, problems)``: ``problems`` lists files without a
+    recognisable header, which give no rows.
     """
-    files = read_text_files(spark, path, glob)
-    lines = lines_of(files)
-    aliases = [a.lower() for a in mapping[handle]]
-    cells = F.transform(split_delimited(F.col("line"), ","), lambda c: normalize_header(c))
-    candidates = lines.where(F.col("line_no") < search_rows).where(
-        F.exists(cells, lambda c: c.isin(*aliases))
-    )
-    first = candidates.groupBy("source_file").agg(F.min("line_no").alias("line_no"))
-    header_line = lines.join(F.broadcast(first), ["source_file", "line_no"])
-    rows = _header_rows(lines, header_line, ",", "plain")
+    rows, problems = read_delimited(spark, path, glob, header_names=mapping[handle])
     mapped = map_fields(rows, mapping, keep=["source_file", "line_no"], export_nulls=False)
-    h = F.regexp_replace(F.col(handle), "^@+", "")
     total = F.lower(F.trim(F.col(handle))).isin(*TOTAL_MARKERS)
-    mapped = mapped.where(F.col(handle).isNotNull() & ~total).withColumn(handle, h)
-    problems = files.select("source_file").join(first, "source_file", "left_anti").select(
-        "source_file", F.lit("no header row naming a handle column").alias("problem")
-    )
-    return mapped, problems
+    return mapped.where(F.col(handle).isNotNull() & ~total).withColumn(handle, F.regexp_replace(F.col(handle), "^@+", "")), problems
 
 
 def profile_import(rows: DataFrame, mapping: Mapping[str, Sequence[str]]) -> DataFrame:

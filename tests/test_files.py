@@ -75,8 +75,7 @@ def test_roster_with_preamble_and_profile(spark, scratch):
     rows, problems = S.read_roster(spark, scratch, mapping)
     assert sorted((r.handle, r.name, r.creator_id) for r in rows.collect()) == [("alice", "Alice A", "11"), ("bob", "Bob", "12")]
     assert [os.path.basename(r.source_file) for r in problems.collect()] == ["bad.csv"]
-    lines = S.lines_of(S.read_text_files(spark, os.path.join(scratch, "r.csv")))
-    raw = S._header_rows(lines, lines.where("line_no = 2"), ",", "plain")
+    raw, _ = S.read_delimited(spark, os.path.join(scratch, "r.csv"), header_names=mapping["handle"])
     prof = S.profile_import(raw, mapping).collect()[0]
     assert prof.rows == 3 and prof.fields_mapped == ["handle", "name", "creator_id"] and prof.fields_missing == ["email"]
     assert prof.sample.handle == "@alice"
@@ -107,3 +106,32 @@ def test_quoted_cells_keep_delimiters_and_quotes(spark, scratch):
     rows = S.read_drifting_csv(spark, scratch, {"sku": ["sku"], "name": ["name"], "note": ["note"]})
     got = sorted((r.sku, r.name, r.note) for r in rows.collect())
     assert got == [("S1", 'Tee; "Linen" cut', "a;b"), ("S2", "Plain", None)]
+
+
+def test_line_breaks_inside_cells_and_blank_header_cells(spark, scratch):
+    _write(scratch, "odd [1] name.txt", 'sku\t\t\tnote\tnote\nA\tx\ty\t"two\nlines, ""quoted"""\tlater\nB\tx\ty\tplain\n')
+    rows = S.read_flat_report(spark, scratch, {"sku": ["sku"], "note": ["note"]}).orderBy("line_no").collect()
+    assert [(r.sku, r.note) for r in rows] == [("A", 'two\nlines, "quoted"'), ("B", "plain")]
+
+
+def test_roster_header_below_a_long_preamble(spark, scratch):
+    preamble = "".join(f"Note {k},about,the export\n" for k in range(30))
+    _write(scratch, "r.csv", preamble + "Username,Name\nann,Ann\nNote 3,about\n")
+    _write(scratch, "s.csv", "Username,Name\n@bob,Bob\n")
+    _write(scratch, "blank.csv", "\n \n")
+    rows, problems = S.read_roster(spark, scratch, {"handle": ["username"], "name": ["name"]})
+    assert sorted((r.handle, r.name) for r in rows.collect()) == [("Note 3", "about"), ("ann", "Ann"), ("bob", "Bob")]
+    assert [os.path.basename(r.source_file) for r in problems.collect()] == ["blank.csv"]
+
+
+def test_large_files_are_split_and_keep_their_order(spark, scratch):
+    preamble = "About this export\n\n"
+    _write(scratch, "big.csv", preamble + "handle,name\n" + "".join(f"h{k},n{k}\n" for k in range(20_000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        raw, _ = S.read_delimited(spark, scratch, header_names=["handle"])
+        assert raw.rdd.getNumPartitions() > 5
+        assert [r.fields["handle"] for r in raw.orderBy("line_no").collect()] == [f"h{k}" for k in range(20_000)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
