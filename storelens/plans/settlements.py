@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.values import MONEY, epoch_seconds, money_or_zero, safe_ratio, sum_money, to_money
+from storelens.functions.values import MONEY, epoch_seconds, money_or_zero, month_start, safe_ratio, sum_money, to_money
+from storelens.plans.orders import latest_marketplace_orders
 from storelens.sources.landed import read_landed
 
 STATEMENT_AMOUNTS = [
@@ -173,6 +174,30 @@ def fees_per_sku_job(spark: SparkSession, landing: str) -> DataFrame:
     return fees_per_sku(settlement_orders_job(spark, landing), lines)
 
 
+def settlement_coverage(orders: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Per month and currency: short-video shop orders without samples, how many appear in payout statements, and the open total.
+
+    ``orders`` are the marketplace's landed pulls. An order is settled if any
+    transaction carries its id. Each order is one row with its total before the
+    statements are looked up, so several transactions count it once.
+    """
+    latest = latest_marketplace_orders(orders, "tiktok", ["create_time", "currency", "is_sample_order", "line_items"])
+    total = F.aggregate(F.coalesce("line_items", F.array()), F.lit(0).cast(MONEY),
+                        lambda acc, item: (acc + money_or_zero(item["sale_price"])).cast(MONEY))
+    sold = latest.where(~F.coalesce("is_sample_order", F.lit(False))).select(
+        "order_id", month_start(F.to_date(epoch_seconds("create_time"))).alias("month"), "currency", total.alias("total"))
+    settled = transactions.where(F.col("order_id").isNotNull()).select("order_id").distinct().withColumn("settled", F.lit(True))
+    is_open = F.col("settled").isNull()
+    return sold.join(settled, "order_id", "left").groupBy("month", "currency").agg(
+        F.count(F.lit(1)).alias("orders"), F.count("settled").alias("settled_orders"), F.sum("total").cast(MONEY).alias("total"),
+        F.sum(F.when(is_open, F.col("total")).otherwise(F.lit(0).cast(MONEY))).cast(MONEY).alias("open_total"))
+
+
+def settlement_coverage_job(spark: SparkSession, landing: str) -> DataFrame:
+    """Coverage of all landed short-video shop orders."""
+    return settlement_coverage(read_landed(spark, landing, "marketplace_orders"), read_landed(spark, landing, "settlement_transactions"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the landed tables, used to check the jobs.
 
@@ -241,3 +266,21 @@ FROM j GROUP BY sku
 
 
 FEES_PER_SKU_SQL = fees_per_sku_sql()
+
+
+def settlement_coverage_sql() -> str:
+    from storelens.plans.orders import TIKTOK_ORDER_LINES_SQL
+
+    return f"""
+WITH o AS (
+  SELECT order_id, date_trunc('month', min(order_date))::DATE AS month, min(currency) AS currency, sum(total) AS total
+  FROM ({TIKTOK_ORDER_LINES_SQL}) WHERE NOT is_sample GROUP BY order_id
+),
+s AS (SELECT *, order_id IN (SELECT order_id FROM settlement_transactions WHERE order_id IS NOT NULL) AS settled FROM o)
+SELECT month, currency, count(*) AS orders, count(*) FILTER (settled) AS settled_orders, sum(total) AS total,
+  coalesce(sum(total) FILTER (NOT settled), 0) AS open_total
+FROM s GROUP BY ALL
+"""
+
+
+SETTLEMENT_COVERAGE_SQL = settlement_coverage_sql()

@@ -22,6 +22,11 @@ CONTENT_TYPES = ["LIVE", "VIDEO", "PRODUCT_CARD"]
 #: Account type of the shop's own live broadcasts.
 OWN_ACCOUNT_TYPE = "OFFICIAL_ACCOUNTS"
 
+#: Longest pause within a broadcast.
+LIVE_GAP_MINUTES = 30
+#: Last second of the year 9999.
+LAST_SECOND = 253_402_300_799
+
 #: Product live sales over session sales outside this band need a look.
 RECONCILE_LOW, RECONCILE_HIGH = 0.70, 1.20
 
@@ -213,13 +218,39 @@ def live_products(details: DataFrame, sellers: DataFrame) -> DataFrame:
     )
 
 
+def live_sessions(sales: DataFrame, gap_minutes: int = LIVE_GAP_MINUTES, tz: str = "UTC") -> DataFrame:
+    """Broadcasts from the sales made during them: sales of one account with no longer pause than ``gap_minutes``.
+
+    ``sales`` has ``account_type``, ``sold_at`` and ``amount``. A broadcast also
+    ends at shop-local midnight, as product sales are reported per day. Sales
+    are first summed per minute, so an account with most of them fills no task:
+    what is left to order per account and day is at most one row per minute.
+    """
+    minutes = sales.where(F.col("sold_at").isNotNull()).groupBy(
+        "account_type", F.to_date(F.from_utc_timestamp("sold_at", tz)).alias("day"), F.date_trunc("minute", "sold_at").alias("minute"),
+    ).agg(F.min("sold_at").alias("first"), F.max("sold_at").alias("last"), F.sum("amount").alias("gmv"), F.count(F.lit(1)).alias("sales"))
+    open_for = F.make_interval(secs=F.unix_micros("last") / 1e6 - F.unix_micros("first") / 1e6 + 60 * gap_minutes)
+    found = minutes.groupBy("account_type", "day", F.session_window("first", open_for)).agg(
+        F.min("first").alias("start"), F.max("last").alias("end"), F.sum("gmv").alias("gmv"), F.sum("sales").alias("sales"))
+    return found.select(
+        F.concat_ws("-", "account_type", F.unix_micros("start")).alias("live_id"), "account_type",
+        F.unix_seconds("start").alias("start_time"), F.unix_seconds("end").alias("end_time"), "gmv", "sales")
+
+
+def _local_day(start_time: Column, tz: str) -> Column:
+    """Shop-local day of a time in epoch seconds; NULL when it cannot be read."""
+    seconds = start_time.cast("string").try_cast("double")
+    readable = F.when(seconds.between(0, LAST_SECOND), F.floor(seconds))
+    return F.to_date(F.from_utc_timestamp(F.timestamp_seconds(readable), tz))
+
+
 def own_live_days(live_rows: DataFrame, start, end, tz: str = "UTC",
                   own_account_type: str = OWN_ACCOUNT_TYPE) -> DataFrame:
     """Distinct shop-local days in ``[start, end)`` with an own-account broadcast.
 
     Broadcasts with a missing or unreadable start time are skipped.
     """
-    local = F.to_date(F.from_utc_timestamp(F.timestamp_seconds(F.col("start_time").cast("bigint")), tz))
+    local = _local_day(F.col("start_time"), tz)
     return live_rows.where(F.col("account_type") == own_account_type).select(local.alias("date")).where(
         F.col("date").isNotNull() & (F.col("date") >= F.lit(start).cast("date")) & (F.col("date") < F.lit(end).cast("date"))
     ).distinct()
@@ -229,7 +260,8 @@ def reconcile_live(live_rows: DataFrame, products: DataFrame, start, end, tz: st
                    own_account_type: str = OWN_ACCOUNT_TYPE) -> DataFrame:
     """Own live broadcast GMV per shop-local day against live product GMV.
 
-    The latest sync of each own broadcast counts once. Days in ``[start, end)``
+    The latest sync of each own broadcast counts once; one with a missing or
+    unreadable start time is skipped. Days in ``[start, end)``
     with session GMV above 0 get a ratio and a flag when it falls outside
     0.70-1.20; product GMV missing for a day is 0.
     """
@@ -237,7 +269,7 @@ def reconcile_live(live_rows: DataFrame, products: DataFrame, start, end, tz: st
         live_rows.where((F.col("account_type") == own_account_type) & F.col("start_time").isNotNull()),
         ["live_id"], ["synced_at"], columns=["gmv", "start_time"],
     )
-    local = F.to_date(F.from_utc_timestamp(F.timestamp_seconds(F.col("start_time").cast("bigint")), tz))
+    local = _local_day(F.col("start_time"), tz)
     lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
     sessions = own.select(local.alias("date"), F.coalesce(F.col("gmv").cast("double"), F.lit(0.0)).alias("gmv")) \
         .where(F.col("date").isNotNull() & (F.col("date") >= lo) & (F.col("date") < hi)) \
