@@ -29,7 +29,6 @@ from storelens.sources.landed import read_landed
 FEEDS = ["ads", "orders", "customers", "search", "fulfilment", "stock", "settlements", "email"]
 #: Tables that take a job's rows as they are: feed, job and the key that the rows replace.
 TABLES = {
-    "shopify_order_discounts": ("orders", orders.storefront_discounts_job, ["order_id"]),
     "shopify_order_customers": ("orders", orders.storefront_order_customers_job, ["order_id"]),
     "google_search_terms": ("search", search_terms.search_terms_job, search_terms.TERM_KEY),
     "google_paid_organic": ("search", search_terms.paid_organic_job, search_terms.TERM_KEY),
@@ -42,6 +41,12 @@ TABLES = {
     "klaviyo_flows": ("email", email.email_flows_job, ["flow_id", "channel", "month_start"]),
 }
 
+#: Tables whose rows belong to a landed record: feed, job, the record's key in the table, and where the records are landed.
+CHILD_TABLES = {
+    "shopify_order_discounts": ("orders", orders.storefront_discounts_job, "order_id", "storefront_orders", "order_name"),
+    "flexport_order_packages": ("fulfilment", fulfilment.fulfilment_packages_job, "order_id", "fulfilment_orders", "order_id"),
+}
+
 
 def load_table(spark: SparkSession, landing: str, warehouse: str, table: str, synced_at: dt.datetime) -> None:
     """Upsert a job's rows into their stored table and log the run."""
@@ -50,18 +55,19 @@ def load_table(spark: SparkSession, landing: str, warehouse: str, table: str, sy
     log_load(spark, warehouse, table, save_merged(spark, upsert(read_table(spark, path), job(spark, landing), key, synced_at=synced_at), path), synced_at)
 
 
-def load_packages(spark: SparkSession, landing: str, warehouse: str, synced_at: dt.datetime) -> None:
-    """Replace the packages of every landed warehouse order, those of orders left without any included."""
-    path = f"{warehouse.rstrip('/')}/flexport_order_packages"
-    landed = read_landed(spark, landing, "fulfilment_orders").select("order_id")
-    packages = replace_children(read_table(spark, path), landed, fulfilment.fulfilment_packages_job(spark, landing), "order_id", synced_at)
-    log_load(spark, warehouse, "flexport_order_packages", save_merged(spark, packages, path), synced_at)
+def load_children(spark: SparkSession, landing: str, warehouse: str, table: str, synced_at: dt.datetime) -> None:
+    """Replace the rows of every landed record, those of records left without any included."""
+    _, job, key, records, landed_key = CHILD_TABLES[table]
+    path = f"{warehouse.rstrip('/')}/{table}"
+    landed = read_landed(spark, landing, records).select(F.col(landed_key).alias(key))
+    rows = replace_children(read_table(spark, path), landed, job(spark, landing), key, synced_at)
+    log_load(spark, warehouse, table, save_merged(spark, rows, path), synced_at)
 
 
 def log_load(spark: SparkSession, warehouse: str, table: str, rows: DataFrame, synced_at: dt.datetime) -> None:
     """Add one ledger row for a stored table."""
     # the first ids of a run belong to the ad and order platforms
-    place = 2 + sorted([*TABLES, "flexport_order_packages", "shopify_customers"]).index(table)
+    place = 2 + sorted([*TABLES, *CHILD_TABLES, "shopify_customers"]).index(table)
     counts = rows.groupBy(F.lit(table).alias("platform")).agg(F.count("*").alias("rows_written"))
     append_ledger(spark, warehouse, ledger_rows_for_batch(counts, synced_at, feed=place))
 
@@ -102,8 +108,9 @@ def run(spark: SparkSession, landing: str, warehouse: str, feeds=FEEDS, started_
         for table, (of, *_) in TABLES.items():
             if of == feed:
                 load_table(spark, landing, warehouse, table, started_at)
-        if feed == "fulfilment":
-            load_packages(spark, landing, warehouse, started_at)
+        for table, (of, *_) in CHILD_TABLES.items():
+            if of == feed:
+                load_children(spark, landing, warehouse, table, started_at)
 
     outcome = {}
     for feed in feeds:
@@ -119,7 +126,7 @@ def run(spark: SparkSession, landing: str, warehouse: str, feeds=FEEDS, started_
 #: Feed of every stored table.
 TABLE_FEEDS = {
     "ad_metrics": "ads", "orders": "orders", "shopify_customers": "customers", "shopify_customer_metafields": "customers",
-    "shopify_customer_flag_history": "customers", "flexport_order_packages": "fulfilment", **{table: feed for table, (feed, *_) in TABLES.items()},
+    "shopify_customer_flag_history": "customers", **{table: feed for table, (feed, *_) in (TABLES | CHILD_TABLES).items()},
 }
 
 

@@ -235,10 +235,10 @@ def save_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = No
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """Read a maintained table, or ``None`` when it was never written."""
+    """Read a maintained table, or ``None`` when it was never written or has no rows left."""
     try:
         return spark.read.parquet(path)
-    except Exception as err:  # the path does not exist yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+    except Exception as err:  # the path does not exist yet, or holds no file
+        if any(reason in str(err) for reason in ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA")):
             return None
         raise

@@ -36,12 +36,14 @@ def save_merged(
     """
     from pyspark.sql import functions as F
 
+    from storelens.operators.maintenance import read_table
+
     staging = work_path(spark, "merge")
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(staging)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(df.schema).parquet(staging)  # a merge without rows leaves no file to tell it
     emptied = False
     if scope is not None and partition_by:
         cols = list(partition_by)
@@ -61,7 +63,8 @@ def save_merged(
     if partition_by:
         out = out.partitionBy(*partition_by)
     out.parquet(path)
-    return spark.read.parquet(path)
+    stored = read_table(spark, path)
+    return spark.createDataFrame([], df.schema) if stored is None else stored
 
 
 def upsert_partitioned(

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.cleaning import ensure_columns, json_text, null_bad_date
 from storelens.functions.choose import latest_per_key
+from storelens.operators.asof import next_event
 from storelens.functions.values import MONEY, monday_of, round_double, safe_ratio
 
 #: Metrics pulled from the programme's time series; the ratios are averaged, never summed.
@@ -111,7 +112,7 @@ def gmv_max_tables(campaigns: DataFrame, days: DataFrame, products: DataFrame) -
     camp_days = days.select(
         F.col("campaign_id").cast("string").alias("campaign_id"), F.col("date").cast("date").alias("date"), "currency",
         _i("impressions").alias("impressions"), _i("clicks").alias("clicks"), _i("orders").alias("orders"),
-        F.coalesce(_n("cost"), F.lit(0.0)).alias("spend"),
+        F.coalesce(_n("spend"), F.lit(0.0)).alias("spend"),
         F.coalesce(_n("gross_revenue"), F.lit(0.0)).alias("gross_revenue"),
         *[_n(c).alias(c) for c in ["cpc", "cpm", "ctr", "roas", "ad_roi"]],
     )
@@ -127,12 +128,12 @@ def gmv_max_tables(campaigns: DataFrame, days: DataFrame, products: DataFrame) -
 def creator_product_weeks(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Creator-week totals with the raw product count, and creator × product × week."""
     week = F.col("week_start").cast("date")
-    rows = ensure_columns(rows, {"units_sold": "bigint", "video_count": "bigint"})
+    rows = ensure_columns(rows, {"total_units_sold": "bigint", "qualifying_video_count": "bigint"})
     totals = rows.select(
-        week.alias("week_start"), "creator_handle", _i("units_sold").alias("total_units_sold"),
-        _i("video_count").alias("qualifying_video_count"),
+        week.alias("week_start"), "creator_handle", _i("total_units_sold").alias("total_units_sold"),
+        _i("qualifying_video_count").alias("qualifying_video_count"),
         F.coalesce(F.size("products"), F.lit(0)).alias("product_count"),
-        F.coalesce(_n("gmv"), F.lit(0.0)).alias("total_video_gmv"),
+        F.coalesce(_n("total_video_gmv"), F.lit(0.0)).alias("total_video_gmv"),
     )
     products = F.transform(F.coalesce("products", F.array()), lambda p: F.struct(
         p["product_id"].cast("string").alias("product_id"), p.getField("product_name").alias("product_name")
@@ -140,10 +141,10 @@ def creator_product_weeks(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         p["units_sold"].alias("units_sold"),
         p.getField("video_count").alias("video_count") if "video_count" in _struct_fields(rows, "products")
         else F.lit(None).cast("bigint").alias("video_count"),
-        p["gmv"].alias("gmv")))
+        p["video_gmv"].alias("video_gmv")))
     per_product = rows.select(week.alias("week_start"), "creator_handle", F.inline(products)).select(
         "week_start", "creator_handle", "product_id", "product_name", _i("units_sold").alias("units_sold"),
-        _i("video_count").alias("video_count"), F.coalesce(_n("gmv"), F.lit(0.0)).alias("video_gmv"),
+        _i("video_count").alias("video_count"), F.coalesce(_n("video_gmv"), F.lit(0.0)).alias("video_gmv"),
     )
     return totals, per_product
 
@@ -155,7 +156,7 @@ def creator_tables(profiles: DataFrame, weeks: DataFrame, min_gmv: float = DEFAU
     weekly = weeks.select(
         F.col("week_start").cast("date").alias("week_start"), "creator_handle",
         F.coalesce(_n("gmv"), F.lit(0.0)).alias("gmv"), F.coalesce(_n("est_commission"), F.lit(0.0)).alias("commission"),
-        _i("orders").alias("orders"), _i("videos").alias("videos"),
+        _i("order_count").alias("orders"), _i("units_sold").alias("units_sold"),
     )
     if min_gmv:
         weekly = weekly.where(F.col("gmv") >= min_gmv)
@@ -180,15 +181,15 @@ def sample_tables(requests: DataFrame, by_product: DataFrame) -> tuple[DataFrame
     was requested for (``week_start`` from the page it came on).
     """
     current = requests.select(
-        "creator_handle", F.col("product_id").cast("string").alias("product_id"), "product_name", "status",
+        "creator_handle", F.col("product_id").cast("string").alias("product_id"), F.col("product_title").alias("product_name"), "status",
         F.col("week_start").cast("date").alias("requested_week"), "updated_at",
     )
     weekly = current.groupBy("requested_week", "status").agg(F.count(F.lit(1)).alias("requests"))
     by_product = ensure_columns(by_product, {"product_name": "string"})
     products = by_product.select(
         F.col("week_start").cast("date").alias("week_start"), F.col("product_id").cast("string").alias("product_id"),
-        "product_name", _i("samples_requested").alias("total_requests"), _i("samples_shipped").alias("approved"),
-        _i("videos_posted").alias("videos_from_samples"), F.coalesce(_n("gmv"), F.lit(0.0)).alias("sample_gmv"),
+        "product_name", _i("total_requests").alias("total_requests"), _i("approved").alias("approved"),
+        _i("videos_from_samples").alias("videos_from_samples"), F.coalesce(_n("sample_gmv"), F.lit(0.0)).alias("sample_gmv"),
     )
     return current, weekly, products
 
@@ -215,8 +216,11 @@ def automation_products(automations: DataFrame, details: DataFrame) -> DataFrame
 
 
 #: Shop-wide outreach counters per week.
-OUTREACH_FIELDS = ["sample_request", "accepted_tc_count", "tc_invites", "tc_invites_creator_count",
-                   "creators_messaged", "emails_sent"]
+OUTREACH_FIELDS = [
+    "sample_request", "sample_approved", "accepted_tc_count", "tc_invites", "tc_invites_creator_count", "creators_reached",
+    "creators_messaged", "emails_sent", "videos_posted", "videos_converted", "spark_codes", "added_showcase_affiliates",
+    "tc_showcase_creator_count", "tc_content_creator_count",
+]
 
 
 def outreach_tables(automations: DataFrame, aggregates: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -230,7 +234,9 @@ def outreach_tables(automations: DataFrame, aggregates: DataFrame) -> tuple[Data
         "created_at", "completed_at", *[_i(f).alias(f) for f in ["sample_request", "accepted_tc_count"]],
     )
     present = [f for f in OUTREACH_FIELDS if f in aggregates.columns]
-    weekly = aggregates.select(F.col("week_start").cast("date").alias("week_start"), *[_i(f).alias(f) for f in present])
+    rate = ensure_columns(aggregates, {"tc_acceptance_rate": "double"})
+    weekly = rate.select(F.col("week_start").cast("date").alias("week_start"), *[_i(f).alias(f) for f in present],
+                         _n("tc_acceptance_rate").alias("tc_acceptance_rate"))
     nonempty = F.exists(F.array(*[F.col(f) for f in present]), lambda x: x != 0)
     return state, weekly.where(nonempty)
 
@@ -367,16 +373,15 @@ def collab_split(outreach_weekly: DataFrame, grain: str = "week") -> DataFrame:
 
 
 def sample_to_video(sample_orders: DataFrame, creators_map: DataFrame, videos_df: DataFrame) -> DataFrame:
-    """Sample order recipients linked to the videos they posted.
+    """Sample order recipients linked to the next video that they posted.
 
     ``sample_orders`` has ``order_id``, ``order_date``, ``creator_handle`` and
     ``user_id``; ``creators_map`` has ``handle`` and ``creator_id`` (one row per
     handle is taken, so conflicting rows cannot multiply orders);
     ``videos_df`` has ``video_id``, ``username``, ``gmv`` and
     ``video_post_time``. The recipient's handle is the order's own handle,
-    else the handle mapped from its user id. Videos are summed per creator
-    before the join, so a prolific creator adds one row per order, not one per
-    video.
+    else the handle mapped from its user id. Videos posted before the day of
+    the order never count.
     """
     handles = latest_per_key(
         creators_map.where(F.col("creator_id").isNotNull()).select("creator_id", "handle"),
@@ -387,20 +392,16 @@ def sample_to_video(sample_orders: DataFrame, creators_map: DataFrame, videos_df
         F.lower(F.regexp_replace(F.coalesce(F.nullif(F.trim("creator_handle"), F.lit("")), F.col("_mapped")), "^@", ""))
         .alias("creator_handle"),
     )
-    vids = videos_df.select(
-        F.lower(F.regexp_replace(F.trim("username"), "^@", "")).alias("creator_handle"), "video_id",
-        F.coalesce(F.col("gmv").cast("double"), F.lit(0.0)).alias("gmv"),
-        F.col("video_post_time").cast("timestamp").alias("posted_at"),
-    ).groupBy("creator_handle").agg(
-        F.count_distinct("video_id").alias("videos"), F.sum("gmv").alias("video_gmv"),
-        F.min("posted_at").alias("first_video_at"), F.max("posted_at").alias("last_video_at"),
+    posts = videos_df.select(
+        F.lower(F.regexp_replace(F.trim("username"), "^@", "")).alias("creator_handle"),
+        F.col("video_post_time").cast("timestamp").alias("posted_at"), "video_id",
+        round_double(F.coalesce(F.col("gmv").cast("double"), F.lit(0.0)), 2).alias("video_gmv"),
     )
-    return linked.join(vids, "creator_handle", "left").select(
-        "order_id", "order_date", "user_id", "creator_handle",
-        F.coalesce("videos", F.lit(0)).alias("videos"),
-        round_double(F.coalesce("video_gmv", F.lit(0.0)), 2).alias("video_gmv"),
-        "first_video_at", "last_video_at",
-        (F.coalesce("videos", F.lit(0)) > 0).alias("posted_video"),
+    found = next_event(linked, posts, "creator_handle", "order_date", "posted_at", ["video_id", "video_gmv"])
+    return found.select(
+        "order_id", "order_date", "user_id", "creator_handle", "video_id", "posted_at",
+        F.date_diff(F.to_date("posted_at"), "order_date").alias("days_to_video"), "video_gmv",
+        F.col("video_id").isNotNull().alias("posted_video"),
     )
 
 

@@ -741,6 +741,8 @@ def load_orders(spark: SparkSession, landing: str, warehouse: str, synced_at) ->
                             read_landed(spark, landing, "marketplace_orders"))
     batch = batch.withColumn("month", F.trunc("order_date", "month"))
     merged = upsert_partitioned(spark, f"{warehouse.rstrip('/')}/orders", batch, ORDER_KEY, "month", synced_at)
-    counts = batch.groupBy("platform").agg(F.count(F.lit(1)).alias("rows_written"))
+    # the ads of two platforms are logged under the platform's own name
+    feed = F.concat("platform", F.lit("_orders")).alias("platform")
+    counts = batch.groupBy(feed).agg(F.count(F.lit(1)).alias("rows_written"))
     append_ledger(spark, warehouse, ledger_rows_for_batch(counts, synced_at, feed=1))
     return merged

@@ -65,8 +65,8 @@ def test_account_performance_and_visibility(spark):
 def test_creator_and_sample_tables(spark):
     weeks = spark.createDataFrame([("2025-03-03", "ann", "40", 2, [("p1", "30", 2), ("p2", "10", 1)]),
                                    ("2025-03-03", "bob", "0", 0, [])],
-                                  "week_start string, creator_handle string, gmv string, orders long, "
-                                  "products array<struct<product_id:string, gmv:string, units_sold:long>>")
+                                  "week_start string, creator_handle string, total_video_gmv string, total_units_sold long, "
+                                  "products array<struct<product_id:string, video_gmv:string, units_sold:long>>")
     totals, per_product = R.creator_product_weeks(weeks)
     assert {r.creator_handle: r.product_count for r in totals.collect()} == {"ann": 2, "bob": 0}
     assert sorted((r.product_id, r.video_gmv, r.units_sold) for r in per_product.collect()) == [("p1", 30.0, 2), ("p2", 10.0, 1)]
@@ -75,18 +75,18 @@ def test_creator_and_sample_tables(spark):
                                      "creator_handle string, updated_at string, position long, bio string")
     weekly = spark.createDataFrame([("2025-03-03", "ann", "5", "1", 1, 1), ("2025-03-03", "bob", "0", "0", 0, 0)],
                                    "week_start string, creator_handle string, gmv string, est_commission string, "
-                                   "orders long, videos long")
-    current, earners = R.creator_tables(profiles, weekly)
+                                   "order_count long, units_sold long")
+    current, earners = R.creator_tables(profiles, weekly, min_gmv=1)
     assert [r.bio for r in current.collect()] == ["new bio"]
     assert [r.creator_handle for r in earners.collect()] == ["ann"]
-    assert R.creator_tables(profiles, weekly, min_gmv=0)[1].count() == 2
+    assert R.creator_tables(profiles, weekly)[1].count() == 2
     requests = spark.createDataFrame([("ann", "p1", "Tee", "APPROVED", "2025-03-03", "2025-03-04"),
                                       ("bob", "p1", "Tee", "PENDING", "2025-03-03", "2025-03-05")],
-                                     "creator_handle string, product_id string, product_name string, status string, "
+                                     "creator_handle string, product_id string, product_title string, status string, "
                                      "week_start string, updated_at string")
     by_product = spark.createDataFrame([("2025-03-03", "p1", "2", "1", "1", "12.5")],
-                                       "week_start string, product_id string, samples_requested string, "
-                                       "samples_shipped string, videos_posted string, gmv string")
+                                       "week_start string, product_id string, total_requests string, "
+                                       "approved string, videos_from_samples string, sample_gmv string")
     current_req, weekly_req, products = R.sample_tables(requests, by_product)
     assert "email" not in current_req.columns
     assert sorted((r.status, r.requests) for r in weekly_req.collect()) == [("APPROVED", 1), ("PENDING", 1)]

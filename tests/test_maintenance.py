@@ -129,6 +129,11 @@ def test_rollup_metrics_by_kind(spark):
                       ("a", d + dt.timedelta(12), d + dt.timedelta(18))],
               "k string, window_start date, window_end date")
     assert [r.window_start for r in overlapping_windows(win, ["k"]).collect()] == [d + dt.timedelta(5)]
+    covers = spark.createDataFrame([("a", d, d + dt.timedelta(20), 1), ("a", d + dt.timedelta(2), d + dt.timedelta(3), 1),
+                                    ("a", d + dt.timedelta(9), d + dt.timedelta(10), 1)], "k string, window_start date, window_end date, n long")
+    assert overlapping_windows(covers, ["k"]).count() == 2
+    with _pytest.raises(ValueError, match="overlap"):
+        rollup_metrics(covers, {"n": "sum"}, ["k"], "window_start", windows=("window_start", "window_end"))
 
 
 def test_feed_write_rules(spark):
@@ -185,7 +190,7 @@ def test_load_orders_twice_is_idempotent(spark, sf001, scratch):
     assert stored.count() == want.count()
     assert stored.select(*want.columns).exceptAll(want).count() == 0
     ledger = spark.read.parquet(f"{scratch}/wh/sync_log")
-    assert sorted(r.platform for r in ledger.collect()) == ["amazon", "shopify", "tiktok"]
+    assert sorted(r.platform for r in ledger.collect()) == ["amazon_orders", "shopify_orders", "tiktok_orders"]
 
 
 def test_partitioned_upsert_empties_a_month_left_without_rows(spark, scratch):

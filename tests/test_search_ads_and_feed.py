@@ -109,10 +109,10 @@ def test_web_analytics_positional_and_filters(spark):
     assert (r.date, r.channel, r.sessions, r.users, r.conversions, r.revenue) == (D, "Paid Search", 10, 0, 1.5, 99.5)
     items = W.products(_ga(spark, [("p", ["20250303", "i1", "A"], ["0", "0", "0", "0"]),
                                    ("p", ["20250303", "i2", "B"], ["1", "0", "0", "0"]),
-                                   ("p", ["20250303", "i3", "C"], ["0", "0", "1", "5"])]))
+                                   ("p", ["20250303", "i3", "C"], ["0", "0", "1", "5"])]), min_views=0)
     assert sorted(r.item_id for r in items.collect()) == ["i2", "i3"]
     pages = W.landing_pages(_ga(spark, [("p", ["20250303", "/a"], ["4", "1", "0", "0", "0"]),
-                                        ("p", ["20250303", "/b"], ["5", "1", "0", "0", "0"])]))
+                                        ("p", ["20250303", "/b"], ["5", "1", "0", "0", "0"])]), min_sessions=4)
     assert [r.landing_page for r in pages.collect()] == ["/b"]
 
 

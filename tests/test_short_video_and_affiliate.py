@@ -125,15 +125,17 @@ def test_collab_split(spark):
     assert got == {D: (5, 0.75), D + dt.timedelta(7): (0, None)}
 
 
-def test_sample_to_video_sums_per_creator(spark):
-    orders = spark.createDataFrame([("o1", D, "@Ann", "1"), ("o2", D, None, "2"), ("o3", D, None, "9")],
+def test_samples_lead_to_the_next_video(spark):
+    orders = spark.createDataFrame([("o1", D, "@Ann", "1"), ("o2", D, None, "2"), ("o3", D, None, "9"), ("o4", dt.date(2025, 3, 6), "ann", "1"),
+                                    ("o5", dt.date(2025, 3, 7), "ann", "1"), ("o6", None, "ann", "1"), ("o7", D, "ANN", "1")],
                                    "order_id string, order_date date, creator_handle string, user_id string")
     cmap = spark.createDataFrame([("bob", "2"), ("ann", "1")], "handle string, creator_id string")
-    vids = spark.createDataFrame([("v1", "ann", 5.0, "2025-03-05 00:00:00"), ("v2", "ANN", 1.0, "2025-03-06 00:00:00"),
-                                  ("v1", "ann", 5.0, "2025-03-05 00:00:00")],
+    vids = spark.createDataFrame([("v1", "ann", 5.0, "2025-03-05 00:00:00"), ("v2", "ANN", 1.0, "2025-03-06 09:00:00"),
+                                  ("v1", "ann", 5.0, "2025-03-05 00:00:00"), ("v0", "ann", 9.0, "2025-03-02 23:59:59"), ("v9", "ann", 9.0, None)],
                                  "video_id string, username string, gmv double, video_post_time string")
-    got = {r.order_id: (r.creator_handle, r.videos, r.posted_video) for r in R.sample_to_video(orders, cmap, vids).collect()}
-    assert got == {"o1": ("ann", 2, True), "o2": ("bob", 0, False), "o3": (None, 0, False)}
+    got = {r.order_id: (r.creator_handle, r.video_id, r.days_to_video) for r in R.sample_to_video(orders, cmap, vids).collect()}
+    assert got == {"o1": ("ann", "v1", 2), "o7": ("ann", "v1", 2), "o2": ("bob", None, None), "o3": (None, None, None),
+                   "o4": ("ann", "v2", 0), "o5": ("ann", None, None), "o6": ("ann", None, None)}
 
 
 def test_automation_products_and_outreach(spark):
@@ -195,7 +197,7 @@ def test_shop_gmv_and_ad_campaign_tables(spark):
                                   "campaign_id long, campaign_name string, status string, currency string, budget string, "
                                   "roas_bid string")
     days = spark.createDataFrame([(1, "2025-03-03", "12.5", "40", 2, "USD"), (1, "2025-03-04", None, None, None, "USD")],
-                                 "campaign_id long, date string, cost string, gross_revenue string, orders long, currency string")
+                                 "campaign_id long, date string, spend string, gross_revenue string, orders long, currency string")
     prods = spark.createDataFrame([(None, "g9", 1, "2025-03-03", "2", "5", 1, "USD"), ("p1", None, 1, None, "1", "1", 1, "USD")],
                                   "product_id string, item_group_id string, campaign_id long, date string, cost string, "
                                   "gross_revenue string, orders long, currency string")
