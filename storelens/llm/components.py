@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.llm.texts import stored
+from storelens.llm.shared_files import remove_folder
+from storelens.llm.texts import work_folder
 
 
 def _towards_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
@@ -29,12 +30,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes are relinked to ever smaller neighbours until each hangs on the
     smallest of its component; the number of passes grows with the logarithm
-    of a component's size. No node's neighbours are gathered in one place.
+    of a component's size. No node's neighbours are gathered in one place. The
+    edges of a pass are deleted once the next ones are written.
     """
-    edges = stored(edges.filter(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
+    spark = edges.sparkSession
+
+    def written(rows: DataFrame) -> tuple[DataFrame, str]:
+        path = work_folder(spark, "edges")
+        rows.distinct().write.parquet(path)
+        return spark.read.schema(rows.schema).parquet(path), path
+
+    edges, path = written(edges.filter(F.col("a") != F.col("b")).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
     before = None
     while True:
-        edges = stored(_towards_smallest(_towards_smallest(edges, True).distinct(), False).distinct(), "edges")
+        last = path
+        edges, path = written(_towards_smallest(_towards_smallest(edges, True).distinct(), False))
+        remove_folder(last)
         now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if now == before:
             roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()

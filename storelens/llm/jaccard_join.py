@@ -46,6 +46,8 @@ SIMILARITY = 85
 SKETCH_BITS, COUNT_BITS = 28, 22
 #: Nodes that a task compares with each other.
 GROUP = 3000
+#: Candidates that are looked up by broadcast, at most (about 80 MB); more are joined by shuffle.
+BROADCAST_NODES = 1_000_000
 #: Bins over which the spread of two sets is compared.
 BINS = 128
 
@@ -112,10 +114,22 @@ def prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def candidate_groups(sets: DataFrame) -> DataFrame:
-    """``node`` and ``component`` of nodes that are tied by shared prefix shingles."""
+    """``node`` and ``component`` of nodes that are tied by shared prefix shingles.
+
+    A shingle ties its nodes to the first of them. Each node then takes the
+    smallest of the nodes it is tied to as its label. Near copies nearly all
+    have the same label, so few different edges between labels remain for the
+    search for components, however large a group of copies is.
+    """
     postings = sets.select("node", F.explode("prefix").alias("shingle")).distinct()
     first = postings.groupBy("shingle").agg(F.min("node").alias("first"), F.count("*").alias("n")).filter(F.col("n") > 1)
-    return connected_components(postings.join(first, "shingle").select(F.col("node").alias("a"), F.col("first").alias("b")))
+    ties = postings.join(first, "shingle").groupBy("node").agg(F.min("first").alias("label"), F.collect_set("first").alias("firsts"))
+    ties = stored(ties, "ties")
+    labels = ties.select(F.col("node").alias("first"), F.col("label").alias("b"))
+    edges = ties.select(F.col("label").alias("a"), F.explode("firsts").alias("first")).distinct().join(labels, "first").select("a", "b")
+    found = connected_components(edges)
+    return ties.select("node", "label").join(found.withColumnRenamed("node", "label"), "label", "left").select(
+        "node", F.coalesce("component", "label").alias("component"))
 
 
 class _Joined:
@@ -197,7 +211,10 @@ def linked_nodes(docs: DataFrame, sets: DataFrame, groups: DataFrame, size: int,
             found = pa.array([s.tobytes() for s in shingle_sets(as_bytes(batch.column(0)), size)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(1), batch.column(2), found], ["id", "tag", "shingles"])
 
-    texts = docs.join(members.select("id", "tag").distinct(), ["id", "tag"], "left_semi").dropDuplicates(["id", "tag"])
+    wanted = members.select("id", "tag").distinct()
+    if members.count() <= BROADCAST_NODES:  # then only the candidates' texts are shuffled
+        wanted = F.broadcast(wanted)
+    texts = docs.join(wanted, ["id", "tag"], "left_semi").dropDuplicates(["id", "tag"])
     found = texts.select("text", "id", "tag").mapInArrow(shingles, "id long, tag long, shingles binary")
 
     def compare(table: pa.Table) -> pa.Table:

@@ -21,6 +21,12 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{rest}")
 
 
+def remove_folder(uri: str) -> None:
+    """Delete a folder of intermediate files that this run wrote and no longer reads."""
+    system, path = open_folder(uri)
+    system.delete_dir(path)
+
+
 def publish(uri: str, write: Callable) -> int:
     """Write a file under a passing name and move it into place, so that repeated attempts leave one whole file."""
     system, path = open_folder(uri)
