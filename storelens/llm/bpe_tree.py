@@ -40,7 +40,7 @@ WINDOW_CHARS = 48
 #: Bytes at the start of an encoded piece whose tokens can depend on what stands before it ("'re" and the like).
 UNSURE_BYTES = 3
 #: Memory, in bytes, for the words that a worker remembers while it encodes.
-REMEMBERED_BYTES = 20_000_000
+REMEMBERED_BYTES = 60_000_000
 #: What the entry of a word takes besides its text and tokens.
 ENTRY_BYTES = 200
 
@@ -59,12 +59,13 @@ class WordEncoder:
         names = [self.tokenizer.id_to_token(i) or "" for i in range(size)]
         #: bytes of normalised text that each token stands for
         self.lengths = np.array([len(n if i in added else n.removesuffix("</w>")) for i, n in enumerate(names)], np.int64)
-        self.known: dict[bytes, bytes] = {}
-        self.held = 0
+        self.forget()
 
     def forget(self) -> None:
         """Give the memory of the words seen back."""
-        self.known, self.held = {}, 0
+        self.known: dict[bytes, bytes] = {}
+        self.before: dict[bytes, bytes] = {}  # known until half of the memory was full; words still in use move over
+        self.held = 0
 
     def encode(self, text: bytes) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
@@ -74,13 +75,15 @@ class WordEncoder:
             return b"".join([known[w] for w in words])
         except KeyError:
             pass
-        new = list({w for w in words if w not in known})
-        found = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
+        missing = {w for w in words if w not in known}
+        known.update((w, self.before[w]) for w in missing if w in self.before)
+        new = [w for w in missing if w not in known]
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
         known.update(zip(new, (np.array(f.ids, "<u4").tobytes() for f in found)))
-        self.held += sum(len(w) + len(known[w]) + ENTRY_BYTES for w in new)
+        self.held += sum(len(w) + len(known[w]) + ENTRY_BYTES for w in missing)
         ids = b"".join([known[w] for w in words])
-        if self.held > REMEMBERED_BYTES:
-            self.forget()
+        if self.held > REMEMBERED_BYTES // 2:
+            self.known, self.before, self.held = {}, known, 0
         return ids
 
     def decode(self, ids: bytes) -> bytes:

@@ -133,7 +133,7 @@ def word_block(texts: Iterable[bytes | None], lower: bool = False) -> WordBlock:
     return WordBlock(data, start, end, np.searchsorted(np.cumsum(lengths), start, side="right"), hashes)
 
 
-def slices(texts: list[bytes | None], limit: int = 1 << 20) -> Iterator[tuple[int, int]]:
+def slices(texts: list[bytes | None], limit: int = 1 << 18) -> Iterator[tuple[int, int]]:
     """Ranges of consecutive texts of at most ``limit`` bytes; a longer text stands alone."""
     low = size = 0
     for i, text in enumerate(texts):
