@@ -78,14 +78,30 @@ class WordEncoder:
         missing = {w for w in words if w not in known}
         known.update((w, self.before[w]) for w in missing if w in self.before)
         new = [w for w in missing if w not in known]
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        known.update(zip(new, (np.array(f.ids, "<u4").tobytes() for f in found)))
+        known.update(zip(new, self._encode_words(new)))
         self.held += sum(len(w) + len(known[w]) + ENTRY_BYTES for w in missing)
         ids = b"".join([known[w] for w in words])
         if self.held > REMEMBERED_BYTES // 2:
             self.known, self.before, self.held = {}, known, 0
         return ids
 
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Token ids of each word.
+
+        All words are encoded as one text and cut apart at their lengths. That
+        needs words that keep their length when they are normalised, and a token
+        that ends where each word does; otherwise words are encoded one by one.
+        """
+        texts = [w.decode() for w in words]
+        if all(t.isascii() or (unicodedata.is_normalized("NFC", t) and len(t.lower().encode()) == len(w)) for t, w in zip(texts, words)):
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(texts)], add_special_tokens=False)[0].ids, "<u4")
+            token_ends, word_ends = np.cumsum(self.lengths[ids]), np.cumsum([len(w) for w in words])
+            cuts = np.searchsorted(token_ends, word_ends) + 1
+            if len(ids) and cuts[-1] == len(ids) and (token_ends[cuts - 1] == word_ends).all():
+                whole, places = ids.tobytes(), [0, *(4 * cuts).tolist()]
+                return [whole[a:b] for a, b in zip(places, places[1:])]
+        return [np.array(f.ids, "<u4").tobytes() for f in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def decode(self, ids: bytes) -> bytes:
         """The decoded text in UTF-8; these vocabularies put one space between tokens."""
         return b" ".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
