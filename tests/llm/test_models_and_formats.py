@@ -41,6 +41,18 @@ def test_pieces_join_to_the_whole_encoding():
         assert joined.tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_remembered_words_stay_within_their_memory(monkeypatch):
+    monkeypatch.setattr(bpe_tree, "REMEMBERED_BYTES", 40_000)
+    words = bpe_tree.WordEncoder(bpe_tree.vocabulary_path())
+    for k in range(300):
+        text = f"the same words and w{k} é{k} İ{k} \x1c{k}'s"
+        assert np.frombuffer(words.encode(text.encode()), "<u4").tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+        held = sum(len(w) + len(ids) + bpe_tree.ENTRY_BYTES for known in (words.known, words.before) for w, ids in known.items())
+        assert held <= bpe_tree.REMEMBERED_BYTES + 8 * bpe_tree.ENTRY_BYTES
+    words.forget()
+    assert not words.known and not words.before
+
+
 def test_archives_store_equal_pages_once(spark, scratch):
     page = "<p>\r\n\r\nWARC/1.1 é</p>" * 20
     pages = [(5, "u", page), (2, "u\r\nv", page), (9, None, page), (1, "u", "short"), (3, "u", "short"), (None, "u", None), (4, "u", "y" * 3_000_000)]
