@@ -75,21 +75,17 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash base's powers and their inverses modulo 2**64, grown on demand."""
-    have = _POWERS.get("size", 0)
-    if n > have:
-        size = max(n, 2 * have, 1 << 16)
-        inverse = np.uint64(pow(int(_MULTIPLIER), -1, 2**64))
-        for name, base in (("up", _MULTIPLIER), ("down", inverse)):
-            steps = np.full(size, base, np.uint64)
-            steps[0] = 1
-            _POWERS[name] = np.multiply.accumulate(steps)
-        _POWERS["size"] = size
-    return _POWERS["up"], _POWERS["down"]
-
-
-_POWERS: dict = {}
+def _powers(base: int) -> np.ndarray:
+    """The powers of ``base`` modulo 2**64 that a piece of text needs."""
+    steps = np.full(PIECE + 1, base, np.uint64)
+    steps[0] = 1
+    return np.multiply.accumulate(steps)
+
+
+#: Bytes of text whose hash sums are held at once.
+PIECE = 1 << 16
+_INVERSE = pow(int(_MULTIPLIER), -1, 2**64)
+_UP, _DOWN = _powers(int(_MULTIPLIER)), _powers(_INVERSE)
 _BYTE_VALUES = _mixed(np.arange(1, 257, dtype=np.uint64) * _MULTIPLIER)
 _IS_SPACE = np.isin(np.arange(256, dtype=np.uint8), np.frombuffer(WHITE_SPACE, np.uint8))
 
@@ -126,13 +122,30 @@ def word_block(texts: Iterable[bytes | None], lower: bool = False) -> WordBlock:
     space = _IS_SPACE[data]
     edges = np.flatnonzero(np.diff(space, prepend=True))
     start, end = edges[0::2], edges[1::2]
-    up, down = _powers(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * up[:len(data)], out=sums[1:])
-    hashes = _mixed((sums[end] - sums[start]) * down[start])
+    sums, shift = _sums_at(data, edges)
+    hashes = _mixed((sums[1::2] - sums[0::2]) * shift[0::2])
     return WordBlock(data, start, end, np.searchsorted(np.cumsum(lengths), start, side="right"), hashes)
 
 
+def _sums_at(data: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The polynomial hash of all bytes before each place, and what moves a difference of two such sums to the front.
+
+    Works through the bytes a piece at a time, so a very long text or word needs no more memory than its words do.
+    """
+    sums, shift = np.empty(len(places), np.uint64), np.empty(len(places), np.uint64)
+    bounds = np.searchsorted(places, np.arange(0, len(data) + PIECE, PIECE))
+    before, inner = 0, np.zeros(PIECE + 1, np.uint64)
+    for k, (low, high) in enumerate(zip(bounds[:-1], bounds[1:])):
+        piece = data[k * PIECE:(k + 1) * PIECE]
+        up, down = (np.uint64(pow(base, k * PIECE, 2**64)) for base in (int(_MULTIPLIER), _INVERSE))
+        np.cumsum(_BYTE_VALUES[piece] * _UP[:len(piece)], out=inner[1:len(piece) + 1])
+        at = places[low:high] - k * PIECE
+        sums[low:high] = inner[at] * up + np.uint64(before)
+        shift[low:high] = _DOWN[at] * down
+        before = (before + int(inner[len(piece)]) * int(up)) % 2**64
+    return sums, shift
+
+
 def slices(texts: list[bytes | None], limit: int = 1 << 18) -> Iterator[tuple[int, int]]:
     """Ranges of consecutive texts of at most ``limit`` bytes; a longer text stands alone."""
     low = size = 0

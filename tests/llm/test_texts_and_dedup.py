@@ -7,7 +7,7 @@ import pytest
 
 import corpus_pipeline
 from storelens.llm import components, jaccard_join, line_dedup, repeated_spans
-from storelens.llm.texts import word_block
+from storelens.llm.texts import PIECE, word_block
 
 WORDS = [f"w{i}" for i in range(400)] + ["É", "ß", "The", "the"]
 
@@ -41,6 +41,13 @@ def test_word_hashes_depend_on_words_only():
     assert len(block.windows(2)[0]) == 4 and len(np.unique(block.windows(2)[1])) == 4
 
 
+@pytest.mark.parametrize("before", [0, PIECE - 3, PIECE, 2 * PIECE + 1])
+def test_words_of_long_texts_hash_as_they_do_alone(before):
+    long_word = b"xyz" * PIECE
+    block = word_block([b" " * before + b"straddle " + long_word + b" end"])
+    assert block.hash.tolist() == [word_block([w]).hash[0] for w in (b"straddle", long_word, b"end")]
+
+
 def test_lines_shared_by_many_documents_stay_in_the_last(docs):
     rows = {r.doc_id: r for r in line_dedup.dedup_lines(docs).collect() if r.doc_id is not None}
     for doc in range(10, 16):
