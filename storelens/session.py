@@ -22,6 +22,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # rows go to Python a few megabytes at a time; the default counts rows, however long their texts are
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # lets text decoding use the JVM's Windows-1252 charset, which vendor exports made on Windows are in
     "spark.sql.legacy.javaCharsets": "true",
 }
