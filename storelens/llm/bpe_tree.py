@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from storelens.llm.texts import as_bytes, document_keys, read_table
@@ -223,16 +224,16 @@ def _long_encodings(docs: DataFrame, path: str, size: int) -> DataFrame:
     return encoded.groupBy("id", "tag").applyInArrow(join, "id long, tag long, ids binary")
 
 
-def encode_documents(docs: DataFrame, path: str, size: int = PIECE_CHARS) -> DataFrame:
-    """``doc_id`` and ``ids`` (little-endian unsigned 32-bit integers) of every document."""
-    keyed = document_keys(docs)
+def encode_documents(docs: DataFrame, path: str, size: int = PIECE_CHARS, others: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, the columns ``others`` and ``ids`` (little-endian unsigned 32-bit integers) of every document."""
+    keyed = document_keys(docs, *others)
+    kept = docs.select("doc_id", *others)
     is_long = F.coalesce(F.length("text") > size, F.lit(False))
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    short = keyed.filter(~is_long).select("doc_id", "text").mapInArrow(
-        _encode_column(path, 1, [(0, "doc_id")]), f"doc_id {kind}, ids binary")
+    short = keyed.filter(~is_long).select(*kept.columns, "text").mapInArrow(
+        _encode_column(path, len(kept.columns), list(enumerate(kept.columns))), T.StructType([*kept.schema, T.StructField("ids", T.BinaryType())]))
     long_docs = keyed.filter(is_long)
-    joined = long_docs.select("doc_id", "id", "tag").join(_long_encodings(long_docs, path, size), ["id", "tag"])
-    return short.unionByName(joined.select("doc_id", "ids"))
+    joined = long_docs.select(*kept.columns, "id", "tag").join(_long_encodings(long_docs, path, size), ["id", "tag"])
+    return short.unionByName(joined.select(*kept.columns, "ids"))
 
 
 def decode_documents(encoded: DataFrame, path: str) -> DataFrame:

@@ -19,13 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storelens.llm.texts import as_bytes, held_out, read_table, slices
+from storelens.llm.texts import as_bytes, free_name, held_out, read_table, slices
 
 #: Label of texts in no language.
 UNDETERMINED = "und"
 #: Documents to learn from, per language, and random segments taken from each.
 SAMPLE_PER_LANGUAGE = 400
 SEGMENTS_PER_DOCUMENT = 6
+#: Pattern of a letter in any script.
+LETTER = r"\p{L}"
 #: Bytes that the network reads at a stretch.
 SEGMENT = 64
 #: Numbers that the network carries along in each direction.
@@ -132,7 +134,8 @@ class LanguageNetwork:
         traces: tuple = ([], [])
         found, states = self.probabilities(data, traces)
         found[:, labels, np.arange(len(labels))] -= 1
-        found /= data.size
+        found *= (data != 0)[:, None]
+        found /= max(1, np.count_nonzero(data))
         of_states = self.output @ found
         return [*self.ahead.gradients(data, traces[0], of_states[:, :STATE]),
                 *self.back.gradients(data[::-1], traces[1], of_states[::-1, STATE:]),
@@ -169,8 +172,12 @@ class LanguageNetwork:
 
 
 def fit_network(docs: DataFrame) -> LanguageNetwork | None:
-    """Train on documents that name their language and are not held out; None if there are none."""
-    known = docs.select("doc_id", "lang").filter(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
+    """Train on documents that name their language and are not held out; None if there are none.
+
+    Only texts with a letter are picked. Segments of short ones are padded with zero bytes, which count for nothing.
+    """
+    known = docs.filter(F.col("text").rlike(LETTER) & F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
+    known = known.select("doc_id", "lang")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     sample = known.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= SAMPLE_PER_LANGUAGE)
     sample = sample.select("doc_id", F.col("lang").alias("label")).dropDuplicates(["doc_id"])
@@ -186,7 +193,7 @@ def fit_network(docs: DataFrame) -> LanguageNetwork | None:
     # the sample is bounded per language, so it can be broadcast
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(sample), "doc_id").select("doc_id", "label", "text")
     rows = texts.mapInArrow(cut, "doc_id long, label string, segment binary").toArrow().to_pylist()
-    rows = sorted(((r["doc_id"], r["label"], r["segment"]) for r in rows if len(r["segment"]) == SEGMENT))
+    rows = sorted((r["doc_id"], r["label"], r["segment"].ljust(SEGMENT, b"\0")) for r in rows if r["segment"])
     if not rows:
         return None
     languages = sorted({label for _, label, _ in rows})
@@ -197,7 +204,7 @@ def fit_network(docs: DataFrame) -> LanguageNetwork | None:
 
 
 def label_languages(docs: DataFrame, network: LanguageNetwork | None) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` in a struct ``language``."""
+    """``docs`` with ``lang_pred`` and ``score`` in a struct ``language`` (``free_name`` if ``docs`` has such a column)."""
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
     def label(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -211,7 +218,7 @@ def label_languages(docs: DataFrame, network: LanguageNetwork | None) -> DataFra
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
     predict = F.arrow_udf(label, "lang_pred string, score double")
-    return docs.withColumn("language", predict("text", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))))
+    return docs.withColumn(free_name(docs, "language"), predict("text", F.coalesce(F.col("text").rlike(LETTER), F.lit(False))))
 
 
 def languages_job(spark: SparkSession, folder: str) -> DataFrame:

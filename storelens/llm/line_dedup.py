@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storelens.llm.shared_files import open_folder, publish
-from storelens.llm.texts import NO_ID, WHITE_SPACE, as_bytes, read_table, stored, work_folder
+from storelens.llm.texts import NO_ID, WHITE_SPACE, as_bytes, free_name, read_table, stored, work_folder
 
 MIN_CHARS = 40
 MIN_DOCUMENTS = 5
@@ -207,7 +207,7 @@ class Shards:
 def dedup_lines(docs: DataFrame) -> DataFrame:
     """All columns of ``docs`` with repeated lines taken out of ``text``.
 
-    ``n_lines`` (before) and ``n_dropped`` are added in a struct ``line_dedup``.
+    ``n_lines`` (before) and ``n_dropped`` are added in a struct ``line_dedup`` (``free_name`` if ``docs`` has such a column).
     """
     folder = work_folder(docs.sparkSession, "line-shards")
     count = build_shards(repeated_lines(docs), folder)
@@ -236,7 +236,7 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
                            T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())])
     cleaned = packed.mapInArrow(clean, schema)
     columns = [F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns]
-    return cleaned.select(*columns, F.struct("n_lines", "n_dropped").alias("line_dedup"))
+    return cleaned.select(*columns, F.struct("n_lines", "n_dropped").alias(free_name(docs, "line_dedup")))
 
 
 def line_dedup_job(spark: SparkSession, folder: str) -> DataFrame:

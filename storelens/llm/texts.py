@@ -45,6 +45,14 @@ def document_keys(docs: DataFrame, *others: str) -> DataFrame:
     )
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, or with underscores after it where ``docs`` already has such a column."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document belongs to the fifth that no model learns from."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))

@@ -151,3 +151,16 @@ def test_models_without_anything_to_learn_from(spark, odd_docs):
     labels = spark.createDataFrame([], "doc_id long, quality long")
     model = quality_neighbours.fit_neighbours(odd_docs, labels)
     assert {r.score for r in quality_neighbours.score_quality(odd_docs, model).collect()} == {0.5}
+
+
+def test_languages_of_short_texts_are_learned(spark):
+    # made-up texts: French ones are all shorter than a segment
+    english, french = "the quick fox went with the others and then they thought of this".split(), "où est la forêt près du château déjà là".split()
+    rng = random.Random(2)
+    rows = [(k, " ".join(rng.choices(english, k=60)), "en") for k in range(100)]
+    rows += [(k, " ".join(rng.choices(french, k=6)), "fr") for k in range(100, 200)] + [(200, None, "de"), (201, " 12 ", "de")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    network = language_gru.fit_network(docs)
+    assert network.languages == ["en", "fr"]
+    found = language_gru.label_languages(docs, network).filter("lang != 'de'")
+    assert found.selectExpr("avg(int(lang = language.lang_pred))").first()[0] > 0.95

@@ -139,3 +139,17 @@ def test_empty_tables(spark):
     assert line_dedup.dedup_lines(none).count() == 0
     assert repeated_spans.remove_repeated_spans(none, bits=16).count() == 0
     assert jaccard_join.similar_documents(none).count() == 0
+
+
+def test_stages_keep_columns_named_like_their_own(spark):
+    # made-up texts with columns that the operators' results are also named after
+    rng = random.Random(8)
+    rows = [(k, some_text(rng, 80), "en", f"mine {k}", f"line {k}", k) for k in range(12)] + [(None, "the end " * 9000, "en", None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, language string, line_dedup string, n_tokens long")
+    kept = corpus_pipeline.drop_shared_lines(spark, corpus_pipeline.keep_known_languages(spark, docs, ""), "")
+    assert kept.columns == docs.columns
+    assert {(r.doc_id, r.language, r.line_dedup) for r in kept.collect()} == {(r[0], r[3], r[4]) for r in rows}
+    tokens = corpus_pipeline.encode_texts(spark, kept, "")
+    assert tokens.columns == ["doc_id", "lang", "language", "line_dedup", "n_tokens", "n_tokens_", "ids"]
+    assert {(r.doc_id, r.language, r.n_tokens) for r in tokens.collect()} == {(r[0], r[3], r[5]) for r in rows}
+    assert tokens.filter("n_tokens_ > 0 and octet_length(ids) = 4 * n_tokens_").count() == len(rows)
