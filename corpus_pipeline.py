@@ -7,7 +7,8 @@
 5. ``tokens``: the texts become token ids.
 
 A stage takes the session, the documents and the folder of the corpus tables,
-and returns documents with the same columns; the last one adds tokens. Each
+and returns documents with the same columns; the last one puts tokens in place
+of the text. Each
 stage's result is written to the folder that all executors share, so a lost
 executor costs one stage's work at most.
 """
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm import bpe_tree, decontaminate, jaccard_join, language_gru, line_dedup
-from storelens.llm.texts import read_table, stored
+from storelens.llm.texts import free_name, read_table, stored
 from storelens.session import apply_settings
 
 #: Probability that a document's language must reach; even a guess between five languages is above it.
@@ -31,7 +32,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Drop documents without letters and those that the language network cannot place."""
     apply_settings(spark)
     labelled = language_gru.label_languages(docs, language_gru.fit_network(docs))
-    placed = (F.col("language.lang_pred") != language_gru.UNDETERMINED) & (F.col("language.score") >= LEAST_SURE)
+    found = F.col(free_name(docs, "language"))
+    placed = (found["lang_pred"] != language_gru.UNDETERMINED) & (found["score"] >= LEAST_SURE)
     return labelled.filter(placed).select(*docs.columns)
 
 
@@ -54,10 +56,13 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document, as little-endian unsigned 32-bit integers, and their number."""
+    """Every document's other columns, its number of tokens, and their ids as little-endian unsigned 32-bit integers."""
     apply_settings(spark)
-    encoded = bpe_tree.encode_documents(docs.select("doc_id", "text"), bpe_tree.vocabulary_path())
-    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
+    others = [c for c in docs.columns if c != "text"]
+    packed = docs.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in others)).alias("row"))
+    encoded = bpe_tree.encode_documents(packed, bpe_tree.vocabulary_path(), others=("row",))
+    n_tokens = (F.octet_length("ids") / 4).cast("long").alias(free_name(docs, "n_tokens"))
+    return encoded.select(*(F.col("row")[c].alias(c) for c in others), n_tokens, F.col("ids").alias(free_name(docs, "ids")))
 
 
 STAGES = [
