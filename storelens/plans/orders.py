@@ -61,9 +61,9 @@ def _text_or(*cols):
 # Storefront
 
 
-def latest_storefront_orders(orders: DataFrame) -> DataFrame:
-    """The latest document per order: greatest ``updated_at``, then ``record_id``."""
-    return latest_per_key(orders, ["order_gid"], ["updated_at", "record_id"])
+def latest_storefront_orders(orders: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The latest document per order (greatest ``updated_at``, then ``record_id``), carrying ``columns`` (default all)."""
+    return latest_per_key(orders, ["order_gid"], ["updated_at", "record_id"], columns=columns)
 
 
 def _storefront_lines(latest: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -451,8 +451,9 @@ def new_customer_share(latest: DataFrame) -> DataFrame:
     creation time, then order name), ``returning`` when the customer ordered
     before, and ``unclassified`` for guest checkouts. A customer's first
     order is a ``min_by`` aggregate, reduced per task before the shuffle, and
-    meets the orders in an equi-join on the customer id; guests never enter
-    that join. Shares divide by the channel-month's orders.
+    meets the orders in an equi-join on the customer id. Guests have a key of
+    their own there, so they spread over all tasks and match nothing. Shares
+    divide by the channel-month's orders.
     """
     orders = latest.select(
         F.col("order_name").alias("order_id"), numeric_tail("customer_gid").alias("customer_id"),
@@ -466,7 +467,8 @@ def new_customer_share(latest: DataFrame) -> DataFrame:
         .when(F.col("order_id") == F.col("first_order_id"), F.lit("new"))
         .otherwise(F.lit("returning"))
     )
-    tagged = orders.join(firsts, "customer_id", "left").select(
+    buyer = F.coalesce("customer_id", F.concat(F.lit("guest "), "order_id"))
+    tagged = orders.withColumn("buyer", buyer).join(firsts.withColumnRenamed("customer_id", "buyer"), "buyer", "left").select(
         month_start(utc_date("created_at")).alias("month"), "channel", kind.alias("kind")
     )
 
@@ -486,8 +488,8 @@ def new_customer_share(latest: DataFrame) -> DataFrame:
 # Jobs over a landing folder
 
 
-def _latest_shop(spark: SparkSession, landing: str) -> DataFrame:
-    return latest_storefront_orders(read_landed(spark, landing, "storefront_orders"))
+def _latest_shop(spark: SparkSession, landing: str, columns: Sequence[str] | None = None) -> DataFrame:
+    return latest_storefront_orders(read_landed(spark, landing, "storefront_orders"), columns)
 
 
 def storefront_order_lines_job(spark: SparkSession, landing: str) -> DataFrame:
@@ -499,7 +501,7 @@ def storefront_discounts_job(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def storefront_order_customers_job(spark: SparkSession, landing: str) -> DataFrame:
-    return storefront_order_customers(_latest_shop(spark, landing))
+    return storefront_order_customers(_latest_shop(spark, landing, ["order_name", "customer_gid", "created_at"]))
 
 
 def tiktok_order_lines_job(spark: SparkSession, landing: str) -> DataFrame:
@@ -528,7 +530,7 @@ def customer_value_job(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def new_customer_share_job(spark: SparkSession, landing: str) -> DataFrame:
-    return new_customer_share(_latest_shop(spark, landing))
+    return new_customer_share(_latest_shop(spark, landing, ["order_name", "customer_gid", "created_at", "source_name"]))
 
 
 def cohort_retention_job(spark: SparkSession, landing: str) -> DataFrame:

@@ -85,3 +85,9 @@ def test_order_totals_equal_folded_lines(spark, odd):
                                                       F.sum("total").alias("t"))
 
     assert _same(per_order(orders.order_totals(shop, market)), per_order(orders.all_order_lines(shop, market)))
+
+
+@pytest.mark.parametrize("job", [orders.storefront_order_customers_job, orders.new_customer_share_job])
+def test_customer_reports_do_not_read_line_items(spark, data_root, job):
+    plan = job(spark, str(data_root / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "customer_gid" in plan and "line_items" not in plan
