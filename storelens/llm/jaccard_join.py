@@ -6,9 +6,15 @@ order of all shingles. With the rarest first, few documents share one:
 1. Tasks count shingles in sketches that are merged: one tells which occur
    once in the corpus, a smaller one about how often the others do. Together
    they give the order, without a shuffle of all shingles.
-2. Each document lists the first shingles of its set (its prefix), without
-   those that occur once. Documents with equal sets are one node. Nodes that
-   share a prefix shingle fall into one candidate group.
+2. Large sets are split by hash into parts of a few hundred shingles; of two
+   similar sets, at least one pair of parts is as similar. Each document lists
+   the first shingles of each part (its prefix), without those that occur
+   once. Documents with equal sets are one node. Nodes that share a prefix
+   shingle are tied if the outlines of these parts, which count shingles in a
+   few bins, are near enough for similar sets. So a passage that unlike
+   documents share does not chain them, also where the sketches of a large
+   corpus are full and no longer tell rare shingles from others. Tied nodes
+   fall into one candidate group.
 3. Each node's set is sent to its group once. There, the join looks up
    prefixes in an index, drops pairs by length, by position of the first
    shared shingle and by how the rest of the sets spreads over bins, and
@@ -31,7 +37,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelens.llm.components import connected_components
@@ -50,6 +56,10 @@ GROUP = 3000
 BROADCAST_NODES = 1_000_000
 #: Bins over which the spread of two sets is compared.
 BINS = 128
+#: Shingles of a part of a set, at most on average.
+PART = 512
+#: Difference of two bins of an outline, which keep the last four bits of a count.
+_APART = np.minimum(np.arange(16), 16 - np.arange(16)).astype(np.uint8)
 
 
 def shingle_sets(texts: list[bytes | None], size: int = SHINGLE) -> Iterator[np.ndarray]:
@@ -87,43 +97,118 @@ def _node(own: np.ndarray) -> bytes:
     return hashlib.blake2b(own.tobytes(), digest_size=16).digest()
 
 
+def outline(own: np.ndarray) -> bytes:
+    """How many shingles of a set fall into each bin, in four bits a bin."""
+    counts = np.bincount((own % np.uint64(BINS)).astype(np.int64), minlength=BINS).astype(np.uint8) & 15
+    return (counts[::2] << 4 | counts[1::2]).tobytes()
+
+
+def parts_of(own: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Which shingles of a set are in each of its parts, and by how many splits in four these came about.
+
+    Two similar sets are both split as often as the larger one needs, so a set
+    near a limit is also split as often as a larger one would be.
+    """
+    needed = {0 if n <= PART else (int(-(-n // PART) - 1).bit_length() + 1) // 2 for n in (len(own), 100 * len(own) // percent)}
+    for splits in sorted(needed):
+        part = own >> np.uint64(8) & np.uint64(4**splits - 1)
+        order = np.argsort(part, kind="stable")
+        yield from ((splits, rows) for rows in np.split(order, np.flatnonzero(np.diff(part[order])) + 1))
+
+
 def prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per document its node, its number of shingles, and those shingles of its prefix that others may share."""
+    """Per part of each document, from 0, its number of shingles and outline, and those shingles of its prefix that others may share.
+
+    ``node`` and ``n_shingles`` describe the whole document. A shingle's last bits tell how often its set was split.
+    """
     plane, counts = merged_sketch(docs, SKETCH_BITS, partial(_all_shingles, size=size), COUNT_BITS)
     shared = docs.sparkSession.sparkContext.broadcast((plane, np.log2(counts + 1).astype(np.uint8)))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         plane, levels = shared.value
         for batch in batches:
-            nodes, sizes, chosen = [], [], []
-            for own in shingle_sets(as_bytes(batch.column(1)), size):
+            rows, nodes, sizes, parts, part_sizes, outlines, chosen = [], [], [], [], [], [], []
+            for row, own in enumerate(shingle_sets(as_bytes(batch.column(1)), size)):
                 repeated = is_repeated(plane, own, SKETCH_BITS)
                 level = levels[own >> np.uint64(64 - COUNT_BITS)] + np.uint8(1)
                 level[~repeated] = 0
-                order = np.lexsort((own, level))[:prefix_length(len(own), percent)] if len(own) else []
-                nodes.append(_node(own))
-                sizes.append(len(own))
-                chosen.append(own[order][repeated[order]].view(np.int64) if len(own) else [])
+                node = _node(own)
+                for part, (splits, inside) in enumerate(parts_of(own, percent)):
+                    order = inside[np.lexsort((own[inside], level[inside]))[:prefix_length(len(inside), percent)]] if len(own) else inside
+                    rows.append(row)
+                    nodes.append(node)
+                    sizes.append(len(own))
+                    parts.append(part)
+                    part_sizes.append(len(inside))
+                    outlines.append(outline(own[inside]))
+                    chosen.append((own[order][repeated[order]] & ~np.uint64(15) | np.uint64(splits)).view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), batch.column(3), pa.array(nodes, pa.binary()), pa.array(sizes, pa.int64()),
-                 pa.array(chosen, pa.list_(pa.int64()))], ["doc_id", "id", "tag", "node", "n_shingles", "prefix"])
+                [*(batch.column(k).take(pa.array(rows, pa.int64())) for k in (0, 2, 3)), pa.array(nodes, pa.binary()), pa.array(sizes, pa.int64()),
+                 pa.array(parts, pa.int64()), pa.array(part_sizes, pa.int64()), pa.array(outlines, pa.binary()), pa.array(chosen, pa.list_(pa.int64()))],
+                ["doc_id", "id", "tag", "node", "n_shingles", "part", "size", "outline", "prefix"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text", "id", "tag").mapInArrow(
-        choose, f"doc_id {kind}, id long, tag long, node binary, n_shingles long, prefix array<long>")
+        choose, f"doc_id {kind}, id long, tag long, node binary, n_shingles long, part long, size long, outline binary, prefix array<long>")
+
+
+def near_outlines(shingle: np.ndarray, size: np.ndarray, outlines: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ties, as members and their leaders, that connect all similar sets which share a shingle, and all rows that lead.
+
+    Rows are sorted by shingle.
+    The outlines of two sets differ by no more than the sets do, and so do their sizes. The first set
+    of a shingle leads. Sets very near to it are done; of the others, the first
+    leads next. A set is tied to every leader whose done sets may be similar.
+    """
+    bins = np.stack([outlines >> 4, outlines & 15], axis=1)
+    most = (100 - percent) / percent * size  # by how many shingles a similar set can differ
+    members, leaders, leads, left = [], [], [], np.arange(len(shingle))
+    while len(left):
+        new = np.concatenate([[True], shingle[left][1:] != shingle[left][:-1]])
+        leads.append(left[new])
+        leader = left[new][np.cumsum(new) - 1]
+        apart = _APART[(bins[left] - bins[leader]) & 15].sum(axis=(1, 2), dtype=np.int64)
+        apart = np.maximum(apart, np.abs(size[left] - size[leader]))
+        tied = (apart <= most[left] * (1 + 25 / percent) + 1) & (left != leader)
+        members.append(left[tied])
+        leaders.append(leader[tied])
+        left = left[(apart > most[left] / 4) & (left != leader)]
+    return tuple(np.concatenate([*found, np.empty(0, np.int64)]) for found in (members, leaders, leads))
+
+
+def tied_nodes(parts: DataFrame, percent: int) -> DataFrame:
+    """``node`` and ``first``, a node that leads it under a shared prefix shingle; leaders also lead themselves."""
+    listed = parts.filter(F.size("prefix") > 0)
+    postings = listed.select("node", "part", "prefix").dropDuplicates(["node", "part"]).select("node", "part", F.explode("prefix").alias("shingle"))
+    shared = postings.withColumn("n", F.count("*").over(Window.partitionBy("shingle"))).filter(F.col("n") > 1).drop("n")
+    # outlines travel with shared shingles only
+    outlines = listed.select("node", "part", "size", "outline").dropDuplicates(["node", "part"])
+    outlined = shared.join(outlines, ["node", "part"]).drop("part")
+
+    def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch]) if kept is None else pa.concat_tables([kept, pa.Table.from_batches([batch])])
+            shingle = table.column("shingle").to_numpy()
+            outlines = np.frombuffer(b"".join(table.column("outline").to_pylist()), np.uint8).reshape(-1, BINS // 2)
+            member, leader, leads = near_outlines(shingle, table.column("size").to_numpy(), outlines, percent)
+            ties = [table.column("node").take(pa.array(np.concatenate([rows, leader]))).combine_chunks() for rows in (member, leader)]
+            yield from pa.table(ties, ["node", "first"]).to_batches()
+            # the last shingle may go on in the next batch, where its leaders lead again
+            kept = table.take(pa.array(leads[shingle[leads] == shingle[-1]])) if len(shingle) else kept
+
+    return outlined.repartition("shingle").sortWithinPartitions("shingle", "node").mapInArrow(tie, "node binary, first binary")
 
 
-def candidate_groups(sets: DataFrame) -> DataFrame:
+def candidate_groups(parts: DataFrame, percent: int) -> DataFrame:
     """``node`` and ``component`` of nodes that are tied by shared prefix shingles.
 
-    A shingle ties its nodes to the first of them. Each node then takes the
-    smallest of the nodes it is tied to as its label. Near copies nearly all
-    have the same label, so few different edges between labels remain for the
-    search for components, however large a group of copies is.
+    Each node takes the smallest of the nodes it is tied to as its label. Near
+    copies nearly all have the same label, so few different edges between
+    labels remain for the search for components, however large a group of
+    copies is.
     """
-    postings = sets.select("node", F.explode("prefix").alias("shingle")).distinct()
-    first = postings.groupBy("shingle").agg(F.min("node").alias("first"), F.count("*").alias("n")).filter(F.col("n") > 1)
-    ties = postings.join(first, "shingle").groupBy("node").agg(F.min("first").alias("label"), F.collect_set("first").alias("firsts"))
+    ties = tied_nodes(parts, percent).groupBy("node").agg(F.min("first").alias("label"), F.collect_set("first").alias("firsts"))
     ties = stored(ties, "ties")
     labels = ties.select(F.col("node").alias("first"), F.col("label").alias("b"))
     edges = ties.select(F.col("label").alias("a"), F.explode("firsts").alias("first")).distinct().join(labels, "first").select("a", "b")
@@ -193,6 +278,8 @@ def similar_sets(sets: list[np.ndarray], block: np.ndarray, percent: int = SIMIL
             overlap = np.add.reduceat(present[theirs].astype(np.int64), begin)
             present[own] = False
             others = others[overlap >= needed]
+            # one link to each group that is connected already, or a large group would get a link for every pair
+            others = others[np.unique(joined.label[others], return_index=True)[1]]
             links += [(int(order[i]), int(order[j])) for j in others]
             joined.connect(i, others)
     return links
@@ -231,10 +318,11 @@ def linked_nodes(docs: DataFrame, sets: DataFrame, groups: DataFrame, size: int,
 def _grouped(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """``doc_id``, ``id``, ``tag``, ``n_shingles`` and ``label``, which documents with words share if links connect them."""
     keyed = document_keys(docs)
-    sets = stored(prefixes(keyed, size, percent), "shingle-sets")
-    links = linked_nodes(keyed, sets, candidate_groups(sets), size, percent)
+    parts = stored(prefixes(keyed, size, percent), "shingle-sets")
+    sets = parts.filter(F.col("part") == 0).select("doc_id", "id", "tag", "node", "n_shingles")
+    links = linked_nodes(keyed, sets, candidate_groups(parts, percent), size, percent)
     labels = connected_components(links)
-    return sets.drop("prefix").join(labels, "node", "left").withColumn("label", F.coalesce("component", "node"))
+    return sets.join(labels, "node", "left").withColumn("label", F.coalesce("component", "node"))
 
 
 def similar_documents(docs: DataFrame, size: int = SHINGLE, percent: int = SIMILARITY) -> DataFrame:

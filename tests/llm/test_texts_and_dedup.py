@@ -128,6 +128,28 @@ def test_similar_sets_match_all_pairs(seed):
     assert len(set(zip(component, found))) == len(set(component)) == len(set(found))
 
 
+def test_near_copies_get_few_links():
+    base = np.arange(1000, 1200, dtype=np.uint64)
+    copies = [np.sort(np.append(base, np.uint64(k))) for k in range(100)]
+    assert len(jaccard_join.similar_sets(copies, np.zeros(100))) == 99
+
+
+def test_a_shared_passage_chains_no_unlike_documents(spark, monkeypatch):
+    # made-up texts around one passage, short and long, each with copies that are more and less like it; the sketches are full
+    monkeypatch.setattr(jaccard_join, "SKETCH_BITS", 10)
+    monkeypatch.setattr(jaccard_join, "COUNT_BITS", 4)
+    passage, texts = [f"p{k}" for k in range(60)], []
+    for k, n in enumerate([200, 300, 440, 450, 500, 580, 900, 1700, 2100, 5000] * 2):
+        words = passage + [f"d{k}w{i}" for i in range(n)]
+        texts += [words, words[:int(len(words) * 0.87)], words[:int(len(words) * 0.87 * 0.83)]]
+    docs = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(texts)], "doc_id long, text string")
+    parts = jaccard_join.prefixes(jaccard_join.document_keys(docs), 4, 85).cache()
+    sizes = jaccard_join.candidate_groups(parts, 85).groupBy("component").count().collect()
+    assert len(sizes) == 20 and max(r["count"] for r in sizes) <= 3
+    found = {r.doc_id: r.component_id for r in jaccard_join.similar_documents(docs).collect()}
+    assert found == {k: k - 1 if k % 3 == 1 else k for k in range(len(texts))}
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(60)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in components.connected_components(edges).collect()}
