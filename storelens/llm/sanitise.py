@@ -1,14 +1,14 @@
-"""Find personal data, and the words around it that give it away.
+"""Find personal data, and the words in the same text that give it away.
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers.
-Masking them is not enough when a name or place next to an address occurs
+Masking them is not enough when a name or place in a text with an address occurs
 nowhere else in the corpus: whoever reads the name knows the address. How much
 a term tells about an entity is measured over the whole corpus as their
 pointwise mutual information, as a share of all that there is to know about
 the entity. Terms above ``GENERALISE`` are replaced by their kind, and those
 that occur with the entity only are removed.
 
-Whole words within ``REACH`` characters of an entity are judged. Most entities
+All words of a text with an entity are judged, however far from it. Most entities
 occur once, so there is no least number of occurrences; instead, ``DOUBT`` draws
 what a term discloses towards what is known without it, the more so the fewer
 texts have the term. Copies of a text count once, so they are no evidence. Terms
@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from storelens.llm.texts import document_keys, read_table, stored
 
-REACH = 60
 GENERALISE = 0.9
 #: Texts' worth of doubt about what a term discloses.
 DOUBT = 0.25
@@ -42,6 +41,8 @@ KINDS = list(PATTERNS)
 #: Text without which a kind cannot occur.
 _NEEDED = {"email": "@", "ip": ".", "phone": "+"}
 _TERM = r"[\p{L}\p{N}]{3,}"
+#: Pieces of a text in which words are looked for; none ends within a word.
+_PIECE = r"(?s).{1,1000}+[\p{L}\p{N}]*+"
 _SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
@@ -84,59 +85,59 @@ def _found(kind: str, text: Column) -> Column:
 
 
 def find_entities(docs: DataFrame) -> DataFrame:
-    """Per document, the spans of each kind, and the terms near each entity."""
+    """Per document, the spans of each kind and, where there are any, the different ``entities`` and all other ``words``."""
     text = F.coalesce(F.col("text"), F.lit(""))
     found = document_keys(docs).select("doc_id", "id", "tag", text.alias("text"), *(_found(kind, text).alias(kind) for kind in KINDS))
-    near = F.flatten(F.array(*(F.transform(kind, lambda s: _surrounded(F.col("text"), s)) for kind in KINDS)))
-    return found.select("doc_id", "id", "tag", *KINDS, near.alias("near"))
+    spans = F.concat(*KINDS)
+    entities = F.array_distinct(F.transform(spans, lambda s: F.lower(s["value"])))
+    apart = F.filter(_words(F.col("text")), lambda w: ~F.exists(spans, lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))
+    return found.select("doc_id", "id", "tag", *KINDS, entities.alias("entities"), F.when(F.size(spans) > 0, apart).alias("words"))
 
 
-def _surrounded(text: Column, span: Column) -> Column:
-    """The entity, and the terms before and after it with their places."""
-    # one character beyond the reach shows which words are cut off there
-    low = F.greatest(span["start"] - REACH - 1, F.lit(0))
-    before, after = F.substring(text, low + 1, span["start"] - low), F.substring(text, span["end"] + 1, F.lit(REACH + 1))
+def _words(text: Column) -> Column:
+    """All terms of a text with their places."""
+    def placed(piece: Column) -> Column:
+        return F.transform(find_matches(piece["value"], _TERM), lambda s: F.struct(
+            (s["start"] + piece["start"]).alias("start"), (s["end"] + piece["start"]).alias("end"), F.lower(s["value"]).alias("term")))
 
-    def moved(spans: Column, by: Column) -> Column:
-        return F.transform(spans, lambda s: F.struct((s["start"] + by).alias("start"), (s["end"] + by).alias("end"), F.lower(s["value"]).alias("term")))
-
-    terms = F.concat(moved(find_matches(before, _TERM), low), moved(find_matches(after, _TERM), span["end"]))
-    whole = F.filter(terms, lambda t: (t["start"] >= span["start"] - REACH) & (t["end"] <= span["end"] + REACH))
-    return F.struct(F.lower(span["value"]).alias("entity"), whole.alias("terms"))
+    return F.flatten(F.transform(find_matches(text, _PIECE), placed))
 
 
 def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Entity and term where the term discloses the entity, and whether it occurs with that entity ``only``."""
-    near = found.select("tag", F.explode("near").alias("near")).select("tag", "near.*")
-    pairs = near.select("tag", "entity", F.explode("terms.term").alias("term"))
-    together = stored(pairs.groupBy("entity", "term").agg(F.count_distinct("tag").alias("n_both")), "terms-near-entities")
+    """Per text (``tag``), the terms that disclose one of its entities, and whether one occurs with that entity ``only``."""
+    texts = found.filter(F.size("entities") > 0).select("tag", "entities", F.array_distinct("words.term").alias("terms")).dropDuplicates(["tag"])
+    total = F.lit(float(max(found.agg(F.count_distinct("tag")).first()[0], 2)))
+    entities = texts.select("tag", F.explode("entities").alias("entity"))
+    entities = stored(entities.join(entities.groupBy("entity").agg(F.count("*").alias("n_entity")), "entity"), "entities-of-texts")
+    chance = F.least(F.col("n_entity") / total, F.lit(0.5))
+    # a term in more texts than this discloses nothing about the entity, even if it is in all of the entity's texts
+    most = (F.col("n_entity") + DOUBT * chance) / F.pow(chance, F.lit(1 - GENERALISE)) - DOUBT + 1e-6
+    limits = entities.groupBy("tag").agg(F.max(most).alias("most"), F.min(F.struct("n_entity", "entity")).alias("rarest"))
     # every task adds up its own words first, so the join sees each term once, however common it is
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
     in_texts = docs.select("text").distinct().select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
-    of_entity = near.groupBy("entity").agg(F.count_distinct("tag").alias("n_entity"))
-    total = F.lit(float(max(found.agg(F.count_distinct("tag")).first()[0], 2)))
-    chance = F.least(F.col("n_entity") / total, F.lit(0.5))
+    rare = texts.select("tag", F.explode("terms").alias("term")).join(in_texts, "term").join(limits, "tag").filter(F.col("n_term") <= F.col("most"))
+    # a term of one text only discloses most about the rarest entity there, so the others need no look
+    looked_at = (F.col("n_term") > 1) | (F.col("entity") == F.col("rarest.entity"))
+    pairs = rare.join(entities, "tag").filter(looked_at & (F.col("n_term") <= most)).select("tag", "entity", "term", "n_entity", "n_term")
+    pairs = stored(pairs, "terms-with-entities")
+    together = pairs.groupBy("entity", "term", "n_entity", "n_term").agg(F.count("*").alias("n_both"))
     given = (F.col("n_both") + DOUBT * chance) / (F.greatest("n_term", "n_both") + DOUBT)
-    counted = together.join(in_texts, "term").join(of_entity, "entity")
-    return counted.filter(F.ln(given / chance) / -F.ln(chance) >= GENERALISE).select(
+    revealing = together.filter(F.ln(given / chance) / -F.ln(chance) >= GENERALISE).select(
         "entity", "term", (F.col("n_both") >= F.col("n_term")).alias("only"))
+    return pairs.select("tag", "entity", "term").join(revealing, ["entity", "term"]).groupBy("tag", "term").agg(F.max("only").alias("only"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Per document, the spans of each kind and, as ``term``, those of the other words that give them away."""
     found = stored(find_entities(docs), "entities")
-    revealing = revealing_terms(docs, found)
-    near = found.select("id", "tag", F.explode("near").alias("near")).select("id", "tag", "near.entity", F.explode("near.terms").alias("at"))
-    marked = near.select("id", "tag", "entity", "at.*").join(revealing, ["entity", "term"])
-    kind = F.when(F.max("only"), "removed").otherwise("generalised")
-    spans = marked.groupBy("id", "tag", "start", "end").agg(kind.alias("value"))
-    terms = spans.groupBy("id", "tag").agg(F.array_sort(F.collect_list(F.struct("start", "end", "value"))).alias("term"))
-
-    def apart(term: Column) -> Column:
-        return ~F.exists(F.concat(*KINDS), lambda s: (s["start"] < term["end"]) & (term["start"] < s["end"]))
-
-    joined = found.drop("near").join(terms, ["id", "tag"], "left")
-    return joined.withColumn("term", F.coalesce(F.filter("term", apart), F.array().cast(_SPANS)))
+    kind = F.when(F.col("only"), "removed").otherwise("generalised")
+    revealing = revealing_terms(docs, found).groupBy("tag").agg(F.map_from_entries(F.collect_list(F.struct("term", kind))).alias("kinds"))
+    marked = F.transform("words", lambda w: F.struct(
+        w["start"].alias("start"), w["end"].alias("end"), F.try_element_at("kinds", w["term"]).alias("value")))
+    joined = found.join(revealing, "tag", "left")
+    term = F.coalesce(F.filter(marked, lambda w: w["value"].isNotNull()), F.array().cast(_SPANS))
+    return joined.select("doc_id", "id", "tag", *KINDS, term.alias("term"))
 
 
 def mask_text(text: Column, kinds: list[str]) -> Column:

@@ -107,6 +107,15 @@ def test_a_name_beside_an_address_that_occurs_once(spark):
     assert not any(term == "Marbeck" for terms in found.values() for term, _ in terms)
 
 
+def test_a_name_far_from_the_address_it_gives_away(spark):
+    # names and addresses are made up for the test
+    far = "Quillon " + "wrote about the sea and " * 200 + "has q@made.example " + "and about the sea " * 200 + "Varnholt"
+    docs = spark.createDataFrame([*enumerate([far, *(f"has wrote about the sea and place{k}" for k in range(80))])], "doc_id long, text string")
+    found = {r.doc_id: [(s.start, s.end, s.value) for s in r.term] for r in sanitise.find_personal_data(docs).collect()}
+    assert found[0] == [(0, 7, "removed"), (len(far) - 8, len(far), "removed")]
+    assert not any(found[k] for k in range(1, 81))
+
+
 def test_outliers_go_and_the_bulk_stays(spark):
     rng = random.Random(2)
     words = [f"word{i}" for i in range(3000)]
