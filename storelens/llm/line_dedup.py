@@ -211,13 +211,13 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
     """
     folder = work_folder(docs.sparkSession, "line-shards")
     count = build_shards(repeated_lines(docs), folder)
-    place = docs.columns.index("text")
+    others = [c for c in docs.columns if c != "text"]
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shards = Shards(folder, count)
         for batch in batches:
             ids = batch.column(0).to_pylist()
-            lines = [(text or b"").split(b"\n") for text in as_bytes(batch.column(1).field(place))]
+            lines = [(text or b"").split(b"\n") for text in as_bytes(batch.column(1))]
             digests = [[line_digest(line) for line in own] for own in lines]
             found = [d for own in digests for d in own if d]
             keepers = iter(shards.keepers_of(*_halves(found)).tolist())
@@ -228,10 +228,11 @@ def dedup_lines(docs: DataFrame) -> DataFrame:
                 dropped.append(len(own) - len(keep))
             counts = [len(own) for own in lines]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(1), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64()),
+                [batch.column(2), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64()),
                  pa.array(dropped, pa.int64())], ["row", "text", "n_lines", "n_dropped"])
 
-    packed = docs.select(_known_id().alias("id"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    # the old text does not come back from Python, which holds a batch's texts only once more
+    packed = docs.select(_known_id().alias("id"), "text", F.struct(*(F.col(f"`{c}`") for c in others)).alias("row"))
     schema = T.StructType([packed.schema["row"], T.StructField("text", T.StringType()),
                            T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())])
     cleaned = packed.mapInArrow(clean, schema)
