@@ -152,32 +152,42 @@ def prefixes(docs: DataFrame, size: int, percent: int) -> DataFrame:
         choose, f"doc_id {kind}, id long, tag long, node binary, n_shingles long, part long, size long, outline binary, prefix array<long>")
 
 
-def near_outlines(shingle: np.ndarray, size: np.ndarray, outlines: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ties, as members and their leaders, that connect all similar sets which share a shingle, and all rows that lead.
+def near_outlines(shingle: np.ndarray, size: np.ndarray, outlines: np.ndarray, percent: int) -> np.ndarray:
+    """First row of each row's group. Similar sets that share a shingle are always in one group.
 
     Rows are sorted by shingle.
-    The outlines of two sets differ by no more than the sets do, and so do their sizes. The first set
-    of a shingle leads. Sets very near to it are done; of the others, the first
-    leads next. A set is tied to every leader whose done sets may be similar.
+    The outlines of two sets differ by no more than the sets do, and so do their sizes. In each
+    step, one set of every shingle leads: all that may be similar to it, or to sets very near to it,
+    join its group, and it and those very near are done. A set of the smallest group leads, so a
+    shingle's near copies soon are one group, and then need no more steps.
     """
     bins = np.stack([outlines >> 4, outlines & 15], axis=1)
     most = (100 - percent) / percent * size  # by how many shingles a similar set can differ
-    members, leaders, leads, left = [], [], [], np.arange(len(shingle))
+    into = np.arange(len(shingle))  # the group that a group joined
+    group, left = into.copy(), into.copy()
     while len(left):
-        new = np.concatenate([[True], shingle[left][1:] != shingle[left][:-1]])
-        leads.append(left[new])
-        leader = left[new][np.cumsum(new) - 1]
+        start = np.flatnonzero(np.concatenate([[True], shingle[left][1:] != shingle[left][:-1]]))
+        rows = np.diff(np.append(start, len(left)))
+        own = group[left]
+        alike = np.bincount(own)[own]
+        apart_yet = alike < np.repeat(rows, rows)
+        if not apart_yet.all():
+            left = left[apart_yet]
+            continue
+        leader = np.repeat(left[np.minimum.reduceat(alike * len(left) + np.arange(len(left)), start) % len(left)], rows)
         apart = _APART[(bins[left] - bins[leader]) & 15].sum(axis=(1, 2), dtype=np.int64)
         apart = np.maximum(apart, np.abs(size[left] - size[leader]))
-        tied = (apart <= most[left] * (1 + 25 / percent) + 1) & (left != leader)
-        members.append(left[tied])
-        leaders.append(leader[tied])
-        left = left[(apart > most[left] / 4) & (left != leader)]
-    return tuple(np.concatenate([*found, np.empty(0, np.int64)]) for found in (members, leaders, leads))
+        tied = apart <= most[left] * (1 + 25 / percent) + 1
+        into[own[tied]] = np.repeat(np.minimum.reduceat(np.where(tied, own, len(shingle)), start), rows)[tied]
+        group[left] = into[own]
+        left = left[apart > most[left] / 4]
+    while (into[into] != into).any():
+        into = into[into]
+    return into
 
 
 def tied_nodes(parts: DataFrame, percent: int) -> DataFrame:
-    """``node`` and ``first``, a node that leads it under a shared prefix shingle; leaders also lead themselves."""
+    """``node`` and ``first``, the smallest node of its group under a shared prefix shingle; one row a node and shingle at most."""
     listed = parts.filter(F.size("prefix") > 0)
     postings = listed.select("node", "part", "prefix").dropDuplicates(["node", "part"]).select("node", "part", F.explode("prefix").alias("shingle"))
     shared = postings.withColumn("n", F.count("*").over(Window.partitionBy("shingle"))).filter(F.col("n") > 1).drop("n")
@@ -185,36 +195,33 @@ def tied_nodes(parts: DataFrame, percent: int) -> DataFrame:
     outlines = listed.select("node", "part", "size", "outline").dropDuplicates(["node", "part"])
     outlined = shared.join(outlines, ["node", "part"]).drop("part")
 
+    def ties(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(held)
+        outlines = np.frombuffer(b"".join(table.column("outline").to_pylist()), np.uint8).reshape(-1, BINS // 2)
+        first = near_outlines(table.column("shingle").to_numpy(), table.column("size").to_numpy(), outlines, percent)
+        member = np.flatnonzero(first != np.arange(len(first)))
+        nodes = [table.column("node").take(pa.array(rows)).combine_chunks() for rows in (member, first[member])]
+        yield from pa.table(nodes, ["node", "first"]).to_batches()
+
     def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch]) if kept is None else pa.concat_tables([kept, pa.Table.from_batches([batch])])
-            shingle = table.column("shingle").to_numpy()
-            outlines = np.frombuffer(b"".join(table.column("outline").to_pylist()), np.uint8).reshape(-1, BINS // 2)
-            member, leader, leads = near_outlines(shingle, table.column("size").to_numpy(), outlines, percent)
-            ties = [table.column("node").take(pa.array(np.concatenate([rows, leader]))).combine_chunks() for rows in (member, leader)]
-            yield from pa.table(ties, ["node", "first"]).to_batches()
-            # the last shingle may go on in the next batch, where its leaders lead again
-            kept = table.take(pa.array(leads[shingle[leads] == shingle[-1]])) if len(shingle) else kept
+        held = []
+        for batch in filter(len, batches):
+            shingle = batch.column("shingle").to_numpy()
+            # the last shingle may go on in the next batch
+            last = int(np.searchsorted(shingle, shingle[-1]))
+            if last or held and held[-1].column("shingle")[0].as_py() != shingle[0]:
+                yield from ties([*held, batch.slice(0, last)])
+                held = []
+            held.append(batch.slice(last))
+        if held:
+            yield from ties(held)
 
     return outlined.repartition("shingle").sortWithinPartitions("shingle", "node").mapInArrow(tie, "node binary, first binary")
 
 
 def candidate_groups(parts: DataFrame, percent: int) -> DataFrame:
-    """``node`` and ``component`` of nodes that are tied by shared prefix shingles.
-
-    Each node takes the smallest of the nodes it is tied to as its label. Near
-    copies nearly all have the same label, so few different edges between
-    labels remain for the search for components, however large a group of
-    copies is.
-    """
-    ties = tied_nodes(parts, percent).groupBy("node").agg(F.min("first").alias("label"), F.collect_set("first").alias("firsts"))
-    ties = stored(ties, "ties")
-    labels = ties.select(F.col("node").alias("first"), F.col("label").alias("b"))
-    edges = ties.select(F.col("label").alias("a"), F.explode("firsts").alias("first")).distinct().join(labels, "first").select("a", "b")
-    found = connected_components(edges)
-    return ties.select("node", "label").join(found.withColumnRenamed("node", "label"), "label", "left").select(
-        "node", F.coalesce("component", "label").alias("component"))
+    """``node`` and ``component`` of nodes that are tied to others by shared prefix shingles."""
+    return connected_components(tied_nodes(parts, percent).select(F.col("node").alias("a"), F.col("first").alias("b")))
 
 
 class _Joined:

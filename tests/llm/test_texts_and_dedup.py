@@ -150,6 +150,47 @@ def test_a_shared_passage_chains_no_unlike_documents(spark, monkeypatch):
     assert found == {k: k - 1 if k % 3 == 1 else k for k in range(len(texts))}
 
 
+@pytest.mark.parametrize("batch", [7, 10_000])
+def test_near_copies_are_tied_once_a_shingle(spark, batch):
+    # made-up text in 150 versions, each with other words replaced, and unlike texts that quote a part of it
+    rng = np.random.default_rng(5)
+    base = [f"p{k}" for k in range(300)]
+    texts = []
+    for k in range(150):
+        words = list(base)
+        for place in rng.choice(300, 6, replace=False):
+            words[place] = f"d{k}w{place}"
+        texts.append(words)
+    texts += [base[:50] + [f"u{k}w{i}" for i in range(250)] for k in range(10)]
+    docs = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(texts)], "doc_id long, text string")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    try:
+        parts = jaccard_join.prefixes(jaccard_join.document_keys(docs), 4, 85).cache()
+        listed = parts.selectExpr("sum(size(prefix))").first()[0]
+        assert 0 < jaccard_join.tied_nodes(parts, 85).count() < listed
+        sizes = [r["count"] for r in jaccard_join.candidate_groups(parts, 85).groupBy("component").count().collect()]
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert sizes == [150]
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_groups_by_outline_part_no_similar_sets(seed):
+    rng = np.random.default_rng(seed)
+    base = [rng.choice(2**40, n, replace=False) for n in (3, 40, 60, 90, 200, 210)]
+    sets = [np.unique(np.concatenate([b[rng.integers(0, 1 + len(b) // 8):], rng.choice(2**40, rng.integers(0, 1 + len(b) // 8))])).astype(np.uint64)
+            for b in base * 20]
+    shingle = np.sort(rng.integers(0, 3, len(sets)))
+    outlines = np.frombuffer(b"".join(map(jaccard_join.outline, sets)), np.uint8).reshape(len(sets), -1)
+    first = jaccard_join.near_outlines(shingle, np.array([len(s) for s in sets]), outlines, 85)
+    assert (shingle[first] == shingle).all() and 3 < len(set(first)) < len(sets)
+    for i, a in enumerate(sets):
+        for j in np.flatnonzero((shingle[:i] == shingle[i]) & (first[:i] != first[i])):
+            common = len(np.intersect1d(a, sets[j]))
+            assert 100 * common < 85 * (len(a) + len(sets[j]) - common)
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(60)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in components.connected_components(edges).collect()}
